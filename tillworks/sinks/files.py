@@ -1,0 +1,76 @@
+"""Small files and folders on any file system that Spark can reach."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The paths of the folders directly inside `path`; none if it doesn't exist."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return (f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+
+
+def has_subfolders(spark: SparkSession, path: str) -> bool:
+    return any(subfolders(spark, path))
+
+
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a few values as a JSON file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The values of `write_note`; None if the file is absent or a stop cut it short."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except ValueError:
+        return None
+    finally:
+        stream.close()
+
+
+def latest_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The last note that `publish_note` finished, with its `revision`; empty if there is none."""
+    notes = (read_note(spark, f"{path}.{copy}") for copy in (0, 1))
+    return max(filter(None, notes), key=lambda note: note["revision"], default={})
+
+
+def publish_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Replace a note in one step. Two copies are written in turn, so a stop never harms the last one."""
+    revision = latest_note(spark, path).get("revision", 0) + 1
+    write_note(spark, f"{path}.{revision % 2}", note | {"revision": revision})
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent`, and remove it if the block succeeds. After an error it stays."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    yield path
+    system.delete(location, True)
