@@ -57,7 +57,8 @@ def period_number(unit: str, time: ColumnOrName) -> Column:
     _require_unit(unit)
     if unit in MONTHS_PER_UNIT:
         return F.floor(((F.year(time) - ORIGIN.year) * 12 + F.month(time) - 1) / MONTHS_PER_UNIT[unit])
-    return F.floor(F.floor(seconds_between(wall_clock(ORIGIN), time)) / SECONDS_PER_UNIT[unit])
+    whole_seconds = F.floor(seconds_between(wall_clock(ORIGIN), time)).cast("bigint")
+    return F.floor(whole_seconds / SECONDS_PER_UNIT[unit])
 
 
 def period_start(unit: str, time: ColumnOrName) -> Column:

@@ -58,7 +58,7 @@ IS_TAX_LIST = "list_has_all(json_keys({}, '$[0]'), ['taxNum', 'txblSlsTtl', 'tax
 
 FLAT_EXPORTS = f"""{JUDGED_EXPORTS}, accepted_checks AS MATERIALIZED (
     SELECT export_id, cur_utc, loc_ref, chk,
-        coalesce(list_filter(chk -> '$.*', lambda v: {IS_TAX_LIST.format("v")})[1], '[{{}}]'::JSON) AS tax_list
+        coalesce(list_filter(json_extract(chk, '$.*'), lambda v: {IS_TAX_LIST.format("v")})[1], '[{{}}]'::JSON) AS tax_list
     FROM judged JOIN sent_checks USING (export_id) WHERE reason IS NULL
 ), flat AS (
     SELECT * EXCLUDE (tax_list), unnest(tax_list -> '$[*]') AS tax
