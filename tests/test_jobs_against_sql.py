@@ -69,6 +69,7 @@ STATEMENTS = {
     gates.store_freshness: gates_sql.STORE_FRESHNESS,
     gates.profile_columns: gates_sql.COLUMN_PROFILE,
     gates.compare_table_columns: gates_sql.COLUMN_DIFFERENCES,
+    gates.gate_region_report: gates_sql.REGION_OUTCOMES,
     gold.gold_fiscal_invoices: gold_sql.FISCAL_INVOICES,
     gold.gold_store_revenue: gold_sql.STORE_REVENUE,
     ingest.quarantine_exports: ingest_sql.REFUSED_EXPORTS,
@@ -81,6 +82,7 @@ STATEMENTS = {
     reconciliation.reconcile_check_totals: reconciliation_sql.UNBALANCED_CHECKS,
     reconciliation.reconcile_invoices: reconciliation_sql.INVOICE_FINDINGS,
     reconciliation.chargeback_rates: reconciliation_sql.CHARGEBACK_RATES,
+    reconciliation.reconcile_payments: reconciliation_sql.PAYMENT_FINDINGS,
     star_schema.build_star_schema: star_schema_sql.MODEL_ROW_COUNTS,
     star_schema.dim_datetime: star_schema_sql.TIME_DIMENSION,
     star_schema.dim_employee: star_schema_sql.EMPLOYEE_DIMENSION,
@@ -97,6 +99,13 @@ STATEMENTS = {
     star_schema.report_region_guest_checks: star_schema_sql.REGIONAL_REVENUE,
     star_schema.resolve_employee_identities: star_schema_sql.PERSONS,
     star_schema.raw_detail_lines: star_schema_sql.STAGED_LINES,
+    star_schema.raw_datetime: star_schema_sql.TIME_DIMENSION,
+    star_schema.raw_employee: star_schema_sql.EMPLOYEE_DIMENSION,
+    star_schema.raw_product: star_schema_sql.STAGED_PRODUCTS,
+    star_schema.raw_restaurant: star_schema_sql.STAGED_RESTAURANTS,
+    star_schema.raw_table: star_schema_sql.STAGED_TABLES,
+    star_schema.raw_taxes: star_schema_sql.STAGED_TAXES,
+    star_schema.mart_guest_checks: star_schema_sql.DESCRIBED_CHECKS,
     streams.stream_flatten_exports: streams_sql.FLAT_EXPORT_ROWS,
     streams.stream_current_checks: streams_sql.CURRENT_CHECKS,
     streams.stream_hourly_revenue: streams_sql.HOURLY_REVENUE,

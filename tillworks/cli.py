@@ -54,6 +54,7 @@ OPTION_KINDS = {
     str | None: {},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    Sequence[int] | None: {"type": int, "nargs": "+"},
     Sequence[date] | None: {"type": date.fromisoformat, "nargs": "+"},
 }
 

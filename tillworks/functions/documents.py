@@ -1,13 +1,19 @@
-"""Strict reading of JSON documents held as variants.
+"""Strict reading of JSON of unknown shape, through Spark's variant type.
 
-These helpers build SQL text rather than columns, because they are mostly used inside lambdas.
-In a variant, an absent key is SQL null, while a key with a JSON null is a value.
+A variant tells what a fixed schema can't: an absent key is SQL null, while a key with a JSON null is
+a value. Taking a part of a variant as a variant copies it, so large parts are cast straight to the
+type that the caller needs.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-# JSON kinds of variants, by their type's name. All other scalar types are numbers.
-SCALAR_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+from tillworks.functions.names import ColumnOrName, as_column
+
+END_MARK = "end of document"
+
+# Every object, and nothing else, casts to this type, and none of its members is copied.
+ANY_OBJECT = "struct<>"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -15,64 +21,73 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: str) -> str:
-    """The variant of a text that is exactly one JSON value, else null.
+def parse_document(text: ColumnOrName) -> Column:
+    """A document to read with `content`; null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is read as the first
     element of a list whose second element must turn out to be the end mark.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',"end of document"]'))"""
-    complete = "try_variant_get(wrapped, '$[1]', 'string') = 'end of document'"
-    return f"transform(array({wrapped}), wrapped -> if({complete}, try_variant_get(wrapped, '$[0]'), NULL))[0]"
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.get(F.filter(F.array(listed), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == END_MARK), 0)
+
+
+def content(document: ColumnOrName, data_type: str = "variant", key: str | None = None) -> Column:
+    """A document's value, or its member `key`, in the given type. Parts of another shape are null."""
+    return F.try_variant_get(document, f"$[0].{key}" if key else "$[0]", data_type)
 
 
-def member(value: str, path: str, as_type: str = "variant") -> str:
-    """The member at a dotted path of plain keys; null if there is none."""
-    return f"try_variant_get({value}, '$.{path}', '{as_type}')"
+def outline(document: ColumnOrName, depth: int) -> Column:
+    """The keys of an object and of the objects in its lists, `depth` levels down, without any values.
+
+    An object's outline maps each key to the outlines of its list's elements, or to null if it holds
+    no list. The outline of anything but an object is null.
+    """
+    return content(document, "map<string,array<" * depth + ANY_OBJECT + ">>" * depth)
 
 
-def as_object(value: str) -> str:
-    """An object's members as a map; null for any other value."""
-    return f"try_variant_get({value}, '$', 'map<string,variant>')"
+def member(value: ColumnOrName, path: str, data_type: str = "variant") -> Column:
+    """The member of a variant at a dotted path of plain keys; null if there is none."""
+    return F.try_variant_get(value, f"$.{path}", data_type)
 
 
-def as_list(value: str) -> str:
-    """A list's elements; null for any other value."""
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+def as_type(value: ColumnOrName, data_type: str) -> Column:
+    """A variant cast to a type; null if it can't be."""
+    return F.try_variant_get(value, "$", data_type)
 
 
-def as_objects(value: str) -> str:
-    """A list's elements as maps, with null for those that are no object; null if it is no list."""
-    return f"try_variant_get({value}, '$', 'array<map<string,variant>>')"
+def as_object(value: ColumnOrName) -> Column:
+    """An object's members as a map; null for any other variant."""
+    return as_type(value, "map<string,variant>")
 
 
-def is_object(value: str) -> str:
-    """True if the value is an object. Only objects convert to a struct, and this one copies no member."""
-    return f"(try_variant_get({value}, '$', 'struct<_:boolean>') IS NOT NULL)"
+def list_length(value: ColumnOrName) -> Column:
+    """The number of a list's elements; null for any other variant."""
+    return F.array_size(as_type(value, f"array<{ANY_OBJECT}>"))
 
 
-def scalar_kind(value: str) -> str:
-    """'string', 'boolean', 'null' or 'number' for a value that is neither object nor list."""
-    cases = " ".join(f"WHEN '{name}' THEN '{kind}'" for name, kind in SCALAR_KINDS.items())
-    return f"CASE schema_of_variant({value}) {cases} ELSE 'number' END"
+def scalar_kind(value: ColumnOrName) -> Column:
+    """'string', 'boolean', 'null' or 'number' for a variant that is neither object nor list."""
+    kinds = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    return F.coalesce(kinds[F.schema_of_variant(value)], F.lit("number"))
 
 
-def calendar_value(text: str, data_type: str) -> str:
-    """The date or time in a text that starts with a real yyyy-MM-dd date, else null."""
-    return f"if(substr({text}, 8, 1) = '-' AND length({text}) >= 10, try_cast({text} AS {data_type}), NULL)"
+def calendar_value(text: ColumnOrName, data_type: str) -> Column:
+    """The date or time in a text that starts with a real yyyy-MM-dd date, else null.
+
+    A cast alone would take '2024' for New Year's Day.
+    """
+    text = as_column(text)
+    return F.when((F.substring(text, 8, 1) == "-") & (F.length(text) >= 10), text.try_cast(data_type))
 
 
-def fitting(value: str, data_type: str) -> str:
-    """The value in the given type, or null if it doesn't fit.
+def fitting(value: ColumnOrName, data_type: str) -> Column:
+    """A variant in the given type, or null if it doesn't fit.
 
     Unlike a cast, this never reads 3.7 as 3, true as 1 or "12" as a number.
     """
-    kind = f"schema_of_variant({value})"
-    text = f"try_variant_get({value}, '$', 'string')"
     if data_type in ("date", "timestamp_ntz"):
-        return calendar_value(text, data_type)
-    if data_type in ("string", "boolean", "bigint"):
-        fits = f"{kind} = '{data_type.upper()}'"
-    else:
-        fits = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
-    return f"if({fits}, try_variant_get({value}, '$', '{data_type}'), NULL)"
+        return calendar_value(as_type(value, "string"), data_type)
+    kind = F.schema_of_variant(value)
+    is_exact_type = data_type in ("string", "boolean", "bigint")
+    fits = kind == data_type.upper() if is_exact_type else ~kind.isin("STRING", "BOOLEAN")
+    return F.when(fits, as_type(value, data_type))

@@ -1,5 +1,7 @@
 """Names, literals and types, treated the same way throughout the library."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def text_list(texts: Iterable[str]) -> Column:
+    """A constant list of texts."""
+    return F.expr(f"array({', '.join(map(text_literal, texts))})")
+
+
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column with that name."""
     return F.col(column) if isinstance(column, str) else column

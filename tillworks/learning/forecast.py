@@ -4,12 +4,12 @@
 
 Small stores have too few checks to show a weekly pattern, so every estimate leans on the next
 larger pool until it has enough checks of its own. The history is reduced to one row per store by
-a single aggregation, and the chain's figures are sums of those rows.
+a single aggregation, and the chain's figures are sums of those rows. Days are numbered from 0.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.series import number_copies
@@ -24,25 +24,67 @@ CHECKS_FOR_TREND = 300
 # Before any evidence, one store in ten is expected to close within a year.
 DAILY_CLOSING_RISK = 0.1 / 365
 
+# A store counts as open from this many of its usual gaps between checks before its first one.
+GAPS_BEFORE_FIRST_CHECK = 3
 
-def _store_histories(checks: DataFrame, first_day: date, days: int) -> DataFrame:
-    history = checks.selectExpr("loc_ref", f"datediff(bus_dt, DATE '{first_day}') AS t", "coalesce(chk_ttl, 0) AS amount")
-    weekday_means = (
-        f"double(sum(if(t % {WEEK} = {day}, amount, 0))) / {len(range(day, days, WEEK))}" for day in range(WEEK)
-    )
+
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _not_negative(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))
+
+
+def _leaning(estimate: Column, prior: Column | float, enough: int) -> Column:
+    """An estimate pulled towards its prior, the more so the fewer `checks` stand behind it."""
+    checks = F.col("checks")
+    return F.coalesce((checks * estimate + enough * prior) / (checks + enough), F.lit(prior))
+
+
+def _store_histories(checks: DataFrame, first_day: date) -> DataFrame:
+    """The sums that the model needs, per store. `moment` weighs revenue by its day."""
+    history = checks.select("loc_ref", F.datediff("bus_dt", F.lit(first_day)).alias("day"), "chk_ttl")
+    weights = {"revenue": "1", "moment": "day", **{f"revenue_{n}": f"int(day % {WEEK} = {n})" for n in range(WEEK)}}
     return history.groupBy("loc_ref").agg(
-        F.expr("count(*) AS checks"),
-        F.expr("min(t) AS first_trade"),
-        F.expr("max(t) AS last_trade"),
-        F.expr("double(sum(amount)) AS revenue"),
-        F.expr("double(sum(amount * t)) AS moment"),
-        F.expr(f"array({', '.join(weekday_means)}) AS weekday_means"),
+        F.count("*").alias("checks"),
+        F.min("day").alias("first_trade"),
+        F.max("day").alias("last_trade"),
+        *(F.expr(f"double(sum(coalesce(chk_ttl, 0) * {weight})) AS {name}") for name, weight in weights.items()),
     )
 
 
-def _leaning(estimate: str, prior: str, checks: str, enough: int) -> str:
-    """An estimate pulled towards its prior, the more so the fewer checks stand behind it."""
-    return f"coalesce(({checks} * {estimate} + {enough} * {prior}) / ({checks} + {enough}), {prior})"
+def _weekday_factors(days: int) -> Column:
+    """For a row of sums, each weekday's mean revenue as a multiple of the mean of all days."""
+    means = F.expr(f"array({', '.join(f'revenue_{n} / {len(range(n, days, WEEK))}' for n in range(WEEK))})")
+    return F.transform(means, lambda mean: _clamped(F.nvl(F.try_divide(mean * days, "revenue"), F.lit(1)), 0, WEEK))
+
+
+def _chain_pattern(stores: DataFrame, days: int) -> Column:
+    """The chain's daily `growth` and the factors of its `weekdays`."""
+    summed = (name for name in stores.columns if name.startswith(("checks", "revenue", "moment")))
+    chain = stores.selectExpr(*(f"sum({name}) AS {name}" for name in summed))
+    # The least-squares slope of daily revenue, as a share of its mean.
+    slope = (F.try_divide("moment", "revenue") - (days - 1) / 2) / ((days**2 - 1) / 12)
+    growth = _clamped(_leaning(slope, 0.0, CHECKS_FOR_TREND), -1 / days, 1 / days)
+    weekdays = F.transform(_weekday_factors(days), lambda factor: _leaning(factor, 1.0, CHECKS_FOR_CHAIN_WEEKDAYS))
+    return chain.select(F.struct(growth.alias("growth"), weekdays.alias("weekdays"))).scalar()
+
+
+def _fitted(stores: DataFrame, days: int) -> DataFrame:
+    """Each store's `level` at the middle of the history, `weekdays`, `growth` and chance of still `trading`."""
+    usual_gap = F.greatest(days / F.col("checks"), F.lit(1))
+    opened = _not_negative(F.col("first_trade") - GAPS_BEFORE_FIRST_CHECK * usual_gap)
+    level = _not_negative(F.col("revenue")) / (days - opened) / (1 + F.col("chain.growth") * opened / 2)
+    # Bayes' rule weighs two explanations of the silence since the last check: chance, and closure.
+    by_chance = F.exp((F.col("last_trade") + 1 - days) / usual_gap)
+    trading = by_chance / (by_chance + DAILY_CLOSING_RISK * usual_gap * (1 - by_chance))
+    weekdays = F.zip_with(
+        _weekday_factors(days), "chain.weekdays", lambda own, chain: _leaning(own, chain, CHECKS_FOR_STORE_WEEKDAYS)
+    )
+    return stores.withColumn("chain", _chain_pattern(stores, days)).select(
+        "loc_ref", level.alias("level"), weekdays.alias("weekdays"), "chain.growth", trading.alias("trading")
+    )
 
 
 def forecast_daily_revenue(checks: DataFrame, first_day: date, last_day: date, horizon: int) -> DataFrame:
@@ -53,37 +95,12 @@ def forecast_daily_revenue(checks: DataFrame, first_day: date, last_day: date, h
     days = (last_day - first_day).days + 1
     if days < WEEK or horizon < 1:
         raise ValueError("a forecast needs at least a week of history and a day to predict")
-    middle, spread_of_days = (days - 1) / 2, (days**2 - 1) / 12
     known = checks.where(F.col("bus_dt").between(first_day, last_day) & F.col("loc_ref").isNotNull())
-    stores = _store_histories(known, first_day, days)
+    models = _fitted(_store_histories(known, first_day), days)
 
-    def weekday_factor(mean: str, revenue: str) -> str:
-        return f"least({WEEK}, greatest(0, coalesce(try_divide({mean} * {days}, {revenue}), 1)))"
-
-    # The least-squares slope of daily revenue, as a share of its mean; at most a doubling over the history.
-    slope = f"(try_divide(sum(moment), sum(revenue)) - {middle}) / {spread_of_days}"
-    growth = f"least(1 / {days}, greatest(-1 / {days}, {_leaning(slope, '0', 'sum(checks)', CHECKS_FOR_TREND)}))"
-    factors = (
-        _leaning(weekday_factor(f"sum(weekday_means[{day}])", "sum(revenue)"), "1", "sum(checks)", CHECKS_FOR_CHAIN_WEEKDAYS)
-        for day in range(WEEK)
-    )
-    chain = stores.selectExpr(f"struct({growth} AS growth, array({', '.join(factors)}) AS weekdays)").scalar()
-
-    # A silence of many usual gaps means that the store opened late, or has closed.
-    spans = stores.withColumn("chain", chain).selectExpr(
-        "*",
-        f"greatest(1, {days} / checks) AS usual_gap",
-        "greatest(0, first_trade - 3 * usual_gap) AS opened",
-        f"exp((last_trade + 1 - {days}) / usual_gap) AS chance_of_silence",
-    )
-    ahead = number_copies(spans, horizon, "ahead").withColumn("t", F.expr(f"int(ahead) + {days - 1}"))
-    level = f"revenue / ({days} - opened)"
-    own_factor = weekday_factor(f"weekday_means[t % {WEEK}]", "revenue")
-    weekday = _leaning(own_factor, f"chain.weekdays[t % {WEEK}]", "checks", CHECKS_FOR_STORE_WEEKDAYS)
-    trend = f"(1 + chain.growth * (t - {middle})) / (1 + chain.growth * opened / 2)"
-    trading = f"chance_of_silence / (chance_of_silence + {DAILY_CLOSING_RISK} * usual_gap * (1 - chance_of_silence))"
-    return ahead.selectExpr(
-        "loc_ref",
-        f"date_add(DATE '{first_day}', t) AS bus_dt",
-        f"greatest(0, {level}) * {weekday} * greatest(0, {trend}) * {trading} AS predicted_revenue",
+    day = F.col("ahead").cast("int") + (days - 1)
+    trend = _not_negative(1 + F.col("growth") * (day - (days - 1) / 2))
+    revenue = F.col("level") * F.get("weekdays", day % WEEK) * trend * F.col("trading")
+    return number_copies(models, horizon, "ahead").select(
+        "loc_ref", F.date_add(F.lit(first_day), day).alias("bus_dt"), revenue.alias("predicted_revenue")
     )

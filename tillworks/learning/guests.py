@@ -4,19 +4,16 @@ The median minimises the absolute error, so that is the estimate wherever enough
 For rarer checks, such as banquets, a line fitted to their order type, or else to all checks, takes over.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.models.versions import LINE, current_checks, version_parts, with_totals
 from tillworks.operators.joins import lookup
 
 PLAUSIBLE_GUESTS = "gst_cnt BETWEEN 1 AND 80"
-MIN_CHECKS = 8
 
-FITTED_LINE = """struct(
-    coalesce(regr_intercept(gst_cnt, dishes), avg(gst_cnt), 1) AS intercept,
-    coalesce(regr_slope(gst_cnt, dishes), 0) AS slope
-)"""
+# The fewest checks from which a group's own estimate is trusted.
+MIN_CHECKS = 8
 
 
 def check_features(flat: DataFrame) -> DataFrame:
@@ -25,13 +22,24 @@ def check_features(flat: DataFrame) -> DataFrame:
     return with_totals(checks, version_parts(flat, LINE, "mi_num"), dishes=F.count("mi_num"))
 
 
+def _fitted_line() -> Column:
+    """Aggregate: the least-squares line of guests over dishes; level if all checks have as many dishes."""
+    intercept = F.coalesce(F.regr_intercept("gst_cnt", "dishes"), F.avg("gst_cnt"), F.lit(1))
+    return F.struct(intercept.alias("intercept"), F.zeroifnull(F.regr_slope("gst_cnt", "dishes")).alias("slope"))
+
+
+def _with_estimate(checks: DataFrame, training: DataFrame, keys: list[str], name: str, estimate: Column) -> DataFrame:
+    """Add an aggregate of the training checks with the same keys; null where these are too few."""
+    trusted = F.when(F.count("*") >= MIN_CHECKS, estimate)
+    return lookup(checks, training.groupBy(*keys).agg(trusted.alias(name)), keys)
+
+
 def with_predicted_guests(checks: DataFrame, training: DataFrame) -> DataFrame:
     """Add `predicted_guests`, at least 1, learnt from those `training` checks whose count is plausible."""
     training = training.where(PLAUSIBLE_GUESTS)
     # An exact median keeps one counter per distinct value, and there are at most 80.
-    medians = training.groupBy("ot_num", "dishes").agg(F.expr(f"if(count(*) < {MIN_CHECKS}, NULL, median(gst_cnt)) AS usual"))
-    lines = training.groupBy("ot_num").agg(F.expr(f"if(count(*) < {MIN_CHECKS}, NULL, {FITTED_LINE}) AS line"))
-    matched = lookup(lookup(checks, medians, ["ot_num", "dishes"]), lines, ["ot_num"])
-    return matched.withColumn("line", F.coalesce("line", training.selectExpr(FITTED_LINE).scalar())).selectExpr(
-        *checks.columns, "greatest(1, coalesce(usual, round(line.intercept + line.slope * dishes, 2))) AS predicted_guests"
-    )
+    matched = _with_estimate(checks, training, ["ot_num", "dishes"], "usual", F.median("gst_cnt"))
+    matched = _with_estimate(matched, training, ["ot_num"], "line", _fitted_line())
+    matched = matched.withColumn("line", F.coalesce("line", training.select(_fitted_line()).scalar()))
+    on_line = F.round(F.col("line.intercept") + F.col("line.slope") * F.col("dishes"), 2)
+    return matched.select(*checks.columns, F.greatest(F.coalesce("usual", on_line), F.lit(1)).alias("predicted_guests"))

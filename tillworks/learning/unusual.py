@@ -5,16 +5,18 @@ into one of a few bins, and a store's history tells how common each bin is there
 stands out in a lunch place but not in a bar, without anybody setting a threshold per store.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import seconds_between
 from tillworks.models.versions import CHECK, LINE, current_checks, version_parts, with_totals
+from tillworks.operators.columns import with_computed
 from tillworks.operators.joins import lookup
 from tillworks.session import checkpointed
 
 
 def _doublings(amount: str) -> str:
+    """Bins that double in width, and one for all negative amounts."""
     return f"if({amount} < 0, -1, floor(log2(1 + {amount})))"
 
 
@@ -32,35 +34,41 @@ UNKNOWN_BIN = -2
 
 # A store's histogram starts as if it had seen this many checks of the whole chain.
 PRIOR_CHECKS = 50
+# A trait is a reason for a look if fewer than this share of the store's checks fall into its bin.
 RARE_SHARE = 0.02
 
+SHOWN = ("loc_ref", CHECK, "opn_lcl", "chk_ttl", "dsc_ttl", "voided_lines")
+
 
 def _binned_checks(flat: DataFrame) -> DataFrame:
-    checks = current_checks(flat, "loc_ref", "opn_utc", "opn_lcl", "clsd_utc", "gst_cnt", "chk_ttl", "dsc_ttl", "num_chk_prntd")
+    """One row per check, whose `bins` are named like 'hour=3'."""
+    fields = "loc_ref", "opn_utc", "opn_lcl", "clsd_utc", "gst_cnt", "chk_ttl", "dsc_ttl", "num_chk_prntd"
+    lines = version_parts(flat, LINE, "mi_num", "dsp_ttl")
     voids = F.expr("count_if(mi_num IS NOT NULL AND dsp_ttl < 0)")
-    bins = ", ".join(f"coalesce(int({rule}), {UNKNOWN_BIN})" for rule in TRAITS.values())
+    bins = (F.expr(f"'{trait}=' || coalesce(int({rule}), {UNKNOWN_BIN})") for trait, rule in TRAITS.items())
     return (
-        with_totals(checks, version_parts(flat, LINE, "mi_num", "dsp_ttl"), voided_lines=voids)
+        with_totals(current_checks(flat, *fields), lines, voided_lines=voids)
         .withColumn("seconds_open", seconds_between("opn_utc", "clsd_utc"))
-        .selectExpr("loc_ref", CHECK, "opn_lcl", "chk_ttl", "dsc_ttl", "voided_lines", f"array({bins}) AS bins")
+        .select(*SHOWN, F.array(*bins).alias("bins"))
     )
 
 
 def _store_histograms(checks: DataFrame) -> DataFrame:
-    """One row per store, whose map `shares` tells how common each trait's bin is there."""
-    counts = checks.selectExpr("loc_ref", "posexplode(bins) AS (trait, bin)").groupBy("loc_ref", "trait", "bin").count()
-    chain = (
-        counts.groupBy("trait", "bin")
-        .agg(F.sum("count").alias("count"))
-        .selectExpr("trait", "bin", "count / sum(count) OVER (PARTITION BY trait) AS chain_share")
-    )
-    store_checks = "sum(count) OVER (PARTITION BY loc_ref, trait)"
-    shares = lookup(counts, chain, ["trait", "bin"]).selectExpr(
-        "*", f"(count + {PRIOR_CHECKS} * chain_share) / ({store_checks} + {PRIOR_CHECKS}) AS share"
-    )
-    return shares.groupBy("loc_ref").agg(
-        F.expr("map_from_entries(collect_list(struct(1000 * trait + bin, share))) AS shares")
+    """One row per store, whose map `shares` tells how common each bin is there."""
+    counts = checks.select("loc_ref", F.explode("bins").alias("bin")).groupBy("loc_ref", "bin").count()
+    all_checks = checks.select(F.count("*")).scalar()
+    chain = counts.groupBy("bin").agg(F.sum("count").alias("in_chain"))
+    smoothed = lookup(counts, chain, ["bin"]).withColumn(
+        "weight", F.col("count") + PRIOR_CHECKS * F.col("in_chain") / all_checks
     )
+    weights = F.map_from_entries(F.collect_list(F.struct("bin", "weight")))
+    stores = smoothed.groupBy("loc_ref").agg(weights.alias("weights"), (F.sum("count") / len(TRAITS)).alias("checks"))
+    shares = F.transform_values("weights", lambda name, weight: weight / (F.col("checks") + PRIOR_CHECKS))
+    return stores.select("loc_ref", shares.alias("shares"))
+
+
+def _rated(bin_name: Column) -> Column:
+    return F.struct(F.col("shares")[bin_name].alias("share"), F.substring_index(bin_name, "=", 1).alias("trait"))
 
 
 def unusual_checks(flat: DataFrame, per_store: int) -> DataFrame:
@@ -69,17 +77,14 @@ def unusual_checks(flat: DataFrame, per_store: int) -> DataFrame:
     `surprise` is the check's improbability in bits, and `reasons` names its rare traits, rarest first.
     """
     checks = checkpointed(_binned_checks(flat))
-    names = ", ".join(map(repr, TRAITS))
-    traits = f"transform(bins, (bin, trait) -> struct(shares[1000 * trait + bin] AS share, array({names})[trait] AS name))"
+    compared = lookup(checks, _store_histograms(checks), ["loc_ref"])
+    rare = F.filter("traits", lambda trait: trait["share"] < RARE_SHARE)
+    surprise = F.aggregate("traits", F.lit(0.0), lambda bits, trait: bits - F.log2(trait["share"]))
     scored = (
-        lookup(checks, _store_histograms(checks), ["loc_ref"])
-        .selectExpr("* EXCEPT (bins, shares)", f"explode(array(sort_array({traits}))) AS traits")
+        with_computed(compared, traits=F.sort_array(F.transform("bins", _rated)))
         .where(f"traits[0].share < {RARE_SHARE}")
-        .selectExpr(
-            "* EXCEPT (traits)",
-            "aggregate(traits, 0D, (bits, trait) -> bits - log2(trait.share)) AS surprise",
-            f"array_join(filter(traits, trait -> trait.share < {RARE_SHARE}).name, ',') AS reasons",
-        )
+        .select(*SHOWN, surprise.alias("surprise"), F.array_join(rare["trait"], ",").alias("reasons"))
     )
+    # Spark keeps only each task's leaders per store before this window's shuffle.
     rank = F.row_number().over(Window.partitionBy("loc_ref").orderBy(F.desc("surprise"), CHECK))
     return scored.withColumn("store_rank", rank).where(F.col("store_rank") <= per_store)

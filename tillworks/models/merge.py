@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tillworks.models.versions import CHECK, current_checks
 from tillworks.operators.joins import broadcast_if_few
-from tillworks.session import checkpointed, spread
+from tillworks.operators.partitioning import spread
+from tillworks.session import checkpointed
 from tillworks.sources.feed import flatten_updates, winning_updates
 from tillworks.sources.schemas import FLAT_COLUMNS
 

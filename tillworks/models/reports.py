@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import money_sum, money_total
 from tillworks.functions.dates import year_and_month
+from tillworks.models.versions import LINE, current_checks, version_parts, with_totals
 
 TOP = 10
 
@@ -46,3 +47,21 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     return dated.groupBy("year", "month").agg(
         F.count("*").alias("num_guest_checks"), money_sum("check_total").alias("total_revenue")
     )
+
+
+def regional_sales(flat: DataFrame, stores: DataFrame) -> DataFrame:
+    """Checks, items sold and revenue per region of the store directory.
+
+    The fact doesn't name the store, so this reads the base table. Checks of unknown stores share the null region.
+    """
+    lines = version_parts(flat, LINE, "dsp_qty")
+    checks = with_totals(current_checks(flat, "loc_ref", "chk_ttl"), lines, items=money_sum("dsp_qty"))
+    per_store = checks.groupBy("loc_ref").agg(
+        F.count("*").alias("checks"), money_sum("items").alias("items"), money_sum("chk_ttl").alias("revenue")
+    )
+    regions = per_store.join(stores, "loc_ref", "left").groupBy("region")
+    return regions.agg(
+        F.sum("checks").alias("num_guest_checks"),
+        money_total("items").alias("total_items_sold"),
+        money_total("revenue").alias("total_revenue"),
+    )

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillworks.models import dimensions, facts, reports, staging
+from tillworks.models import dimensions, facts, mart, reports, staging
 from tillworks.session import concurrently
 from tillworks.sinks.runs import RunLog
 from tillworks.sinks.warehouse import Warehouse
@@ -47,6 +47,10 @@ REPORTING = {
 ON_REQUEST = {
     "raw_detail_lines": Model(staging.detail_lines),
     "fct_guest_check_taxes": Model(facts.check_taxes),
+    "mart_guest_checks": Model(
+        mart.described_checks,
+        ("fct_guest_checks", "dim_datetime", "dim_restaurant", "dim_employee", "dim_tax", "dim_table"),
+    ),
 }
 MODELS = STAGING | DIMENSIONS | REPORTING | ON_REQUEST
 STAGES = {"transform": (*STAGING, *DIMENSIONS), "report": tuple(REPORTING)}
@@ -78,8 +82,11 @@ def store_models(
     waiting = set(names)
     trusted = waiting | set(reuse)
 
+    def stored(name: str) -> DataFrame | None:
+        return warehouse.table(name) if name in trusted else None
+
     def store(name: str) -> None:
-        warehouse.replace(name, model_query(name, base, lambda read: warehouse.table(read) if read in trusted else None))
+        warehouse.replace(name, model_query(name, base, stored))
 
     while waiting:
         ready = {name: partial(store, name) for name in sorted(waiting) if not _ancestors(name) & waiting}

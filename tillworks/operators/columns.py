@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from tillworks.functions.names import quoted, type_family
 
@@ -38,11 +39,11 @@ def group_by_first(table: DataFrame, count: int) -> GroupedData:
     return table.groupBy(*map(quoted, table.columns[:count]))
 
 
-def with_computed(table: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns from costly SQL expressions, each evaluated exactly once per row.
+def with_computed(table: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, each evaluated exactly once per row.
 
     Spark copies an ordinary column's expression into every filter that mentions it, which would
     parse a document several times over. It never moves a filter past the generator used here.
     """
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
-    return table.selectExpr("*", f"inline_outer(array(named_struct({fields})))")
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return table.select("*", F.inline_outer(F.array(values)))

@@ -1,68 +1,77 @@
 """The nearest site to each point on the globe, exactly.
 
-Points have `latitude`, `longitude` and `day`. Sites have `site_id`, `latitude`,
-`longitude` and `closed_on`, and serve a point unless they were closed on or before its day.
+Points have `latitude`, `longitude` and `day`. Sites have `site_id`, `latitude`, `longitude` and
+`closed_on`, and serve a point unless they were closed on or before its day.
+
+Places are compared by the straight line between them on the unit sphere. It orders them as the
+great circle does, needs no trigonometry, and knows neither poles nor a date line.
 """
 
-import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.geo import earth_radius, great_circle_distance, is_valid_point
+from tillworks.functions.geo import great_circle_distance, is_valid_point
+from tillworks.operators.columns import with_computed
+from tillworks.operators.joins import lookup
+from tillworks.operators.partitioning import spread
 from tillworks.operators.union import union_all
 from tillworks.session import checkpointed
 
-# Up to this many sites travel to every task as one list; more are searched through a grid.
+AXES = ("x", "y", "z")
+
+# Up to this many sites travel to every task as one list; more are searched through grids.
 MAX_LISTED_SITES = 500
 
-# Edge lengths of the grids' cubes, in earth radii: from about 1.5 km to the whole globe.
-CUBE_EDGES = tuple(2.0**power for power in (-12, -10, -8, -6, -4, -2, 1))
+# Edge lengths of the grids' cubes, in earth radii: from about 1.5 km to more than the whole globe.
+CUBE_EDGES = tuple(2.0**power for power in (-12, -10, -8, -6, -4, -2, 2))
+
 
+def _on_sphere(places: DataFrame) -> DataFrame:
+    """The places with valid coordinates, and their position on each of the AXES."""
+    return places.where(is_valid_point("latitude", "longitude")).selectExpr(
+        "*",
+        "cos(radians(latitude)) * cos(radians(longitude)) AS x",
+        "cos(radians(latitude)) * sin(radians(longitude)) AS y",
+        "sin(radians(latitude)) AS z",
+    )
 
-def _candidate(site: Column, unit: str) -> Column:
-    """A struct that sorts a site by distance and then id; null if the site was closed."""
-    distance = great_circle_distance("latitude", "longitude", site["latitude"], site["longitude"], unit)
-    is_open = site["closed_on"].isNull() | (site["closed_on"] > F.col("day"))
-    return F.when(is_open, F.struct(distance.alias("distance"), site["site_id"].alias("site_id")))
 
+def _squared_gap(site: Column) -> Column:
+    """The squared straight line from a point to the site; null if the site was closed."""
+    x, y, z = (site[axis] - F.col(axis) for axis in AXES)
+    return F.when(site["closed_on"] <= F.col("day"), None).otherwise(x * x + y * y + z * z)
 
-def _search_list(points: DataFrame, sites: DataFrame, unit: str) -> DataFrame:
-    listed = points.withColumn("_sites", sites.agg(F.collect_list(F.struct("*"))).scalar())
-    nearest = F.array_min(F.transform("_sites", lambda site: _candidate(site, unit)))
-    return listed.select(*points.columns, F.inline_outer(F.array(nearest))).where("distance IS NOT NULL")
 
+def _search_list(points: DataFrame, sites: DataFrame) -> DataFrame:
+    by_id = sites.agg(F.sort_array(F.collect_list("site"))).scalar()
+    listed = spread(points).withColumn("sites", by_id)
+    measured = listed.withColumn("gaps", F.transform("sites", _squared_gap)).drop("sites")
+    return with_computed(measured, site=F.try_element_at(by_id, F.expr("int(array_position(gaps, array_min(gaps)))")))
 
-def _cube(edge: float) -> Column:
-    """The grid cube that holds a place on the unit sphere. Cubes know no poles and no date line."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    axes = F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
-    return F.struct(*(F.floor(axis / edge).alias(name) for name, axis in zip("xyz", axes)))
 
+def _cube(edge: float, shift: tuple[int, ...] = (0, 0, 0)) -> str:
+    return f"struct({', '.join(f'floor({axis} / {edge}D) + {step} AS {axis}' for axis, step in zip(AXES, shift))})"
 
-def _search_grid(points: DataFrame, sites: DataFrame, unit: str) -> DataFrame:
-    """Search ever coarser grids; a place is settled once a site lies within one cube edge of it."""
-    place = ["latitude", "longitude", "day"]
-    adjacent = (
-        "explode(transform(sequence(0, 26), n -> named_struct("
-        "'x', cube.x + n % 3 - 1, 'y', cube.y + n div 3 % 3 - 1, 'z', cube.z + n div 9 - 1))) AS cube"
-    )
+
+def _search_grids(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Search ever coarser grids. A place is settled once a site lies within one cube edge of it."""
+    place = [*AXES, "day"]
     waiting, settled = points.select(*place).distinct(), []
     for edge in CUBE_EDGES:
-        reach = 2 * earth_radius(unit) * math.asin(edge / 2) if edge < 2 else math.inf
-        nearby = sites.select(F.struct("*").alias("site"), _cube(edge).alias("cube")).selectExpr("site", adjacent)
-        best = checkpointed(
-            waiting.withColumn("cube", _cube(edge))
-            .join(nearby, "cube", "left")
-            .groupBy(*place)
-            .agg(F.min(_candidate(F.col("site"), unit)).alias("nearest"))
+        around = ", ".join(_cube(edge, shift) for shift in product((-1, 0, 1), repeat=len(AXES)))
+        nearby = waiting.withColumn("cube", F.expr(_cube(edge))).join(
+            sites.selectExpr("site", f"explode(array({around})) AS cube"), "cube", "left"
         )
-        is_settled = F.coalesce(F.col("nearest.distance") < reach, F.lit(False))
-        settled.append(best.where(is_settled).select(*place, "nearest.*"))
+        measured = nearby.withColumn("gap", _squared_gap(F.col("site")))
+        best = checkpointed(measured.groupBy(*place).agg(F.expr("min(if(gap >= 0, struct(gap, site), NULL)) AS best")))
+        is_settled = F.expr(f"(best.gap < {edge * edge}) IS TRUE")
+        settled.append(best.where(is_settled).select(*place, "best.site"))
         waiting = best.where(~is_settled).select(*place)
         if waiting.isEmpty():
             break
-    return points.join(union_all(settled), place).select(*points.columns, "distance", "site_id")
+    return lookup(points, union_all(settled), place)
 
 
 def with_nearest_site(
@@ -72,7 +81,8 @@ def with_nearest_site(
 
     Points and sites with invalid coordinates are left out, as are points that no site serves.
     """
-    points = points.where(is_valid_point("latitude", "longitude"))
-    sites = sites.where(is_valid_point("latitude", "longitude")).select("site_id", "latitude", "longitude", "closed_on")
-    search = _search_list if sites.count() <= max_listed_sites else _search_grid
-    return search(points, sites, unit)
+    sites = _on_sphere(sites).withColumn("site", F.struct("site_id", "latitude", "longitude", "closed_on", *AXES))
+    search = _search_list if sites.count() <= max_listed_sites else _search_grids
+    served = search(_on_sphere(points), sites).where("site IS NOT NULL")
+    distance = great_circle_distance("latitude", "longitude", "site.latitude", "site.longitude", unit)
+    return served.select(*points.columns, distance.alias("distance"), "site.site_id")

@@ -8,7 +8,7 @@ Where the cuts fall affects only the balance of the work, never the result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.names import quoted
@@ -23,18 +23,18 @@ def _cut_count(rows: DataFrame) -> int:
     return min(SLICES_PER_TASK * tasks, MAX_CUTS)
 
 
-def _sliced(values: DataFrame, key: str, cut_count: int) -> DataFrame:
+def _sliced(values: DataFrame, key: Column, cut_count: int) -> DataFrame:
     """Add `_slice`, the number of cuts below the key, and `_on_cut`."""
     # Hashing every column keeps this branch's aggregation equal to the main one, so they share a shuffle.
     drawn = values.orderBy(F.xxhash64(*map(quoted, values.columns))).limit(cut_count)
-    cuts = drawn.selectExpr(f"sort_array(collect_list({key}))").scalar()
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(cut_count.bit_length())))
-    binary_search = (
-        f"aggregate(array({steps}), 0, (below, step) -> if(get(_cuts, below + step - 1) < _key, below + step, below))"
-    )
-    located = values.withColumns({"_key": F.expr(key), "_cuts": cuts})
-    place = f"transform(array({binary_search}), n -> named_struct('_slice', n, '_on_cut', get(_cuts, n) <=> _key))"
-    return located.selectExpr(*map(quoted, values.columns), f"inline_outer({place})")
+    cuts = drawn.select(F.sort_array(F.collect_list(key))).scalar()
+
+    # A binary search. The cuts stay a subquery, since as a column they would be copied into every row.
+    located, below = values.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(cut_count.bit_length())):
+        probe = below + (1 << bit)
+        located = located.withColumn("_slice", F.when(F.try_element_at(cuts, probe) < key, probe).otherwise(below))
+    return located.withColumn("_on_cut", F.get(cuts, below).eqNullSafe(key))
 
 
 def distinct_with_neighbour(
@@ -49,7 +49,7 @@ def distinct_with_neighbour(
         raise ValueError(f"side must be 'previous' or 'next'; got {side!r}")
     groups, order = [quoted(name) for name in group_by], [quoted(name) for name in order_by]
     values = rows.groupBy(*groups, *order).agg(F.count("*").alias("copies"))
-    sliced = _sliced(values, f"struct({', '.join(groups + order)})", _cut_count(rows))
+    sliced = _sliced(values, F.struct(*groups, *order), _cut_count(rows))
     shared = sliced.selectExpr("*", "explode(if(_on_cut, array(0, 1), array(0))) AS _shift")
 
     # A key on a cut ends one slice and starts the next; only one of the two sees the wanted neighbour.

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.documents import as_object, is_object
+from tillworks.functions.documents import ANY_OBJECT, as_object, as_type
 from tillworks.functions.names import quoted
 
 
@@ -23,26 +24,29 @@ def flatten_structs(table: DataFrame) -> DataFrame:
     return table.selectExpr(*(f"{'.'.join(map(quoted, path))} AS {quoted('.'.join(path))}" for path in paths))
 
 
-def _open_one_level(members: DataFrame, kept: list[str]) -> DataFrame:
+def _open_one_level(nodes: DataFrame, kept: list[str]) -> DataFrame:
     """Replace each row whose `leaf` is an object by one row per member of it."""
-    entries = f"map_entries({as_object('leaf')})"
-    itself = "array(named_struct('key', CAST(NULL AS string), 'value', leaf))"
-    opened = members.selectExpr(*kept, "keys", f"inline(coalesce({entries}, {itself})) AS (_key, _value)")
-    return opened.selectExpr(*kept, "if(_key IS NULL, keys, concat(keys, array(_key))) AS keys", "_value AS leaf")
+    itself = F.expr("array(named_struct('key', CAST(NULL AS string), 'value', leaf))")
+    members = F.inline(F.coalesce(F.map_entries(as_object("leaf")), itself)).alias("_key", "_value")
+    path = "if(_key IS NULL, keys, concat(keys, array(_key))) AS keys"
+    return nodes.select(*kept, "keys", members).selectExpr(*kept, path, "_value AS leaf")
 
 
-def _open_all_levels(members: DataFrame, kept: list[str]) -> DataFrame:
+def _children_or_itself(node: Column) -> Column:
+    def child(entry: Column) -> Column:
+        return F.struct(F.concat(node["keys"], F.array(entry["key"])).alias("keys"), entry["value"].alias("leaf"))
+
+    return F.coalesce(F.transform(F.map_entries(as_object(node["leaf"])), child), F.array(node))
+
+
+def _open_all_levels(nodes: DataFrame, kept: list[str]) -> DataFrame:
     """Like `_open_one_level`, repeated within each row until no object is left."""
-    itself = "array(named_struct('keys', CAST(keys AS array<string>), 'leaf', leaf))"
-    children = (
-        f"transform(map_entries({as_object('node.leaf')}),"
-        " entry -> named_struct('keys', concat(node.keys, array(entry.key)), 'leaf', entry.value))"
-    )
+    itself = F.expr("CAST(array(struct(keys, leaf)) AS array<struct<keys: array<string>, leaf: variant>>)")
     # A value can't be nested deeper than it has opening braces.
-    levels = "sequence(1, regexp_count(to_json(leaf), '[{]'))"
-    next_level = f"(nodes, level) -> flatten(transform(nodes, node -> coalesce({children}, array(node))))"
-    leaves = f"if({is_object('leaf')}, aggregate({levels}, {itself}, {next_level}), {itself})"
-    return members.selectExpr(*kept, f"inline({leaves})")
+    levels = F.expr("sequence(1, regexp_count(to_json(leaf), '[{]'))")
+    opened = F.aggregate(levels, itself, lambda found, level: F.flatten(F.transform(found, _children_or_itself)))
+    is_leaf = as_type("leaf", ANY_OBJECT).isNull()
+    return nodes.select(*kept, F.inline(F.when(is_leaf, itself).otherwise(opened)))
 
 
 def explode_leaves(table: DataFrame, column: str, usual_depth: int = 3) -> DataFrame:
@@ -52,7 +56,7 @@ def explode_leaves(table: DataFrame, column: str, usual_depth: int = 3) -> DataF
     The first `usual_depth` levels run as compiled code, deeper ones in a slower general loop.
     """
     kept = [quoted(name) for name in table.columns if name != column]
-    members = table.selectExpr(*kept, "CAST(array() AS array<string>) AS keys", f"{quoted(column)} AS leaf")
+    nodes = table.selectExpr(*kept, "CAST(array() AS array<string>) AS keys", f"{quoted(column)} AS leaf")
     for _ in range(usual_depth):
-        members = _open_one_level(members, kept)
-    return _open_all_levels(members, kept)
+        nodes = _open_one_level(nodes, kept)
+    return _open_all_levels(nodes, kept)

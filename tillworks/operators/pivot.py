@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.names import ColumnOrName, as_column, quoted
 from tillworks.functions.text import slugify, slugify_name
 from tillworks.operators.columns import columns_except
+from tillworks.operators.results import collect_at_most
 
 COMPARISONS = {
     "=": operator.eq,
@@ -60,10 +61,8 @@ def count_by_value(rows: DataFrame, keys: Sequence[str], column: str, prefix: st
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     name = slugify(F.concat(F.lit(prefix), F.col(column).cast("string")))
     named = rows.groupBy(*keys, column).agg(F.count("*").alias("_rows")).withColumn("_name", name)
-    found = rows.select(column).dropna().distinct().select(name).distinct().limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"{column} would need more than {most} columns; raise spark.sql.pivotMaxValues")
-    names = sorted(row[0] for row in found)
+    found = rows.select(column).dropna().distinct().select(name).distinct()
+    names = sorted(row[0] for row in collect_at_most(found, most, "values to pivot; raise spark.sql.pivotMaxValues"))
     if not names:
         return rows.select(*keys).distinct()
     return named.groupBy(*keys).pivot("_name", names).sum("_rows").fillna(0, names)

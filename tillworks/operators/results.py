@@ -7,7 +7,7 @@ import json
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,6 +23,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
 
 
+def collect_at_most(result: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """All rows of a result that decides the shape of the next step, such as the names of its columns."""
+    rows = result.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"there are more than {max_rows} {what}")
+    return rows
+
+
 def _gathered(result: DataFrame, element: Column, max_rows: int) -> DataFrame:
     """One row whose column `elements` lists the whole result, in no particular order."""
     listed = result.limit(max_rows + 1).agg(F.collect_list(element).alias("elements"))
@@ -46,6 +54,14 @@ def first_value(result: DataFrame, order_by: Sequence[ColumnOrName] = (), defaul
     return result.agg(F.when(F.count("*") == 0, default).otherwise(first["_value"])).scalar()
 
 
+def _entry(value: Column, num_rows: Column) -> Column:
+    return F.struct(value.alias("value"), num_rows.alias("num_rows"))
+
+
+def _numbered(row: DataFrame, entries: Column) -> DataFrame:
+    return row.select(F.posexplode(entries).alias("place", "entry")).selectExpr("place + 1 AS position", "entry.*")
+
+
 def ranked_values(
     spark: SparkSession,
     table: DataFrame | str | None,
@@ -53,7 +69,7 @@ def ranked_values(
     rank_by: Column | str = "count(*)",
     descending: bool = True,
     top: int | None = None,
-    where: Column | str | None = None,
+    where: Column | str = "true",
     default: Sequence[Any] | None = None,
 ) -> DataFrame:
     """A column's distinct values as `position`, `value` and `num_rows`, ranked by an aggregate.
@@ -64,29 +80,27 @@ def ranked_values(
     """
     if isinstance(table, str):
         table = spark.table(table) if spark.catalog.tableExists(table) else None
-    fallback = F.transform(
-        F.lit(list(default or [])), lambda value: F.struct(value.alias("value"), F.expr("0L AS num_rows"))
-    )
+    if table is None and default is None:
+        raise ValueError("the table doesn't exist and no default values were given")
+    defaults = F.transform(F.lit(list(default or [])), lambda value: _entry(value, F.expr("0L")))
     if table is None:
-        if default is None:
-            raise ValueError("the table doesn't exist and no default values were given")
-        ranking = spark.range(1).select(fallback.alias("ranking"))
-    else:
-        counted = (
-            (table if where is None else table.where(where))
-            .groupBy(as_column(column).alias("value"))
-            .agg(F.count("*").alias("num_rows"), as_expression(rank_by).alias("score"))
-        )
-        if top is not None:
-            counted = counted.orderBy(F.desc("score") if descending else F.asc("score"), "value").limit(top)
-        ahead = "struct(b.score, a.value) < struct(a.score, b.value)"
-        if not descending:
-            ahead = "struct(a.score, a.value) < struct(b.score, b.value)"
-        ranked = f"transform(array_sort(elements, (a, b) -> if({ahead}, -1, 1)), e -> struct(e.value, e.num_rows))"
-        ranking = _gathered(counted, F.struct("*"), MAX_LIST_ROWS).select(
-            F.when(F.size("elements") > 0, F.expr(ranked)).otherwise(fallback).alias("ranking")
-        )
-    return ranking.selectExpr("posexplode(ranking) AS (place, entry)").selectExpr("place + 1 AS position", "entry.*")
+        return _numbered(spark.range(1), defaults)
+
+    counted = (
+        table.where(where)
+        .groupBy(as_column(column).alias("value"))
+        .agg(F.count("*").alias("num_rows"), as_expression(rank_by).alias("score"))
+    )
+    if top is not None:
+        counted = counted.orderBy(F.desc("score") if descending else F.asc("score"), "value").limit(top)
+
+    def order(left: Column, right: Column) -> Column:
+        low, high = (right, left) if descending else (left, right)
+        return F.when(F.struct(low["score"], left["value"]) < F.struct(high["score"], right["value"]), -1).otherwise(1)
+
+    ranking = F.transform(F.array_sort("elements", order), lambda found: _entry(found["value"], found["num_rows"]))
+    listed = _gathered(counted, F.struct("*"), MAX_LIST_ROWS)
+    return _numbered(listed, F.when(F.size("elements") > 0, ranking).otherwise(defaults))
 
 
 def value_list(spark: SparkSession, table: DataFrame | str | None, column: ColumnOrName, **options: Any) -> list:

@@ -1,14 +1,15 @@
 """The chain's data tests. Each job returns the rows or groups that break an expectation."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.union import union_all
 from tillworks.plans.period import AS_OF
 from tillworks.quality import comparisons, groups, rows, sequences
-from tillworks.quality.suite import DataTest, run_suite, run_test
+from tillworks.quality.suite import DataTest, run_suite, run_test, store_results
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.tables import BASE_TABLE, read_table
 
@@ -47,12 +48,13 @@ def run_data_test_suite(
 ) -> DataFrame:
     """Run the web orders' declared tests and any `more_tests`, keeping each one's failing rows in a table."""
     orders = read_table(spark, data_dir, "web_orders")
-    return run_suite(Warehouse(spark, output_dir), "web_orders", orders, (*WEB_ORDER_TESTS, *more_tests)).drop("message")
+    results = run_suite(Warehouse(spark, output_dir), "web_orders", orders, (*WEB_ORDER_TESTS, *more_tests))
+    return results.drop("message")
 
 
-def _named_value(columns, as_type: str) -> str:
+def _named_value(columns: Iterable[str], data_type: str) -> Column:
     """The value of whichever of these columns the row's `column_name` names."""
-    return f"CASE column_name {' '.join(f'WHEN {name!r} THEN CAST({name} AS {as_type})' for name in columns)} END"
+    return F.coalesce(*(F.when(F.col("column_name") == name, F.col(name).cast(data_type)) for name in columns))
 
 
 def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +66,15 @@ def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
         "pay_ttl": rows.within("pay_ttl", high=F.col("chk_ttl")),
     }
     broken = rows.broken_rules(read_table(spark, data_dir, BASE_TABLE), ranges, "column_name")
-    bad_value = f"{_named_value(ranges, 'decimal(26,6)')} AS bad_value"
-    return broken.selectExpr("column_name", "guest_check_id", "guest_check_line_item_id", bad_value)
+    bad_value = _named_value(ranges, "decimal(26,6)").alias("bad_value")
+    return broken.select("column_name", "guest_check_id", "guest_check_line_item_id", bad_value)
 
 
 def dq_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web orders' texts that are empty or only spaces, and whether they are empty even untrimmed."""
     texts = {name: rows.has_text(name) for name in ("status", "referrer_url", "promo_code", "guest_note")}
     blank = rows.broken_rules(read_table(spark, data_dir, "web_orders"), texts, "column_name")
-    return blank.selectExpr("order_id", "column_name", f"{_named_value(texts, 'string')} = '' AS fails_untrimmed")
+    return blank.select("order_id", "column_name", (_named_value(texts, "string") == "").alias("fails_untrimmed"))
 
 
 def dq_expression_is_true(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +141,9 @@ def dq_relationships_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(table: DataFrame, test: DataTest, output_dir: str | None) -> DataFrame:
-    """Run a test whose score isn't its number of rows. The rows are stored and returned, the score is logged."""
+    """Run a test whose score isn't its number of rows. Rows and score are stored; the rows are returned."""
     warehouse = Warehouse(table.sparkSession, output_dir)
-    run_test(warehouse, table, test)
+    store_results(warehouse, test.name, [run_test(warehouse, table, test)])
     return warehouse.table(test.failures_table)
 
 

@@ -118,7 +118,8 @@ FULL JOIN ({_BOOKED_PER_DAY}) USING (loc_ref, bus_dt)
 """
 
 ONE_SIDED_CHECKS = """
-WITH a AS (SELECT guest_check_id, loc_ref, opn_bus_dt AS bus_dt, emp_num, chk_ttl FROM raw_guest_checks WHERE clsd_flag),
+WITH
+a AS (SELECT guest_check_id, loc_ref, opn_bus_dt AS bus_dt, emp_num, chk_ttl FROM raw_guest_checks WHERE clsd_flag),
 b AS (SELECT guest_check_id, loc_ref, bus_dt, emp_num, chk_ttl FROM backoffice_checks)
 SELECT 'a_minus_b' AS which_diff, * FROM (FROM a EXCEPT FROM b)
 UNION ALL SELECT 'b_minus_a', * FROM (FROM b EXCEPT FROM a)

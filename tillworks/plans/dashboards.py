@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import bucket_number, money_sum, money_total, safe_divide
@@ -18,13 +18,13 @@ from tillworks.sources.tables import BASE_TABLE, read_table
 PAY_TYPES = ("cash", "credit card", "owner's tab", "cheque")
 CHECK_TOTAL_STEPS = (0, 100, 250, 1000)
 
-# The label and the amount of each kind of object on a line.
+# Where the label and the amount of each kind of object on a line are found.
 LINE_TYPES = {
-    "menu_item": ("NULL", "line.dsp_ttl"),
-    "discount": ("line.discount.reason", "line.discount.amount"),
-    "service_charge": ("line.service_charge.charge_id", "line.service_charge.amount"),
-    "tender_media": ("line.tender_media.media_type", "line.tender_media.amount"),
-    "error_code": ("line.error_code.code", "NULL"),
+    "menu_item": (None, "dsp_ttl"),
+    "discount": ("discount.reason", "discount.amount"),
+    "service_charge": ("service_charge.charge_id", "service_charge.amount"),
+    "tender_media": ("tender_media.media_type", "tender_media.amount"),
+    "error_code": ("error_code.code", None),
 }
 
 # A sketch of 2^14 registers has a standard error of 0.8 percent.
@@ -46,21 +46,24 @@ def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _line_entry(kind: str) -> Column:
+    """The `line_type`, `label` and `amount` of a line's object of this kind; null if it has none."""
+    label, amount = (F.col(source) if source else F.lit(None) for source in LINE_TYPES[kind])
+    entry = F.struct(F.lit(kind).alias("line_type"), label.cast("string").alias("label"), amount.alias("amount"))
+    return F.when(F.isnotnull(kind), entry)
+
+
 def line_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu sales, discounts, service charges, payments and errors per store, from each check's newest update."""
-    entries = ", ".join(
-        f"if(line.{kind} IS NULL, NULL, named_struct('line_type', '{kind}', 'label', string({label}), 'amount', {amount}))"
-        for kind, (label, amount) in LINE_TYPES.items()
-    )
-    # Lines shrink to their entries before the shuffle that picks each check's newest update.
-    updates = read_table(spark, data_dir, "check_updates").selectExpr(
-        CHECK, *UPDATE_ORDER, "loc_ref", *(f"detail_lines.{field}" for field in ("dsp_ttl", *LINE_TYPES))
-    )
-    lines = f"arrays_zip(dsp_ttl, {', '.join(LINE_TYPES)})"
-    listed = updates.selectExpr("*", f"flatten(transform({lines}, line -> array_compact(array({entries})))) AS entries")
+    # Only these fields of the lines are read, and shuffled to pick each check's newest update.
+    used = ("dsp_ttl", *LINE_TYPES)
+    updates = read_table(spark, data_dir, "check_updates")
+    narrowed = updates.select(CHECK, *UPDATE_ORDER, "loc_ref", *(f"detail_lines.{field}" for field in used))
     return (
-        winning_updates(listed)
-        .selectExpr(CHECK, "loc_ref", "inline(entries)")
+        winning_updates(narrowed)
+        .select(CHECK, "loc_ref", F.inline(F.arrays_zip(*used)))
+        .select(CHECK, "loc_ref", F.inline(F.array(*map(_line_entry, LINE_TYPES))))
+        .where("line_type IS NOT NULL")
         .groupBy("loc_ref", "line_type", "label")
         .agg(
             F.count("*").alias("num_entries"),
@@ -80,13 +83,14 @@ def date_spine_daily_sales(
     moment = "opn_utc" if unit in ("second", "minute", "hour") else "opn_bus_dt"
     checks = current_checks(read_table(spark, data_dir, BASE_TABLE), "loc_ref", moment, "chk_ttl")
     sales = checks.groupBy("loc_ref", period_number(unit, moment).alias("period")).agg(
-        F.count("*").alias("checks"), money_total("chk_ttl").alias("revenue")
+        F.count("*").alias("num_guest_checks"), money_total("chk_ttl").alias("revenue")
     )
     periods = with_calendar(read_table(spark, data_dir, "stores"), unit, start, end)
     return (
         periods.withColumn("period", period_number(unit, f"date_{unit}"))
         .join(sales, ["loc_ref", "period"], "left")
-        .selectExpr("loc_ref", f"date_{unit}", "coalesce(checks, 0) AS num_guest_checks", "coalesce(revenue, 0) AS revenue")
+        .select("loc_ref", f"date_{unit}", "num_guest_checks", "revenue")
+        .fillna(0)
     )
 
 

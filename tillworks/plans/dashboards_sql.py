@@ -32,7 +32,8 @@ DAILY_SALES = f"""
 WITH {CURRENT_ROWS}, days AS (
     SELECT loc_ref, unnest(range(DATE '2024-01-01', DATE '2025-02-01', INTERVAL 1 DAY))::DATE AS date_day FROM stores
 )
-SELECT d.loc_ref, date_day, count(guest_check_id) AS num_guest_checks, coalesce(sum(chk_ttl), 0)::DECIMAL(28,6) AS revenue
+SELECT d.loc_ref, date_day, count(guest_check_id) AS num_guest_checks,
+    coalesce(sum(chk_ttl), 0)::DECIMAL(28,6) AS revenue
 FROM days d LEFT JOIN checks c ON c.loc_ref = d.loc_ref AND opn_bus_dt = date_day GROUP BY ALL
 """
 

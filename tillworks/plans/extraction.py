@@ -3,34 +3,48 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.documents import as_type
+from tillworks.functions.names import text_list
+from tillworks.operators.results import collect_at_most
 from tillworks.operators.series import with_calendar
 from tillworks.plans.period import END_DAY, FIRST_DAY
-from tillworks.session import cached, concurrently, spread
+from tillworks.session import cached, concurrently
 from tillworks.sinks.lake import LakeTable
 from tillworks.sinks.records import discover_fields, land_records
 from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.zones import endpoint_path, lake_path
+from tillworks.sources.exports import flat_rows, parse_exports
 from tillworks.sources.responses import (
     ENDPOINTS,
+    GUEST_CHECKS,
+    HAS_GOOD_STATUS,
     PAGE,
     REQUEST,
     counted_pages,
     numbered_records,
+    read_responses,
     record_leaves,
     with_records,
 )
 from tillworks.sources.tables import read_table
 
 LANDING_NAME = "concat(replace(trim(BOTH '/' FROM endpoint), '/', '_'), '_', store_id, '_', bus_dt, '.parquet')"
+LEAF_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 
+# Each endpoint gets a data set of its own, so more than this many point to broken input.
+MAX_ENDPOINTS = 1_000
 
-def endpoint_path(output_dir: str, endpoint: str) -> str:
-    """Where an endpoint's records land; `sinks.records.read_records` reads them. Any name gives one safe folder."""
-    return f"{output_dir}/lake/raw/responses/endpoint={quote(endpoint, safe='')}"
+
+def _set_aside(judged: DataFrame, days: DataFrame, output_dir: str) -> None:
+    """Make the responses that aren't good the quarantine's content for these business days."""
+    reason = F.expr(f"if({HAS_GOOD_STATUS}, 'bad_body', 'bad_status')")
+    rejected = judged.where("NOT is_good").drop("is_good", "records").withColumn("reason", reason)
+    path = lake_path(output_dir, "quarantine", "responses")
+    LakeTable(judged.sparkSession, path, rejected.schema, ["bus_dt"]).replace_folders(rejected, days)
 
 
 def land_api_responses(
@@ -41,10 +55,11 @@ def land_api_responses(
     Responses that aren't good are set aside. Returns the pages and records landed per request.
     """
     warehouse = Warehouse(spark, output_dir)
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_responses(spark, data_dir)
     if days is not None:
         responses = responses.where(F.col("bus_dt").isin(list(days)))
-    judged = with_records(spread(responses)).withColumn("body", F.expr("if(records IS NULL, body, NULL)"))
+    endpoints = collect_at_most(responses.select("endpoint").distinct(), MAX_ENDPOINTS, "endpoints")
+    judged = with_records(responses).withColumn("body", F.expr("if(is_good, NULL, body)"))
 
     with cached(judged), cached(counted_pages(judged)) as pages:
         records = numbered_records(pages, *PAGE, "response_id")
@@ -55,14 +70,8 @@ def land_api_responses(
             path = endpoint_path(warehouse.folder, endpoint)
             land_records(records.where(its), fields.get(endpoint, {}), responses.where(its).select("bus_dt"), path)
 
-        def set_aside() -> None:
-            reason = "if(http_status BETWEEN 200 AND 299, 'bad_body', 'bad_status') AS reason"
-            rejected = judged.where("records IS NULL").selectExpr("* EXCEPT (records)", reason)
-            lake = LakeTable(spark, f"{warehouse.folder}/lake/quarantine/responses", rejected.schema, ["bus_dt"])
-            lake.replace_folders(rejected, responses.select("bus_dt"))
-
-        endpoints = [endpoint for (endpoint,) in responses.select("endpoint").distinct().collect()]
-        concurrently(spark, [set_aside, *(partial(land, endpoint) for endpoint in endpoints)])
+        set_aside = partial(_set_aside, judged, responses.select("bus_dt"), warehouse.folder)
+        concurrently(spark, [set_aside, *(partial(land, row.endpoint) for row in endpoints)])
         landed = pages.groupBy(*REQUEST).agg(F.expr("count(*) AS pages"), F.expr("sum(size(records)) AS records"))
         summary = landed.selectExpr(*REQUEST, f"{LANDING_NAME} AS landing_name", "pages", "records")
         return warehouse.replace("last_api_landing", summary)
@@ -70,14 +79,23 @@ def land_api_responses(
 
 def normalize_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every good response as a row with its dotted path, for JSON of any shape."""
-    judged = with_records(spread(read_table(spark, data_dir, "api_responses")))
+    records = numbered_records(with_records(read_responses(spark, data_dir)), "response_id")
     values = (
-        f"if(kind = '{kind}', try_variant_get(leaf, '$', '{data_type}'), NULL) AS {kind}_value"
-        for kind, data_type in (("string", "string"), ("number", "double"), ("boolean", "boolean"))
-    )
-    return record_leaves(numbered_records(judged, "response_id")).selectExpr(
-        "response_id", "record_no", "array_join(keys, '.') AS path", "kind", *values, "list_length"
+        F.when(F.col("kind") == kind, as_type("leaf", data_type)).alias(f"{kind}_value")
+        for kind, data_type in LEAF_TYPES.items()
     )
+    path = F.array_join("keys", ".").alias("path")
+    return record_leaves(records).select("response_id", "record_no", path, "kind", *values, "list_length")
+
+
+def flatten_api_guest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that were fetched from the API as flat rows, to fill in for exports that never came.
+
+    Each page's latest good response is read like an export, and one that would be refused gives no rows.
+    """
+    pages = counted_pages(with_records(read_responses(spark, data_dir, GUEST_CHECKS)))
+    flat = flat_rows(parse_exports(pages.selectExpr("response_id AS export_id", "body")))
+    return flat.withColumnRenamed("export_id", "response_id")
 
 
 def refetch_missing_responses(
@@ -86,12 +104,12 @@ def refetch_missing_responses(
     """The requests of open stores, from `start` up to `end`, that were never made or still have failed pages."""
     store_days = with_calendar(read_table(spark, data_dir, "stores"), "day", start, end)
     expected = store_days.where("closed_on IS NULL OR date_day < closed_on").select(
-        F.explode(F.lit(list(ENDPOINTS))).alias("endpoint"), F.expr("loc_ref AS store_id"), F.expr("date_day AS bus_dt")
+        F.explode(text_list(ENDPOINTS)).alias("endpoint"), F.expr("loc_ref AS store_id"), F.expr("date_day AS bus_dt")
     )
     pages = (
-        with_records(read_table(spark, data_dir, "api_responses"))
+        with_records(read_responses(spark, data_dir))
         .groupBy(*PAGE)
-        .agg(F.expr("count(records) = 0 AS has_failed"), F.expr("count(*) AS attempts"))
+        .agg(F.expr("NOT any(is_good) AS has_failed"), F.expr("count(*) AS attempts"))
     )
     made = pages.groupBy(*REQUEST).agg(F.expr("count_if(has_failed) AS failed"), F.expr("sum(attempts) AS attempts"))
     return (

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import age_in_days
 from tillworks.models.star import store_models
 from tillworks.plans.period import AS_OF
+from tillworks.plans.star_schema import report_region_guest_checks
 from tillworks.quality.checks import Gate, run_gate
 from tillworks.quality.comparisons import column_differences
-from tillworks.quality.gates import BASE_COLUMNS, REPORT_GATE, STAGING_GATE, TRANSFORM_GATE
+from tillworks.quality.gates import BASE_COLUMNS, REGION_GATE, REPORT_GATE, STAGING_GATE, TRANSFORM_GATE
 from tillworks.quality.profile import profile
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.tables import BASE_TABLE, read_table, table_as_delivered, table_path
@@ -84,6 +85,16 @@ def gate_reports(
     return outcomes.selectExpr("model", "check_name AS metric", "observed", "outcome")
 
 
+def gate_region_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enforce: bool = False
+) -> DataFrame:
+    """Check the regional report for rows, known regions and positive totals before it goes to the regions."""
+    warehouse = Warehouse(spark, output_dir)
+    report_region_guest_checks(spark, data_dir, warehouse.folder)
+    outcomes = run_gate(warehouse, "region", REGION_GATE, enforce=enforce).where("headline")
+    return outcomes.selectExpr("model", "check_name AS metric", "observed", "outcome")
+
+
 def store_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, warn_days: float = 2, fail_days: float = 5
 ) -> DataFrame:

@@ -12,7 +12,8 @@ WITH required AS (
 )
 SELECT 'raw_guest_checks' AS table_name, *, 'pass' AS outcome FROM required
 UNION ALL
-SELECT 'backoffice_checks', *, if(column_name IN (SELECT column_name FROM (DESCRIBE backoffice_checks)), 'pass', severity)
+SELECT 'backoffice_checks', *,
+    if(column_name IN (SELECT column_name FROM (DESCRIBE backoffice_checks)), 'pass', severity)
 FROM required
 """
 
@@ -98,8 +99,20 @@ END AS outcome
 FROM found
 """
 
+REGION_OUTCOMES = f"""
+SELECT *, if(observed > 0, 'pass', 'fail') AS outcome FROM (
+    SELECT 'report_region_guest_checks' AS model,
+        unnest(['row_count', 'min_checks', 'sum_items', 'sum_revenue', 'distinct_regions']) AS metric,
+        unnest([
+            count(*), min(num_guest_checks), sum(total_items_sold), sum(total_revenue), count(DISTINCT region)
+        ])::DOUBLE AS observed
+    FROM ({star.REGIONAL_REVENUE})
+)
+"""
+
 STORE_FRESHNESS = """
-SELECT loc_ref, max(opn_utc) AS latest_opened, epoch(TIMESTAMP '2025-02-01 12:00:00' - latest_opened) / 86400 AS age_days,
+SELECT loc_ref, max(opn_utc) AS latest_opened,
+    epoch(TIMESTAMP '2025-02-01 12:00:00' - latest_opened) / 86400 AS age_days,
     CASE WHEN age_days IS NULL OR age_days > 5 THEN 'fail' WHEN age_days > 2 THEN 'warn' ELSE 'pass' END AS outcome
 FROM raw_guest_checks GROUP BY loc_ref
 """

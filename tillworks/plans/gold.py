@@ -1,4 +1,4 @@
-"""The lake's gold zone: typed tables in folders by year, month and store."""
+"""The lake's gold zone: typed tables in folders by year, month and store. A rerun replaces the months it writes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,29 +6,17 @@ from pyspark.sql import functions as F
 from tillworks.functions.arithmetic import money_total
 from tillworks.functions.dates import year_and_month
 from tillworks.models.versions import current_checks
-from tillworks.session import output_folder, spread
-from tillworks.sinks.lake import LakeTable
-from tillworks.sources.responses import INVOICE_SCHEMA, invoices
+from tillworks.session import output_folder
+from tillworks.sinks.zones import replace_gold_months
+from tillworks.sources.responses import INVOICE_SCHEMA, INVOICES, read_responses, typed_records
 from tillworks.sources.tables import BASE_TABLE, read_table
 
 
-def _replace_months(rows: DataFrame, output_dir: str | None, name: str, store: str) -> DataFrame:
-    """Replace the whole months that `rows` fall into, and return the table as stored.
-
-    The store's folder is named after a copy of its column, because a folder can't tell an empty name from none.
-    """
-    path = f"{output_folder(rows.sparkSession, output_dir)}/lake/gold/{name}"
-    placed = rows.withColumn("store", F.col(store))
-    lake = LakeTable(rows.sparkSession, path, placed.schema, ["year", "month", "store"])
-    lake.replace_folders(placed, placed.select("year", "month"))
-    return lake.read().select(*rows.columns)
-
-
 def gold_fiscal_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed table of fiscal invoices, cancelled ones included, from each page's latest good response."""
-    typed = invoices(spread(read_table(spark, data_dir, "api_responses"))).withColumns(year_and_month("bus_dt"))
-    rows = typed.select("store_id", "bus_dt", "year", "month", *INVOICE_SCHEMA)
-    return _replace_months(rows, output_dir, "invoices", store="store_id")
+    invoices = typed_records(read_responses(spark, data_dir, INVOICES), INVOICE_SCHEMA)
+    rows = invoices.withColumns(year_and_month("bus_dt")).select("store_id", "bus_dt", "year", "month", *INVOICE_SCHEMA)
+    return replace_gold_months(rows, output_folder(spark, output_dir), "invoices", store_column="store_id")
 
 
 def gold_store_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,4 +31,4 @@ def gold_store_revenue(spark: SparkSession, data_dir: str, output_dir: str | Non
         money_total("dsc_ttl").alias("discounts"),
         money_total("pay_ttl").alias("paid"),
     )
-    return _replace_months(rows, output_dir, "revenue", store="loc_ref")
+    return replace_gold_months(rows, output_folder(spark, output_dir), "revenue", store_column="loc_ref")

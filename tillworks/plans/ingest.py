@@ -1,36 +1,27 @@
 """Getting guest checks and staff lists into the lake and the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import money_sum
-from tillworks.functions.dates import year_and_month
 from tillworks.models.merge import merge_updates
 from tillworks.operators.joins import lookup
+from tillworks.operators.partitioning import spread
 from tillworks.quality.checks import run_gate
 from tillworks.quality.gates import BASE_COLUMNS
-from tillworks.session import cached, checkpointed, concurrently, spread
-from tillworks.sinks.lake import LakeTable
+from tillworks.session import cached, checkpointed, concurrently
 from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.zones import check_lake, with_check_folders
 from tillworks.sources.delimited import parse_lines, uploaded_lines
-from tillworks.sources.exports import flat_rows, key_usage, parse_exports, read_exports, refused_exports
-from tillworks.sources.schemas import CENTS, FLAT_SCHEMA
+from tillworks.sources.drift import key_usage
+from tillworks.sources.exports import flat_rows, parse_exports, read_exports, refused_exports
+from tillworks.sources.schemas import ROSTER_SCHEMA
 from tillworks.sources.tables import BASE_TABLE, read_table, table_as_delivered
 
-CHECK_FOLDERS = ("loc_ref", "year", "month")
 STORE_DAY = ("loc_ref", "cur_utc")
-ROSTER_SCHEMA = f"emp_num bigint, full_name string, position string, hired_on date, hourly_rate {CENTS}, is_active boolean"
-
-
-def with_folder_columns(flat: DataFrame) -> DataFrame:
-    """Add the year and month of the export. An empty store is a null store, as no folder can tell them apart."""
-    return flat.withColumns({"loc_ref": F.expr("nullif(loc_ref, '')"), **year_and_month("cur_utc")})
-
-
-def check_lake(warehouse: Warehouse) -> LakeTable:
-    """The lake of flat rows that lies beside a warehouse."""
-    schema = f"{FLAT_SCHEMA}, export_id bigint, year int, month int"
-    return LakeTable(warehouse.spark, f"{warehouse.folder}/lake/raw/guest_checks", schema, CHECK_FOLDERS)
+MERGED_TABLE = "merged_guest_checks"
 
 
 def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -42,18 +33,16 @@ def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     return warehouse.replace("quarantined_exports", refused)
 
 
-def _land_parsed(warehouse: Warehouse, parsed: DataFrame) -> None:
-    rows = with_folder_columns(flat_rows(parsed))
-    concurrently(
-        warehouse.spark,
-        [lambda: _quarantine(warehouse, parsed), lambda: check_lake(warehouse).replace_groups(rows, ["cur_utc"])],
-    )
+def _land_parsed(warehouse: Warehouse, parsed: DataFrame, flat: DataFrame) -> None:
+    lake = check_lake(warehouse.spark, warehouse.folder)
+    replace_days = partial(lake.replace_groups, with_check_folders(flat), ["cur_utc"])
+    concurrently(warehouse.spark, [replace_days, partial(_quarantine, warehouse, parsed)])
 
 
 def land_exports(warehouse: Warehouse, exports: DataFrame) -> None:
     """Parse exports once, quarantine the refused ones, and let the others replace their stores' days in the lake."""
     with cached(parse_exports(exports)) as parsed:
-        _land_parsed(warehouse, parsed)
+        _land_parsed(warehouse, parsed, flat_rows(parsed))
 
 
 def flatten_guest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +65,21 @@ def land_guest_checks_lake(spark: SparkSession, data_dir: str, output_dir: str |
     """Write the flattened exports to the lake, and count what can be read back per store and day."""
     warehouse = Warehouse(spark, output_dir)
     land_exports(warehouse, read_exports(spark, data_dir))
-    days = check_lake(warehouse).read().groupBy(*STORE_DAY, "year", "month")
+    days = check_lake(spark, warehouse.folder).read().groupBy(*STORE_DAY, "year", "month")
     return days.agg(F.count("*").alias("flat_rows"), F.count_distinct("guest_check_id").alias("num_checks"))
 
 
 def land_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land exports in an existing lake, and tell of each store's day whether it was kept, replaced or added."""
     warehouse = Warehouse(spark, output_dir)
-    lake = check_lake(warehouse)
+    lake = check_lake(spark, warehouse.folder)
     lake.recover()
     with cached(parse_exports(read_exports(spark, data_dir))) as parsed:
-        delivered = checkpointed(with_folder_columns(flat_rows(parsed).select(*STORE_DAY).distinct()))
+        flat = flat_rows(parsed)
+        delivered = checkpointed(with_check_folders(flat.select(*STORE_DAY).distinct()))
         stored = lake.read_folders_of(delivered).selectExpr(*STORE_DAY, "'replaced' AS action").distinct()
         actions = checkpointed(lookup(delivered.select(*STORE_DAY), stored, STORE_DAY).fillna({"action": "added"}))
-        _land_parsed(warehouse, parsed)
+        _land_parsed(warehouse, parsed, flat)
     days = lake.read().groupBy(*STORE_DAY).agg(F.count("*").alias("flat_rows"))
     return lookup(days, actions, STORE_DAY).fillna({"action": "kept"})
 
@@ -120,8 +110,10 @@ def load_warehouse_table(
 def upsert_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into table `merged_guest_checks`, which starts as the base table."""
     warehouse = Warehouse(spark, output_dir)
-    target = warehouse.table("merged_guest_checks") or read_table(spark, data_dir, BASE_TABLE)
-    merged = warehouse.replace("merged_guest_checks", merge_updates(target, read_table(spark, data_dir, "check_updates")))
+    target = warehouse.table(MERGED_TABLE)
+    if target is None:
+        target = read_table(spark, data_dir, BASE_TABLE)
+    merged = warehouse.replace(MERGED_TABLE, merge_updates(target, read_table(spark, data_dir, "check_updates")))
     return merged.select(
         "guest_check_id",
         "last_updated_utc",
@@ -139,7 +131,8 @@ def load_roster_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Load the stores' CSV staff lists as table `roster`, and their bad records as `quarantined_roster`."""
     warehouse = Warehouse(spark, output_dir)
     origin = "file_name", "line_no", "line", "problem"
-    with cached(parse_lines(uploaded_lines(read_table(spark, data_dir, "roster_files")), ROSTER_SCHEMA)) as records:
+    lines = uploaded_lines(spread(read_table(spark, data_dir, "roster_files")))
+    with cached(parse_lines(lines, ROSTER_SCHEMA)) as records:
         good, bad = records.where("problem IS NULL").drop(*origin), records.where("problem IS NOT NULL")
         roster, _ = concurrently(
             spark,

@@ -1,16 +1,18 @@
 """The whole batch run, from the stores' exports to the reports."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, store_models
-from tillworks.plans.ingest import check_lake, land_exports
+from tillworks.plans.ingest import land_exports
 from tillworks.plans.period import EXPORTS_AS_OF
 from tillworks.quality.checks import GateFailure, run_gate
 from tillworks.quality.gates import LOAD_GATE, REPORT_GATE, TRANSFORM_GATE
 from tillworks.sinks.runs import RunLog, fingerprint
 from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.zones import check_lake
 from tillworks.sources.exports import exports_location, read_exports
 from tillworks.sources.schemas import FLAT_COLUMNS
 from tillworks.sources.tables import BASE_TABLE
@@ -40,7 +42,7 @@ def exports_to_reports(
     run = RunLog(spark, f"{warehouse.folder}/runs/nightly", inputs)
 
     def load_base_table() -> None:
-        identified = check_lake(warehouse).read().where("guest_check_id IS NOT NULL")
+        identified = check_lake(spark, warehouse.folder).read().where("guest_check_id IS NOT NULL")
         warehouse.replace(BASE_TABLE, identified.selectExpr(*FLAT_COLUMNS))
 
     run.step("lake", lambda: land_exports(warehouse, read_exports(spark, data_dir)))
@@ -48,7 +50,7 @@ def exports_to_reports(
     try:
         for stage, (models, gate) in GATED_STAGES.items():
             store_models(warehouse, warehouse.table(BASE_TABLE), models, run, reuse=STAGING | DIMENSIONS)
-            run.step(f"gate_{stage}", lambda: run_gate(warehouse, stage, gate, as_of, enforce))
+            run.step(f"gate_{stage}", partial(run_gate, warehouse, stage, gate, as_of, enforce))
     except GateFailure:
         run.finish()
         raise

@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from tillworks.functions.arithmetic import MONEY_SUM, money_sum, money_total, safe_divide, safe_subtract
 from tillworks.functions.dates import year_and_month
 from tillworks.models.versions import CHECK, LINE, current_checks, version_parts, with_totals
-from tillworks.sources.responses import CHARGEBACKS, TRANSACTIONS, invoices, typed_records
-from tillworks.sources.schemas import MONEY
+from tillworks.sources.responses import (
+    CHARGEBACK_SCHEMA,
+    CHARGEBACKS,
+    INVOICE_SCHEMA,
+    INVOICES,
+    TRANSACTION_SCHEMA,
+    TRANSACTIONS,
+    read_responses,
+    typed_records,
+)
 from tillworks.sources.tables import BASE_TABLE, read_table
 
 TOLERANCE = "0.01"
@@ -18,6 +26,11 @@ INVOICE_FINDING = """CASE
     WHEN num_invoices > 1 THEN 'several_invoices'
     WHEN invoiced IS DISTINCT FROM chk_ttl THEN 'amount_differs'
 END"""
+PAYMENT_FINDING = """CASE
+    WHEN version IS NULL THEN 'no_check'
+    WHEN transacted IS DISTINCT FROM pay_ttl THEN 'amount_differs'
+    WHEN NOT all_settled THEN 'unsettled'
+END"""
 
 
 def reconcile_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +50,7 @@ def reconcile_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed checks with no invoice, several, or one for another amount, and invoices without a closed check."""
-    typed = invoices(read_table(spark, data_dir, "api_responses"), CHECK, "status", "gross")
+    typed = typed_records(read_responses(spark, data_dir, INVOICES), INVOICE_SCHEMA, CHECK, "status", "gross")
     issued = typed.where(f"status = 'issued' AND {CHECK} IS NOT NULL")
     invoiced = issued.groupBy(CHECK).agg(F.count("*").alias("num_invoices"), money_sum("gross").alias("invoiced"))
     closed = current_checks(read_table(spark, data_dir, BASE_TABLE), "clsd_flag", "chk_ttl").where("clsd_flag")
@@ -47,15 +60,31 @@ def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.where("finding IS NOT NULL")
 
 
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks whose transactions don't add up to what the till took or haven't settled, and those that no till knows.
+
+    A check without any transaction is no finding, as cash leaves none.
+    """
+    transactions = typed_records(read_responses(spark, data_dir, TRANSACTIONS), TRANSACTION_SCHEMA).dropna(subset=CHECK)
+    payments = transactions.groupBy(CHECK).agg(
+        F.count("*").alias("num_transactions"),
+        money_sum("payment").alias("transacted"),
+        F.expr("every(settled IS TRUE) AS all_settled"),
+    )
+    matched = payments.join(current_checks(read_table(spark, data_dir, BASE_TABLE), "pay_ttl"), CHECK, "left")
+    judged = matched.selectExpr(CHECK, f"{PAYMENT_FINDING} AS finding", "num_transactions", "transacted", "pay_ttl")
+    return judged.where("finding IS NOT NULL")
+
+
 def chargeback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, chargebacks and the share of the money that was charged back, per store and month."""
-    responses = read_table(spark, data_dir, "api_responses").where(F.col("endpoint").isin(TRANSACTIONS, CHARGEBACKS))
-    records = typed_records(responses, {"payment": ("payment.amount", MONEY), "amount": ("amount", MONEY)})
+    responses = read_responses(spark, data_dir, TRANSACTIONS, CHARGEBACKS)
+    records = typed_records(responses, {**TRANSACTION_SCHEMA, **CHARGEBACK_SCHEMA}, "payment", "chargeback")
     is_payment = F.col("endpoint") == TRANSACTIONS
     months = records.withColumns(year_and_month("bus_dt")).groupBy("store_id", "year", "month")
     return months.agg(
         F.count_if(is_payment).alias("num_transactions"),
         money_total(F.when(is_payment, F.col("payment"))).alias("paid"),
         F.count_if(~is_payment).alias("num_chargebacks"),
-        money_total(F.when(~is_payment, F.col("amount"))).alias("charged_back"),
+        money_total(F.when(~is_payment, F.col("chargeback"))).alias("charged_back"),
     ).withColumn("chargeback_rate", safe_divide("charged_back", "paid"))

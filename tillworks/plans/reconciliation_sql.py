@@ -23,6 +23,20 @@ SELECT guest_check_id, CASE
 FROM issued FULL JOIN (FROM checks WHERE clsd_flag) USING (guest_check_id) WHERE finding IS NOT NULL
 """
 
+PAYMENT_FINDINGS = f"""
+WITH {COUNTED_RECORDS}, {CURRENT_ROWS}, payments AS (
+    SELECT try_cast(record ->> 'guestCheckId' AS BIGINT) AS guest_check_id, count(*) AS num_transactions,
+        sum(try_cast(record ->> '$.payment.amount' AS DECIMAL(18,6)))::DECIMAL(28,6) AS transacted,
+        bool_and((record ->> 'settled') IS NOT DISTINCT FROM 'true') AS all_settled
+    FROM records WHERE endpoint = '/trans/getTransactions' AND guest_check_id IS NOT NULL GROUP BY 1
+)
+SELECT p.guest_check_id, CASE
+        WHEN c.guest_check_id IS NULL THEN 'no_check' WHEN transacted IS DISTINCT FROM pay_ttl THEN 'amount_differs'
+        WHEN NOT all_settled THEN 'unsettled'
+    END AS finding, num_transactions, transacted, pay_ttl
+FROM payments p LEFT JOIN checks c ON c.guest_check_id = p.guest_check_id WHERE finding IS NOT NULL
+"""
+
 CHARGEBACK_RATES = f"""
 WITH {COUNTED_RECORDS}, amounts AS (
     SELECT store_id, bus_dt, endpoint = '/trans/getTransactions' AS is_payment,

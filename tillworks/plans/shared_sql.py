@@ -4,7 +4,7 @@ Those modules state each job's result as directly as SQL can, over views named a
 tables and with no regard for scale. The tests hold the Spark jobs against them.
 """
 
-from tillworks.sources.exports import CHECK_KEYS, LINE_KEYS, ROOT_KEYS
+from tillworks.sources.exports import MANDATORY_KEYS
 
 CURRENT_ROWS = """
 latest AS (
@@ -33,9 +33,10 @@ bodies AS MATERIALIZED (
 ), sent_lines AS MATERIALIZED (
     SELECT export_id, unnest(chk -> '$.detailLines[*]') AS line FROM sent_checks
 ), objects AS MATERIALIZED (
-    SELECT export_id, 'root' AS level, doc AS object, {list(ROOT_KEYS)} AS mandatory FROM bodies WHERE doc IS NOT NULL
-    UNION ALL SELECT export_id, 'check', chk, {list(CHECK_KEYS)} FROM sent_checks
-    UNION ALL SELECT export_id, 'line', line, {list(LINE_KEYS)} FROM sent_lines
+    SELECT export_id, 'root' AS level, doc AS object, {MANDATORY_KEYS["root"]} AS mandatory
+    FROM bodies WHERE doc IS NOT NULL
+    UNION ALL SELECT export_id, 'check', chk, {MANDATORY_KEYS["check"]} FROM sent_checks
+    UNION ALL SELECT export_id, 'line', line, {MANDATORY_KEYS["line"]} FROM sent_lines
 ), gaps AS (
     SELECT export_id, string_agg(DISTINCT wanted, ',' ORDER BY wanted) AS missing_keys
     FROM (SELECT export_id, coalesce(json_keys(object), []) AS present, unnest(mandatory) AS wanted FROM objects)
@@ -58,7 +59,8 @@ IS_TAX_LIST = "list_has_all(json_keys({}, '$[0]'), ['taxNum', 'txblSlsTtl', 'tax
 
 FLAT_EXPORTS = f"""{JUDGED_EXPORTS}, accepted_checks AS MATERIALIZED (
     SELECT export_id, cur_utc, loc_ref, chk,
-        coalesce(list_filter(json_extract(chk, '$.*'), lambda v: {IS_TAX_LIST.format("v")})[1], '[{{}}]'::JSON) AS tax_list
+        coalesce(list_filter(json_extract(chk, '$.*'), lambda v: {IS_TAX_LIST.format("v")})[1], '[{{}}]'::JSON)
+            AS tax_list
     FROM judged JOIN sent_checks USING (export_id) WHERE reason IS NULL
 ), flat AS (
     SELECT * EXCLUDE (tax_list), unnest(tax_list -> '$[*]') AS tax

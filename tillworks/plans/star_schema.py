@@ -1,13 +1,10 @@
 """Building the star schema's tables, one by one or all together. A rerun replaces them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillworks.functions.arithmetic import money_sum, money_total
 from tillworks.models import facts, reports
 from tillworks.models.identities import persons
 from tillworks.models.star import DIMENSIONS, STAGES, STAGING, model_query, store_models
-from tillworks.models.versions import LINE, current_checks, version_parts, with_totals
 from tillworks.operators.union import union_all
 from tillworks.sinks.runs import RunLog, fingerprint
 from tillworks.sinks.warehouse import Warehouse
@@ -32,8 +29,9 @@ def build_star_schema(
     names = [name for its_stage, models in STAGES.items() if stage in (None, its_stage) for name in models]
     store_models(warehouse, read_table(spark, data_dir, BASE_TABLE), names, run, reuse=DIMENSIONS)
     run.finish()
-    stored = {name: warehouse.table(name) for name in COUNTED_MODELS}
-    return union_all(it.selectExpr(f"'{name}' AS model", "count(*) AS row_count") for name, it in stored.items() if it)
+    stored = [name for name in COUNTED_MODELS if warehouse.table(name) is not None]
+    counts = (warehouse.table(name).selectExpr(f"'{name}' AS model", "count(*) AS row_count") for name in stored)
+    return union_all(counts)
 
 
 def _built(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> DataFrame:
@@ -43,6 +41,36 @@ def _built(spark: SparkSession, data_dir: str, output_dir: str | None, *names: s
     return warehouse.table(names[-1])
 
 
+def raw_datetime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Staging model of times: each distinct opening time with its calendar fields."""
+    return _built(spark, data_dir, output_dir, "raw_datetime")
+
+
+def raw_employee(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Staging model of staff: each distinct pair of employee number and record id."""
+    return _built(spark, data_dir, output_dir, "raw_employee")
+
+
+def raw_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Staging model of the menu: each distinct way in which an item was rung up."""
+    return _built(spark, data_dir, output_dir, "raw_product")
+
+
+def raw_restaurant(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Staging model of places: each revenue centre with each store that it was seen at."""
+    return _built(spark, data_dir, output_dir, "raw_restaurant")
+
+
+def raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Staging model of seating: each check with each table number and name that it ever had."""
+    return _built(spark, data_dir, output_dir, "raw_table")
+
+
+def raw_taxes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Staging model of taxes: every distinct state that a check's tax was ever loaded in."""
+    return _built(spark, data_dir, output_dir, "raw_taxes")
+
+
 def raw_detail_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Staging model of lines: every distinct state that a line was ever loaded in."""
     return _built(spark, data_dir, output_dir, "raw_detail_lines")
@@ -93,6 +121,11 @@ def fct_guest_check_taxes(spark: SparkSession, data_dir: str, output_dir: str |
     return _built(spark, data_dir, output_dir, "fct_guest_check_taxes")
 
 
+def mart_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One wide row per check: the fact with what its five dimensions say, ready for a dashboard tool."""
+    return _built(spark, data_dir, output_dir, "mart_guest_checks")
+
+
 def report_product_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten products that sold the most units, with their revenue."""
     return _built(spark, data_dir, output_dir, "report_product_guest_checks")
@@ -113,21 +146,7 @@ def report_year_guest_checks(spark: SparkSession, data_dir: str, output_dir: str
 
 def report_region_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Checks, items sold and revenue per region. Checks of unknown stores share the null region."""
-    flat, stores = read_table(spark, data_dir, BASE_TABLE), read_table(spark, data_dir, "stores")
-    lines = version_parts(flat, LINE, "dsp_qty")
-    checks = with_totals(current_checks(flat, "loc_ref", "chk_ttl"), lines, items=money_sum("dsp_qty"))
-    per_store = checks.groupBy("loc_ref").agg(
-        F.count("*").alias("checks"), money_sum("items").alias("items"), money_sum("chk_ttl").alias("revenue")
-    )
-    report = (
-        per_store.join(stores, "loc_ref", "left")
-        .groupBy("region")
-        .agg(
-            F.sum("checks").alias("num_guest_checks"),
-            money_total("items").alias("total_items_sold"),
-            money_total("revenue").alias("total_revenue"),
-        )
-    )
+    report = reports.regional_sales(read_table(spark, data_dir, BASE_TABLE), read_table(spark, data_dir, "stores"))
     return Warehouse(spark, output_dir).replace("report_region_guest_checks", report)
 
 

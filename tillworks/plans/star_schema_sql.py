@@ -28,6 +28,32 @@ UNION ALL SELECT unnest(['raw_taxes', 'dim_tax']), unnest([count(*), count(DISTI
 UNION ALL SELECT 'fct_guest_checks', count(DISTINCT guest_check_id) FROM raw_guest_checks
 """
 
+STAGED_PRODUCTS = f"""
+WITH {STAGED_TUPLES}
+SELECT mi_num AS product_id, incl_tax AS price_including_tax, prc_lvl AS price_level, active_taxes,
+    mod_flag AS is_modified, 'Product Name Placeholder' AS name, 'Category Placeholder' AS category
+FROM raw_product
+"""
+
+STAGED_RESTAURANTS = f"""
+WITH {STAGED_TUPLES}
+SELECT loc_ref AS region_id, rvc_num AS restaurant_id, 'Region Placeholder' AS region, 'City Placeholder' AS city,
+    'Restaurant Name Placeholder' AS name
+FROM raw_restaurant
+"""
+
+STAGED_TABLES = f"""
+WITH {STAGED_TUPLES}
+SELECT tbl_num AS table_number, tbl_name AS table_name, guest_check_id FROM raw_table
+"""
+
+STAGED_TAXES = f"""
+WITH {STAGED_TUPLES}
+SELECT tax_num AS tax_id, guest_check_id, txbl_sls_ttl AS taxable_sales_total, tax_coll_ttl AS tax_collected,
+    tax_rate, tax_type
+FROM raw_taxes
+"""
+
 STAGED_LINES = """
 SELECT DISTINCT guest_check_id, guest_check_line_item_id, mi_num AS product_id, emp_num AS employee_id,
     dsp_qty AS quantity, dsp_ttl AS sales
@@ -89,6 +115,22 @@ SELECT guest_check_id, opn_utc AS datetime_id,
 FROM checks JOIN line_totals USING (guest_check_id) LEFT JOIN tax_totals USING (guest_check_id)
 """
 
+DESCRIBED_CHECKS = f"""
+WITH employees AS (
+    SELECT employee_id, min(check_employee_id) AS check_employee_id, position FROM ({EMPLOYEE_DIMENSION}) GROUP BY ALL
+), named_tables AS (
+    SELECT table_id, first(table_name ORDER BY latest_guest_check_id DESC, table_name DESC NULLS LAST) AS table_name
+    FROM ({TABLE_DIMENSION}) GROUP BY ALL
+)
+SELECT fact.*, date, hour, is_weekend, name AS restaurant_name, check_employee_id, position, avg_tax_rate, table_name
+FROM ({CHECK_FACT}) fact
+LEFT JOIN ({TIME_DIMENSION}) USING (datetime_id)
+LEFT JOIN ({RESTAURANT_DIMENSION}) USING (restaurant_id)
+LEFT JOIN employees USING (employee_id)
+LEFT JOIN ({TAX_DIMENSION}) USING (tax_id)
+LEFT JOIN named_tables USING (table_id)
+"""
+
 LINE_FACT = f"""
 WITH {CURRENT_ROWS}
 SELECT guest_check_id, l.guest_check_line_item_id, opn_utc AS datetime_id, emp_num AS employee_id,

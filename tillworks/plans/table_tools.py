@@ -66,7 +66,7 @@ def top_column_values(
 
 
 def query_results_as_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for later steps: the back office's stores, row counts and highest totals as lists, and two first stores."""
+    """One row for later steps: the booked stores, row counts and highest totals as lists, and two first stores."""
 
     def per_store(booked: DataFrame) -> DataFrame:
         stores = booked.groupBy(F.col("loc_ref").alias("loc_refs"))

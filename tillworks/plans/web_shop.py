@@ -70,20 +70,23 @@ def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, conversion and the revenue that the tills booked, per campaign source and referring host."""
     orders = read_table(spark, data_dir, "web_orders").select(
-        CHECK,
+        F.expr(f"if(status = 'completed', {CHECK}, NULL) AS {CHECK}"),
         url_parameter("landing_url", "utm_source").alias("utm_source"),
         url_host("referrer_url").alias("referrer_host"),
         F.expr("status = 'completed' AS is_completed"),
     )
+    # Counting first shrinks the orders without a check, and those that share one, to a row per campaign.
+    counted = orders.groupBy(*orders.columns).agg(F.count("*").alias("orders"))
     checks = current_checks(read_table(spark, data_dir, BASE_TABLE), "chk_ttl")
+    completed = F.expr("sum(if(is_completed, orders, 0))")
     return (
-        lookup(orders, checks, [CHECK])
+        lookup(counted, checks, [CHECK])
         .groupBy("utm_source", "referrer_host")
         .agg(
-            F.expr("count(*) AS num_orders"),
-            F.expr("count_if(is_completed) AS num_completed"),
-            F.expr("count_if(is_completed) / count(*) AS conversion"),
-            money_total(F.expr("if(is_completed, chk_ttl, NULL)")).alias("revenue"),
+            F.sum("orders").alias("num_orders"),
+            completed.alias("num_completed"),
+            (completed / F.sum("orders")).alias("conversion"),
+            money_total(F.col("orders") * F.col("chk_ttl")).alias("revenue"),
         )
     )
 

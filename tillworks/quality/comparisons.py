@@ -38,7 +38,9 @@ def _row_counts(
     return _side_counts(a, b, group_by, nulls_match=missing_as_zero).selectExpr(*map(quoted, group_by), *counts)
 
 
-def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), missing_as_zero: bool = False) -> DataFrame:
+def equal_rowcount(
+    a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), missing_as_zero: bool = False
+) -> DataFrame:
     """Every group's `count_a`, `count_b` and their `diff_count`; see EQUAL_ROWCOUNT_SCORE.
 
     A group that one side lacks, or that has a null key, has a null count there and doesn't score.
@@ -48,7 +50,9 @@ def equal_rowcount(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), mis
     return counts.selectExpr("*", "abs(count_a - count_b) AS diff_count")
 
 
-def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), missing_as_zero: bool = False) -> DataFrame:
+def fewer_rows_than(
+    a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), missing_as_zero: bool = False
+) -> DataFrame:
     """Every group's counts and `row_count_delta`: 0 if `a` has fewer rows, else the excess, at least 1.
 
     Groups are matched as in `equal_rowcount`; see FEWER_ROWS_SCORE.
@@ -58,7 +62,7 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, group_by: Sequence[str] = (), mi
     return counts.selectExpr("*", f"if({excess} >= 0, greatest({excess}, 1), 0) AS row_count_delta")
 
 
-def equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None, count_repeats: bool = False) -> DataFrame:
+def equality(a: DataFrame, b: DataFrame, columns: Sequence[str] = (), count_repeats: bool = False) -> DataFrame:
     """Distinct rows found on one side only, labelled in `which_diff`; see EQUALITY_SCORE. Null equals null.
 
     With `count_repeats`, a row also fails if one side has it more often.

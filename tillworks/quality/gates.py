@@ -157,7 +157,8 @@ REPORT_GATE: Gate = {
         Check(total("total_quantity"), above(0), "sum_quantity"),
         Check(total("total_sales"), above(0), "sum_sales"),
         *routine(filled("guest_check_id"), no_duplicates("guest_check_id")),
-        *routine(Check(unique_count("guest_check_id"), above(0)), all_valid("total_quantity"), all_valid("total_sales")),
+        *routine(Check(unique_count("guest_check_id"), above(0))),
+        *routine(all_valid("total_quantity"), all_valid("total_sales")),
     ],
     "report_year_guest_checks": [
         HAS_ROWS,
@@ -178,3 +179,15 @@ REPORT_GATE: Gate = {
         *routine(Check(total("total_quantity_sold"), above(0)), Check(total("total_sales_revenue"), above(0))),
     ],
 }
+
+REGION_GATE: Gate = {
+    "report_region_guest_checks": [
+        HAS_ROWS,
+        Check(minimum("num_guest_checks"), above(0), "min_checks"),
+        Check(total("total_items_sold"), above(0), "sum_items"),
+        Check(total("total_revenue"), above(0), "sum_revenue"),
+        Check(distinct_count("region"), above(0), "distinct_regions"),
+        *routine(no_duplicates("region"), all_valid("num_guest_checks")),
+        *routine(all_valid("total_items_sold"), all_valid("total_revenue")),
+    ],
+}

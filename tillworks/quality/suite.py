@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -14,8 +14,6 @@ from tillworks.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RESULT_SCHEMA = "test_name string, failures bigint, outcome string, message string"
-
 
 @dataclass(frozen=True)
 class DataTest:
@@ -49,30 +47,45 @@ class DataTest:
         return "warn" if score > self.warn_above else "pass"
 
 
-def run_test(warehouse: Warehouse, table: DataFrame, test: DataTest) -> int:
-    """Store a test's rows as its `failures_table`, replacing earlier ones; log and return its score."""
+class Result(NamedTuple):
+    """A test's score as `failures`, and its outcome. A test that couldn't run has a `message` instead of a score."""
+
+    test_name: str
+    failures: int | None
+    outcome: str
+    message: str | None = None
+
+
+RESULT_SCHEMA = "test_name string, failures bigint, outcome string, message string"
+
+
+def run_test(warehouse: Warehouse, table: DataFrame, test: DataTest) -> Result:
+    """Store a test's rows as its `failures_table`, replacing earlier ones; log and return its result."""
     failures = warehouse.replace(test.failures_table, test.test(table.where(test.where), **test.arguments))
     score = failures.selectExpr(f"CAST(coalesce({test.score}, 0) AS bigint)").first()[0]
     outcome = test.outcome(score)
     log.log(logging.INFO if outcome == "pass" else logging.WARNING, "%s: %s with score %d", test.name, outcome, score)
-    return score
+    return Result(test.name, score, outcome)
+
+
+def store_results(warehouse: Warehouse, name: str, results: Sequence[Result]) -> DataFrame:
+    """Store and return results as table `test_results_<name>`."""
+    return warehouse.replace(f"test_results_{name}", literal_table(warehouse.spark, results, RESULT_SCHEMA))
 
 
 def run_suite(warehouse: Warehouse, name: str, table: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    """Run all tests side by side, and store and return a row for each as table `test_results_<name>`.
+    """Run all tests side by side, and store and return their results.
 
-    A test that can't run is an 'error' with its `message` and without a score; the others go on.
+    A test that can't run is an 'error'; the others go on.
     """
     if len({test.name.lower() for test in tests}) < len(tests):
         raise ValueError("the tests of a suite need different names")
 
-    def result(test: DataTest) -> tuple:
+    def attempt(test: DataTest) -> Result:
         try:
-            score = run_test(warehouse, table, test)
+            return run_test(warehouse, table, test)
         except Exception as error:
             log.error("%s could not run: %s", test.name, error)
-            return test.name, None, "error", str(error)
-        return test.name, score, test.outcome(score), None
+            return Result(test.name, None, "error", str(error))
 
-    results = concurrently(warehouse.spark, (partial(result, test) for test in tests))
-    return warehouse.replace(f"test_results_{name}", literal_table(warehouse.spark, results, RESULT_SCHEMA))
+    return store_results(warehouse, name, concurrently(warehouse.spark, (partial(attempt, test) for test in tests)))

@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch space, and ways to keep all its cores busy."""
+"""The Spark session, its shared scratch space, and running independent actions side by side."""
 
 import tempfile
 import uuid
@@ -67,12 +67,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -26,10 +26,6 @@ def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
     return (f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
 
-def has_subfolders(spark: SparkSession, path: str) -> bool:
-    return any(subfolders(spark, path))
-
-
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a few values as a JSON file."""
     system, location = _locate(spark, path)

@@ -1,97 +1,108 @@
 """Parquet data sets in partition folders, and two ways to replace parts of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.names import text_literal
 from tillworks.operators.joins import lookup
+from tillworks.operators.partitioning import clustered
+from tillworks.session import cached
 from tillworks.sinks import files
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
 class LakeTable:
     """A data set at `path`, in folders by `partition_by` and sorted by `sort_by` within its files."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """All rows. The declared schema keeps folder names like '0013' from turning into numbers."""
         return self._read(self.path) if files.exists(self.spark, self.path) else self._read()
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that `rows` belong in. No other folder's files are opened."""
+        """The stored rows of the folders that `rows` belong in. No other folder's files are opened.
+
+        The folders' names are collected to prune the scan; a write of `rows` has to list them anyway.
+        """
         folder = f"to_json(struct({', '.join(name for name in self.partition_by if name in rows.columns)}))"
         names = [text_literal(name) for (name,) in rows.selectExpr(folder).distinct().collect()]
         return self.read().where(f"{folder} IN ({', '.join(names)})" if names else "false")
 
-    def replace_folders(self, rows: DataFrame, folders: DataFrame) -> None:
-        """Make `rows` the whole content of the listed folders, and leave all others alone.
+    def replace_folders(self, rows: DataFrame, periods: DataFrame) -> None:
+        """Make `rows` the whole content of the listed periods' folders, and leave all others alone.
 
-        The columns of `folders` are leading partition columns, such as year and month. A folder
-        that keeps all its subfolders is covered by one common write; one that loses some is
-        written by itself, so nothing stale survives in it.
+        The columns of `periods` are leading partition columns that hold numbers or dates. Spark's
+        dynamic overwrite only replaces folders that get rows, so a period that loses one of its
+        subfolders is written by itself, and nothing stale survives in it.
         """
-        level = folders.columns
-        if files.has_subfolders(self.spark, self.path):
-            stored = self.read_folders_of(folders).select(*self.partition_by).distinct()
-            shrinking = stored.subtract(rows.select(*self.partition_by).distinct()).select(*level).distinct()
-            for folder in shrinking.collect():
-                inside = F.struct(*level) == F.struct(*(F.lit(folder[name]).alias(name) for name in level))
-                names = (f"{name}={NULL_FOLDER if folder[name] is None else folder[name]}" for name in level)
-                path = "/".join([self.path, *names])
-                self._write(rows.where(inside).drop(*level), path, self.partition_by[len(level) :], "static")
-                rows = rows.where(~inside)
-        self._write(rows, self.path, self.partition_by, "dynamic")
+        if self._is_new():
+            self._write(rows)
+            return
+        with cached(rows):
+            stored = self.read_folders_of(periods).select(*self.partition_by).distinct()
+            stale = stored.subtract(rows.select(*self.partition_by).distinct())
+            others = rows
+            for period in stale.select(*periods.columns).distinct().collect():
+                inside = F.struct(*periods.columns) == F.struct(*map(F.lit, period))
+                self._write_period(rows.where(inside), period)
+                others = others.where(~inside)
+            self._write(others)
 
     def replace_groups(self, rows: DataFrame, group_by: Sequence[str]) -> None:
         """Within each folder, replace the groups (such as days) that `rows` has, and keep the others.
 
-        Folders without new rows aren't touched. For the others, the new and the surviving rows go
-        to a journal first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
+        Folders without new rows aren't touched. For the others, the new and the surviving rows are
+        staged first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
         """
-        if not files.has_subfolders(self.spark, self.path):
-            self._write(rows, self.path, self.partition_by, "dynamic")
+        if self._is_new():
+            self._write(rows)
             return
         self.recover()
-        with files.staging_folder(self.spark, f"{self.path}/_journal") as journal:
-            rows.write.parquet(f"{journal}/new")
-            groups = self._read(f"{journal}/new").select(*self.partition_by, *group_by).distinct()
-            lookup(self.read_folders_of(groups), groups, groups.columns, "left_anti").write.parquet(f"{journal}/kept")
-            files.write_note(self.spark, f"{journal}/state", {"pending": True})
-            self._apply(journal)
+        with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
+            rows.write.parquet(f"{staged}/new")
+            groups = self._read(f"{staged}/new").select(*self.partition_by, *group_by).distinct()
+            lookup(self.read_folders_of(groups), groups, groups.columns, "left_anti").write.parquet(f"{staged}/kept")
+            files.write_note(self.spark, f"{staged}/state", {"pending": True})
+            self._swap_in(staged)
 
     def recover(self) -> None:
-        """Finish any `replace_groups` that was stopped after its journal was complete."""
-        for journal in files.subfolders(self.spark, f"{self.path}/_journal"):
-            if files.read_note(self.spark, f"{journal}/state") == {"pending": True}:
-                self._apply(journal)
+        """Finish any `replace_groups` that was stopped after all its rows were staged."""
+        for staged in files.subfolders(self.spark, f"{self.path}/_staging"):
+            if files.read_note(self.spark, f"{staged}/state") == {"pending": True}:
+                self._swap_in(staged)
 
-    def _apply(self, journal: str) -> None:
-        self._write(self._read(f"{journal}/new", f"{journal}/kept"), self.path, self.partition_by, "dynamic")
-        files.write_note(self.spark, f"{journal}/state", {"pending": False})
+    def _swap_in(self, staged: str) -> None:
+        self._write(self._read(f"{staged}/new", f"{staged}/kept"))
+        files.write_note(self.spark, f"{staged}/state", {"pending": False})
+
+    def _is_new(self) -> bool:
+        return not any(files.subfolders(self.spark, self.path))
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-        """Rebalancing gives a small folder one file, and splits a hot one over many tasks."""
-        arranged = rows.hint("rebalance", *partition_by)
-        if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*partition_by, *self.sort_by)
-        arranged.write.option("partitionOverwriteMode", overwrite).parquet(path, "overwrite", list(partition_by))
+    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        arranged = clustered(rows, folders)
+        return arranged.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else arranged
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = self._arranged(rows, self.partition_by).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", list(self.partition_by))
+
+    def _write_period(self, rows: DataFrame, period: Row) -> None:
+        values = period.asDict()
+        names = (f"{name}={NULL_FOLDER if value is None else value}" for name, value in values.items())
+        subfolders = list(self.partition_by[len(values) :])
+        writer = self._arranged(rows.drop(*values), subfolders).write.option("partitionOverwriteMode", "static")
+        writer.parquet("/".join([self.path, *names]), "overwrite", subfolders)

@@ -6,11 +6,12 @@ its type, so days landed at different times can always be read together.
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.documents import as_object
-from tillworks.functions.names import quoted, text_literal
+from tillworks.functions.documents import as_object, as_type, member
+from tillworks.functions.names import quoted
+from tillworks.operators.results import collect_at_most
 from tillworks.sinks import files
 from tillworks.sinks.lake import LakeTable
 from tillworks.sources.responses import record_leaves
@@ -43,24 +44,21 @@ def discover_fields(records: DataFrame, by: str) -> dict[str, FieldTypes]:
         " WHEN 'null' THEN 'void' WHEN 'boolean' THEN 'boolean' ELSE 'string' END AS type"
     )
     found = record_leaves(records.select(by, "record")).selectExpr(by, "keys", leaf_type).distinct()
-    rows = found.limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"the records have more than {MAX_FIELDS} fields; normalise them into rows instead")
     fields: dict[str, dict] = {}
-    for group, keys, kind in sorted(rows):
+    for group, keys, kind in sorted(collect_at_most(found, MAX_FIELDS, "fields; normalise the records into rows")):
         types = fields.setdefault(group, {})
         types[tuple(keys)] = _common_type([kind, types.get(tuple(keys), "void")])
     return fields
 
 
-def _leaf(keys: Sequence[str], data_type: str) -> str:
-    """The value at a key path. Keys that a JSON path can't spell are looked up in a map."""
+def _leaf(keys: Sequence[str], data_type: str) -> Column:
+    """The value at a key path of each `record`. Keys that a JSON path can't spell are looked up in a map."""
     if all(key.isascii() and key.isalnum() for key in keys):
-        return f"try_variant_get(record, '$.{'.'.join(keys)}', '{data_type}')"
-    value = "record"
+        return member("record", ".".join(keys), data_type)
+    value = F.col("record")
     for key in keys:
-        value = f"{as_object(value)}[{text_literal(key)}]"
-    return f"try_variant_get({value}, '$', '{data_type}')"
+        value = as_object(value)[key]
+    return as_type(value, data_type)
 
 
 def _extend_columns(columns: list[dict], fields: FieldTypes) -> list[dict]:
@@ -98,7 +96,7 @@ def land_records(records: DataFrame, fields: FieldTypes, days: DataFrame, path:
     spark = records.sparkSession
     known = _known_columns(spark, path)
     columns = _extend_columns(known, fields)
-    values = (F.expr(_leaf(column["keys"], column["type"])).alias(column["name"]) for column in columns)
+    values = (_leaf(column["keys"], column["type"]).alias(column["name"]) for column in columns)
     if columns != known:
         files.publish_note(spark, f"{path}/_columns", {"columns": columns})
     _data_set(spark, path, columns).replace_folders(records.select(*ORIGIN_TYPES, *values), days)

@@ -19,7 +19,7 @@ CELL_PATTERNS = {
     "timestamp": "[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].+)?",
     "boolean": "(?i:true|false)",
 }
-QUOTING = """map('quote', '"', 'escape', '"', 'columnNameOfCorruptRecord', '_miscounted')"""
+PARSER_OPTIONS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
 
 
 def uploaded_lines(uploads: DataFrame, content: str = "content") -> DataFrame:
@@ -32,7 +32,7 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     """Add the schema's typed columns to each `line`, and a `problem` that is null for a good record."""
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"_{position} string" for position in range(len(fields)))
-    cells = with_computed(lines, _cells=f"from_csv(line, '{as_text}, _miscounted string', {QUOTING})")
+    cells = with_computed(lines, _cells=F.from_csv("line", f"{as_text}, _miscounted string", PARSER_OPTIONS))
 
     values, problems = [], ["WHEN _cells._miscounted IS NOT NULL THEN 'wrong number of cells'"]
     for position, field in enumerate(fields):

@@ -1,28 +1,26 @@
 """The stores' JSON exports: reading, validating and flattening them.
 
-Everything here works row by row without a shuffle, on batches and streams alike. A body is parsed
-as a variant, which tells an absent key from a null one and shows keys that no schema expects, and
-with the declared schema, which yields the typed values.
+Everything here works row by row without a shuffle, on batches and streams alike. An export is judged
+by its outline, which shows absent and unexpected keys; its values are read with the declared schema.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.documents import (
     allow_repeated_keys,
-    as_list,
-    as_object,
-    as_objects,
+    as_type,
     calendar_value,
+    content,
     fitting,
-    member,
+    outline,
     parse_document,
 )
-from tillworks.functions.names import quoted
+from tillworks.functions.names import quoted, text_list
 from tillworks.operators.columns import columns_except, with_computed
-from tillworks.session import spread
+from tillworks.operators.partitioning import spread
 from tillworks.sinks import files
 from tillworks.sources.schemas import (
     CHECK_FIELDS,
@@ -40,25 +38,29 @@ from tillworks.sources.schemas import (
 from tillworks.sources.tables import read_table, table_path
 
 # The keys that must be present, if only with a null value, at each level of an export.
-ROOT_KEYS = ("curUTC", "locRef", "guestChecks")
-CHECK_KEYS = (*(field.key for field in CHECK_FIELDS), "detailLines")
-LINE_KEYS = tuple(field.key for field in LINE_FIELDS)
+MANDATORY_KEYS = {
+    "root": ["curUTC", "locRef", "guestChecks"],
+    "check": [*(field.key for field in CHECK_FIELDS), "detailLines"],
+    "line": [field.key for field in LINE_FIELDS],
+}
 
 # The keys by which a list of taxes is recognised, whatever it is called.
-TAX_SIGNATURE = ("taxNum", "txblSlsTtl", "taxCollTtl")
+TAX_SIGNATURE = ["taxNum", "txblSlsTtl", "taxCollTtl"]
 
 
-def _json_schema(fields: Iterable[Field]) -> str:
+def _json_schema(*fields: Field) -> str:
+    """Dates and times are read as text, because the JSON reader would accept incomplete ones."""
     return ", ".join(f"{field.key} {TEXT if field.type in (DAY, TIME) else field.type}" for field in fields)
 
 
-MENU_ITEM_SCHEMA = _json_schema((*MENU_ITEM_FIELDS, *LINE_OBJECT_FIELDS))
-LINE_SCHEMA = f"{_json_schema((*LINE_FIELDS, *LINE_OBJECT_FIELDS))}, menuItem struct<{MENU_ITEM_SCHEMA}>"
-CHECK_SCHEMA = f"{_json_schema(CHECK_FIELDS)}, detailLines array<struct<{LINE_SCHEMA}>>"
+MENU_ITEM_SCHEMA = _json_schema(*MENU_ITEM_FIELDS, *LINE_OBJECT_FIELDS)
+LINE_SCHEMA = f"{_json_schema(*LINE_FIELDS, *LINE_OBJECT_FIELDS)}, menuItem struct<{MENU_ITEM_SCHEMA}>"
+CHECK_SCHEMA = f"{_json_schema(*CHECK_FIELDS)}, detailLines array<struct<{LINE_SCHEMA}>>"
 EXPORT_SCHEMA = f"locRef string, guestChecks array<struct<{CHECK_SCHEMA}>>"
+TAX_LIST_SCHEMA = f"array<struct<{', '.join(f'{field.key} variant' for field in TAX_FIELDS)}>>"
 
 # Under the default locale a quoted "12,50" would be read as 1250. This one has no commas in numbers.
-PARSER_OPTIONS = "map('locale', 'de-CH')"
+PARSER_OPTIONS = {"locale": "de-CH"}
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,40 +82,89 @@ def exports_location(spark: SparkSession, data_dir: str) -> str:
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports at `exports_location`, spread over all cores since parsing them is the costly part."""
-    from_files = exports_location(spark, data_dir) == data_dir
-    return spread(read_export_files(spark, data_dir) if from_files else read_table(spark, data_dir, "check_exports"))
+    if exports_location(spark, data_dir) == data_dir:
+        return read_export_files(spark, data_dir)
+    return spread(read_table(spark, data_dir, "check_exports"))
 
 
-def _is_tax_list(value: str) -> str:
-    return " AND ".join(f"try_variant_get({value}, '$[0].{key}') IS NOT NULL" for key in TAX_SIGNATURE)
+def with_outlines(exports: DataFrame) -> DataFrame:
+    """Add the parsed `document` and, as `root`, `check` and `line`, the outlines of the objects at each level."""
+    allow_repeated_keys(exports.sparkSession)
+    parsed = with_computed(exports, document=parse_document("body"))
+    outlined = with_computed(parsed, root=F.array(outline("document", depth=4)))
+    checks = F.coalesce(F.col("root")[0]["guestChecks"], F.array())
+    lines = F.flatten(F.array_compact(F.transform(checks, lambda check: check["detailLines"])))
+    return outlined.withColumns({"check": checks, "line": lines})
 
 
-def _tax_lists(check: str) -> str:
-    return f"filter(map_values({check}), candidate -> {_is_tax_list('candidate')})"
+def _missing_keys(level: str) -> Column:
+    """The mandatory keys that the level's objects lack. A list element that is no object lacks them all."""
+    mandatory = text_list(MANDATORY_KEYS[level])
+    lacking = F.transform(level, lambda members: F.coalesce(F.array_except(mandatory, F.map_keys(members)), mandatory))
+    return F.flatten(lacking)
 
 
-def _lacking(keys: Iterable[str], members: str) -> str:
-    """Those of `keys` that a map lacks: all of them if it is null."""
-    return f"array_except(array({', '.join(map(repr, keys))}), coalesce(map_keys({members}), array()))"
+def _judged(exports: DataFrame) -> DataFrame:
+    """Add `cur_utc`, `missing_keys` and the `reason` for refusing an export to `with_outlines`."""
+    root = F.col("root")[0]
+    gaps = F.sort_array(F.array_distinct(F.concat(*map(_missing_keys, MANDATORY_KEYS))))
+    day = F.regexp_substr(content("document", TEXT, "curUTC"), F.lit("^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+    examined = with_computed(
+        with_outlines(exports),
+        is_object=root.isNotNull(),
+        gaps=F.array_join(gaps, ","),
+        has_lists=F.forall(root["guestChecks"], lambda check: check["detailLines"].isNotNull()),
+        cur_utc=day.try_cast(DAY),
+    )
+    return examined.selectExpr(
+        "*",
+        "if(is_object, nullif(gaps, ''), NULL) AS missing_keys",
+        """CASE
+            WHEN NOT is_object THEN 'not_json_object'
+            WHEN gaps != '' THEN 'missing_key'
+            WHEN has_lists IS NOT TRUE THEN 'not_a_list'
+            WHEN cur_utc IS NULL THEN 'bad_date'
+        END AS reason""",
+    )
 
 
-def _with_outline(exports: DataFrame) -> DataFrame:
-    """Add the members of the body as `_root` and those of each check as `_checks`."""
-    allow_repeated_keys(exports.sparkSession)
-    rooted = with_computed(exports, _root=as_object(parse_document("body")))
-    return with_computed(rooted, _checks=as_objects("_root['guestChecks']"))
+def _tax_lists(lists: Column) -> Column:
+    """Those of a check's lists whose first element has the keys of a tax."""
+
+    def starts_with_tax(elements: Column) -> Column:
+        return F.forall(F.array(*(F.get(elements, 0)[key] for key in TAX_SIGNATURE)), F.isnotnull)
 
+    return F.filter(lists, starts_with_tax)
 
-def _typed_tax(tax: str) -> str:
+
+def _typed_tax(tax: Column) -> Column:
     """A tax's flat columns. An absent key has a default, while a null or unfitting value stays null."""
 
-    def column(field: Field) -> str:
-        value = member(tax, field.key)
+    def typed(field: Field) -> Column:
+        sent, value = tax[field.key], fitting(tax[field.key], field.type)
         if field.key == "taxNum":
-            return f"if({value} IS NULL, '{NOT_PROVIDED}', CAST({fitting(value, field.type)} AS string)) AS tax_num"
-        return f"if({value} IS NULL, 0, {fitting(value, field.type)}) AS {field.column}"
+            return F.when(sent.isNull(), NOT_PROVIDED).otherwise(value.cast(TEXT))
+        return F.when(sent.isNull(), 0).otherwise(value)
+
+    return F.struct(*(typed(field).alias(field.column) for field in TAX_FIELDS))
 
-    return f"struct({', '.join(map(column, TAX_FIELDS))})"
+
+def _with_taxes(judged: DataFrame) -> DataFrame:
+    """Add `taxes`: for each check of an accepted export, its first tax list or else one stand-in tax."""
+    accepted = F.when(F.isnull("reason"), F.col("document"))
+    checks = content(accepted, f"array<map<string,{TAX_LIST_SCHEMA}>>", "guestChecks")
+    found = with_computed(judged, lists=F.transform(checks, lambda check: _tax_lists(F.map_values(check))))
+
+    # A variant sorts its keys. The rare body with two tax lists in one check is read again, in order.
+    def lists_in_order(check: Column) -> Column:
+        return _tax_lists(F.transform(F.map_values(check), lambda value: as_type(value, TAX_LIST_SCHEMA)))
+
+    read_again = F.transform(F.from_json("body", "guestChecks array<map<string,variant>>").guestChecks, lists_in_order)
+    ordered = F.when(F.exists("lists", lambda lists: F.size(lists) > 1), read_again).otherwise(F.col("lists"))
+    stand_in = F.expr(f"CAST(array(NULL) AS {TAX_LIST_SCHEMA})")
+    return found.withColumn(
+        "taxes", F.transform(ordered, lambda lists: F.transform(F.coalesce(F.get(lists, 0), stand_in), _typed_tax))
+    )
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -121,115 +172,52 @@ def parse_exports(exports: DataFrame) -> DataFrame:
 
     `reason` is null for an accepted export. Otherwise it is the first of 'not_json_object',
     'missing_key' (named in `missing_keys`), 'not_a_list' and 'bad_date' that applies. Only refused
-    exports keep their `body`; only accepted ones have a `document` and, per check, `taxes`.
+    exports keep their `body`; only accepted ones have their `typed` values and, per check, `taxes`.
     """
-    lines = as_objects("check['detailLines']")
-    line_gaps = f"array_distinct(flatten(transform({lines}, line -> {_lacking(LINE_KEYS, 'line')})))"
-    finding = f"struct({_lacking(CHECK_KEYS, 'check')} AS gaps, {line_gaps} AS line_gaps, {_tax_lists('check')} AS taxes)"
-    day = """regexp_substr(try_variant_get(_root['curUTC'], '$', 'string'), '^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}')"""
-    examined = with_computed(
-        _with_outline(exports), _findings=f"transform(_checks, check -> {finding})", cur_utc=f"try_cast({day} AS date)"
-    )
-
-    nested_gaps = "flatten(transform(_findings, found -> concat(found.gaps, coalesce(found.line_gaps, array()))))"
-    all_gaps = f"array_union({_lacking(ROOT_KEYS, '_root')}, coalesce({nested_gaps}, array()))"
-    judged = examined.selectExpr(
-        "*", f"if(_root IS NULL, NULL, nullif(array_join(sort_array({all_gaps}), ','), '')) AS missing_keys"
-    )
-    judged = with_computed(
-        judged,
-        reason="""CASE
-            WHEN _root IS NULL THEN 'not_json_object'
-            WHEN missing_keys IS NOT NULL THEN 'missing_key'
-            WHEN _findings IS NULL OR exists(_findings, found -> found.line_gaps IS NULL) THEN 'not_a_list'
-            WHEN cur_utc IS NULL THEN 'bad_date'
-        END""",
-    )
-
-    # A variant sorts its keys. The rare body with two tax lists in one check is read again, in order.
-    checks_in_order = "from_json(body, 'guestChecks array<map<string,variant>>').guestChecks"
-    lists_in_order = f"transform({checks_in_order}, check -> {_tax_lists('check')})"
-    tax_lists = f"if(exists(_findings, found -> size(found.taxes) > 1), {lists_in_order}, _findings.taxes)"
-    first_list = f"coalesce({as_list('get(lists, 0)')}, array(parse_json('{{}}')))"
-    taxes = f"transform({tax_lists}, lists -> transform({first_list}, tax -> {_typed_tax('tax')}))"
-    return judged.selectExpr(
+    return _with_taxes(_judged(exports)).select(
         *map(quoted, columns_except(exports, ["body"])),
-        "if(reason IS NULL, NULL, body) AS body",
+        F.expr("if(reason IS NULL, NULL, body) AS body"),
         "reason",
         "missing_keys",
         "cur_utc",
-        f"from_json(if(reason IS NULL, body, NULL), '{EXPORT_SCHEMA}', {PARSER_OPTIONS}) AS document",
-        f"if(reason IS NULL, {taxes}, NULL) AS taxes",
+        F.from_json(F.expr("if(reason IS NULL, body, NULL)"), EXPORT_SCHEMA, PARSER_OPTIONS).alias("typed"),
+        "taxes",
     )
 
 
 def refused_exports(parsed: DataFrame) -> DataFrame:
     """The exports that `parse_exports` refused, each with its untouched body and the reason."""
-    return parsed.where("reason IS NOT NULL").drop("cur_utc", "document", "taxes")
+    return parsed.where("reason IS NOT NULL").drop("cur_utc", "typed", "taxes")
 
 
-def _columns(parent: str, fields: Iterable[Field]) -> list[str]:
-    values = ((field, f"{parent}.{field.key}") for field in fields)
-    return [f"{calendar_value(v, f.type) if f.type in (DAY, TIME) else v} AS {f.column}" for f, v in values]
+def _opened(rows: DataFrame, parent: str, fields: Iterable[Field]) -> DataFrame:
+    """Add the fields of the struct `parent` as flat columns."""
+    fields = list(fields)
+    renamed = rows.selectExpr("*", *(f"{parent}.{field.key} AS {field.column}" for field in fields))
+    times = (field for field in fields if field.type in (DAY, TIME))
+    return renamed.withColumns({field.column: calendar_value(field.column, field.type) for field in times})
 
 
 def flat_rows(parsed: DataFrame) -> DataFrame:
     """One row per check, line and tax of the accepted exports: the flat columns and `export_id`.
 
     A check without taxes has one stand-in tax, and a check without lines gives no row. A discount,
-    service charge, payment or error is taken from the line, else from inside its menu item.
+    service charge, payment or error is taken from the line, else from inside its menu item. Of the
+    check's and the line's revenue centre, the line's is kept.
     """
-    pairs = "zip_with(doc.guestChecks, taxes, (check, taxes) -> struct(doc.locRef, check, taxes))"
-    checks = parsed.where("reason IS NULL").selectExpr(
-        "export_id", "cur_utc", f"inline(transform(array(document), doc -> {pairs})[0]) AS (store, check, check_taxes)"
-    )
-    headers = checks.selectExpr(
+    accepted = with_computed(parsed.where("reason IS NULL"), export=F.col("typed"))
+    checks = accepted.selectExpr(
         "export_id",
         "cur_utc",
-        "nullif(store, '') AS loc_ref",
-        *_columns("check", (field for field in CHECK_FIELDS if field not in LINE_FIELDS)),
-        "check_taxes",
-        "check.detailLines",
+        "nullif(export.locRef, '') AS loc_ref",
+        "inline(arrays_zip(export.guestChecks, taxes)) AS (check, check_taxes)",
     )
+    headers = _opened(checks, "check", (field for field in CHECK_FIELDS if field not in LINE_FIELDS))
+    lines = _opened(headers.selectExpr("*", "explode(check.detailLines) AS line"), "line", LINE_FIELDS)
+    items = (f"line.menuItem.{field.key} AS {field.column}" for field in MENU_ITEM_FIELDS)
     objects = (
         f"coalesce(line.{field.key}, line.menuItem.{field.key}, '{NOT_PROVIDED}') AS {field.column}"
         for field in LINE_OBJECT_FIELDS
     )
-    lines = headers.selectExpr("* EXCEPT (detailLines)", "explode(detailLines) AS line").selectExpr(
-        "* EXCEPT (line)", *_columns("line", LINE_FIELDS), *_columns("line.menuItem", MENU_ITEM_FIELDS), *objects
-    )
-    return lines.selectExpr("*", "inline(check_taxes)").selectExpr(*FLAT_COLUMNS, "export_id")
-
-
-def key_usage(exports: DataFrame) -> DataFrame:
-    """Every key at the 'root', 'check' and 'line' level of the exports, with how often and since when.
-
-    `tax_shaped` counts the objects in which the key holds a list of taxes, which reveals a renamed
-    list. Each export's keys are counted inside its own row, so only partial sums are shuffled.
-    """
-    lines = as_objects("check['detailLines']")
-    levels = _with_outline(exports).selectExpr(
-        "received_at",
-        "stack(3, 'root', array(_root), 'check', _checks,"
-        f" 'line', flatten(transform(_checks, check -> coalesce({lines}, array())))) AS (level, objects)",
-    )
-    tax_keys = f"map_keys(map_filter(object, (key, value) -> {_is_tax_list('value')}))"
-    layouts = f"transform(array_compact(objects), object -> struct(map_keys(object) AS keys, {tax_keys} AS tax_keys))"
-    laid_out = with_computed(levels, layouts=layouts)
-    tallies = (
-        "transform(array_distinct(layouts),"
-        " layout -> struct(layout.keys, layout.tax_keys, size(layouts) - size(array_remove(layouts, layout)) AS copies))"
-    )
-    keys = with_computed(laid_out, tallies=tallies).selectExpr(
-        "received_at", "level", "tallies", "explode(array_distinct(flatten(tallies.keys))) AS key_name"
-    )
-
-    def objects_with(listed: str) -> str:
-        return f"sum(aggregate(tallies, 0L, (n, tally) -> if(array_contains(tally.{listed}, key_name), n + tally.copies, n)))"
-
-    return keys.groupBy("level", "key_name").agg(
-        F.expr(f"{objects_with('keys')} AS num_objects"),
-        F.expr("count(*) AS num_exports"),
-        F.expr("min(received_at) AS first_received_at"),
-        F.expr(f"{objects_with('tax_keys')} AS tax_shaped"),
-    )
+    taxed = lines.selectExpr("*", *items, *objects).selectExpr("*", "inline(check_taxes)")
+    return taxed.selectExpr(*FLAT_COLUMNS, "export_id")

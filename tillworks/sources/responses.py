@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.documents import (
+    ANY_OBJECT,
     allow_repeated_keys,
-    as_list,
+    content,
     fitting,
-    is_object,
+    list_length,
     member,
     parse_document,
     scalar_kind,
@@ -17,7 +18,9 @@ from tillworks.functions.documents import (
 from tillworks.operators.columns import with_computed
 from tillworks.operators.deduplicate import deduplicate
 from tillworks.operators.nested import explode_leaves
-from tillworks.sources.schemas import MONEY, TEXT, TIME, WHOLE
+from tillworks.operators.partitioning import spread
+from tillworks.sources.schemas import FLAG, MONEY, TEXT, TIME, WHOLE
+from tillworks.sources.tables import read_table
 
 # The API's endpoints.
 INVOICES = "/bi/getFiscalInvoice"
@@ -29,9 +32,12 @@ ENDPOINTS = (INVOICES, GUEST_CHECKS, CHARGEBACKS, TRANSACTIONS, CASH_MANAGEMENT)
 
 REQUEST = ("endpoint", "store_id", "bus_dt")
 PAGE = (*REQUEST, "page_token")
+HAS_GOOD_STATUS = "http_status BETWEEN 200 AND 299"
 
-# An invoice's columns, each with its path in the record and its type.
-INVOICE_SCHEMA = {
+RecordSchema = Mapping[str, tuple[str, str]]
+"""A record's columns, each with its dotted path in the record and its type."""
+
+INVOICE_SCHEMA: RecordSchema = {
     "invoice_id": ("invoiceId", WHOLE),
     "guest_check_id": ("guestCheckId", WHOLE),
     "issued_utc": ("issuedUTC", TIME),
@@ -40,48 +46,61 @@ INVOICE_SCHEMA = {
     "tax": ("totals.tax", MONEY),
     "buyer_city": ("buyer.address.city", TEXT),
 }
+TRANSACTION_SCHEMA: RecordSchema = {
+    "guest_check_id": ("guestCheckId", WHOLE),
+    "settled": ("settled", FLAG),
+    "payment": ("payment.amount", MONEY),
+}
+CHARGEBACK_SCHEMA: RecordSchema = {"chargeback": ("amount", MONEY)}
+
+
+def read_responses(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
+    """The responses of these endpoints or of all, spread over the cores since parsing them is the costly part."""
+    responses = spread(read_table(spark, data_dir, "api_responses"))
+    return responses.where(F.col("endpoint").isin(*endpoints)) if endpoints else responses
 
 
 def with_records(responses: DataFrame) -> DataFrame:
-    """Add `records`, the list of a good response's JSON objects; it is null for any other response.
+    """Add `is_good`, and `records`, the list of a good response's JSON objects.
 
     A response is good if its status is 2xx and its body is an object or a list of objects.
     """
+
+    def elements(data_type: str) -> Column:
+        return F.coalesce(content("document", f"array<{data_type}>"), F.array(content("document", data_type)))
+
     allow_repeated_keys(responses.sparkSession)
-    documents = f"array({parse_document('if(http_status BETWEEN 200 AND 299, body, NULL)')})"
-    as_lists = f"transform({documents}, document -> coalesce({as_list('document')}, array(document)))"
-    only_objects = f"filter({as_lists}, elements -> forall(elements, element -> {is_object('element')}))"
-    return with_computed(responses, records=f"get({only_objects}, 0)")
+    parsed = with_computed(responses, document=parse_document(F.expr(f"if({HAS_GOOD_STATUS}, body, NULL)")))
+    judged = with_computed(parsed, is_good=F.forall(elements(ANY_OBJECT), F.isnotnull))
+    return judged.withColumn("records", F.when(F.col("is_good"), elements("variant"))).drop("document")
 
 
 def counted_pages(judged: DataFrame) -> DataFrame:
     """Of the responses from `with_records`, each page's latest good one. A failed retry hides nothing."""
-    return deduplicate(judged.where("records IS NOT NULL"), PAGE, [F.desc("fetched_at"), F.desc("response_id")])
+    return deduplicate(judged.where("is_good"), PAGE, [F.desc("fetched_at"), F.desc("response_id")])
 
 
-def typed_records(responses: DataFrame, schema: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """The records of the counted pages with their request, in the columns that `schema` declares.
+def typed_records(responses: DataFrame, schema: RecordSchema, *columns: str) -> DataFrame:
+    """The records of the counted pages with their request, in the schema's named columns or all of them.
 
     Values that are absent or don't fit are null. Pages are reduced to these columns before they are shuffled.
     """
-    columns = ", ".join(f"{fitting(member('record', path), kind)} AS {name}" for name, (path, kind) in schema.items())
-    typed = with_computed(with_records(responses), typed=f"transform(records, record -> struct({columns}))")
-    return counted_pages(typed.withColumn("records", F.col("typed"))).selectExpr(*REQUEST, "inline(records)")
+    chosen = {name: schema[name] for name in columns or schema}
 
+    def typed(record: Column) -> Column:
+        return F.struct(*(fitting(member(record, path), kind).alias(name) for name, (path, kind) in chosen.items()))
 
-def invoices(responses: DataFrame, *columns: str) -> DataFrame:
-    """The invoices of the counted pages, with the named columns or all of them."""
-    schema = {name: INVOICE_SCHEMA[name] for name in columns or INVOICE_SCHEMA}
-    return typed_records(responses.where(F.col("endpoint") == INVOICES), schema)
+    pages = with_computed(with_records(responses), typed=F.transform("records", typed))
+    return counted_pages(pages).select(*REQUEST, F.inline("typed"))
 
 
 def numbered_records(judged: DataFrame, *kept: str) -> DataFrame:
     """One row per `record`, with its position from 1 as `record_no`."""
-    exploded = judged.selectExpr(*kept, "posexplode(records) AS (place, record)")
+    exploded = judged.selectExpr(*kept, "posexplode_outer(records) AS (place, record)").where("place IS NOT NULL")
     return exploded.selectExpr(*kept, "place + 1 AS record_no", "record")
 
 
 def record_leaves(records: DataFrame) -> DataFrame:
     """One row per leaf of each `record`, with its `keys`, its `kind` and, for a list, `list_length`."""
-    leaves = explode_leaves(records, "record").selectExpr("*", f"array_size({as_list('leaf')}) AS list_length")
-    return leaves.selectExpr("*", f"if(list_length IS NULL, {scalar_kind('leaf')}, 'list') AS kind")
+    leaves = explode_leaves(records, "record").withColumn("list_length", list_length("leaf"))
+    return leaves.withColumn("kind", F.when(F.isnull("list_length"), scalar_kind("leaf")).otherwise("list"))

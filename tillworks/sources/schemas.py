@@ -60,7 +60,10 @@ CHECK_FIELDS = _fields(
     numSrvcRd=WHOLE,
     numChkPrntd=WHOLE,
 )
-TAX_FIELDS = (*_fields(taxNum=WHOLE, txblSlsTtl=MONEY, taxCollTtl=MONEY, taxRate=MONEY), Field("type", "tax_type", WHOLE))
+TAX_FIELDS = (
+    *_fields(taxNum=WHOLE, txblSlsTtl=MONEY, taxCollTtl=MONEY, taxRate=MONEY),
+    Field("type", "tax_type", WHOLE),
+)
 LINE_FIELDS = _fields(
     guestCheckLineItemId=WHOLE,
     rvcNum=WHOLE,
@@ -103,6 +106,11 @@ FLAT_SCHEMA = ", ".join(f"{column} {kind}" for column, kind in FLAT_TYPES.items(
 _NESTED_OBJECTS = {"menu_item": MENU_ITEM_FIELDS, **LINE_OBJECT_MEMBERS}
 _NESTED_LINE = ", ".join([ddl(LINE_FIELDS), *(f"{name} struct<{ddl(its)}>" for name, its in _NESTED_OBJECTS.items())])
 
+# The cells of a record in a staff list.
+ROSTER_SCHEMA = (
+    f"emp_num bigint, full_name string, position string, hired_on date, hourly_rate {CENTS}, is_active boolean"
+)
+
 TABLE_SCHEMAS = {
     "raw_guest_checks": FLAT_SCHEMA,
     "check_exports": f"export_id bigint, received_at {TIME}, body string",

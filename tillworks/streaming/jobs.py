@@ -1,7 +1,7 @@
 """The continuous jobs. Started again on the same `output_dir`, each resumes where it stopped.
 
 By default a job works off the files that have arrived, then returns its table. With `every`, such
-as '5 minutes', it keeps running.
+as '5 minutes', it keeps running, and `table.read_live_table` reads its tables under `<output_dir>/live`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import MONEY_SUM
 from tillworks.functions.dates import period_start
-from tillworks.plans.ingest import CHECK_FOLDERS, with_folder_columns
+from tillworks.operators.partitioning import clustered
 from tillworks.session import output_folder
+from tillworks.sinks.zones import CHECK_FOLDERS, lake_path, with_check_folders
 from tillworks.sources.exports import flat_rows, parse_exports, refused_exports
 from tillworks.sources.feed import UPDATE_ORDER
 from tillworks.sources.tables import stream_table
@@ -42,13 +43,14 @@ def stream_flatten_exports(
     Spark's file sink logs the files of each finished batch, so readers never see a row twice.
     """
     folder = output_folder(spark, output_dir)
-    lake, quarantine = f"{folder}/lake/raw/guest_checks_stream", f"{folder}/lake/quarantine/exports_stream"
+    lake = lake_path(folder, "raw", "guest_checks_stream")
+    quarantine = lake_path(folder, "quarantine", "exports_stream")
     parsed = parse_exports(stream_table(spark, data_dir, "check_exports"))
-    rows = with_folder_columns(flat_rows(parsed))
+    rows = clustered(with_check_folders(flat_rows(parsed)), CHECK_FOLDERS)
     run_streams(
         folder,
         every,
-        flat_exports=rows.hint("rebalance", *CHECK_FOLDERS).writeStream.partitionBy(*CHECK_FOLDERS).format("parquet").option("path", lake),
+        flat_exports=rows.writeStream.partitionBy(*CHECK_FOLDERS).format("parquet").option("path", lake),
         refused_exports=refused_exports(parsed).writeStream.format("parquet").option("path", quarantine),
     )
     landed = spark.read.schema(rows.schema).parquet(lake)

@@ -32,7 +32,9 @@ SELECT received_at::DATE AS received_date, count(*) AS num_updates, count(*) - c
     count(*) FILTER (len([1 FOR tax IN taxes IF tax.tax_rate NOT BETWEEN 0 AND 100]) > 0) AS invalid_rate,
     count(*) FILTER (epoch(received_at - last_updated_utc) > 86400) AS late,
     CASE
-        WHEN missing_store + invalid_rate > 0 THEN 'fail' WHEN missing_guests >= 0.1 * num_updates THEN 'warn' ELSE 'pass'
+        WHEN missing_store + invalid_rate > 0 THEN 'fail'
+        WHEN missing_guests >= 0.1 * num_updates THEN 'warn'
+        ELSE 'pass'
     END AS outcome
 FROM (SELECT DISTINCT ON (update_id) * FROM check_updates) GROUP BY 1
 """

@@ -1,8 +1,9 @@
 """A Parquet table that a stream updates a few buckets at a time, one whole batch at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.session import cached
@@ -15,50 +16,63 @@ class LiveTable:
     """Rows at `path`, in buckets by the whole-number SQL expression `locality`.
 
     Choose it so that rows which change together are close, such as a block of ids or a month: a
-    batch rewrites only the buckets that it touches. Each bucket has two folders, written in turn,
-    and a note names the current ones. Publishing it is the one step that makes a batch visible, so
-    a stop leaves the table as it was, and a batch that Spark delivers again is recognised.
+    batch rewrites only the buckets that it touches. Each bucket has two folders, slot 0 and slot 1,
+    which are written in turn, and a note names the current ones. Publishing it is the one step that
+    makes a batch visible, so a stop leaves the table as it was, and a repeated batch is recognised.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, locality: str = "0"):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._bucket = f"pmod(coalesce({locality}, 0), {MAX_BUCKETS})"
+        self._bucket = F.expr(f"pmod(coalesce({locality}, 0), {MAX_BUCKETS})")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._read(self._state()[1].items())
+        return self._read(self._current_slots())
 
     def rows_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the buckets that `rows` fall into."""
-        slots = self._state()[1]
-        return self._read((bucket, slots[bucket]) for bucket in (slots and self._buckets(rows)) if bucket in slots)
+        return self._read(self._slots_touched_by(rows))
 
     def merge(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets that `changes` touch by `combine` of their rows and the changes, stacked."""
-        last_batch, slots = self._state()
-        if batch_id <= last_batch:
+        if batch_id <= self._note().get("batch", -1):
             return
-        touched = self._buckets(changes) & set(slots) if slots else set()
-        stored = self._read((bucket, slots[bucket]) for bucket in touched)
-        with cached(combine(changes.unionByName(stored))) as merged:
-            written = {bucket: 1 - slots.get(bucket, 1) for bucket in self._buckets(merged)}
-            in_second = ", ".join(["-1", *(str(bucket) for bucket, slot in written.items() if slot)])
-            placed = merged.selectExpr("*", f"{self._bucket} AS bucket", f"int({self._bucket} IN ({in_second})) AS slot")
-            writer = placed.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, "overwrite", ["bucket", "slot"])
-        untouched = {bucket: slot for bucket, slot in slots.items() if bucket not in touched}
-        note = {"batch": batch_id, "slots": list((untouched | written).items())}
+        touched = self._slots_touched_by(changes)
+        with cached(combine(changes.unionByName(self._read(touched)))) as merged:
+            written = {bucket: 1 - touched.get(bucket, 1) for bucket in self._buckets(merged)}
+            self._write(merged, written)
+        untouched = {bucket: slot for bucket, slot in self._current_slots().items() if bucket not in touched}
+        note = {"batch": batch_id, "schema": self.schema.toDDL(), "slots": list((untouched | written).items())}
         files.publish_note(self.spark, f"{self.path}/_current", note)
 
-    def _state(self) -> tuple[int, dict[int, int]]:
-        note = files.latest_note(self.spark, f"{self.path}/_current")
-        return note.get("batch", -1), dict(note.get("slots", []))
+    def _note(self) -> dict:
+        return files.latest_note(self.spark, f"{self.path}/_current")
 
-    def _buckets(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.selectExpr(self._bucket).distinct().collect()}
+    def _current_slots(self) -> dict[int, int]:
+        return dict(self._note().get("slots", []))
 
-    def _read(self, slots: Iterable[tuple[int, int]]) -> DataFrame:
-        folders = [f"{self.path}/bucket={bucket}/slot={slot}" for bucket, slot in slots]
+    def _buckets(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+
+    def _slots_touched_by(self, rows: DataFrame) -> dict[int, int]:
+        slots = self._current_slots()
+        return {bucket: slots[bucket] for bucket in self._buckets(rows) if bucket in slots} if slots else {}
+
+    def _read(self, slots: Mapping[int, int]) -> DataFrame:
+        folders = [f"{self.path}/bucket={bucket}/slot={slot}" for bucket, slot in slots.items()]
         return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, slots: Mapping[int, int]) -> None:
+        slot = F.col("bucket").isin([bucket for bucket in slots if slots[bucket] == 1]).cast("int")
+        placed = rows.withColumn("bucket", self._bucket).withColumn("slot", slot).hint("rebalance", "bucket")
+        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["bucket", "slot"])
+
+
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """What a stream, perhaps in another application, has stored at `path` as of its last finished batch."""
+    note = files.latest_note(spark, f"{path}/_current")
+    if not note:
+        raise FileNotFoundError(f"no stream has finished a batch at {path}")
+    return LiveTable(spark, path, note["schema"]).read()

@@ -72,7 +72,7 @@ def run_streams(folder: str, every: str | None = None, **writers: DataStreamWrit
     running = []
     try:
         for name, writer in writers.items():
-            running.append(writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger).start())
+            running.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
         # Each stream is polled in turn, so that the error of any of them ends the wait.
         while not all([query.awaitTermination(1) for query in running]):
             pass
