@@ -3,7 +3,7 @@ import pytest
 from tillworks.session import build_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            # A zone with an odd offset and daylight saving shows any result that depends on it.
+            "spark.sql.session.timeZone": "Australia/Adelaide",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,30 +1,75 @@
-"""Helpers for comparing results."""
+"""Helpers for building small tables and comparing results."""
 
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.sources.schemas import TABLE_SCHEMAS
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stop(Exception):
+    """Stands for a lost application: raised where a test wants a run to end abruptly."""
+
+
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
+    """A DataFrame of tuples, or of plain values if it has one column."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row if isinstance(row, tuple) else (row,))) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), StructType.fromDDL(schema))
+
+
+def deliver(folder: Path, name: str, rows: Iterable[dict]) -> str:
+    """Add a file to an input table; columns that a row doesn't name are null. Returns the data folder."""
+    target = folder / f"{name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    pq.write_table(pa.Table.from_pylist(list(rows), fields), target / f"{len(list(target.iterdir()))}.parquet")
+    return str(folder)
+
+
 def bag(rows) -> Counter:
     """The rows of a DataFrame or a list as tuples, with repeats but without order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan as it was really run."""
-    result.collect()
+def values(rows: DataFrame, column=None) -> list:
+    """The values of a column or expression, by default the first column, in the order of the rows."""
+    return [row[0] for row in (rows if column is None else rows.select(column)).collect()]
+
+
+def data_files(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def stop_at(monkeypatch, owner, name: str, when=lambda *arguments: True) -> None:
+    """Make a function or method raise Stop instead of running, for the calls that `when` picks."""
+    original = getattr(owner, name)
+
+    def stopping(*arguments, **options):
+        if when(*arguments):
+            raise Stop
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan; once the result was collected, as it really ran."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import assert_matches_sql, data_folder
 from tillworks.plans import (
     audits,
@@ -125,10 +126,16 @@ STATEMENTS = {
     web_shop.clean_web_orders: web_shop_sql.CLEAN_ORDERS,
     web_shop.slugify_labels: web_shop_sql.PROMOTION_SLUGS,
 }
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-@each_job
-def test_job_matches_its_sql(spark, job):
-    folder = data_folder("sf0.01")
-    assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+@pytest.fixture(scope="module", params=["delivered", "odd", "empty"])
+def tables(request, tmp_path_factory):
+    if request.param == "delivered":
+        return data_folder("sf0.01")
+    write = write_odd_tables if request.param == "odd" else write_empty_tables
+    return write(tmp_path_factory.mktemp(request.param))
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(spark, tables, job):
+    assert_matches_sql(job(spark, tables), STATEMENTS[job], tables)

@@ -2,9 +2,9 @@
 
     revenue = the store's level x its weekday factor x the chain's trend x the chance that it still trades
 
-Small stores have too few checks to show a weekly pattern, so every estimate leans on the next
-larger pool until it has enough checks of its own. The history is reduced to one row per store by
-a single aggregation, and the chain's figures are sums of those rows. Days are numbered from 0.
+Small stores trade on too few days to show a weekly pattern, so every estimate leans on the next
+larger pool until it has enough days of its own. The history is summed by store and day and then by
+store, and the chain's figures are sums of those rows. Days are numbered from 0.
 """
 
 from datetime import date
@@ -16,16 +16,16 @@ from tillworks.operators.series import number_copies
 
 WEEK = 7
 
-# The number of checks at which an estimate counts as much as what it leans on.
-CHECKS_FOR_CHAIN_WEEKDAYS = 100
-CHECKS_FOR_STORE_WEEKDAYS = 2_000
-CHECKS_FOR_TREND = 300
+# The number of store days with trade at which an estimate counts as much as what it leans on.
+DAYS_FOR_CHAIN_WEEKDAYS = 30
+DAYS_FOR_STORE_WEEKDAYS = 500
+DAYS_FOR_TREND = 100
 
 # Before any evidence, one store in ten is expected to close within a year.
 DAILY_CLOSING_RISK = 0.1 / 365
 
-# A store counts as open from this many of its usual gaps between checks before its first one.
-GAPS_BEFORE_FIRST_CHECK = 3
+# A store counts as open from this many of its usual gaps between trading days before its first one.
+GAPS_BEFORE_FIRST_TRADE = 3
 
 
 def _clamped(value: Column, low: float, high: float) -> Column:
@@ -37,20 +37,21 @@ def _not_negative(value: Column) -> Column:
 
 
 def _leaning(estimate: Column, prior: Column | float, enough: int) -> Column:
-    """An estimate pulled towards its prior, the more so the fewer `checks` stand behind it."""
-    checks = F.col("checks")
-    return F.coalesce((checks * estimate + enough * prior) / (checks + enough), F.lit(prior))
+    """An estimate pulled towards its prior, the more so the fewer `trading_days` stand behind it."""
+    evidence = F.col("trading_days")
+    return F.coalesce((evidence * estimate + enough * prior) / (evidence + enough), F.lit(prior))
 
 
 def _store_histories(checks: DataFrame, first_day: date) -> DataFrame:
     """The sums that the model needs, per store. `moment` weighs revenue by its day."""
-    history = checks.select("loc_ref", F.datediff("bus_dt", F.lit(first_day)).alias("day"), "chk_ttl")
+    store_days = checks.groupBy("loc_ref", F.datediff("bus_dt", F.lit(first_day)).alias("day"))
+    history = store_days.agg(F.zeroifnull(F.sum("chk_ttl")).alias("takings"))
     weights = {"revenue": "1", "moment": "day", **{f"revenue_{n}": f"int(day % {WEEK} = {n})" for n in range(WEEK)}}
     return history.groupBy("loc_ref").agg(
-        F.count("*").alias("checks"),
+        F.count("*").alias("trading_days"),
         F.min("day").alias("first_trade"),
         F.max("day").alias("last_trade"),
-        *(F.expr(f"double(sum(coalesce(chk_ttl, 0) * {weight})) AS {name}") for name, weight in weights.items()),
+        *(F.expr(f"double(sum(takings * {weight})) AS {name}") for name, weight in weights.items()),
     )
 
 
@@ -61,26 +62,31 @@ def _weekday_factors(days: int) -> Column:
 
 
 def _chain_pattern(stores: DataFrame, days: int) -> Column:
-    """The chain's daily `growth` and the factors of its `weekdays`."""
-    summed = (name for name in stores.columns if name.startswith(("checks", "revenue", "moment")))
-    chain = stores.selectExpr(*(f"sum({name}) AS {name}" for name in summed))
-    # The least-squares slope of daily revenue, as a share of its mean.
-    slope = (F.try_divide("moment", "revenue") - (days - 1) / 2) / ((days**2 - 1) / 12)
-    growth = _clamped(_leaning(slope, 0.0, CHECKS_FOR_TREND), -1 / days, 1 / days)
-    weekdays = F.transform(_weekday_factors(days), lambda factor: _leaning(factor, 1.0, CHECKS_FOR_CHAIN_WEEKDAYS))
+    """The chain's daily `growth` and the factors of its `weekdays`.
+
+    Growth is the least-squares slope of daily revenue as a share of its mean. It is measured within
+    each store's own trading days, so that a store which opens or closes doesn't pass for a trend.
+    """
+    chain = stores.selectExpr(
+        *(f"sum({name}) AS {name}" for name in stores.columns if name.startswith(("trading_days", "revenue"))),
+        "sum(moment - revenue * (first_trade + last_trade) / 2) AS covariance",
+        "sum(revenue * (pow(last_trade - first_trade + 1, 2) - 1) / 12) AS variance",
+    )
+    growth = _clamped(_leaning(F.try_divide("covariance", "variance"), 0.0, DAYS_FOR_TREND), -1 / days, 1 / days)
+    weekdays = F.transform(_weekday_factors(days), lambda factor: _leaning(factor, 1.0, DAYS_FOR_CHAIN_WEEKDAYS))
     return chain.select(F.struct(growth.alias("growth"), weekdays.alias("weekdays"))).scalar()
 
 
 def _fitted(stores: DataFrame, days: int) -> DataFrame:
     """Each store's `level` at the middle of the history, `weekdays`, `growth` and chance of still `trading`."""
-    usual_gap = F.greatest(days / F.col("checks"), F.lit(1))
-    opened = _not_negative(F.col("first_trade") - GAPS_BEFORE_FIRST_CHECK * usual_gap)
+    usual_gap = days / F.col("trading_days")
+    opened = _not_negative(F.col("first_trade") - GAPS_BEFORE_FIRST_TRADE * usual_gap)
     level = _not_negative(F.col("revenue")) / (days - opened) / (1 + F.col("chain.growth") * opened / 2)
     # Bayes' rule weighs two explanations of the silence since the last check: chance, and closure.
     by_chance = F.exp((F.col("last_trade") + 1 - days) / usual_gap)
     trading = by_chance / (by_chance + DAILY_CLOSING_RISK * usual_gap * (1 - by_chance))
     weekdays = F.zip_with(
-        _weekday_factors(days), "chain.weekdays", lambda own, chain: _leaning(own, chain, CHECKS_FOR_STORE_WEEKDAYS)
+        _weekday_factors(days), "chain.weekdays", lambda own, chain: _leaning(own, chain, DAYS_FOR_STORE_WEEKDAYS)
     )
     return stores.withColumn("chain", _chain_pattern(stores, days)).select(
         "loc_ref", level.alias("level"), weekdays.alias("weekdays"), "chain.growth", trading.alias("trading")

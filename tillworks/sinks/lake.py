@@ -1,7 +1,9 @@
 """Parquet data sets in partition folders, and two ways to replace parts of them."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +56,7 @@ class LakeTable:
             stale = stored.subtract(rows.select(*self.partition_by).distinct())
             others = rows
             for period in stale.select(*periods.columns).distinct().collect():
-                inside = F.struct(*periods.columns) == F.struct(*map(F.lit, period))
+                inside = reduce(operator.and_, (F.col(name).eqNullSafe(period[name]) for name in periods.columns))
                 self._write_period(rows.where(inside), period)
                 others = others.where(~inside)
             self._write(others)

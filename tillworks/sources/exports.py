@@ -29,6 +29,7 @@ from tillworks.sources.schemas import (
     LINE_FIELDS,
     LINE_OBJECT_FIELDS,
     MENU_ITEM_FIELDS,
+    MONEY,
     NOT_PROVIDED,
     TAX_FIELDS,
     TEXT,
@@ -47,10 +48,14 @@ MANDATORY_KEYS = {
 # The keys by which a list of taxes is recognised, whatever it is called.
 TAX_SIGNATURE = ["taxNum", "txblSlsTtl", "taxCollTtl"]
 
+# The JSON reader would take "2025" for a date and "12,50" for 1250. Values of these types are
+# read as another type, and converted when the rows are flattened.
+READ_AS = {DAY: TEXT, TIME: TEXT, MONEY: "variant"}
+CONVERSIONS = {DAY: calendar_value, TIME: calendar_value, MONEY: fitting}
+
 
 def _json_schema(*fields: Field) -> str:
-    """Dates and times are read as text, because the JSON reader would accept incomplete ones."""
-    return ", ".join(f"{field.key} {TEXT if field.type in (DAY, TIME) else field.type}" for field in fields)
+    return ", ".join(f"{field.key} {READ_AS.get(field.type, field.type)}" for field in fields)
 
 
 MENU_ITEM_SCHEMA = _json_schema(*MENU_ITEM_FIELDS, *LINE_OBJECT_FIELDS)
@@ -59,9 +64,6 @@ CHECK_SCHEMA = f"{_json_schema(*CHECK_FIELDS)}, detailLines array<struct<{LINE_S
 EXPORT_SCHEMA = f"locRef string, guestChecks array<struct<{CHECK_SCHEMA}>>"
 TAX_LIST_SCHEMA = f"array<struct<{', '.join(f'{field.key} variant' for field in TAX_FIELDS)}>>"
 
-# Under the default locale a quoted "12,50" would be read as 1250. This one has no commas in numbers.
-PARSER_OPTIONS = {"locale": "de-CH"}
-
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `*.json` files under a folder, one export each, in the shape of the exports table."""
@@ -180,7 +182,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         "reason",
         "missing_keys",
         "cur_utc",
-        F.from_json(F.expr("if(reason IS NULL, body, NULL)"), EXPORT_SCHEMA, PARSER_OPTIONS).alias("typed"),
+        F.from_json(F.expr("if(reason IS NULL, body, NULL)"), EXPORT_SCHEMA).alias("typed"),
         "taxes",
     )
 
@@ -194,8 +196,7 @@ def _opened(rows: DataFrame, parent: str, fields: Iterable[Field]) -> DataFrame:
     """Add the fields of the struct `parent` as flat columns."""
     fields = list(fields)
     renamed = rows.selectExpr("*", *(f"{parent}.{field.key} AS {field.column}" for field in fields))
-    times = (field for field in fields if field.type in (DAY, TIME))
-    return renamed.withColumns({field.column: calendar_value(field.column, field.type) for field in times})
+    return renamed.withColumns({name: CONVERSIONS[kind](name, kind) for _, name, kind in fields if kind in READ_AS})
 
 
 def flat_rows(parsed: DataFrame) -> DataFrame:
@@ -214,10 +215,10 @@ def flat_rows(parsed: DataFrame) -> DataFrame:
     )
     headers = _opened(checks, "check", (field for field in CHECK_FIELDS if field not in LINE_FIELDS))
     lines = _opened(headers.selectExpr("*", "explode(check.detailLines) AS line"), "line", LINE_FIELDS)
-    items = (f"line.menuItem.{field.key} AS {field.column}" for field in MENU_ITEM_FIELDS)
+    items = _opened(lines, "line.menuItem", MENU_ITEM_FIELDS)
     objects = (
         f"coalesce(line.{field.key}, line.menuItem.{field.key}, '{NOT_PROVIDED}') AS {field.column}"
         for field in LINE_OBJECT_FIELDS
     )
-    taxed = lines.selectExpr("*", *items, *objects).selectExpr("*", "inline(check_taxes)")
+    taxed = items.selectExpr("*", *objects).selectExpr("*", "inline(check_taxes)")
     return taxed.selectExpr(*FLAT_COLUMNS, "export_id")
