@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -73,6 +74,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_distributed(result: DataFrame) -> None:
+    """The plan pairs no rows without a key, runs no Python, and has no window over a whole table."""
+    plan = physical_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
+
+
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()

@@ -134,7 +134,8 @@ class TestCommandLine:
     def test_options_reach_the_job_and_its_result_is_saved(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr("tillworks.cli.build_session", lambda: spark)
         data, result = deliver(tmp_path, BASE_TABLE, [flat_row(1)]), str(tmp_path / "result")
-        assert main(["store_freshness", data, "--as-of", "2025-02-02T09:00", "--warn-days", "0.5", "--save", result]) == 0
+        options = ["--as-of", "2025-02-02T09:00", "--warn-days", "0.5", "--save", result]
+        assert main(["store_freshness", data, *options]) == 0
         assert bag(spark.read.parquet(result)) == bag([("north", at(9), 1.0, "warn")])
         assert main(["gate_required_columns", data, "--enforce"]) == 1
         assert "fail" in values(spark.table("retail.gate_required_columns"), "outcome")

@@ -20,8 +20,8 @@ FIRST_DAY, TRAINING_DAYS = date(2024, 1, 1), 369
 
 def forecast_against_store_means(spark, data):
     """The forecast's root mean squared error relative to that of each store's mean, and its relative total."""
-    daily = run_sql("SELECT loc_ref, bus_dt, coalesce(sum(chk_ttl), 0)::DOUBLE FROM backoffice_checks GROUP BY ALL", data)
-    actual = {(store, day): revenue for store, day, revenue in daily.fetchall()}
+    daily = "SELECT loc_ref, bus_dt, coalesce(sum(chk_ttl), 0)::DOUBLE FROM backoffice_checks GROUP BY ALL"
+    actual = {(store, day): revenue for store, day, revenue in run_sql(daily, data).fetchall()}
     training = [FIRST_DAY + timedelta(day) for day in range(TRAINING_DAYS)]
     stores = {store for store, day in actual if store is not None and day in training}
     means = {store: fmean(actual.get((store, day), 0) for day in training) for store in stores}
@@ -61,7 +61,8 @@ def test_the_forecast_survives_odd_stores_and_ignores_rows_outside_its_history(s
     data = deliver(tmp_path, "backoffice_checks", rows)
     before = predictions.forecast_store_revenue(spark, data).collect()
     assert len(before) == 3 * 28 and all(0 <= row.predicted_revenue < math.inf for row in before)
-    deliver(tmp_path, "backoffice_checks", [booked(*key, Decimal(900)) for key in (("new", 369), ("new", -1), (None, 9))])
+    outside = [("new", TRAINING_DAYS), ("new", -1), (None, 9)]
+    deliver(tmp_path, "backoffice_checks", [booked(store, day, Decimal(900)) for store, day in outside])
     assert bag(predictions.forecast_store_revenue(spark, data)) == bag(before)
 
 
@@ -69,7 +70,8 @@ def test_the_forecast_survives_odd_stores_and_ignores_rows_outside_its_history(s
 def test_estimated_guests_beat_the_median_on_later_checks(spark, scale):
     data = data_folder(scale)
     checks = run_sql(f"WITH {CURRENT_ROWS} SELECT guest_check_id, opn_bus_dt, gst_cnt FROM checks", data).fetchall()
-    training = {key: guests for key, day, guests in checks if day and day < date(2024, 11, 1) and guests in range(1, 81)}
+    earlier = [row for row in checks if row[1] and row[1] < date(2024, 11, 1)]
+    training = {key: guests for key, _, guests in earlier if guests in range(1, 81)}
     found = predictions.impute_guest_counts(spark, data).collect()
     assert bag(row[:2] for row in found) == bag((key, guests) for key, _, guests in checks if key not in training)
     assert all(1 <= row.predicted_guests < math.inf for row in found)

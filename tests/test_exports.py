@@ -13,6 +13,7 @@ from tillworks.plans import extraction, ingest
 from tillworks.sources import schemas
 from tillworks.sources.exports import MANDATORY_KEYS
 
+BAD_DAYS = None, 20250228, "2025-02-30T00:00", "2025-2-28", " 2025-02-28"
 REFUSED = [
     (None, "not_json_object", None),
     ("", "not_json_object", None),
@@ -33,7 +34,7 @@ REFUSED = [
     (export(guestChecks=None), "not_a_list", None),
     (export(guestChecks=check()), "not_a_list", None),
     (export(check(), check(detailLines="[]"), curUTC=None), "not_a_list", None),
-    *((export(curUTC=day), "bad_date", None) for day in (None, 20250228, "2025-02-30T00:00", "2025-2-28", " 2025-02-28")),
+    *((export(curUTC=day), "bad_date", None) for day in BAD_DAYS),
 ]
 ACCEPTED = [
     export(),
@@ -78,7 +79,7 @@ def in_type(value, kind):
 
 def columns_of(members, fields, absent=None):
     members = members if isinstance(members, dict) else {}
-    return {field.column: in_type(members[field.key], field.type) if field.key in members else absent for field in fields}
+    return {column: in_type(members[key], kind) if key in members else absent for key, column, kind in fields}
 
 
 def taxes_of(sent_check):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_distributed, assert_matches_sql, data_folder
 from tillworks.plans import (
     audits,
     audits_sql,
@@ -138,4 +138,6 @@ def tables(request, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, tables, job):
-    assert_matches_sql(job(spark, tables), STATEMENTS[job], tables)
+    result = job(spark, tables)
+    assert_matches_sql(result, STATEMENTS[job], tables)
+    assert_distributed(result)

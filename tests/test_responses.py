@@ -21,7 +21,8 @@ def leaves_in_python(value, keys=()):
         return
     kind = {str: "string", int: "number", float: "number", bool: "boolean", list: "list"}.get(type(value), "null")
     shown = len(value) if kind == "list" else float(value) if kind == "number" else value
-    yield ".".join(keys), kind, *(shown if kind == column else None for column in ("string", "number", "boolean", "list"))
+    by_kind = (shown if kind == column else None for column in ("string", "number", "boolean", "list"))
+    yield ".".join(keys), kind, *by_kind
 
 
 def test_leaves_of_any_depth_and_with_any_keys(spark, tmp_path):
@@ -70,7 +71,8 @@ def test_landing_replaces_only_its_days_even_if_the_shape_changes(spark, tmp_pat
 
     land("first", {"id": 1}, {"id": 2}, None)
     changed = land("second", {"id": 9}, {"id": "B-2", "Store_ID": 4}, [SIXTH])
-    assert bag(changed.select("bus_dt", "id", "id_2", "Store_ID_2")) == bag([(FIFTH, 1, None, None), (SIXTH, None, "B-2", 4)])
+    expected = [(FIFTH, 1, None, None), (SIXTH, None, "B-2", 4)]
+    assert bag(changed.select("bus_dt", "id", "id_2", "Store_ID_2")) == bag(expected)
     assert values(land("third", [], [], [SIXTH]), "bus_dt") == [FIFTH]
 
 
@@ -83,7 +85,8 @@ def test_requests_to_refetch(spark, tmp_path):
         response(4, "<html>", endpoint=CHARGEBACKS),
         response(5, None, store_id="unlisted"),
     ]
-    found = extraction.refetch_missing_responses(spark, deliver(tmp_path, "api_responses", rows), FIFTH, date(2025, 1, 9))
+    data = deliver(tmp_path, "api_responses", rows)
+    found = extraction.refetch_missing_responses(spark, data, FIFTH, date(2025, 1, 9))
     never = [(endpoint, "never_requested", 0, 0) for endpoint in ENDPOINTS if endpoint not in (INVOICES, CHARGEBACKS)]
     assert bag(found.drop("store_id", "bus_dt")) == bag([(CHARGEBACKS, "failed_pages", 1, 2), *never])
 
@@ -108,8 +111,9 @@ def test_gold_invoices_are_typed_and_a_rerun_replaces_whole_months(spark, tmp_pa
 def test_invoice_findings(spark, tmp_path):
     checks = [flat_row(number, clsd_flag=number != 1) for number in range(1, 6)]
     deliver(tmp_path, "raw_guest_checks", checks)
-    sent = [(1, 10, "issued"), (2, 10, "cancelled"), (3, 5, "issued"), (3, 5, "issued"), (4, "x", "issued"), (5, 10, "issued")]
-    invoices = [{"guestCheckId": number, "totals": {"gross": gross}, "status": status} for number, gross, status in sent]
+    sent = [(1, 10), (3, 5), (3, 5), (4, "x"), (5, 10)]
+    invoices = [{"guestCheckId": number, "totals": {"gross": gross}, "status": "issued"} for number, gross in sent]
+    invoices.append({"guestCheckId": 2, "totals": {"gross": 10}, "status": "cancelled"})
     found = reconciliation.reconcile_invoices(spark, deliver(tmp_path, "api_responses", [response(1, invoices)]))
     expected = [(1, "no_check"), (2, "no_invoice"), (3, "several_invoices"), (4, "amount_differs")]
     assert bag(found.select("guest_check_id", "finding")) == bag(expected)

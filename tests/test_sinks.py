@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import Stop, bag, data_files, stop_at, table, values
+from tillworks import files
 from tillworks.session import checkpointed, output_folder, shared_folder
-from tillworks.sinks import files
 from tillworks.sinks.lake import LakeTable
 from tillworks.sinks.runs import RunLog
 from tillworks.sinks.warehouse import Warehouse
@@ -106,7 +106,8 @@ def test_a_note_that_was_cut_short_leaves_the_one_before(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("finished", "inputs", "expected"), [(False, "same", ["b"]), (False, "other", ["a", "b"]), (True, "same", ["a", "b"])]
+    ("finished", "inputs", "expected"),
+    [(False, "same", ["b"]), (False, "other", ["a", "b"]), (True, "same", ["a", "b"])],
 )
 def test_only_an_unfinished_run_on_the_same_inputs_is_resumed(spark, tmp_path, finished, inputs, expected):
     first, ran = RunLog(spark, str(tmp_path / "run"), "same"), []

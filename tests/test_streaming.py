@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.samples import at, update
 from tests.support import assert_matches_sql, bag, data_files, data_folder, deliver, stop_at
+from tillworks import files
 from tillworks.plans.ingest_sql import REFUSED_EXPORTS
-from tillworks.sinks import files
 from tillworks.sinks.zones import lake_path
 from tillworks.sources.tables import table_path
 from tillworks.streaming import jobs, jobs_sql

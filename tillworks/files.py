@@ -1,12 +1,18 @@
-"""Small files and folders on any file system that Spark can reach."""
+"""Folders and small notes on any file system that Spark can reach."""
 
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillworks.session import default_setting
+
+# The number of folders from which Spark starts a job to list them.
+LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +32,17 @@ def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
     return (f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The rows in any number of folders of one file system, under a declared schema.
+
+    A job to list subfolders pays where each listing is a network call. On a mounted file system it
+    takes many times longer than the listing itself.
+    """
+    is_mounted = bool(paths) and _locate(spark, paths[0])[0].getUri().getScheme() == "file"
+    with default_setting(spark, LISTING_THRESHOLD, 10_000) if is_mounted else nullcontext():
+        return spark.read.schema(schema).parquet(*paths)
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a few values as a JSON file."""
     system, location = _locate(spark, path)

@@ -71,6 +71,14 @@ def boundaries_between(unit: str, start: ColumnOrName, end: ColumnOrName) -> Col
     return period_number(unit, end) - period_number(unit, start)
 
 
+def calendar_period(unit: str, start: date | datetime, time: ColumnOrName) -> Column:
+    """The start of the period that holds `time` in a calendar that counts whole units from `start`."""
+    first = wall_clock(start)
+    crossed = boundaries_between(unit, first, time)
+    overshoots = add_periods(unit, crossed, first) > _as_time(time)
+    return add_periods(unit, crossed - overshoots.cast("int"), first)
+
+
 def is_weekend(time: ColumnOrName) -> Column:
     """True on Sunday (day 1) and Saturday (day 7)."""
     return F.dayofweek(time).isin(1, 7)

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import money_sum
-from tillworks.models.versions import CHECK, LINE, TAX, current_checks, current_parts, version_parts, with_totals
+from tillworks.models.versions import (
+    CHECK,
+    LINE,
+    TAX,
+    current_checks,
+    current_lines,
+    current_taxes,
+    version_parts,
+    with_totals,
+)
 from tillworks.operators.joins import lookup
 
 
@@ -43,8 +52,7 @@ def checks(flat: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
 
 def check_lines(flat: DataFrame) -> DataFrame:
     """One row per check and line, menu item or not."""
-    lines = version_parts(flat, LINE, "mi_num", "dsp_qty", "dsp_ttl")
-    return current_parts(lines, current_checks(flat, "opn_utc", "emp_num")).selectExpr(
+    return current_lines(flat, ["mi_num", "dsp_qty", "dsp_ttl"], check_fields=["opn_utc", "emp_num"]).selectExpr(
         CHECK,
         LINE,
         "opn_utc AS datetime_id",
@@ -57,8 +65,7 @@ def check_lines(flat: DataFrame) -> DataFrame:
 
 def check_taxes(flat: DataFrame) -> DataFrame:
     """The bridge between checks and taxes: one row per check and tax."""
-    taxes = version_parts(flat, TAX, "txbl_sls_ttl", "tax_coll_ttl", "tax_rate", "tax_type")
-    return current_parts(taxes, current_checks(flat)).selectExpr(
+    return current_taxes(flat, ["txbl_sls_ttl", "tax_coll_ttl", "tax_rate", "tax_type"]).selectExpr(
         CHECK,
         "tax_num AS tax_id",
         "txbl_sls_ttl AS taxable_sales_total",

@@ -7,7 +7,9 @@ Every step is an aggregation that combines rows before the shuffle, and lines an
 joined to each other. So amounts aren't multiplied, and a check with a third of all rows is no burden.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
@@ -19,10 +21,18 @@ TAX = "tax_num"
 # What orders a check's versions. One without a time is the oldest.
 VERSION = "coalesce(last_updated_utc, TIMESTAMP_NTZ '0001-01-01')"
 
+# Lines with nearby ids share a salt, so an ordinary check has one salt and a huge one up to 4096.
+LINE_SALT = f"pmod(xxhash64({LINE} div 1024), 4096)"
+
+
+def _latest(field: str) -> Column:
+    """Aggregate: a struct of the latest version and the field's greatest value in it."""
+    return F.expr(f"max(struct({VERSION}, {field}))")
+
 
 def current_checks(flat: DataFrame, *fields: str) -> DataFrame:
     """One row per check, with its latest `version` and these fields."""
-    latest = (F.expr(f"max(struct({VERSION}, {field})).{field} AS {field}") for field in fields)
+    latest = (_latest(field)[field].alias(field) for field in fields)
     return flat.groupBy(CHECK).agg(F.expr(f"max({VERSION}) AS version"), *latest)
 
 
@@ -33,11 +43,6 @@ def version_parts(flat: DataFrame, part: str, *fields: str) -> DataFrame:
     return rows.groupBy(CHECK, F.expr(f"{VERSION} AS version"), part).agg(*greatest)
 
 
-def current_parts(parts: DataFrame, checks: DataFrame) -> DataFrame:
-    """Those `version_parts` that belong to `current_checks`, each with the fields of its check."""
-    return lookup(parts, checks, [CHECK, "version"], "inner")
-
-
 def with_totals(checks: DataFrame, parts: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates over their `version_parts` to `current_checks`; null for a check without parts.
 
@@ -45,3 +50,23 @@ def with_totals(checks: DataFrame, parts: DataFrame, **totals: Column) -> DataFr
     """
     summed = parts.groupBy(CHECK, "version").agg(*(total.alias(name) for name, total in totals.items()))
     return checks.join(summed, [CHECK, "version"], "left")
+
+
+def current_lines(flat: DataFrame, fields: Sequence[str], check_fields: Sequence[str] = ()) -> DataFrame:
+    """One row per line of each check's latest version, with these fields of its own and of its check.
+
+    The join is salted. A check is copied only to the salts that its own lines have.
+    """
+    per_salt = flat.groupBy(CHECK, F.expr(f"{LINE_SALT} AS salt")).agg(
+        F.expr(f"max({VERSION}) AS version"), *(_latest(field).alias(field) for field in check_fields)
+    )
+    salts = Window.partitionBy(CHECK)
+    agreed = {field: F.max(field).over(salts)[field] for field in check_fields}
+    checks = per_salt.withColumns({"version": F.max("version").over(salts), **agreed})
+    lines = version_parts(flat, LINE, *fields).withColumn("salt", F.expr(LINE_SALT))
+    return lines.join(checks, [CHECK, "version", "salt"]).drop("salt")
+
+
+def current_taxes(flat: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per tax of each check's latest version, with these fields."""
+    return lookup(version_parts(flat, TAX, *fields), current_checks(flat), [CHECK, "version"], "inner")

@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.names import quoted
+from tillworks.operators.partitioning import core_count
 
+# Slices differ in size, so each task gets several. One task picks the cuts, which bounds their number.
 SLICES_PER_TASK = 16
-MAX_CUTS = 65_535
+MAX_SLICES = 8192
 
 
 def _cut_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_TASK * tasks, MAX_CUTS)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), core_count(rows))
+    return min(SLICES_PER_TASK * tasks, MAX_SLICES) - 1
 
 
 def _sliced(values: DataFrame, key: Column, cut_count: int) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import SECONDS_PER_UNIT, add_periods, boundaries_between, wall_clock
 from tillworks.functions.names import quoted
+from tillworks.operators.partitioning import core_count
 
-# The most rows that one input row yields within a task.
+# The most rows that one input row yields within a task, and the most that it yields without a shuffle.
 CHUNK_ROWS = 50_000
+UNSHUFFLED_ROWS = 1_000
 
 
 def number_copies(rows: DataFrame, copies: str | int, name: str) -> DataFrame:
@@ -18,12 +20,12 @@ def number_copies(rows: DataFrame, copies: str | int, name: str) -> DataFrame:
     Long runs are cut into chunks that are shuffled before they expand, so no array or task has
     to hold a run whole.
     """
-    if isinstance(copies, int) and 1 <= copies <= CHUNK_ROWS:
+    if isinstance(copies, int) and 1 <= copies <= UNSHUFFLED_ROWS:
         return rows.selectExpr("*", f"explode(sequence(1L, {copies}L)) AS {quoted(name)}")
     count = f"CAST({copies} AS bigint)"
     chunks = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(1L, {count}, {CHUNK_ROWS}L)) AS _first")
     numbers = f"explode(sequence(_first, least(_first + {CHUNK_ROWS - 1}, {count}))) AS {quoted(name)}"
-    return chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism).selectExpr("*", numbers).drop("_first")
+    return chunks.repartition(core_count(rows)).selectExpr("*", numbers).drop("_first")
 
 
 def _require_positive(upper_bound: int) -> None:

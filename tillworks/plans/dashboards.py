@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import bucket_number, money_sum, money_total, safe_divide
-from tillworks.functions.dates import is_weekend, period_number, year_and_month
+from tillworks.functions.dates import calendar_period, is_weekend, year_and_month
 from tillworks.models.versions import CHECK, current_checks
 from tillworks.operators.pivot import count_by_value, pivot_columns, unpivot
 from tillworks.operators.series import with_calendar, with_number_series
@@ -82,16 +82,11 @@ def date_spine_daily_sales(
     """
     moment = "opn_utc" if unit in ("second", "minute", "hour") else "opn_bus_dt"
     checks = current_checks(read_table(spark, data_dir, BASE_TABLE), "loc_ref", moment, "chk_ttl")
-    sales = checks.groupBy("loc_ref", period_number(unit, moment).alias("period")).agg(
-        F.count("*").alias("num_guest_checks"), money_total("chk_ttl").alias("revenue")
-    )
-    periods = with_calendar(read_table(spark, data_dir, "stores"), unit, start, end)
-    return (
-        periods.withColumn("period", period_number(unit, f"date_{unit}"))
-        .join(sales, ["loc_ref", "period"], "left")
-        .select("loc_ref", f"date_{unit}", "num_guest_checks", "revenue")
-        .fillna(0)
-    )
+    periods = with_calendar(read_table(spark, data_dir, "stores").select("loc_ref"), unit, start, end)
+    period = periods.schema[f"date_{unit}"]
+    sales = checks.groupBy("loc_ref", calendar_period(unit, start, moment).cast(period.dataType).alias(period.name))
+    totals = sales.agg(F.count("*").alias("num_guest_checks"), money_total("chk_ttl").alias("revenue"))
+    return periods.join(totals, periods.columns, "left").fillna(0)
 
 
 def series_table_usage(spark: SparkSession, data_dir: str, upper_bound: int = 60) -> DataFrame:

@@ -124,11 +124,11 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_guest_checks) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
     JOIN (DESCRIBE raw_guest_checks) USING (column_name)
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(text) AS missing_count,
+SELECT column_name, count(copies) AS row_count, count(copies) - count(text) AS missing_count,
     count(DISTINCT text) AS distinct_count, count(DISTINCT text) FILTER (copies > 1) AS duplicate_count,
     count(text) FILTER (copies = 1) AS unique_count, min(number)::DOUBLE AS min_value, max(number)::DOUBLE AS max_value,
     avg(number) AS avg_value, sum(number)::DOUBLE AS sum_value
-FROM cells GROUP BY 1
+FROM (DESCRIBE raw_guest_checks) LEFT JOIN cells USING (column_name) GROUP BY 1
 """
 
 COLUMN_DIFFERENCES = """

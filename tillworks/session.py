@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space, and running independent actions side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ SETTINGS = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+_settings_lock = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; `master` defaults to what spark-submit was given."""
@@ -29,6 +32,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Inside the block, give a SQL setting this value unless the session has chosen its own."""
+    with _settings_lock:
+        is_unset = spark.conf.get(key, None) is None
+        if is_unset:
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks import files
 from tillworks.functions.names import text_literal
 from tillworks.operators.joins import lookup
 from tillworks.operators.partitioning import clustered
 from tillworks.session import cached
-from tillworks.sinks import files
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -92,7 +92,7 @@ class LakeTable:
         return not any(files.subfolders(self.spark, self.path))
 
     def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return files.read_parquet(self.spark, self.schema, *paths)
 
     def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         arranged = clustered(rows, folders)

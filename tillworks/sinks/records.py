@@ -9,10 +9,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import files
 from tillworks.functions.documents import as_object, as_type, member
 from tillworks.functions.names import quoted
 from tillworks.operators.results import collect_at_most
-from tillworks.sinks import files
 from tillworks.sinks.lake import LakeTable
 from tillworks.sources.responses import record_leaves
 

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillworks.sinks import files
+from tillworks import files
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks import files
 from tillworks.functions.names import quoted, text_literal
 from tillworks.session import output_folder
-from tillworks.sinks import files
 
 SLOTS = ("even", "odd")
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import files
 from tillworks.functions.documents import (
     allow_repeated_keys,
     as_type,
@@ -21,7 +22,6 @@ from tillworks.functions.documents import (
 from tillworks.functions.names import quoted, text_list
 from tillworks.operators.columns import columns_except, with_computed
 from tillworks.operators.partitioning import spread
-from tillworks.sinks import files
 from tillworks.sources.schemas import (
     CHECK_FIELDS,
     DAY,
@@ -206,6 +206,7 @@ def flat_rows(parsed: DataFrame) -> DataFrame:
     service charge, payment or error is taken from the line, else from inside its menu item. Of the
     check's and the line's revenue centre, the line's is kept.
     """
+    # Otherwise Spark would parse the body once for the store and once more for the checks.
     accepted = with_computed(parsed.where("reason IS NULL"), export=F.col("typed"))
     checks = accepted.selectExpr(
         "export_id",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sinks import files
+from tillworks import files
 from tillworks.sources.schemas import TABLE_SCHEMAS
 
 BASE_TABLE = "raw_guest_checks"

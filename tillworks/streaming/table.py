@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks import files
 from tillworks.session import cached
-from tillworks.sinks import files
 
 MAX_BUCKETS = 4096
 
@@ -62,7 +62,7 @@ class LiveTable:
 
     def _read(self, slots: Mapping[int, int]) -> DataFrame:
         folders = [f"{self.path}/bucket={bucket}/slot={slot}" for bucket, slot in slots.items()]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return files.read_parquet(self.spark, self.schema, *folders)
 
     def _write(self, rows: DataFrame, slots: Mapping[int, int]) -> None:
         slot = F.col("bucket").isin([bucket for bucket in slots if slots[bucket] == 1]).cast("int")
