@@ -9,7 +9,7 @@ from tests.samples import at, check, export, export_rows, flat_row, line, tax, u
 from tests.support import Stop, bag, data_files, deliver, stop_at, values
 from tillworks.cli import all_jobs, build_parser, main
 from tillworks.models.star import DIMENSIONS, REPORTING, STAGING
-from tillworks.plans import ingest, nightly, star_schema
+from tillworks.plans import gold, ingest, nightly, star_schema
 from tillworks.quality.checks import GateFailure
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.schemas import FLAT_COLUMNS, NOT_PROVIDED
@@ -126,6 +126,14 @@ def test_a_delivery_tells_which_days_it_kept_replaced_and_added(spark, tmp_path)
     assert bag(found) == bag((None, date(2025, 2, day), *rest) for day, rest in expected.items())
 
 
+def test_revenue_can_be_refreshed_for_recent_months_alone(spark, tmp_path):
+    days = date(2024, 12, 31), date(2025, 1, 1)
+    for first_id, since in ((10, None), (20, date(2025, 1, 15))):
+        rows = [flat_row(number, opn_bus_dt=day) for number, day in enumerate(days, first_id)]
+        stored = gold.gold_store_revenue(spark, deliver(tmp_path, BASE_TABLE, rows), str(tmp_path / "output"), since)
+    assert bag(stored.select("month", "num_guest_checks")) == bag([(12, 1), (1, 2)])
+
+
 class TestCommandLine:
     def test_every_job_explains_itself(self):
         listing = build_parser().format_help()

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, table, values
 from tillworks.quality import comparisons, groups, rows, sequences
+from tillworks.quality.checks import GateFailure
 from tillworks.quality.suite import DataTest, run_suite
+from tillworks.quality.thresholds import above, below
 from tillworks.sinks.warehouse import Warehouse
 
 
@@ -172,9 +174,10 @@ def test_a_suite_judges_every_test_and_replaces_their_failing_rows(spark, number
         DataTest("strict", rows.not_null, on_n),
         DataTest("filtered", rows.not_null, on_n, where="g = 'a'"),
         DataTest("mild", rows.not_null, on_n, severity="warn"),
-        DataTest("tolerant", rows.not_null, on_n, error_above=2),
+        DataTest("tolerant", rows.not_null, on_n, error_if=above(2)),
+        DataTest("expects_more", rows.not_null, on_n, error_if=below(3)),
         DataTest("broken", rows.not_null, {"column": "absent"}),
-        DataTest("own", lambda tested: tested.where("n > 1"), score="sum(n)", warn_above=19, error_above=50),
+        DataTest("own", lambda tested: tested.where("n > 1"), score="sum(n)", warn_if=above(19), error_if=above(50)),
     ]
     results = {row.test_name: row[1:3] for row in run_suite(warehouse, "demo", numbers, tests).collect()}
     assert results == {
@@ -182,6 +185,7 @@ def test_a_suite_judges_every_test_and_replaces_their_failing_rows(spark, number
         "filtered": (0, "pass"),
         "mild": (2, "warn"),
         "tolerant": (2, "warn"),
+        "expects_more": (2, "error"),
         "broken": (None, "error"),
         "own": (19, "pass"),
     }
@@ -190,6 +194,14 @@ def test_a_suite_judges_every_test_and_replaces_their_failing_rows(spark, number
     assert spark.table("retail.failures_strict").isEmpty()
 
 
+def test_an_enforced_suite_stops_on_errors_but_not_on_warnings(spark, numbers):
+    mild, strict = (DataTest(level, rows.not_null, {"column": "n"}, severity=level) for level in ("warn", "error"))
+    run_suite(Warehouse(spark), "demo", numbers, [mild], enforce=True)
+    with pytest.raises(GateFailure):
+        run_suite(Warehouse(spark), "demo", numbers, [mild, strict], enforce=True)
+    assert values(spark.table("retail.test_results_demo"), "outcome") == ["warn", "error"]
+
+
 def test_badly_declared_tests_are_errors(spark, numbers):
     with pytest.raises(ValueError, match="severity"):
         DataTest("a", rows.not_null, severity="fatal")

@@ -11,6 +11,7 @@ import pytest
 
 from tests.samples import at, flat_row
 from tests.support import bag, data_folder, deliver, run_sql, values
+from tillworks.learning.unusual import PRIOR_CHECKS, RARE_SHARE
 from tillworks.plans import dashboards, predictions
 from tillworks.plans.shared_sql import CURRENT_ROWS
 from tillworks.sources.tables import BASE_TABLE
@@ -99,6 +100,28 @@ def test_what_is_unusual_depends_on_the_store(spark, tmp_path):
     assert ranking == {2: (1, {"reprints", "voids"}), 1: (2, {"hour"}), 3: (1, {"discount"})}
 
 
+def test_unusual_checks_rank_as_by_counting_in_python(spark, tmp_path):
+    chance = random.Random(10)
+    checks = [
+        (number, chance.choice(["hot", "hot", "small", None]), min(int(chance.expovariate(0.4)), 23), prints)
+        for number, prints in enumerate(chance.choices([1, 2, 5, None], [90, 8, 1, 1], k=600))
+    ]
+
+    def share(check, trait):
+        alike = [other for other in checks if other[trait] == check[trait]]
+        in_store, alike_in_store = (sum(other[1] == check[1] for other in pool) for pool in (checks, alike))
+        return (alike_in_store + PRIOR_CHECKS * len(alike) / len(checks)) / (in_store + PRIOR_CHECKS)
+
+    shares = {check: (share(check, 2), share(check, 3)) for check in checks}
+    rare = sorted((math.log2(math.prod(its)), check[:2]) for check, its in shares.items() if min(its) < RARE_SHARE)
+    leaders = [[entry for entry in rare if entry[1][1] == store][:5] for store in ("hot", "small", None)]
+    expected = {key: -bits for ranking in leaders for bits, key in ranking}
+
+    rows = [flat_row(n, loc_ref=store, opn_lcl=at(hour), num_chk_prntd=prints) for n, store, hour, prints in checks]
+    found = predictions.flag_unusual_checks(spark, deliver(tmp_path, BASE_TABLE, rows * 2), top=5).collect()
+    assert {(row.guest_check_id, row.loc_ref): row.surprise for row in found} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_distinct_estimates_are_within_five_percent(spark, scale):
     statement = """

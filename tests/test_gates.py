@@ -9,8 +9,9 @@ from tests.samples import NOON, flat_row
 from tests.support import bag, deliver, table, values
 from tillworks.plans import gates, ingest
 from tillworks.quality import metrics
-from tillworks.quality.checks import Check, GateFailure, RequiredColumn, above, at_most, check_table, run_gate
+from tillworks.quality.checks import Check, GateFailure, RequiredColumn, check_table, run_gate
 from tillworks.quality.profile import profile
+from tillworks.quality.thresholds import above, at_most
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.tables import BASE_TABLE, read_table, table_path
 
@@ -59,6 +60,7 @@ def test_a_check_on_an_absent_column_is_an_error_and_the_others_still_run(sample
     outcomes = check_table("sample", sample, checks, NOON)
     assert [found.outcome for found in outcomes] == ["pass", "pass", "fail", "warn", "pass", "error", "warn", "fail"]
     assert "absent" in outcomes[5].message
+    assert (outcomes[6].observed, outcomes[6].expected) == (3.5, "<= 2")
 
 
 def test_an_undefined_metric_fails(sample):

@@ -21,9 +21,8 @@ def top_products(line_fact: DataFrame, dim_product: DataFrame, top: int = TOP) -
         .groupBy("product_id")
         .agg(money_total("quantity").alias("total_quantity_sold"), money_total("sales").alias("total_sales_revenue"))
     )
-    leaders = sold.orderBy(F.desc("total_quantity_sold"), "product_id").limit(top)
     labels = dim_product.selectExpr("product_id", "name AS product_name", "category AS product_category")
-    return labels.join(leaders, "product_id")
+    return labels.join(sold, "product_id").orderBy(F.desc("total_quantity_sold"), "product_id").limit(top)
 
 
 def top_employees(fact: DataFrame, dim_employee: DataFrame, top: int = TOP) -> DataFrame:
@@ -33,9 +32,9 @@ def top_employees(fact: DataFrame, dim_employee: DataFrame, top: int = TOP) -> D
         .groupBy("employee_id")
         .agg(F.count("*").alias("total_guest_checks"), money_total("total_sales").alias("total_revenue"))
     )
-    leaders = sold.orderBy(F.desc("total_revenue"), "employee_id").limit(top)
     positions = dim_employee.groupBy("employee_id").agg(F.max("position").alias("position"))
-    return positions.join(leaders, "employee_id").select("position", *leaders.columns)
+    described = positions.join(sold, "employee_id").select("position", *sold.columns)
+    return described.orderBy(F.desc("total_revenue"), "employee_id").limit(top)
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
@@ -44,9 +43,10 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     The time dimension is nearly as large as the fact, so year and month are read off the key instead.
     """
     dated = fact.where("datetime_id IS NOT NULL").withColumns(year_and_month("datetime_id"))
-    return dated.groupBy("year", "month").agg(
+    months = dated.groupBy("year", "month").agg(
         F.count("*").alias("num_guest_checks"), money_sum("check_total").alias("total_revenue")
     )
+    return months.orderBy("year", "month")
 
 
 def regional_sales(flat: DataFrame, stores: DataFrame) -> DataFrame:

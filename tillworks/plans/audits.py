@@ -10,6 +10,7 @@ from tillworks.operators.union import union_all
 from tillworks.plans.period import AS_OF
 from tillworks.quality import comparisons, groups, rows, sequences
 from tillworks.quality.suite import DataTest, run_suite, run_test, store_results
+from tillworks.quality.thresholds import above
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.tables import BASE_TABLE, read_table
 
@@ -19,8 +20,10 @@ STORE_DAY = ("loc_ref", "bus_dt")
 WEB_ORDER_TESTS = (
     DataTest("unique_order_id", groups.unique, {"column": "order_id"}),
     DataTest("unique_guest_check_id", groups.unique, {"column": "guest_check_id"}, where=COMPLETED),
-    DataTest("not_null_guest_check_id", rows.not_null, {"column": "guest_check_id"}, where=COMPLETED, error_above=10),
-    DataTest("not_null_loc_ref", rows.not_null, {"column": "loc_ref"}, error_above=10),
+    DataTest(
+        "not_null_guest_check_id", rows.not_null, {"column": "guest_check_id"}, where=COMPLETED, error_if=above(10)
+    ),
+    DataTest("not_null_loc_ref", rows.not_null, {"column": "loc_ref"}, error_if=above(10)),
     DataTest(
         "accepted_status",
         rows.accepted_values,
@@ -44,11 +47,15 @@ FORBIDDEN_VALUES = {
 
 
 def run_data_test_suite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, more_tests: tuple[DataTest, ...] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    enforce: bool = False,
+    more_tests: Iterable[DataTest] = (),
 ) -> DataFrame:
     """Run the web orders' declared tests and any `more_tests`, keeping each one's failing rows in a table."""
     orders = read_table(spark, data_dir, "web_orders")
-    results = run_suite(Warehouse(spark, output_dir), "web_orders", orders, (*WEB_ORDER_TESTS, *more_tests))
+    results = run_suite(Warehouse(spark, output_dir), "web_orders", orders, (*WEB_ORDER_TESTS, *more_tests), enforce)
     return results.drop("message")
 
 

@@ -1,4 +1,9 @@
-"""The lake's gold zone: typed tables in folders by year, month and store. A rerun replaces the months it writes."""
+"""The lake's gold zone: typed tables in folders by year, month and store.
+
+A job writes all months, or with `since` that day's month and the later ones. A rerun replaces the months it writes.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +17,28 @@ from tillworks.sources.responses import INVOICE_SCHEMA, INVOICES, read_responses
 from tillworks.sources.tables import BASE_TABLE, read_table
 
 
-def gold_fiscal_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _months_since(rows: DataFrame, day_column: str, since: date | None) -> DataFrame:
+    return rows if since is None else rows.where(F.col(day_column) >= since.replace(day=1))
+
+
+def gold_fiscal_invoices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """The typed table of fiscal invoices, cancelled ones included, from each page's latest good response."""
-    invoices = typed_records(read_responses(spark, data_dir, INVOICES), INVOICE_SCHEMA)
+    responses = _months_since(read_responses(spark, data_dir, INVOICES), "bus_dt", since)
+    invoices = typed_records(responses, INVOICE_SCHEMA)
     rows = invoices.withColumns(year_and_month("bus_dt")).select("store_id", "bus_dt", "year", "month", *INVOICE_SCHEMA)
     return replace_gold_months(rows, output_folder(spark, output_dir), "invoices", store_column="store_id")
 
 
-def gold_store_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_store_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Checks, guests, revenue, discounts and payments per store and business month, each check counted once."""
     flat = read_table(spark, data_dir, BASE_TABLE)
     checks = current_checks(flat, "loc_ref", "opn_bus_dt", "gst_cnt", "chk_ttl", "dsc_ttl", "pay_ttl")
-    months = checks.withColumns(year_and_month("opn_bus_dt")).groupBy("loc_ref", "year", "month")
-    rows = months.agg(
+    dated = _months_since(checks, "opn_bus_dt", since).withColumns(year_and_month("opn_bus_dt"))
+    rows = dated.groupBy("loc_ref", "year", "month").agg(
         F.count("*").alias("num_guest_checks"),
         F.zeroifnull(F.sum("gst_cnt")).alias("guests"),
         money_total("chk_ttl").alias("revenue"),

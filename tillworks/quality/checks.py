@@ -1,5 +1,7 @@
 """Metric and schema checks, and the runner that turns them into a gate between two stages of a job."""
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,30 +15,11 @@ from tillworks.functions.dates import utc_now
 from tillworks.functions.names import type_family
 from tillworks.operators.results import literal_table
 from tillworks.quality.metrics import Metric, measure
+from tillworks.quality.thresholds import Threshold
 from tillworks.session import concurrently
 from tillworks.sinks.warehouse import Warehouse
 
-Threshold = Callable[[float], bool]
-
-
-def above(limit: float) -> Threshold:
-    return lambda observed: observed > limit
-
-
-def at_least(limit: float) -> Threshold:
-    return lambda observed: observed >= limit
-
-
-def exactly(limit: float) -> Threshold:
-    return lambda observed: observed == limit
-
-
-def at_most(limit: float) -> Threshold:
-    return lambda observed: observed <= limit
-
-
-def below(limit: float) -> Threshold:
-    return lambda observed: observed < limit
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -55,7 +38,9 @@ class Check:
     def outcome(self, observed: float | None) -> str:
         if observed is None:
             return "fail"
-        return "pass" if self.passes(observed) else "warn" if self.warns and self.warns(observed) else "fail"
+        if self.passes.is_met_by(observed):
+            return "pass"
+        return "warn" if self.warns and self.warns.is_met_by(observed) else "fail"
 
 
 @dataclass(frozen=True)
@@ -75,6 +60,7 @@ class Outcome(NamedTuple):
     outcome: str
     column_name: str | None = None
     observed: float | None = None
+    expected: str | None = None
     severity: str = "fail"
     headline: bool = False
     message: str | None = None
@@ -82,7 +68,7 @@ class Outcome(NamedTuple):
 
 OUTCOME_SCHEMA = (
     "model string, check_name string, outcome string, column_name string,"
-    " observed double, severity string, headline boolean, message string"
+    " observed double, expected string, severity string, headline boolean, message string"
 )
 Gate = Mapping[str, Sequence[Check | RequiredColumn]]
 
@@ -99,7 +85,7 @@ class GateFailure(Exception):
 def _metric_outcomes(name: str, table: DataFrame, checks: Sequence[Check], as_of: datetime) -> list[Outcome]:
     def found(check: Check, outcome: str, **details) -> Outcome:
         label, columns = check.name or check.metric.name, ", ".join(check.metric.columns) or None
-        return Outcome(name, label, outcome, columns, headline=check.headline, **details)
+        return Outcome(name, label, outcome, columns, expected=str(check.passes), headline=check.headline, **details)
 
     try:
         observed = measure(table, (check.metric for check in checks), as_of)
@@ -121,7 +107,8 @@ def check_table(
     for required in (check for check in checks if isinstance(check, RequiredColumn)):
         family = families.get(required.column.lower())
         outcome = "pass" if family and required.family in (None, family) else required.severity
-        outcomes.append(Outcome(name, "required_column", outcome, required.column, severity=required.severity))
+        demanded = {"expected": required.family, "severity": required.severity}
+        outcomes.append(Outcome(name, "required_column", outcome, required.column, **demanded))
     if table is None:
         return outcomes
     metric_checks = [check for check in checks if isinstance(check, Check)]
@@ -149,6 +136,7 @@ def run_gate(
     per_table = concurrently(warehouse.spark, (partial(checked, table) for table in gate))
     outcomes = [outcome for found in per_table for outcome in found]
     stored = warehouse.replace(f"gate_{name}", literal_table(warehouse.spark, outcomes, OUTCOME_SCHEMA))
+    log.info("the %s gate's outcomes: %s", name, dict(Counter(found.outcome for found in outcomes)))
     if enforce and (stopping := [found for found in outcomes if found.outcome != "pass"]):
         raise GateFailure(name, stopping)
     return stored

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from tillworks.quality.checks import Check, Gate, RequiredColumn, above, at_least, at_most, below, exactly
+from tillworks.quality.checks import Check, Gate, RequiredColumn
 from tillworks.quality.metrics import (
     age_days,
     average,
@@ -19,6 +19,7 @@ from tillworks.quality.metrics import (
     uniqueness,
     valid_percent,
 )
+from tillworks.quality.thresholds import above, at_least, at_most, below, exactly
 from tillworks.sources.schemas import FLAT_COLUMNS
 from tillworks.sources.tables import BASE_TABLE
 

@@ -9,6 +9,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 
 from tillworks.operators.results import literal_table
+from tillworks.quality.checks import GateFailure, Outcome
+from tillworks.quality.thresholds import Threshold, above
 from tillworks.session import concurrently
 from tillworks.sinks.warehouse import Warehouse
 
@@ -20,8 +22,8 @@ class DataTest:
     """A test of one table.
 
     `test` is any function from the table and the `arguments` to the rows that fail, so users add
-    their own by writing one. `score` is a SQL aggregate over those rows. A score above `error_above`
-    is an error unless the severity is only 'warn'; otherwise one above `warn_above` is a warning.
+    their own by writing one. `score` is a SQL aggregate over those rows. A score that meets `error_if`
+    is an error unless the severity is only 'warn'; otherwise one that meets `warn_if` is a warning.
     """
 
     name: str
@@ -30,8 +32,8 @@ class DataTest:
     where: Column | str = "true"
     score: str = "count(*)"
     severity: str = "error"
-    warn_above: int = 0
-    error_above: int = 0
+    warn_if: Threshold = above(0)
+    error_if: Threshold = above(0)
 
     def __post_init__(self):
         if self.severity not in ("warn", "error"):
@@ -42,9 +44,9 @@ class DataTest:
         return f"failures_{self.name}"
 
     def outcome(self, score: int) -> str:
-        if self.severity == "error" and score > self.error_above:
+        if self.severity == "error" and self.error_if.is_met_by(score):
             return "error"
-        return "warn" if score > self.warn_above else "pass"
+        return "warn" if self.warn_if.is_met_by(score) else "pass"
 
 
 class Result(NamedTuple):
@@ -73,10 +75,12 @@ def store_results(warehouse: Warehouse, name: str, results: Sequence[Result]) ->
     return warehouse.replace(f"test_results_{name}", literal_table(warehouse.spark, results, RESULT_SCHEMA))
 
 
-def run_suite(warehouse: Warehouse, name: str, table: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+def run_suite(
+    warehouse: Warehouse, name: str, table: DataFrame, tests: Sequence[DataTest], enforce: bool = False
+) -> DataFrame:
     """Run all tests side by side, and store and return their results.
 
-    A test that can't run is an 'error'; the others go on.
+    A test that can't run is an 'error'; the others go on. With `enforce`, errors raise GateFailure at the end.
     """
     if len({test.name.lower() for test in tests}) < len(tests):
         raise ValueError("the tests of a suite need different names")
@@ -88,4 +92,9 @@ def run_suite(warehouse: Warehouse, name: str, table: DataFrame, tests: Sequence
             log.error("%s could not run: %s", test.name, error)
             return Result(test.name, None, "error", str(error))
 
-    return store_results(warehouse, name, concurrently(warehouse.spark, (partial(attempt, test) for test in tests)))
+    results = concurrently(warehouse.spark, (partial(attempt, test) for test in tests))
+    stored = store_results(warehouse, name, results)
+    errors = [Outcome(name, result.test_name, result.outcome) for result in results if result.outcome == "error"]
+    if enforce and errors:
+        raise GateFailure(name, errors)
+    return stored

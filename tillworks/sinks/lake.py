@@ -49,7 +49,7 @@ class LakeTable:
         subfolders is written by itself, and nothing stale survives in it.
         """
         if self._is_new():
-            self._write(rows)
+            self._write(rows, "append")
             return
         with cached(rows):
             stored = self.read_folders_of(periods).select(*self.partition_by).distinct()
@@ -68,7 +68,7 @@ class LakeTable:
         staged first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
         """
         if self._is_new():
-            self._write(rows)
+            self._write(rows, "append")
             return
         self.recover()
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
@@ -98,9 +98,10 @@ class LakeTable:
         arranged = clustered(rows, folders)
         return arranged.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else arranged
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Overwriting moves every folder once more than appending does, so a first load appends."""
         writer = self._arranged(rows, self.partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", list(self.partition_by))
+        writer.parquet(self.path, mode, list(self.partition_by))
 
     def _write_period(self, rows: DataFrame, period: Row) -> None:
         values = period.asDict()

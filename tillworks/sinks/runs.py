@@ -1,5 +1,6 @@
 """A record of a run's finished steps, so that a restart does only the rest."""
 
+import logging
 import threading
 from collections.abc import Callable
 from typing import Any
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from tillworks import files
 
+log = logging.getLogger(__name__)
+
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes whenever a file under `path` does. No file's content is read."""
@@ -35,6 +38,7 @@ class RunLog:
     def step(self, name: str, action: Callable[[], Any]) -> None:
         """Run `action` unless this run has finished the step before."""
         if name in self._done:
+            log.info("%s was finished before the restart", name)
             return
         action()
         with self._lock:

@@ -1,4 +1,6 @@
-"""A dataset of catalog tables whose content is replaced in one step."""
+"""A dataset of catalog tables that are never seen half written."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,6 +9,8 @@ from tillworks import files
 from tillworks.functions.names import quoted, text_literal
 from tillworks.session import output_folder
 
+log = logging.getLogger(__name__)
+
 SLOTS = ("even", "odd")
 
 
@@ -32,6 +36,7 @@ class Warehouse:
         slot = self._slot(name, generation)
         rows.write.parquet(slot, mode="overwrite")
         files.write_note(self.spark, f"{slot}/_generation", {"generation": generation})
+        log.info("stored %s.%s at %s", self.dataset, name, slot)
         return self._publish(name, slot, rows.schema)
 
     def table(self, name: str) -> DataFrame | None:
