@@ -1,5 +1,6 @@
 """Writes to the lake and the warehouse can be repeated, and a stop at any point loses nothing."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import Stop, bag, data_files, stop_at, table, values
 from tillworks import files
-from tillworks.session import checkpointed, output_folder, shared_folder
+from tillworks.session import cached, checkpointed, shared_folder
 from tillworks.sinks.lake import LakeTable
 from tillworks.sinks.runs import RunLog
 from tillworks.sinks.warehouse import Warehouse
@@ -35,6 +36,14 @@ def test_delivered_days_are_replaced_and_other_folders_are_not_touched(spark, la
     assert len(data_files(tmp_path)) == 4
 
 
+def test_a_first_load_that_was_stopped_halfway_can_be_repeated(spark, tmp_path):
+    table(spark, SCHEMA, STORED[:1]).write.parquet(str(tmp_path), "append", ["store"])
+    table(spark, SCHEMA, STORED[1:]).write.parquet(str(tmp_path / "_temporary" / "0" / "task"), "append", ["store"])
+    lake = LakeTable(spark, str(tmp_path), SCHEMA, ["store"])
+    lake.replace_groups(table(spark, SCHEMA, STORED), ["day"])
+    assert bag(lake.read()) == bag(STORED)
+
+
 def test_a_stop_while_staging_changes_nothing(spark, lake, monkeypatch):
     stop_at(monkeypatch, files, "write_note")
     with pytest.raises(Stop):
@@ -88,6 +97,10 @@ class TestWarehouse:
             Warehouse(spark, str(tmp_path)).replace("numbers", spark.range(9).where("assert_true(id < 8) IS NULL"))
         assert bag(Warehouse(spark, str(tmp_path)).table("numbers")) == bag([(0,), (1,)])
 
+    def test_a_relative_folder_works_like_an_absolute_one(self, spark, tmp_path):
+        assert values(Warehouse(spark, os.path.relpath(tmp_path)).replace("numbers", spark.range(1))) == [0]
+        assert values(Warehouse(spark, str(tmp_path)).table("numbers")) == [0]
+
     def test_a_view_stores_nothing(self, spark, tmp_path):
         Warehouse(spark, str(tmp_path)).view("three_numbers", spark.range(3))
         assert spark.table("three_numbers").count() == 3 and not data_files(tmp_path)
@@ -122,10 +135,17 @@ def test_only_an_unfinished_run_on_the_same_inputs_is_resumed(spark, tmp_path, f
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir")
-    assert output_folder(spark).startswith(named) and output_folder(spark) != output_folder(spark)
+    assert named in files.output_folder(spark) and files.output_folder(spark) != files.output_folder(spark)
     assert checkpointed(spark.range(3)).count() == 3 and named in spark.sparkContext.getCheckpointDir()
 
 
+def test_small_results_are_cached_in_few_pieces_and_the_settings_are_left_as_found(spark, lake):
+    before = spark.conf.getAll
+    with cached(lake.read().distinct()) as rows:
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

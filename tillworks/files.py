@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.session import default_setting
+from tillworks.session import default_setting, shared_folder
 
 # The number of folders from which Spark starts a job to list them.
 LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -20,6 +20,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The folder that the caller chose, or else a new one in the shared folder.
+
+    The path is made absolute, since the catalog would look for a relative one in another place than writers do.
+    """
+    system, location = _locate(spark, str(chosen or f"{shared_folder(spark)}/tillworks/{uuid.uuid4().hex}"))
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.files import output_folder
 from tillworks.functions.arithmetic import money_total
 from tillworks.functions.dates import year_and_month
 from tillworks.models.versions import current_checks
-from tillworks.session import output_folder
 from tillworks.sinks.zones import replace_gold_months
 from tillworks.sources.responses import INVOICE_SCHEMA, INVOICES, read_responses, typed_records
 from tillworks.sources.tables import BASE_TABLE, read_table

@@ -2,7 +2,6 @@
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -61,11 +60,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/tillworks/{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -77,7 +71,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block, and release them afterwards."""
-    rows.persist()
+    # Otherwise a small result is cached in as many pieces as there are shuffle partitions.
+    with default_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from tillworks import files
 from tillworks.functions.names import quoted, text_literal
-from tillworks.session import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None, dataset: str = "retail"):
         self.spark = spark
         self.dataset = dataset
-        self.folder = output_folder(spark, folder)
+        self.folder = files.output_folder(spark, folder)
         self._location = f"{self.folder}/warehouse/{dataset}"
         self._opened: dict[str, DataFrame] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(dataset)} LOCATION {text_literal(self._location)}")

@@ -7,10 +7,10 @@ as '5 minutes', it keeps running, and `table.read_live_table` reads its tables u
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.files import output_folder
 from tillworks.functions.arithmetic import MONEY_SUM
 from tillworks.functions.dates import period_start
 from tillworks.operators.partitioning import clustered
-from tillworks.session import output_folder
 from tillworks.sinks.zones import CHECK_FOLDERS, lake_path, with_check_folders
 from tillworks.sources.exports import flat_rows, parse_exports, refused_exports
 from tillworks.sources.feed import UPDATE_ORDER
