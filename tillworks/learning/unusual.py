@@ -10,25 +10,24 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import seconds_between
 from tillworks.models.versions import CHECK, LINE, current_checks, version_parts, with_totals
-from tillworks.operators.columns import with_computed
 from tillworks.operators.joins import lookup
 from tillworks.session import checkpointed
 
 
 def _doublings(amount: str) -> str:
     """Bins that double in width, and one for all negative amounts."""
-    return f"if({amount} < 0, -1, floor(log2(1 + {amount})))"
+    return f"if({amount} < 0, -1, floor(log2(1D + {amount})))"
 
 
 # Each trait's bin. No trait has more than about 65 bins, whatever the data holds.
 TRAITS = {
     "total": _doublings("chk_ttl"),
-    "discount": "ceil(10 * coalesce(try_divide(abs(dsc_ttl), abs(chk_ttl) + abs(dsc_ttl)), 0))",
+    "discount": "ceil(10 * coalesce(try_divide(double(abs(dsc_ttl)), abs(chk_ttl) + abs(dsc_ttl)), 0))",
     "voids": "least(voided_lines, 3)",
     "reprints": "least(greatest(num_chk_prntd, 0), 6)",
     "hour": "hour(opn_lcl)",
     "duration": _doublings("seconds_open / 60"),
-    "guests": _doublings("double(gst_cnt)"),
+    "guests": _doublings("gst_cnt"),
 }
 UNKNOWN_BIN = -2
 
@@ -41,34 +40,30 @@ SHOWN = ("loc_ref", CHECK, "opn_lcl", "chk_ttl", "dsc_ttl", "voided_lines")
 
 
 def _binned_checks(flat: DataFrame) -> DataFrame:
-    """One row per check, whose `bins` are named like 'hour=3'."""
+    """One row per check, with its bin in a column for each trait."""
     fields = "loc_ref", "opn_utc", "opn_lcl", "clsd_utc", "gst_cnt", "chk_ttl", "dsc_ttl", "num_chk_prntd"
     lines = version_parts(flat, LINE, "mi_num", "dsp_ttl")
     voids = F.expr("count_if(mi_num IS NOT NULL AND dsp_ttl < 0)")
-    bins = (F.expr(f"'{trait}=' || coalesce(int({rule}), {UNKNOWN_BIN})") for trait, rule in TRAITS.items())
     return (
         with_totals(current_checks(flat, *fields), lines, voided_lines=voids)
-        .withColumn("seconds_open", seconds_between("opn_utc", "clsd_utc"))
-        .select(*SHOWN, F.array(*bins).alias("bins"))
+        .withColumn("seconds_open", seconds_between("opn_utc", "clsd_utc").cast("double"))
+        .selectExpr(*SHOWN, *(f"coalesce(int({rule}), {UNKNOWN_BIN}) AS {trait}" for trait, rule in TRAITS.items()))
     )
 
 
 def _store_histograms(checks: DataFrame) -> DataFrame:
-    """One row per store, whose map `shares` tells how common each bin is there."""
-    counts = checks.select("loc_ref", F.explode("bins").alias("bin")).groupBy("loc_ref", "bin").count()
-    all_checks = checks.select(F.count("*")).scalar()
-    chain = counts.groupBy("bin").agg(F.sum("count").alias("in_chain"))
-    smoothed = lookup(counts, chain, ["bin"]).withColumn(
-        "weight", F.col("count") + PRIOR_CHECKS * F.col("in_chain") / all_checks
-    )
-    weights = F.map_from_entries(F.collect_list(F.struct("bin", "weight")))
-    stores = smoothed.groupBy("loc_ref").agg(weights.alias("weights"), (F.sum("count") / len(TRAITS)).alias("checks"))
-    shares = F.transform_values("weights", lambda name, weight: weight / (F.col("checks") + PRIOR_CHECKS))
-    return stores.select("loc_ref", shares.alias("shares"))
+    """One row per store with its `total_weight` and, as `<trait>_weights`, a map of each bin's part of it."""
+    counts = checks.unpivot("loc_ref", list(TRAITS), "trait", "bin").groupBy("loc_ref", "trait", "bin").count()
+    chain = counts.groupBy("trait", "bin").agg(F.sum("count").alias("in_chain"))
+    prior = PRIOR_CHECKS * F.col("in_chain") / checks.select(F.count("*")).scalar()
+    weighed = lookup(counts, chain, ["trait", "bin"]).withColumn("weight", F.col("count") + prior)
 
+    def weights(trait: str) -> Column:
+        entries = F.collect_list(F.when(F.col("trait") == trait, F.struct("bin", "weight")))
+        return F.map_from_entries(entries).alias(f"{trait}_weights")
 
-def _rated(bin_name: Column) -> Column:
-    return F.struct(F.col("shares")[bin_name].alias("share"), F.substring_index(bin_name, "=", 1).alias("trait"))
+    total_weight = F.sum("count") / len(TRAITS) + PRIOR_CHECKS
+    return weighed.groupBy("loc_ref").agg(total_weight.alias("total_weight"), *map(weights, TRAITS))
 
 
 def unusual_checks(flat: DataFrame, per_store: int) -> DataFrame:
@@ -77,14 +72,14 @@ def unusual_checks(flat: DataFrame, per_store: int) -> DataFrame:
     `surprise` is the check's improbability in bits, and `reasons` names its rare traits, rarest first.
     """
     checks = checkpointed(_binned_checks(flat))
-    compared = lookup(checks, _store_histograms(checks), ["loc_ref"])
-    rare = F.filter("traits", lambda trait: trait["share"] < RARE_SHARE)
-    surprise = F.aggregate("traits", F.lit(0.0), lambda bits, trait: bits - F.log2(trait["share"]))
-    scored = (
-        with_computed(compared, traits=F.sort_array(F.transform("bins", _rated)))
-        .where(f"traits[0].share < {RARE_SHARE}")
-        .select(*SHOWN, surprise.alias("surprise"), F.array_join(rare["trait"], ",").alias("reasons"))
+    shares = lookup(checks, _store_histograms(checks), ["loc_ref"]).selectExpr(
+        *SHOWN, *(f"{trait}_weights[{trait}] / total_weight AS {trait}" for trait in TRAITS)
     )
+    scored = shares.where(F.least(*TRAITS) < RARE_SHARE).withColumn("surprise", -sum(map(F.log2, TRAITS)))
     # Spark keeps only each task's leaders per store before this window's shuffle.
     rank = F.row_number().over(Window.partitionBy("loc_ref").orderBy(F.desc("surprise"), CHECK))
-    return scored.withColumn("store_rank", rank).where(F.col("store_rank") <= per_store)
+    leaders = scored.withColumn("store_rank", rank).where(F.col("store_rank") <= per_store)
+
+    named = F.array(*(F.struct(F.col(trait).alias("share"), F.lit(trait).alias("name")) for trait in TRAITS))
+    rare = F.filter(F.sort_array(named), lambda trait: trait["share"] < RARE_SHARE)
+    return leaders.select(*SHOWN, "surprise", F.array_join(rare["name"], ",").alias("reasons"), "store_rank")

@@ -7,6 +7,7 @@ Places are compared by the straight line between them on the unit sphere. It ord
 great circle does, needs no trigonometry, and knows neither poles nor a date line.
 """
 
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from tillworks.functions.geo import great_circle_distance, is_valid_point
 from tillworks.operators.columns import with_computed
 from tillworks.operators.joins import lookup
-from tillworks.operators.partitioning import spread
 from tillworks.operators.union import union_all
 from tillworks.session import checkpointed
 
@@ -24,7 +24,8 @@ AXES = ("x", "y", "z")
 # Up to this many sites travel to every task as one list; more are searched through grids.
 MAX_LISTED_SITES = 500
 
-# Edge lengths of the grids' cubes, in earth radii: from about 1.5 km to more than the whole globe.
+# Edge lengths of cubes, in earth radii: about 6 km, and from about 1.5 km to more than the whole globe.
+SHORTLIST_EDGE = 2.0**-10
 CUBE_EDGES = tuple(2.0**power for power in (-12, -10, -8, -6, -4, -2, 2))
 
 
@@ -39,22 +40,38 @@ def _on_sphere(places: DataFrame) -> DataFrame:
 
 
 def _squared_gap(site: Column) -> Column:
-    """The squared straight line from a point to the site; null if the site was closed."""
-    x, y, z = (site[axis] - F.col(axis) for axis in AXES)
-    return F.when(site["closed_on"] <= F.col("day"), None).otherwise(x * x + y * y + z * z)
+    """The squared straight line from a place to the site."""
+    x, y, z = (F.pow(site[axis] - F.col(axis), 2) for axis in AXES)
+    return x + y + z
 
 
-def _search_list(points: DataFrame, sites: DataFrame) -> DataFrame:
-    by_id = sites.agg(F.sort_array(F.collect_list("site"))).scalar()
-    listed = spread(points).withColumn("sites", by_id)
-    measured = listed.withColumn("gaps", F.transform("sites", _squared_gap)).drop("sites")
-    return with_computed(measured, site=F.try_element_at(by_id, F.expr("int(array_position(gaps, array_min(gaps)))")))
+def _candidate(site: Column) -> Column:
+    """A struct that sorts a site by its `gap` and then its id; null if the site was closed."""
+    serves = site.isNotNull() & (site["closed_on"].isNull() | (site["closed_on"] > F.col("day")))
+    return F.when(serves, F.struct(_squared_gap(site).alias("gap"), site.alias("site")))
 
 
 def _cube(edge: float, shift: tuple[int, ...] = (0, 0, 0)) -> str:
+    """The numbers, on each axis, of the grid cube that holds a place, or of a neighbouring one."""
     return f"struct({', '.join(f'floor({axis} / {edge}D) + {step} AS {axis}' for axis, step in zip(AXES, shift))})"
 
 
+def _search_shortlists(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Draw up a shortlist for each occupied cube, and compare a point only with the sites on it.
+
+    A site is off the list if one that never closed is nearer to the cube's centre by more than the
+    cube's diagonal, because that one is then nearer to every point in the cube.
+    """
+    placed = points.withColumn("cube", F.expr(_cube(SHORTLIST_EDGE)))
+    centre = {axis: (F.col("cube")[axis] + 0.5) * SHORTLIST_EDGE for axis in AXES}
+    cubes = placed.select("cube").distinct().withColumns(centre | {"sites": sites.agg(F.collect_list("site")).scalar()})
+    lasting = F.array_min(F.transform("sites", lambda site: F.when(site["closed_on"].isNull(), _squared_gap(site))))
+    reach = F.coalesce(F.pow(F.sqrt(lasting) + 2 * SHORTLIST_EDGE, 2), F.lit(math.inf))
+    shortlist = F.filter("sites", lambda site: _squared_gap(site) <= F.col("reach"))
+    listed = lookup(placed, with_computed(cubes, reach=reach).select("cube", shortlist.alias("sites")), ["cube"])
+    return with_computed(listed, site=F.array_min(F.transform("sites", _candidate))["site"])
+
+
 def _search_grids(points: DataFrame, sites: DataFrame) -> DataFrame:
     """Search ever coarser grids. A place is settled once a site lies within one cube edge of it."""
     place = [*AXES, "day"]
@@ -64,8 +81,7 @@ def _search_grids(points: DataFrame, sites: DataFrame) -> DataFrame:
         nearby = waiting.withColumn("cube", F.expr(_cube(edge))).join(
             sites.selectExpr("site", f"explode(array({around})) AS cube"), "cube", "left"
         )
-        measured = nearby.withColumn("gap", _squared_gap(F.col("site")))
-        best = checkpointed(measured.groupBy(*place).agg(F.expr("min(if(gap >= 0, struct(gap, site), NULL)) AS best")))
+        best = checkpointed(nearby.groupBy(*place).agg(F.min(_candidate(F.col("site"))).alias("best")))
         is_settled = F.expr(f"(best.gap < {edge * edge}) IS TRUE")
         settled.append(best.where(is_settled).select(*place, "best.site"))
         waiting = best.where(~is_settled).select(*place)
@@ -82,7 +98,7 @@ def with_nearest_site(
     Points and sites with invalid coordinates are left out, as are points that no site serves.
     """
     sites = _on_sphere(sites).withColumn("site", F.struct("site_id", "latitude", "longitude", "closed_on", *AXES))
-    search = _search_list if sites.count() <= max_listed_sites else _search_grids
+    search = _search_shortlists if sites.count() <= max_listed_sites else _search_grids
     served = search(_on_sphere(points), sites).where("site IS NOT NULL")
     distance = great_circle_distance("latitude", "longitude", "site.latitude", "site.longitude", unit)
     return served.select(*points.columns, distance.alias("distance"), "site.site_id")

@@ -47,8 +47,11 @@ def deduplicate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable hashed key for each store, check, line and tax, beside the legacy key that it replaces."""
     grain = ["loc_ref", "guest_check_id", "guest_check_line_item_id", "tax_num"]
-    keys = {"surrogate_key": surrogate_key(grain), "legacy_key": surrogate_key(grain, nulls_as_empty=True)}
-    return read_table(spark, data_dir, BASE_TABLE).select(*grain).distinct().withColumns(keys)
+    tuples = read_table(spark, data_dir, BASE_TABLE).select(*grain).distinct()
+    # The two keys differ only where a field is null, so other rows are hashed once.
+    has_null = F.expr(" OR ".join(f"{field} IS NULL" for field in grain))
+    legacy = F.when(has_null, surrogate_key(grain, nulls_as_empty=True)).otherwise(F.col("surrogate_key"))
+    return tuples.withColumn("surrogate_key", surrogate_key(grain)).withColumn("legacy_key", legacy)
 
 
 def intervals_between(spark: SparkSession, data_dir: str) -> DataFrame:
