@@ -67,6 +67,12 @@ def test_flattening_needs_no_shuffle(spark, data):
     assert "Exchange" not in physical_plan(ingest.flatten_guest_checks(spark, data))
 
 
+def test_a_whole_export_is_not_copied_into_the_row_of_each_of_its_checks(spark, data):
+    plan = physical_plan(ingest.flatten_guest_checks(spark, data))
+    [carried] = re.findall(r"inline\(arrays_zip.*?\)\), \[(.*?)\]", plan)
+    assert re.findall(r"(\w+)#", carried) == ["export_id", "cur_utc", "loc_ref"]
+
+
 def test_the_feed_is_deduplicated_before_its_shuffle_and_without_its_nested_bulk(verbose, data):
     plan = physical_plan(table_tools.deduplicate_checks(verbose, data))
     assert "row_number(), 1, Partial" in plan and "menu_item" not in plan

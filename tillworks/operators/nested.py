@@ -32,21 +32,33 @@ def _open_one_level(nodes: DataFrame, kept: list[str]) -> DataFrame:
     return nodes.select(*kept, "keys", members).selectExpr(*kept, path, "_value AS leaf")
 
 
-def _children_or_itself(node: Column) -> Column:
+def _is_leaf(value: Column) -> Column:
+    return as_type(value, ANY_OBJECT).isNull()
+
+
+def _children(node: Column) -> Column:
     def child(entry: Column) -> Column:
         return F.struct(F.concat(node["keys"], F.array(entry["key"])).alias("keys"), entry["value"].alias("leaf"))
 
-    return F.coalesce(F.transform(F.map_entries(as_object(node["leaf"])), child), F.array(node))
+    return F.coalesce(F.transform(F.map_entries(as_object(node["leaf"])), child), F.array())
+
+
+def _descend(search: Column, level: Column) -> Column:
+    """Move the leaves among the `waiting` nodes to those `found`, and let the others' children wait."""
+    found = F.concat(search["found"], F.filter(search["waiting"], lambda node: _is_leaf(node["leaf"])))
+    waiting = F.flatten(F.transform(search["waiting"], _children))
+    deeper = F.struct(found.alias("found"), waiting.alias("waiting"))
+    return F.when(F.size(search["waiting"]) > 0, deeper).otherwise(search)
 
 
 def _open_all_levels(nodes: DataFrame, kept: list[str]) -> DataFrame:
     """Like `_open_one_level`, repeated within each row until no object is left."""
     itself = F.expr("CAST(array(struct(keys, leaf)) AS array<struct<keys: array<string>, leaf: variant>>)")
+    start = F.struct(F.slice(itself, 1, 0).alias("found"), itself.alias("waiting"))
     # A value can't be nested deeper than it has opening braces.
-    levels = F.expr("sequence(1, regexp_count(to_json(leaf), '[{]'))")
-    opened = F.aggregate(levels, itself, lambda found, level: F.flatten(F.transform(found, _children_or_itself)))
-    is_leaf = as_type("leaf", ANY_OBJECT).isNull()
-    return nodes.select(*kept, F.inline(F.when(is_leaf, itself).otherwise(opened)))
+    levels = F.expr("sequence(0, regexp_count(to_json(leaf), '[{]'))")
+    leaves = F.when(_is_leaf(F.col("leaf")), itself).otherwise(F.aggregate(levels, start, _descend)["found"])
+    return nodes.select(*kept, F.inline(leaves))
 
 
 def explode_leaves(table: DataFrame, column: str, usual_depth: int = 3) -> DataFrame:

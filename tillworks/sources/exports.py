@@ -207,13 +207,10 @@ def flat_rows(parsed: DataFrame) -> DataFrame:
     check's and the line's revenue centre, the line's is kept.
     """
     # Otherwise Spark would parse the body once for the store and once more for the checks.
-    accepted = with_computed(parsed.where("reason IS NULL"), export=F.col("typed"))
-    checks = accepted.selectExpr(
-        "export_id",
-        "cur_utc",
-        "nullif(export.locRef, '') AS loc_ref",
-        "inline(arrays_zip(export.guestChecks, taxes)) AS (check, check_taxes)",
+    accepted = with_computed(parsed.where("reason IS NULL"), export=F.col("typed")).selectExpr(
+        "export_id", "cur_utc", "nullif(export.locRef, '') AS loc_ref", "export.guestChecks", "taxes"
     )
+    checks = accepted.selectExpr("*", "inline(arrays_zip(guestChecks, taxes)) AS (check, check_taxes)")
     headers = _opened(checks, "check", (field for field in CHECK_FIELDS if field not in LINE_FIELDS))
     lines = _opened(headers.selectExpr("*", "explode(check.detailLines) AS line"), "line", LINE_FIELDS)
     items = _opened(lines, "line.menuItem", MENU_ITEM_FIELDS)
