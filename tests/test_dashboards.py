@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.samples import at, flat_row
-from tests.support import bag, deliver
+from tests.support import bag, data_folder, deliver
+from tillworks.models.star import model_query
 from tillworks.plans import dashboards, star_schema, table_tools
-from tillworks.sources.tables import BASE_TABLE
+from tillworks.quality.comparisons import relationships
+from tillworks.sources.tables import BASE_TABLE, read_table
 
 JANUARY_31, FEBRUARY_28 = date(2025, 1, 31), date(2025, 2, 28)
 
@@ -51,6 +53,13 @@ def test_the_mart_keeps_each_check_once_though_its_dimensions_repeat_keys(spark,
     assert bag(found) == bag([(1, 50, "Terrace", None), (2, 50, "Terrace", None), (3, None, None, None)])
 
 
+@pytest.mark.parametrize("subject", ["datetime", "restaurant", "employee", "tax", "table"])
+def test_every_key_of_the_fact_exists_in_its_dimension(spark, subject):
+    flat = read_table(spark, data_folder("sf0.01"), BASE_TABLE)
+    fact, dimension = model_query("fct_guest_checks", flat), model_query(f"dim_{subject}", flat)
+    assert relationships(fact, f"{subject}_id", dimension).isEmpty()
+
+
 def test_top_values_of_a_table_that_was_not_delivered(spark, tmp_path):
     assert bag(table_tools.top_column_values(spark, str(tmp_path), default=[7, 3])) == bag([(1, 7, 0), (2, 3, 0)])
     with pytest.raises(ValueError, match="doesn't exist"):

@@ -56,7 +56,7 @@ def test_a_page_lands_from_its_latest_good_response_in_dotted_columns(spark, tmp
     assert bag(summary) == bag([(INVOICES, "north", FIFTH, "bi_getFiscalInvoice_north_2025-01-05.parquet", 2, 1)])
     [landed] = read_records(spark, endpoint_path(output, INVOICES)).collect()
     assert (landed.id, landed["buyer.address.city"], landed["buyer.it's"]) == (2, "Lund", True)
-    assert json.loads(landed["items"]) == record["items"]
+    assert list(map(json.loads, landed["items"])) == record["items"]
     rejected = spark.read.parquet(lake_path(output, "quarantine", "responses")).select("reason", "body")
     assert bag(rejected) == bag([("bad_status", rows[2]["body"]), ("bad_body", rows[3]["body"])])
 

@@ -23,10 +23,9 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with at most one row per key. A null key matches a null key.
 
-    No side is forced into a broadcast: Spark broadcasts the table once it knows it to be small,
-    and otherwise splits the partitions of hot keys. It can only split a join whose sides both
-    come straight from a shuffle, which an equi-join on an aggregate's own keys prevents and the
-    null-safe comparison ensures.
+    No side is forced into a broadcast. Spark broadcasts the table once it knows it to be small, and
+    otherwise splits the partitions of hot keys. It can't split a plain join to an aggregate on the
+    aggregate's own keys; the null-safe comparison gives each side the fresh shuffle that this needs.
     """
     renamed = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
     matches = (F.expr(f"{quoted(key)} <=> {other}") for key, other in renamed.items())

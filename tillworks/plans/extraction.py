@@ -29,6 +29,7 @@ from tillworks.sources.responses import (
     read_responses,
     record_leaves,
     with_records,
+    without_superseded,
 )
 from tillworks.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def land_api_responses(
     endpoints = collect_at_most(responses.select("endpoint").distinct(), MAX_ENDPOINTS, "endpoints")
     judged = with_records(responses).withColumn("body", F.expr("if(is_good, NULL, body)"))
 
-    with cached(judged), cached(counted_pages(judged)) as pages:
+    with cached(without_superseded(judged)) as remaining:
+        pages = remaining.where("is_good")
         records = numbered_records(pages, *PAGE, "response_id")
         fields = discover_fields(records, by="endpoint")
 
@@ -70,7 +72,7 @@ def land_api_responses(
             path = endpoint_path(warehouse.folder, endpoint)
             land_records(records.where(its), fields.get(endpoint, {}), responses.where(its).select("bus_dt"), path)
 
-        set_aside = partial(_set_aside, judged, responses.select("bus_dt"), warehouse.folder)
+        set_aside = partial(_set_aside, remaining, responses.select("bus_dt"), warehouse.folder)
         concurrently(spark, [set_aside, *(partial(land, row.endpoint) for row in endpoints)])
         landed = pages.groupBy(*REQUEST).agg(F.expr("count(*) AS pages"), F.expr("sum(size(records)) AS records"))
         summary = landed.selectExpr(*REQUEST, f"{LANDING_NAME} AS landing_name", "pages", "records")

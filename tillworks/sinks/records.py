@@ -1,10 +1,12 @@
 """Landing JSON records of unknown shape as a Parquet data set with dotted columns.
 
-The columns are found in the records themselves. A column that the data set already has never changes
-its type, so days landed at different times can always be read together.
+The columns are found in the records themselves. A list becomes a list of texts, with objects in it
+as JSON. A column that the data set already has never changes its type, so days landed at different
+times can always be read together.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +26,37 @@ ORIGIN_TYPES = {
     "response_id": "bigint",
     "record_no": "int",
 }
+LEAF_TYPE = """CASE kind
+    WHEN 'number' THEN if(schema_of_variant(leaf) = 'BIGINT', 'bigint', 'double')
+    WHEN 'list' THEN 'array<string>'
+    WHEN 'null' THEN 'void'
+    ELSE kind
+END"""
 MAX_FIELDS = 10_000
 
 FieldTypes = Mapping[tuple[str, ...], str]
 
 
-def _common_type(types: Iterable[str]) -> str:
-    """The narrowest type that holds values of all these types. Text holds anything, lists as JSON."""
-    types = set(types) - {"void"}
+class LandedColumn(NamedTuple):
+    """A column of the data set, and the `keys` that lead to its value in a record."""
+
+    name: str
+    keys: list[str]
+    type: str
+
+    def from_record(self) -> Column:
+        """The value in column `record`. Keys that a JSON path can't spell are looked up in a map."""
+        if all(key.isascii() and key.isalnum() for key in self.keys):
+            return member("record", ".".join(self.keys), self.type).alias(self.name)
+        value = F.col("record")
+        for key in self.keys:
+            value = as_object(value)[key]
+        return as_type(value, self.type).alias(self.name)
+
+
+def _common_type(one: str, other: str) -> str:
+    """The narrowest type that holds values of both types. Text holds anything."""
+    types = {one, other} - {"void"}
     if len(types) > 1:
         return "double" if types == {"bigint", "double"} else "string"
     return types.pop() if types else "void"
@@ -39,53 +64,38 @@ def _common_type(types: Iterable[str]) -> str:
 
 def discover_fields(records: DataFrame, by: str) -> dict[str, FieldTypes]:
     """For each value of column `by`, the key paths of its records' leaves and a type that holds them."""
-    leaf_type = (
-        "CASE kind WHEN 'number' THEN if(schema_of_variant(leaf) = 'BIGINT', 'bigint', 'double')"
-        " WHEN 'null' THEN 'void' WHEN 'boolean' THEN 'boolean' ELSE 'string' END AS type"
-    )
-    found = record_leaves(records.select(by, "record")).selectExpr(by, "keys", leaf_type).distinct()
+    found = record_leaves(records.select(by, "record")).selectExpr(by, "keys", LEAF_TYPE).distinct()
     fields: dict[str, dict] = {}
     for group, keys, kind in sorted(collect_at_most(found, MAX_FIELDS, "fields; normalise the records into rows")):
         types = fields.setdefault(group, {})
-        types[tuple(keys)] = _common_type([kind, types.get(tuple(keys), "void")])
+        types[tuple(keys)] = _common_type(kind, types.get(tuple(keys), "void"))
     return fields
 
 
-def _leaf(keys: Sequence[str], data_type: str) -> Column:
-    """The value at a key path of each `record`. Keys that a JSON path can't spell are looked up in a map."""
-    if all(key.isascii() and key.isalnum() for key in keys):
-        return member("record", ".".join(keys), data_type)
-    value = F.col("record")
-    for key in keys:
-        value = as_object(value)[key]
-    return as_type(value, data_type)
-
-
-def _extend_columns(columns: list[dict], fields: FieldTypes) -> list[dict]:
-    """Add a column for each field that no earlier column holds. A taken name gets a number."""
-    columns = list(columns)
-    taken = {name.lower() for name in (*ORIGIN_TYPES, *(column["name"] for column in columns))}
+def _new_columns(known: Sequence[LandedColumn], fields: FieldTypes) -> list[LandedColumn]:
+    """A column for each field that no known column can hold. A name that is taken gets a number."""
+    taken = {name.lower() for name in (*ORIGIN_TYPES, *(column.name for column in known))}
+    added = []
     for keys, kind in fields.items():
-        held_as = [column["type"] for column in columns if column["keys"] == list(keys)]
-        if any(_common_type([kind, held]) == held for held in held_as):
+        if any(column.keys == list(keys) and _common_type(kind, column.type) == column.type for column in known):
             continue
         name, number = ".".join(keys), 1
         while not name or name.lower() in taken:
             number += 1
             name = f"{'.'.join(keys)}_{number}"
         taken.add(name.lower())
-        columns.append({"name": name, "keys": list(keys), "type": "string" if kind == "void" else kind})
-    return columns
+        added.append(LandedColumn(name, list(keys), "string" if kind == "void" else kind))
+    return added
 
 
-def _data_set(spark: SparkSession, path: str, columns: list[dict]) -> LakeTable:
-    types = ORIGIN_TYPES | {column["name"]: column["type"] for column in columns}
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-    return LakeTable(spark, path, schema, partition_by=["bus_dt"], sort_by=["store_id"])
+def _known_columns(spark: SparkSession, path: str) -> list[LandedColumn]:
+    return [LandedColumn(*column) for column in files.latest_note(spark, f"{path}/_columns").get("columns", [])]
 
 
-def _known_columns(spark: SparkSession, path: str) -> list[dict]:
-    return files.latest_note(spark, f"{path}/_columns").get("columns", [])
+def _data_set(spark: SparkSession, path: str, columns: Sequence[LandedColumn]) -> LakeTable:
+    types = ORIGIN_TYPES | {column.name: column.type for column in columns}
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+    return LakeTable(spark, path, schema, partition_by=["bus_dt"], sort_by=["store_id"])
 
 
 def land_records(records: DataFrame, fields: FieldTypes, days: DataFrame, path: str) -> None:
@@ -94,12 +104,12 @@ def land_records(records: DataFrame, fields: FieldTypes, days: DataFrame, path:
     Days are folders, and stores are sorted within the files, so a filter on either skips the rest.
     """
     spark = records.sparkSession
-    known = _known_columns(spark, path)
-    columns = _extend_columns(known, fields)
-    values = (_leaf(column["keys"], column["type"]).alias(column["name"]) for column in columns)
-    if columns != known:
+    columns = _known_columns(spark, path)
+    if added := _new_columns(columns, fields):
+        columns += added
         files.publish_note(spark, f"{path}/_columns", {"columns": columns})
-    _data_set(spark, path, columns).replace_folders(records.select(*ORIGIN_TYPES, *values), days)
+    rows = records.select(*ORIGIN_TYPES, *(column.from_record() for column in columns))
+    _data_set(spark, path, columns).replace_folders(rows, days)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,9 @@ REQUEST = ("endpoint", "store_id", "bus_dt")
 PAGE = (*REQUEST, "page_token")
 HAS_GOOD_STATUS = "http_status BETWEEN 200 AND 299"
 
+# The columns that order the attempts at a page; the greatest is the latest.
+RESPONSE_ORDER = ("fetched_at", "response_id")
+
 RecordSchema = Mapping[str, tuple[str, str]]
 """A record's columns, each with its dotted path in the record and its type."""
 
@@ -77,7 +80,13 @@ def with_records(responses: DataFrame) -> DataFrame:
 
 def counted_pages(judged: DataFrame) -> DataFrame:
     """Of the responses from `with_records`, each page's latest good one. A failed retry hides nothing."""
-    return deduplicate(judged.where("is_good"), PAGE, [F.desc("fetched_at"), F.desc("response_id")])
+    return deduplicate(judged.where("is_good"), PAGE, [F.desc(column) for column in RESPONSE_ORDER])
+
+
+def without_superseded(judged: DataFrame) -> DataFrame:
+    """The `counted_pages` together with all responses that aren't good, found in one pass."""
+    own_group_if_bad = F.expr("if(is_good, NULL, response_id)")
+    return deduplicate(judged, [*PAGE, own_group_if_bad], [F.desc(column) for column in RESPONSE_ORDER])
 
 
 def typed_records(responses: DataFrame, schema: RecordSchema, *columns: str) -> DataFrame:
