@@ -1,5 +1,7 @@
 """Each job returns what its plain SQL statement does, in the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
@@ -136,8 +138,20 @@ def tables(request, tmp_path_factory):
     return write(tmp_path_factory.mktemp(request.param))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, tables):
+    """Each job's comparison as a future. Jobs on small tables leave most cores idle, so several run at once."""
+
+    def compare(job):
+        result = job(spark, tables)
+        assert_matches_sql(result, STATEMENTS[job], tables)
+        assert_distributed(result)
+
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, tables, job):
-    result = job(spark, tables)
-    assert_matches_sql(result, STATEMENTS[job], tables)
-    assert_distributed(result)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

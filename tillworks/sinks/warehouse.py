@@ -1,6 +1,7 @@
 """A dataset of catalog tables that are never seen half written."""
 
 import logging
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,9 @@ log = logging.getLogger(__name__)
 
 SLOTS = ("even", "odd")
 
+# Warehouses in different folders may use the same names in the one catalog.
+_catalog_lock = threading.Lock()
+
 
 class Warehouse:
     """The tables of one dataset, stored as Parquet in `<folder>/warehouse/<dataset>`.
@@ -69,6 +73,7 @@ class Warehouse:
         return max((note["generation"] for note in notes if note), default=0)
 
     def _publish(self, name: str, slot: str, schema: StructType | None = None) -> DataFrame:
-        self.drop(name)
-        self._opened[name] = self.spark.catalog.createTable(self._full_name(name), slot, "parquet", schema)
+        with _catalog_lock:
+            self.drop(name)
+            self._opened[name] = self.spark.catalog.createTable(self._full_name(name), slot, "parquet", schema)
         return self._opened[name]
