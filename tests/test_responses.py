@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from urllib.parse import quote
 
 from tests.samples import at, flat_row, response
 from tests.support import bag, data_files, deliver, values
@@ -76,6 +77,15 @@ def test_landing_replaces_only_its_days_even_if_the_shape_changes(spark, tmp_pat
     assert values(land("third", [], [], [SIXTH]), "bus_dt") == [FIFTH]
 
 
+def test_responses_can_be_a_folder_of_saved_bodies(spark, tmp_path):
+    request = tmp_path / "api_responses" / f"endpoint={quote(INVOICES, safe='')}" / "store_id=0013" / f"bus_dt={FIFTH}"
+    request.mkdir(parents=True)
+    (request / "1.json").write_text(json.dumps([{"id": 1}, {"id": 2}], indent=2))
+    (request / "2.json").write_text(json.dumps({"id": 3}))
+    summary = extraction.land_api_responses(spark, str(tmp_path))
+    assert bag(summary.drop("landing_name")) == bag([(INVOICES, "0013", FIFTH, 2, 3)])
+
+
 def test_requests_to_refetch(spark, tmp_path):
     deliver(tmp_path, "stores", [{"loc_ref": "north", "closed_on": SIXTH}])
     rows = [

@@ -13,9 +13,11 @@ from tillworks import files
 from tillworks.functions.names import text_literal
 from tillworks.operators.joins import lookup
 from tillworks.operators.partitioning import clustered
+from tillworks.operators.results import collect_at_most
 from tillworks.session import cached
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class LakeTable:
         The folders' names are collected to prune the scan; a write of `rows` has to list them anyway.
         """
         folder = f"to_json(struct({', '.join(name for name in self.partition_by if name in rows.columns)}))"
-        names = [text_literal(name) for (name,) in rows.selectExpr(folder).distinct().collect()]
+        found = collect_at_most(rows.selectExpr(folder).distinct(), MAX_FOLDERS, "folders in one write")
+        names = [text_literal(name) for (name,) in found]
         return self.read().where(f"{folder} IN ({', '.join(names)})" if names else "false")
 
     def replace_folders(self, rows: DataFrame, periods: DataFrame) -> None:
@@ -74,6 +77,9 @@ class LakeTable:
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             rows.write.parquet(f"{staged}/new")
             groups = self._read(f"{staged}/new").select(*self.partition_by, *group_by).distinct()
+            # Once stored, the groups have a known size. If they are few, the kept rows needn't be shuffled.
+            groups.write.parquet(f"{staged}/groups")
+            groups = files.read_parquet(self.spark, groups.schema, f"{staged}/groups")
             lookup(self.read_folders_of(groups), groups, groups.columns, "left_anti").write.parquet(f"{staged}/kept")
             files.write_note(self.spark, f"{staged}/state", {"pending": True})
             self._swap_in(staged)

@@ -36,7 +36,7 @@ from tillworks.sources.schemas import (
     TIME,
     Field,
 )
-from tillworks.sources.tables import read_table, table_path
+from tillworks.sources.tables import read_documents, read_table, table_path
 
 # The keys that must be present, if only with a null value, at each level of an export.
 MANDATORY_KEYS = {
@@ -65,17 +65,6 @@ EXPORT_SCHEMA = f"locRef string, guestChecks array<struct<{CHECK_SCHEMA}>>"
 TAX_LIST_SCHEMA = f"array<struct<{', '.join(f'{field.key} variant' for field in TAX_FIELDS)}>>"
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `*.json` files under a folder, one export each, in the shape of the exports table."""
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return documents.selectExpr(
-        "xxhash64(_metadata.file_path) AS export_id",
-        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970') AS received_at",
-        "value AS body",
-        "_metadata.file_path AS source_file",
-    )
-
-
 def exports_location(spark: SparkSession, data_dir: str) -> str:
     """Where a folder's exports are: in its exports table if it has one, else in its JSON files."""
     table = table_path(data_dir, "check_exports")
@@ -85,7 +74,8 @@ def exports_location(spark: SparkSession, data_dir: str) -> str:
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports at `exports_location`, spread over all cores since parsing them is the costly part."""
     if exports_location(spark, data_dir) == data_dir:
-        return read_export_files(spark, data_dir)
+        documents = read_documents(spark, data_dir)
+        return documents.selectExpr("file_id AS export_id", "modified_at AS received_at", "body", "source_file")
     return spread(read_table(spark, data_dir, "check_exports"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import files
 from tillworks.functions.documents import (
     ANY_OBJECT,
     allow_repeated_keys,
@@ -20,7 +21,7 @@ from tillworks.operators.deduplicate import deduplicate
 from tillworks.operators.nested import explode_leaves
 from tillworks.operators.partitioning import spread
 from tillworks.sources.schemas import FLAG, MONEY, TEXT, TIME, WHOLE
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import read_documents, read_table, table_path
 
 # The API's endpoints.
 INVOICES = "/bi/getFiscalInvoice"
@@ -57,9 +58,24 @@ TRANSACTION_SCHEMA: RecordSchema = {
 CHARGEBACK_SCHEMA: RecordSchema = {"chargeback": ("amount", MONEY)}
 
 
+def _saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies saved as `endpoint=/store_id=/bus_dt=/<page>.json`, each taken for a successful response."""
+    return read_documents(spark, folder, "endpoint string, store_id string, bus_dt date").selectExpr(
+        "file_id AS response_id",
+        *REQUEST,
+        "substring_index(source_file, '/', -1) AS page_token",
+        "modified_at AS fetched_at",
+        "200 AS http_status",
+        "body",
+    )
+
+
 def read_responses(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
-    """The responses of these endpoints or of all, spread over the cores since parsing them is the costly part."""
-    responses = spread(read_table(spark, data_dir, "api_responses"))
+    """The responses of these endpoints or of all: from their table if there is one, else from saved JSON files."""
+    if files.exists(spark, table_path(data_dir, "api_responses")):
+        responses = spread(read_table(spark, data_dir, "api_responses"))
+    else:
+        responses = _saved_responses(spark, f"{data_dir}/api_responses")
     return responses.where(F.col("endpoint").isin(*endpoints)) if endpoints else responses
 
 

@@ -23,6 +23,21 @@ def table_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return spark.read.parquet(path) if files.exists(spark, path) else None
 
 
+def read_documents(spark: SparkSession, folder: str, folder_columns: str | None = None) -> DataFrame:
+    """One row per `*.json` file under a folder: its `body`, `source_file`, `file_id` and `modified_at` in UTC.
+
+    `folder_columns` declares the columns of subfolders that are named like `store_id=0013`.
+    """
+    reader = spark.read.schema(f"body string, {folder_columns}" if folder_columns else "body string")
+    documents = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=not folder_columns)
+    return documents.selectExpr(
+        "*",
+        "_metadata.file_path AS source_file",
+        "xxhash64(_metadata.file_path) AS file_id",
+        "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970') AS modified_at",
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A table's files as a stream under its declared schema, including files that arrive later."""
     # A file stream insists on a folder unless its path is a pattern; this one matches a single file too.
