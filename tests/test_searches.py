@@ -37,6 +37,11 @@ def test_components_of_chains_stars_loops_and_random_links(spark):
     assert bag(found) == bag(roots_by_flooding(links))
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    found = connected_components(spark.range(20_000).selectExpr("id", "id + 1"))
+    assert bag(found.groupBy("root").count()) == bag([(0, 20_000)])
+
+
 def kilometres(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)
     across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2

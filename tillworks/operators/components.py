@@ -5,11 +5,14 @@ Beyond" (2014). The passes needed grow with the logarithm of a component's size
 length of its chains, and the number of links never grows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks import files
 from tillworks.operators.joins import lookup
-from tillworks.session import checkpointed
+from tillworks.session import checkpointed, shared_folder
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -34,13 +37,26 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
 
 
+def _stored(links: DataFrame, scratch: str) -> DataFrame:
+    """Cut the lineage with a written table, whose true size Spark knows.
+
+    A checkpoint would keep the estimated size. Every join multiplies that, and after a dozen passes
+    the number has so many digits that planning takes hours.
+    """
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    links.write.parquet(path)
+    return files.read_parquet(links.sparkSession, links.schema, path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two linked columns, each `node` with the least node of its component as `root`.
 
     Roots themselves have no row, so a node without one is its own root.
     """
     pairs = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    stars = checkpointed(pairs.distinct())
-    while not _are_stars(stars):
-        stars = checkpointed(_lift_smaller_neighbours(_lift_larger_neighbours(stars)))
-    return stars.selectExpr("high AS node", "low AS root")
+    spark = links.sparkSession
+    with files.staging_folder(spark, shared_folder(spark)) as scratch:
+        stars = _stored(pairs.distinct(), scratch)
+        while not _are_stars(stars):
+            stars = _stored(_lift_smaller_neighbours(_lift_larger_neighbours(stars)), scratch)
+        return checkpointed(stars.selectExpr("high AS node", "low AS root"))
