@@ -11,6 +11,7 @@ from tillworks.cli import all_jobs, build_parser, main
 from tillworks.models.star import DIMENSIONS, REPORTING, STAGING
 from tillworks.plans import gold, ingest, nightly, star_schema
 from tillworks.quality.checks import GateFailure
+from tillworks.sinks.lake import NULL_FOLDER
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.schemas import FLAT_COLUMNS, NOT_PROVIDED
 from tillworks.sources.tables import BASE_TABLE
@@ -126,6 +127,14 @@ def test_a_delivery_tells_which_days_it_kept_replaced_and_added(spark, tmp_path)
     assert bag(found) == bag((None, date(2025, 2, day), *rest) for day, rest in expected.items())
 
 
+def test_any_store_name_comes_back_from_the_lake_as_it_was_sent(spark, tmp_path):
+    stores = ["0013", "13", "PRAÇA/SUL", "..", " ", "a=*%41\n", "🍕" * 60, "x" * 300, NULL_FOLDER, None]
+    data = deliver(tmp_path, "check_exports", export_rows(export(check(), locRef=store) for store in stores))
+    for _ in range(2):
+        landed = ingest.land_guest_checks_lake(spark, data, str(tmp_path / "the output"))
+        assert bag(landed.select("loc_ref", "flat_rows")) == bag((store, 1) for store in stores)
+
+
 def test_revenue_can_be_refreshed_for_recent_months_alone(spark, tmp_path):
     days = date(2024, 12, 31), date(2025, 1, 1)
     for first_id, since in ((10, None), (20, date(2025, 1, 15))):

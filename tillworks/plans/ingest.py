@@ -13,14 +13,13 @@ from tillworks.quality.checks import run_gate
 from tillworks.quality.gates import BASE_COLUMNS
 from tillworks.session import cached, checkpointed, concurrently
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sinks.zones import check_lake, with_check_folders
+from tillworks.sinks.zones import STORE_DAY, check_lake, with_check_folders
 from tillworks.sources.delimited import parse_lines, uploaded_lines
 from tillworks.sources.drift import key_usage
 from tillworks.sources.exports import flat_rows, parse_exports, read_exports, refused_exports
 from tillworks.sources.schemas import ROSTER_SCHEMA
 from tillworks.sources.tables import BASE_TABLE, read_table, table_as_delivered
 
-STORE_DAY = ("loc_ref", "cur_utc")
 MERGED_TABLE = "merged_guest_checks"
 
 
@@ -35,7 +34,7 @@ def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
 
 def _land_parsed(warehouse: Warehouse, parsed: DataFrame, flat: DataFrame) -> None:
     lake = check_lake(warehouse.spark, warehouse.folder)
-    replace_days = partial(lake.replace_groups, with_check_folders(flat), ["cur_utc"])
+    replace_days = partial(lake.replace_groups, with_check_folders(flat), STORE_DAY)
     concurrently(warehouse.spark, [replace_days, partial(_quarantine, warehouse, parsed)])
 
 

@@ -1,6 +1,6 @@
 """The lake's layout within an output folder.
 
-    lake/raw/guest_checks/loc_ref=/year=/month=      flat rows of the exports
+    lake/raw/guest_checks/store=/year=/month=        flat rows of the exports
     lake/raw/responses/endpoint=/bus_dt=             records of the API, sorted by store
     lake/gold/<table>/year=/month=/store=            typed tables for analysts
     lake/quarantine/<source>                         input that was refused, untouched
@@ -8,15 +8,19 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import year_and_month
-from tillworks.sinks.lake import LakeTable
+from tillworks.sinks.lake import NULL_FOLDER, LakeTable
 from tillworks.sources.schemas import FLAT_SCHEMA
 
-CHECK_FOLDERS = ("loc_ref", "year", "month")
+CHECK_FOLDERS = ("store", "year", "month")
 GOLD_FOLDERS = ("year", "month", "store")
+STORE_DAY = ("loc_ref", "cur_utc")
+
+# However its characters are encoded, a name of this length fits any file system's limit.
+MAX_FOLDER_NAME = 60
 
 
 def lake_path(output_dir: str, zone: str, name: str) -> str:
@@ -28,23 +32,30 @@ def endpoint_path(output_dir: str, endpoint: str) -> str:
     return lake_path(output_dir, "raw", f"responses/endpoint={quote(endpoint, safe='')}")
 
 
+def store_folder(store_column: str) -> Column:
+    """The name of a store's folder: its own, or a hash if that can't name a folder.
+
+    The exact name stays a column in the files, since a folder can't even tell an empty name from none.
+    """
+    is_usable = (F.length(store_column) <= MAX_FOLDER_NAME) & (F.col(store_column) != NULL_FOLDER)
+    return F.when(is_usable, F.col(store_column)).otherwise(F.md5(store_column))
+
+
 def check_lake(spark: SparkSession, output_dir: str) -> LakeTable:
     """The flat rows of all exports that have been landed."""
-    schema = f"{FLAT_SCHEMA}, export_id bigint, year int, month int"
+    schema = f"{FLAT_SCHEMA}, export_id bigint, store string, year int, month int"
     return LakeTable(spark, lake_path(output_dir, "raw", "guest_checks"), schema, CHECK_FOLDERS)
 
 
 def with_check_folders(flat: DataFrame) -> DataFrame:
-    """Add the year and month of the export. An empty store is a null store, as no folder can tell them apart."""
-    return flat.withColumns({"loc_ref": F.expr("nullif(loc_ref, '')"), **year_and_month("cur_utc")})
+    """Add the CHECK_FOLDERS, dated by the export. An empty store counts as an unknown one."""
+    named = flat.withColumn("loc_ref", F.expr("nullif(loc_ref, '')"))
+    return named.withColumns({"store": store_folder("loc_ref"), **year_and_month("cur_utc")})
 
 
 def replace_gold_months(rows: DataFrame, output_dir: str, name: str, store_column: str) -> DataFrame:
-    """Replace the whole months of a gold table that `rows` fall into, and return the table as stored.
-
-    The store's folder is named after a copy of its column, because a folder can't tell an empty name from none.
-    """
-    placed = rows.withColumn("store", F.col(store_column))
+    """Replace the whole months of a gold table that `rows` fall into, and return the table as stored."""
+    placed = rows.withColumn("store", store_folder(store_column))
     table = LakeTable(rows.sparkSession, lake_path(output_dir, "gold", name), placed.schema, GOLD_FOLDERS)
     table.replace_folders(placed, placed.select("year", "month"))
     return table.read().select(*rows.columns)
