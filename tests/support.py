@@ -106,10 +106,10 @@ def _same(left, right) -> bool:
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The result has the statement's columns, types and rows. Only doubles may differ, in their last digits."""
-    answer = run_sql(statement, folder)
-    assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind, *_ in answer.description]
+    with run_sql(statement, folder) as answer:
+        assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind, *_ in answer.description]
+        expected = sorted(answer.fetchall(), key=_exact_part)
     found = sorted(map(tuple, result.collect()), key=_exact_part)
-    expected = sorted(answer.fetchall(), key=_exact_part)
     assert len(found) == len(expected)
     differing = [(ours, theirs) for ours, theirs in zip(found, expected) if not all(map(_same, ours, theirs))]
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"

@@ -12,6 +12,7 @@ def _mean(amount: str) -> Column:
 
 
 def opening_times(staged: DataFrame) -> DataFrame:
+    """One row per opening time, which is its own key."""
     return staged.select("datetime_id", "date", "year", "month", "day", "hour", "minute", "is_weekend")
 
 
@@ -21,6 +22,7 @@ def employees(staged: DataFrame) -> DataFrame:
 
 
 def products(staged: DataFrame) -> DataFrame:
+    """One row per menu item. The mean is over its distinct prices, however often each was charged."""
     return staged.groupBy("product_id", "name", "category").agg(
         _mean("price_including_tax").alias("avg_price_including_tax"),
         F.max("price_level").alias("max_price_level"),
@@ -30,15 +32,18 @@ def products(staged: DataFrame) -> DataFrame:
 
 
 def restaurants(staged: DataFrame) -> DataFrame:
+    """One row per revenue centre, even if several stores use its number."""
     return staged.drop("region_id").distinct()
 
 
 def dining_tables(staged: DataFrame) -> DataFrame:
+    """One row per number and name, so a table that was renamed has several."""
     by_table = staged.groupBy(F.col("table_number").alias("table_id"), "table_name")
     return by_table.agg(F.max("guest_check_id").alias("latest_guest_check_id"))
 
 
 def taxes(staged: DataFrame) -> DataFrame:
+    """One row per tax. Each distinct state of a check's tax counts, so an amended check can count twice."""
     return staged.groupBy("tax_id").agg(
         _mean("tax_rate").alias("avg_tax_rate"),
         money_sum("taxable_sales_total").alias("total_taxable_sales"),

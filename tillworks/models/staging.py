@@ -22,10 +22,12 @@ def _subject(flat: DataFrame, placeholders: dict[str, str] | None = None, **sour
 
 
 def opening_times(flat: DataFrame) -> DataFrame:
+    """The times at which checks were opened, with their calendar fields."""
     return _subject(flat, datetime_id="opn_utc").withColumns(calendar_fields("datetime_id"))
 
 
 def employees(flat: DataFrame) -> DataFrame:
+    """The pairs of a check's employee number and the record id on one of its lines."""
     return _subject(flat, EMPLOYEE_PLACEHOLDERS, employee_id="emp_num", check_employee_id="chk_emp_id")
 
 
@@ -48,10 +50,12 @@ def restaurants(flat: DataFrame) -> DataFrame:
 
 
 def dining_tables(flat: DataFrame) -> DataFrame:
+    """The tables at which each check was seated."""
     return _subject(flat, table_number="tbl_num", table_name="tbl_name", guest_check_id="guest_check_id")
 
 
 def taxes(flat: DataFrame) -> DataFrame:
+    """The states of each check's taxes, no longer repeated for every line."""
     return _subject(
         flat,
         tax_id="tax_num",
@@ -64,6 +68,7 @@ def taxes(flat: DataFrame) -> DataFrame:
 
 
 def detail_lines(flat: DataFrame) -> DataFrame:
+    """The states of each check's lines, no longer repeated for every tax."""
     return _subject(
         flat,
         guest_check_id="guest_check_id",

@@ -2,12 +2,10 @@
 
 from datetime import date, datetime
 
+# The period's first day, and the first day after it.
 FIRST_DAY = date(2024, 1, 1)
 END_DAY = date(2025, 2, 1)
-"""The first day after the period."""
 
+# When freshness is judged: that of the warehouse, and that of the exports, which run a month further.
 AS_OF = datetime(2025, 2, 1, 12)
-"""When the warehouse's freshness is judged."""
-
 EXPORTS_AS_OF = datetime(2025, 3, 1, 12)
-"""When the freshness of the exports, which run a month further, is judged."""

@@ -41,26 +41,32 @@ def routine(*checks: Check) -> list[Check]:
 
 
 def typed(**families: str) -> list[RequiredColumn]:
+    """Columns that must exist in these type families."""
     return [RequiredColumn(column, family) for column, family in families.items()]
 
 
 def filled(column: str, name: str | None = None) -> Check:
+    """The column has no nulls."""
     return Check(missing_count(column), exactly(0), name)
 
 
 def no_duplicates(*key: str) -> Check:
+    """No value of the key occurs twice; observes how many do."""
     return Check(duplicate_count(*key), exactly(0), "duplicates")
 
 
 def all_unique(column: str) -> Check:
+    """No value occurs twice; observes the percentage of distinct ones."""
     return Check(uniqueness(column), exactly(100))
 
 
 def all_valid(column: str) -> Check:
+    """Every row has a value, and there is at least one row."""
     return Check(valid_percent(column), exactly(100))
 
 
 def in_range(column: str, low: float, high: float | None = None, name: str | None = None) -> Check:
+    """No value lies outside the bounds; observes how many do."""
     return Check(invalid_count(column, low, high), exactly(0), name or column)
 
 

@@ -38,8 +38,8 @@ HAS_GOOD_STATUS = "http_status BETWEEN 200 AND 299"
 # The columns that order the attempts at a page; the greatest is the latest.
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
+# A record's columns, each with its dotted path in the record and its type.
 RecordSchema = Mapping[str, tuple[str, str]]
-"""A record's columns, each with its dotted path in the record and its type."""
 
 INVOICE_SCHEMA: RecordSchema = {
     "invoice_id": ("invoiceId", WHOLE),

@@ -121,7 +121,8 @@ def stream_hourly_revenue(
 
 
 def _daily_contributions(updates: DataFrame) -> DataFrame:
-    return updates.selectExpr("received_date", "1L AS num_updates", *(f"bigint({it}) AS {it}" for it in FEED_FINDINGS))
+    counts = (f"bigint({finding}) AS {finding}" for finding in FEED_FINDINGS)
+    return updates.selectExpr("received_date", "1L AS num_updates", *counts)
 
 
 def stream_quality_monitor(
@@ -133,8 +134,9 @@ def stream_quality_monitor(
         "update_id", "date(received_at) AS received_date", *(f"{rule} AS {it}" for it, rule in FEED_FINDINGS.items())
     )
     seen = LiveTable(spark, f"{folder}/live/feed_quality_updates", findings.schema, f"update_id div {IDS_PER_BLOCK}")
-    days = LiveTable(spark, f"{folder}/live/feed_quality", _daily_contributions(findings).schema)
+    schema = f"{_daily_contributions(findings).schema.toDDL()}, outcome string"
+    days = LiveTable(spark, f"{folder}/live/feed_quality", schema)
     state = KeyedState(seen, "update_id", lambda rows: rows.dropDuplicates(["update_id"]))
-    totals = RunningTotals(days, ["received_date"], _daily_contributions)
+    totals = RunningTotals(days, ["received_date"], _daily_contributions, derived={"outcome": FEED_OUTCOME})
     run_streams(folder, every, feed_quality=upsert_writer(findings, state, totals))
-    return days.read().selectExpr("*", f"{FEED_OUTCOME} AS outcome")
+    return days.read()

@@ -40,7 +40,7 @@ class LiveTable:
         if batch_id <= self._note().get("batch", -1):
             return
         touched = self._slots_touched_by(changes)
-        with cached(combine(changes.unionByName(self._read(touched)))) as merged:
+        with cached(combine(changes.unionByName(self._read(touched), allowMissingColumns=True))) as merged:
             written = {bucket: 1 - touched.get(bucket, 1) for bucket in self._buckets(merged)}
             self._write(merged, written)
         untouched = {bucket: slot for bucket, slot in self._current_slots().items() if bucket not in touched}

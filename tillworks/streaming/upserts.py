@@ -4,8 +4,8 @@ Updates may arrive any number of days late and must still count, so no watermark
 Spark's state store forget a key. The state lives in a `LiveTable` instead, where it can grow freely.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +28,28 @@ class KeyedState:
 class RunningTotals:
     """Sums over the state by `group_by`.
 
-    `contributions` maps state rows to the table's columns. The first measure counts the rows, and a
-    group goes once it has none left.
+    `contributions` maps state rows to the groups and their measures. The first measure counts the
+    rows, and a group goes once it has none left. `derived` columns are SQL expressions over the sums.
     """
 
     table: LiveTable
     group_by: Sequence[str]
     contributions: Callable[[DataFrame], DataFrame]
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def correct(self, batch_id: int, before: DataFrame, after: DataFrame) -> None:
         """Take back what some keys contributed before a batch, and add what they contribute now."""
-        measures = {f.name: f.dataType.simpleString() for f in self.table.schema if f.name not in self.group_by}
+        taken_back = self.contributions(before).withColumns({name: -F.col(name) for name in self._measures})
+        self.table.merge(batch_id, self.contributions(after).unionByName(taken_back), self._summed)
 
-        def summed(rows: DataFrame) -> DataFrame:
-            sums = (F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in measures.items())
-            return rows.groupBy(*self.group_by).agg(*sums)
+    @property
+    def _measures(self) -> list[str]:
+        return [name for name in self.table.schema.names if name not in (*self.group_by, *self.derived)]
 
-        taken_back = self.contributions(before).selectExpr(*self.group_by, *(f"-{name} AS {name}" for name in measures))
-        changes = self.contributions(after).unionByName(taken_back)
-        self.table.merge(batch_id, changes, lambda rows: summed(rows).where(f"{next(iter(measures))} > 0"))
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).cast(self.table.schema[name].dataType).alias(name) for name in self._measures)
+        groups = rows.groupBy(*self.group_by).agg(*sums).where(F.col(self._measures[0]) > 0)
+        return groups.withColumns({name: F.expr(rule) for name, rule in self.derived.items()})
 
 
 def upsert_writer(stream: DataFrame, state: KeyedState, totals: RunningTotals | None = None) -> DataStreamWriter:
@@ -56,8 +59,8 @@ def upsert_writer(stream: DataFrame, state: KeyedState, totals: RunningTotals |
         with cached(state.reduce(batch)) as incoming:
             # Totals go first: if the batch is delivered again, the state must still be the one before it.
             if totals:
-                before = state.table.rows_near(incoming).join(incoming, state.key, "left_semi")
-                totals.correct(batch_id, before, state.reduce(incoming.unionByName(before)))
+                with cached(state.table.rows_near(incoming).join(incoming, state.key, "left_semi")) as before:
+                    totals.correct(batch_id, before, state.reduce(incoming.unionByName(before)))
             state.table.merge(batch_id, incoming, state.reduce)
 
     return stream.writeStream.foreachBatch(apply_batch)
