@@ -1,5 +1,6 @@
 """The multi-step batch jobs: reruns, restarts after a stop, and enforced gates."""
 
+import inspect
 from datetime import date
 from decimal import Decimal
 
@@ -148,6 +149,12 @@ class TestCommandLine:
         listing = build_parser().format_help()
         assert all(name in listing and job.__doc__ for name, job in all_jobs().items())
 
+    def test_every_parameter_that_is_not_code_is_an_option(self):
+        parser = build_parser()
+        for name, job in all_jobs().items():
+            options = vars(parser.parse_args([name, "folder"]))
+            assert set(inspect.signature(job).parameters) - set(options) <= {"spark", "more_tests"}, name
+
     def test_options_reach_the_job_and_its_result_is_saved(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr("tillworks.cli.build_session", lambda: spark)
         data, result = deliver(tmp_path, BASE_TABLE, [flat_row(1)]), str(tmp_path / "result")

@@ -163,6 +163,13 @@ def test_exports_can_be_a_folder_of_json_files(spark, tmp_path):
     assert values(spark.table("retail.quarantined_exports"), "source_file")[0].endswith("broken.json")
 
 
+def test_a_subfolder_of_exports_keeps_other_json_files_out(spark, tmp_path):
+    (tmp_path / "check_exports").mkdir()
+    (tmp_path / "check_exports" / "good.json").write_text(json.dumps(export(check(1))))
+    (tmp_path / "other.json").write_text(json.dumps(export(check(2))))
+    assert values(ingest.flatten_guest_checks(spark, str(tmp_path)), "guest_check_id") == [1]
+
+
 def test_fetched_checks_are_flattened_from_the_latest_good_response(spark, tmp_path):
     page = {"endpoint": "/res/getGuestChecks", "page_token": "first"}
     documents = export(check(1)), export(check(2), check(3, detailLines=[line(1), line(2)])), "{"

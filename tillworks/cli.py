@@ -53,11 +53,21 @@ OPTION_KINDS = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[int] | None: {"type": int, "nargs": "+"},
     Sequence[date] | None: {"type": date.fromisoformat, "nargs": "+"},
 }
 
+# What the options mean that many jobs share. A job's description explains its others.
+OPTION_HELP = {
+    "output_dir": "where the lake and the warehouse lie; default: a new folder under spark.checkpoint.dir",
+    "enforce": "stop with exit status 1 if the quality isn't as demanded",
+    "as_of": "the time in UTC at which freshness is judged; default: %(default)s",
+    "since": "write only this day's month and later ones",
+    "every": "keep running, with a batch at this interval, such as '5 minutes'",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
@@ -83,7 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation in OPTION_KINDS:
                 flag, kind = f"--{parameter.name.replace('_', '-')}", OPTION_KINDS[parameter.annotation]
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+                meaning = OPTION_HELP.get(parameter.name, "default: %(default)s")
+                command.add_argument(flag, default=parameter.default, help=meaning, **kind)
     return parser
 
 

@@ -66,17 +66,18 @@ TAX_LIST_SCHEMA = f"array<struct<{', '.join(f'{field.key} variant' for field in
 
 
 def exports_location(spark: SparkSession, data_dir: str) -> str:
-    """Where a folder's exports are: in its exports table if it has one, else in its JSON files."""
-    table = table_path(data_dir, "check_exports")
-    return table if files.exists(spark, table) else data_dir
+    """Where a folder's exports are: in its exports table, else as JSON files in `check_exports` or in itself."""
+    places = table_path(data_dir, "check_exports"), f"{data_dir}/check_exports"
+    return next((place for place in places if files.exists(spark, place)), data_dir)
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports at `exports_location`, spread over all cores since parsing them is the costly part."""
-    if exports_location(spark, data_dir) == data_dir:
-        documents = read_documents(spark, data_dir)
-        return documents.selectExpr("file_id AS export_id", "modified_at AS received_at", "body", "source_file")
-    return spread(read_table(spark, data_dir, "check_exports"))
+    """The exports at `exports_location`. A table is spread over the cores, since parsing is the costly part."""
+    location = exports_location(spark, data_dir)
+    if location == table_path(data_dir, "check_exports"):
+        return spread(read_table(spark, data_dir, "check_exports"))
+    documents = read_documents(spark, location)
+    return documents.selectExpr("file_id AS export_id", "modified_at AS received_at", "body", "source_file")
 
 
 def with_outlines(exports: DataFrame) -> DataFrame:
