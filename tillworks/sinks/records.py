@@ -63,8 +63,12 @@ def _common_type(one: str, other: str) -> str:
 
 
 def discover_fields(records: DataFrame, by: str) -> dict[str, FieldTypes]:
-    """For each value of column `by`, the key paths of its records' leaves and a type that holds them."""
-    found = record_leaves(records.select(by, "record")).selectExpr(by, "keys", LEAF_TYPE).distinct()
+    """For each value of column `by`, the key paths of its records' leaves and a type that holds them.
+
+    Records come in few shapes, so only one record of each shape is taken apart.
+    """
+    shapes = records.groupBy(by, F.schema_of_variant("record")).agg(F.any_value("record").alias("record"))
+    found = record_leaves(shapes.select(by, "record")).selectExpr(by, "keys", LEAF_TYPE).distinct()
     fields: dict[str, dict] = {}
     for group, keys, kind in sorted(collect_at_most(found, MAX_FIELDS, "fields; normalise the records into rows")):
         types = fields.setdefault(group, {})
