@@ -52,16 +52,21 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
         return spark.read.schema(schema).parquet(*paths)
 
 
-def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
-    """Store a few values as a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
+    """Store a few values as a JSON file."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The values of `write_note`; None if the file is absent or a stop cut it short."""
     system, location = _locate(spark, path)
