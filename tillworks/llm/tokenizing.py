@@ -34,11 +34,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def _sure_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokenizer always splits, and where a cut changes none of its other splits."""
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
     is_letter = IS_ASCII_LETTER.take(data)
-    is_last_space = IS_ASCII_SPACE.take(data[:-1]) & STARTS_VISIBLE.take(data[1:])
-    is_cut[1:-1] = (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)) | (is_last_space & (data[:-1] != ord(" ")))
+    is_last_space = IS_ASCII_SPACE.take(data[:-1]) & STARTS_VISIBLE.take(data[1:]) & ~is_cut[1:-1]
+    is_cut[1:-1] |= (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)) | (is_last_space & (data[:-1] != ord(" ")))
     is_cut[:-2] |= is_last_space
-    is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
