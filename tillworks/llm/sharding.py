@@ -54,18 +54,20 @@ def _neighbours(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return ends.selectExpr("doc_id", "other", "theirs > degree OR theirs = degree AND other < doc_id AS leads")
 
 
-def _wishes(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
+def _wishes(neighbours: DataFrame, labels: DataFrame, leaders_turn: bool) -> DataFrame:
     """The moves that would cut fewer links: `doc_id`, `size`, `shard`, `target` and `gain`.
 
-    A document only moves to where a better linked neighbour is. Otherwise two would swap places for ever.
+    A move is `due` if it goes to a better linked neighbour or, on the `leaders_turn`, to a less linked one.
+    If both ends of a link moved at once, they could swap places for ever.
     """
     votes = lookup(neighbours, labels.selectExpr("doc_id AS other", "shard AS target"), ["other"], "inner")
-    counted = votes.groupBy("doc_id", "target").agg(F.count("*").alias("votes"), F.bool_or("leads").alias("leads"))
-    best = counted.join(labels, "doc_id").groupBy("doc_id", "size", "shard").agg(
-        F.expr("max(struct(votes, target)) FILTER (WHERE leads) AS best"),
-        F.expr("sum(if(target = shard, votes, 0)) AS at_home"),
+    due = F.bool_or(F.col("leads") != leaders_turn).alias("due")
+    counted = votes.groupBy("doc_id", "target").agg(F.count("*").alias("votes"), due).join(labels, "doc_id")
+    best = counted.groupBy("doc_id", "size", "shard").agg(
+        F.expr("max(struct(votes, due, target)) AS best"), F.expr("sum(if(target = shard, votes, 0)) AS at_home")
     )
-    return best.selectExpr("doc_id", "size", "shard", "best.target", "best.votes - at_home AS gain").where("gain > 0")
+    gains = best.selectExpr("doc_id", "size", "shard", "best.target", "best.due", "best.votes - at_home AS gain")
+    return gains.where("gain > 0")
 
 
 def move_quotas(wanted: Mapping[tuple[int, int], int], room: Mapping[int, int]) -> dict[tuple[int, int], int]:
@@ -82,11 +84,8 @@ def _loads(rows: DataFrame) -> Counter:
     return Counter(dict(rows.groupBy("shard").agg(F.sum("size")).collect()))
 
 
-def _granted(wishes: DataFrame, wanted: Mapping[tuple[int, int], int], room: Mapping[int, int]) -> DataFrame:
+def _granted(wishes: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
     """The wishes that fit their quotas, those of higher gain first."""
-    quotas = move_quotas(wanted, room)
-    if quotas == wanted:
-        return wishes
     entries = ", ".join(f"array({source}, {target}), {size}L" for (source, target), size in quotas.items())
     level = F.greatest(F.lit(0), GAIN_LEVELS - 1 - F.floor(F.log2("gain")))
     by_gain = F.floor((level * SLICES + random_slice("doc_id")) / GAIN_LEVELS)
@@ -99,13 +98,18 @@ def _propagate(nodes: DataFrame, links: DataFrame, shards: int, capacity: int, p
     neighbours = store(_neighbours(links, nodes))
     linked = nodes.join(neighbours.select("doc_id").distinct(), "doc_id")
     labels = store(linked.selectExpr("doc_id", "size", f"pmod(hash(doc_id, 'shard'), {shards}) AS shard"))
-    for _ in range(passes):
-        wishes = store(_wishes(neighbours, labels))
-        wanted = {(row[0], row[1]): row[2] for row in wishes.groupBy("shard", "target").sum("size").collect()}
-        if not wanted:
+    stalled = 0
+    for number in range(passes):
+        wishes = store(_wishes(neighbours, labels, leaders_turn=number % 2 == 1))
+        demand = wishes.groupBy("shard", "target", "due").agg(F.sum("size"), F.min("size")).collect()
+        if not demand:
             break
-        loads = _loads(labels)
-        moves = _granted(wishes, wanted, {shard: capacity - loads[shard] for shard in range(shards)})
+        loads, wanted = _loads(labels), {(source, target): size for source, target, due, size, _ in demand if due}
+        quotas = move_quotas(wanted, {shard: capacity - loads[shard] for shard in range(shards)})
+        any_fits = any(due and smallest <= quotas[source, target] for source, target, due, _, smallest in demand)
+        if (stalled := 0 if any_fits else stalled + 1) == 2:
+            break
+        moves = wishes.where("due") if quotas == wanted else _granted(wishes.where("due"), quotas)
         moved = labels.join(moves.select("doc_id", "target"), "doc_id", "left")
         labels = store(moved.selectExpr("doc_id", "size", "coalesce(target, shard) AS shard"))
     return labels.select("doc_id", "shard")
