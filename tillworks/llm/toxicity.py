@@ -25,6 +25,8 @@ from tillworks.operators.joins import broadcast_if_few
 THRESHOLD = 0.3
 # Pairs of words this far apart are features: neighbours, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
+# Most pairs occur in one text only. Counting them less than words keeps the model from memorising texts.
+PAIR_WEIGHT = 0.5
 STATE_BLOCKS = 1024
 
 
@@ -35,14 +37,14 @@ class Training:
     max_examples: int = 40_000
     examples_per_learner: int = 5_000
     examples_per_step: int = 8
-    passes: int = 4
+    passes: int = 6
     slot_bits: int = 21
     # A weight's learning rate is alpha / (beta + the root of its summed squared gradients).
-    alpha: float = 30.0
-    beta: float = 0.3
+    alpha: float = 20.0
+    beta: float = 0.1
     # Its L1 penalty grows with that root too, as fast as the summed gradient of a frequent but idle word does.
-    l1: float = 0.1
-    l1_growth: float = 1.0
+    l1: float = 0.07
+    l1_growth: float = 1.5
     l2: float = 0.0
 
 
@@ -68,7 +70,8 @@ def featurize(texts: pa.Array, slot_bits: int) -> Features:
         cells.append(((owners[distance:] << slot_bits) + slots)[owners[distance:] == owners[:-distance]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, slots = cells >> slot_bits, cells & (2 * half - 1)
-    return Features(rows, slots, np.where(slots == 0, 1.0, np.sqrt(counts / np.maximum(words.lengths, 1)[rows])))
+    values = np.sqrt(counts / np.maximum(words.lengths, 1)[rows]) * np.where(slots < half, 1.0, PAIR_WEIGHT)
+    return Features(rows, slots, np.where(slots == 0, 1.0, values))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
