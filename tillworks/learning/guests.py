@@ -7,8 +7,8 @@ For rarer checks, such as banquets, a line fitted to their order type, or else t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.models.versions import LINE, current_checks, version_parts, with_totals
-from tillworks.operators.joins import lookup
+from tillworks.models.versions import current_checks_with_totals
+from tillworks.operators.joins import broadcast_if_small, lookup
 
 PLAUSIBLE_GUESTS = "gst_cnt BETWEEN 1 AND 80"
 
@@ -18,8 +18,7 @@ MIN_CHECKS = 8
 
 def check_features(flat: DataFrame) -> DataFrame:
     """One row per check with its business day, recorded guests, order type and number of `dishes`."""
-    checks = current_checks(flat, "opn_bus_dt", "gst_cnt", "ot_num")
-    return with_totals(checks, version_parts(flat, LINE, "mi_num"), dishes=F.count("mi_num"))
+    return current_checks_with_totals(flat, ["opn_bus_dt", "gst_cnt", "ot_num"], ["mi_num"], dishes=F.count("mi_num"))
 
 
 def _fitted_line() -> Column:
@@ -31,7 +30,7 @@ def _fitted_line() -> Column:
 def _with_estimate(checks: DataFrame, training: DataFrame, keys: list[str], name: str, estimate: Column) -> DataFrame:
     """Add an aggregate of the training checks with the same keys; null where these are too few."""
     trusted = F.when(F.count("*") >= MIN_CHECKS, estimate)
-    return lookup(checks, training.groupBy(*keys).agg(trusted.alias(name)), keys)
+    return lookup(checks, broadcast_if_small(training.groupBy(*keys).agg(trusted.alias(name))), keys)
 
 
 def with_predicted_guests(checks: DataFrame, training: DataFrame) -> DataFrame:

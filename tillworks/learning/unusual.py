@@ -5,12 +5,12 @@ into one of a few bins, and a store's history tells how common each bin is there
 stands out in a lunch place but not in a bar, without anybody setting a threshold per store.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import seconds_between
-from tillworks.models.versions import CHECK, LINE, current_checks, version_parts, with_totals
-from tillworks.operators.joins import lookup
+from tillworks.models.versions import CHECK, current_checks_with_totals
+from tillworks.operators.joins import broadcast_if_small, lookup
 from tillworks.session import checkpointed
 
 
@@ -42,10 +42,9 @@ SHOWN = ("loc_ref", CHECK, "opn_lcl", "chk_ttl", "dsc_ttl", "voided_lines")
 def _binned_checks(flat: DataFrame) -> DataFrame:
     """One row per check, with its bin in a column for each trait."""
     fields = "loc_ref", "opn_utc", "opn_lcl", "clsd_utc", "gst_cnt", "chk_ttl", "dsc_ttl", "num_chk_prntd"
-    lines = version_parts(flat, LINE, "mi_num", "dsp_ttl")
     voids = F.expr("count_if(mi_num IS NOT NULL AND dsp_ttl < 0)")
     return (
-        with_totals(current_checks(flat, *fields), lines, voided_lines=voids)
+        current_checks_with_totals(flat, fields, ["mi_num", "dsp_ttl"], voided_lines=voids)
         .withColumn("seconds_open", seconds_between("opn_utc", "clsd_utc").cast("double"))
         .selectExpr(*SHOWN, *(f"coalesce(int({rule}), {UNKNOWN_BIN}) AS {trait}" for trait, rule in TRAITS.items()))
     )
@@ -66,20 +65,17 @@ def _store_histograms(checks: DataFrame) -> DataFrame:
     return weighed.groupBy("loc_ref").agg(total_weight.alias("total_weight"), *map(weights, TRAITS))
 
 
-def unusual_checks(flat: DataFrame, per_store: int) -> DataFrame:
-    """Each store's `per_store` most improbable checks among those with a rare trait.
+def unusual_checks(flat: DataFrame) -> DataFrame:
+    """All checks that have a trait which is rare in their store, store by store and the most improbable first.
 
     `surprise` is the check's improbability in bits, and `reasons` names its rare traits, rarest first.
     """
     checks = checkpointed(_binned_checks(flat))
-    shares = lookup(checks, _store_histograms(checks), ["loc_ref"]).selectExpr(
+    shares = lookup(checks, broadcast_if_small(_store_histograms(checks)), ["loc_ref"]).selectExpr(
         *SHOWN, *(f"{trait}_weights[{trait}] / total_weight AS {trait}" for trait in TRAITS)
     )
     scored = shares.where(F.least(*TRAITS) < RARE_SHARE).withColumn("surprise", -sum(map(F.log2, TRAITS)))
-    # Spark keeps only each task's leaders per store before this window's shuffle.
-    rank = F.row_number().over(Window.partitionBy("loc_ref").orderBy(F.desc("surprise"), CHECK))
-    leaders = scored.withColumn("store_rank", rank).where(F.col("store_rank") <= per_store)
-
     named = F.array(*(F.struct(F.col(trait).alias("share"), F.lit(trait).alias("name")) for trait in TRAITS))
     rare = F.filter(F.sort_array(named), lambda trait: trait["share"] < RARE_SHARE)
-    return leaders.select(*SHOWN, "surprise", F.array_join(rare["name"], ",").alias("reasons"), "store_rank")
+    flagged = scored.select(*SHOWN, "surprise", F.array_join(rare["name"], ",").alias("reasons"))
+    return flagged.orderBy("loc_ref", F.desc("surprise"), CHECK)

@@ -1,14 +1,18 @@
 """The six dimensions, each built from its staging model."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillworks.functions.arithmetic import money_sum, safe_divide
+from tillworks.functions.arithmetic import MONEY_SUM
+from tillworks.models.summary import Summary
 
 
-def _mean(amount: str) -> Column:
+def _unchanged(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
+
+def _mean(amount: str) -> str:
     """The mean as a double. Summing decimals first makes it independent of the order of the rows."""
-    return safe_divide(F.sum(amount), F.count(amount))
+    return f"try_divide(double(sum({amount})), double(count({amount})))"
 
 
 def opening_times(staged: DataFrame) -> DataFrame:
@@ -21,32 +25,36 @@ def employees(staged: DataFrame) -> DataFrame:
     return staged.select("employee_id", "check_employee_id", "name", "position")
 
 
-def products(staged: DataFrame) -> DataFrame:
-    """One row per menu item. The mean is over its distinct prices, however often each was charged."""
-    return staged.groupBy("product_id", "name", "category").agg(
-        _mean("price_including_tax").alias("avg_price_including_tax"),
-        F.max("price_level").alias("max_price_level"),
-        F.max("active_taxes").alias("active_taxes"),
-        F.max("is_modified").alias("is_modified"),
-    )
-
-
-def restaurants(staged: DataFrame) -> DataFrame:
-    """One row per revenue centre, even if several stores use its number."""
-    return staged.drop("region_id").distinct()
-
-
-def dining_tables(staged: DataFrame) -> DataFrame:
-    """One row per number and name, so a table that was renamed has several."""
-    by_table = staged.groupBy(F.col("table_number").alias("table_id"), "table_name")
-    return by_table.agg(F.max("guest_check_id").alias("latest_guest_check_id"))
-
-
-def taxes(staged: DataFrame) -> DataFrame:
-    """One row per tax. Each distinct state of a check's tax counts, so an amended check can count twice."""
-    return staged.groupBy("tax_id").agg(
-        _mean("tax_rate").alias("avg_tax_rate"),
-        money_sum("taxable_sales_total").alias("total_taxable_sales"),
-        money_sum("tax_collected").alias("total_tax_collected"),
-        F.max("tax_type").alias("tax_type"),
-    )
+# One row per menu item. The mean is over its distinct prices, however often each was charged.
+PRODUCTS = Summary(
+    _unchanged("product_id", "name", "category", "price_including_tax", "price_level", "active_taxes", "is_modified"),
+    group_by=3,
+    measures={
+        "avg_price_including_tax": _mean("price_including_tax"),
+        "max_price_level": "max(price_level)",
+        "active_taxes": "max(active_taxes)",
+        "is_modified": "max(is_modified)",
+    },
+)
+
+# One row per revenue centre, even if several stores use its number.
+RESTAURANTS = Summary(_unchanged("restaurant_id", "region", "city", "name"))
+
+# One row per number and name. Stores number their tables alike, so the number alone is no key.
+DINING_TABLES = Summary(
+    {"table_id": "table_number", **_unchanged("table_name", "guest_check_id")},
+    group_by=2,
+    measures={"latest_guest_check_id": "max(guest_check_id)"},
+)
+
+# One row per tax. Each distinct state of a check's tax counts, so an amended check can count twice.
+TAXES = Summary(
+    _unchanged("tax_id", "tax_rate", "taxable_sales_total", "tax_collected", "tax_type"),
+    group_by=1,
+    measures={
+        "avg_tax_rate": _mean("tax_rate"),
+        "total_taxable_sales": f"CAST(sum(taxable_sales_total) AS {MONEY_SUM})",
+        "total_tax_collected": f"CAST(sum(tax_collected) AS {MONEY_SUM})",
+        "tax_type": "max(tax_type)",
+    },
+)

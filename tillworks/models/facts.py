@@ -9,20 +9,31 @@ from tillworks.models.versions import (
     LINE,
     TAX,
     current_checks,
+    current_checks_with_totals,
     current_lines,
     current_taxes,
-    version_parts,
-    with_totals,
 )
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import broadcast_if_small, lookup
 
 
-def check_totals(flat: DataFrame) -> DataFrame:
-    """One row per check with its keys and totals. `tax_id` is the least of its taxes."""
-    current = current_checks(flat, "opn_utc", "rvc_num", "emp_num", "tbl_num", "gst_cnt", "chk_ttl", "dsc_ttl")
-    lines, taxes = version_parts(flat, LINE, "dsp_qty", "dsp_ttl"), version_parts(flat, TAX, "tax_coll_ttl")
-    current = with_totals(current, lines, quantity=money_sum("dsp_qty"), sales=money_sum("dsp_ttl"))
-    current = with_totals(current, taxes, tax_id=F.min(TAX), taxes=money_sum("tax_coll_ttl"))
+def check_revenue(flat: DataFrame) -> DataFrame:
+    """Only the check fact's `datetime_id` and `check_total`, for which no lines or taxes need be read."""
+    current = current_checks(flat, "opn_utc", "chk_ttl")
+    return current.selectExpr(CHECK, "opn_utc AS datetime_id", "chk_ttl AS check_total")
+
+
+def check_totals(flat: DataFrame, *more_fields: str) -> DataFrame:
+    """One row per check with its keys and totals, then any more of its fields. `tax_id` is the least of its taxes."""
+    current = current_checks_with_totals(
+        flat,
+        ["opn_utc", "rvc_num", "emp_num", "tbl_num", "gst_cnt", "chk_ttl", "dsc_ttl", *more_fields],
+        line_fields=["dsp_qty", "dsp_ttl"],
+        tax_fields=["tax_coll_ttl"],
+        quantity=money_sum("dsp_qty"),
+        sales=money_sum("dsp_ttl"),
+        tax_id=F.min(TAX),
+        taxes=money_sum("tax_coll_ttl"),
+    )
     return current.selectExpr(
         CHECK,
         "opn_utc AS datetime_id",
@@ -36,17 +47,18 @@ def check_totals(flat: DataFrame) -> DataFrame:
         "coalesce(sales, 0) AS total_sales",
         "coalesce(taxes, 0) AS total_taxes",
         "coalesce(dsc_ttl, 0) AS discount_total",
+        *more_fields,
     )
 
 
-def checks(flat: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
+def checks(flat: DataFrame, dim_restaurant: DataFrame, *more_fields: str) -> DataFrame:
     """The check fact: `check_totals` with only such keys as exist in their dimension.
 
     The other dimensions hold every key of the base table, so only the restaurant, which counts
     only if it was seen at a known store, has to be looked up.
     """
     known = dim_restaurant.selectExpr("restaurant_id", "restaurant_id AS known_id")
-    looked_up = lookup(check_totals(flat), known, ["restaurant_id"])
+    looked_up = lookup(check_totals(flat, *more_fields), broadcast_if_small(known), ["restaurant_id"])
     return looked_up.withColumn("restaurant_id", F.col("known_id")).drop("known_id")
 
 

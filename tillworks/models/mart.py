@@ -1,35 +1,37 @@
 """The star joined into one wide table, for dashboard tools that can't be trusted with its keys."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import calendar_fields
+from tillworks.models import facts
 from tillworks.operators.deduplicate import deduplicate
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import broadcast_if_small, lookup
+from tillworks.session import concurrently
 
 
 def described_checks(
-    fact: DataFrame,
-    dim_datetime: DataFrame,
-    dim_restaurant: DataFrame,
-    dim_employee: DataFrame,
-    dim_tax: DataFrame,
-    dim_table: DataFrame,
+    flat: DataFrame, dim_restaurant: DataFrame, dim_employee: DataFrame, dim_tax: DataFrame, dim_table: DataFrame
 ) -> DataFrame:
     """Each check of the fact exactly once, with what its five dimensions say about it.
 
-    Employees and tables have several rows per key, which would multiply a check in a plain join.
-    An employee is described by the row with the least record id, and a table by the name on its
-    highest check id.
+    The calendar fields follow from the time itself, which spares a join as large as the fact. A table
+    is found by its number and the check's own name for it. An employee has a row per record id, and
+    is described by that with the least.
     """
+    fact = facts.checks(flat, dim_restaurant, "tbl_name")
+    calendar = {name: calendar_fields("datetime_id")[name] for name in ("date", "hour", "is_weekend")}
+    wide = fact.withColumns(calendar | {"table_name": F.expr("if(table_id IS NULL, NULL, tbl_name)")}).drop("tbl_name")
     employees = deduplicate(dim_employee, ["employee_id"], [F.asc_nulls_last("check_employee_id")])
-    tables = deduplicate(dim_table, ["table_id"], [F.desc("latest_guest_check_id"), F.desc("table_name")])
     descriptions = {
-        "datetime_id": dim_datetime.select("datetime_id", "date", "hour", "is_weekend"),
-        "restaurant_id": dim_restaurant.selectExpr("restaurant_id", "name AS restaurant_name"),
-        "employee_id": employees.select("employee_id", "check_employee_id", "position"),
-        "tax_id": dim_tax.select("tax_id", "avg_tax_rate"),
-        "table_id": tables.select("table_id", "table_name"),
+        ("restaurant_id",): dim_restaurant.selectExpr("restaurant_id", "name AS restaurant_name").dropna(),
+        ("employee_id",): employees.select("employee_id", "check_employee_id", "position"),
+        ("tax_id",): dim_tax.select("tax_id", "avg_tax_rate"),
+        ("table_id", "table_name"): dim_table.withColumnRenamed("latest_guest_check_id", "latest_check_at_table"),
     }
-    for key, description in descriptions.items():
-        fact = lookup(fact, description.dropna(subset=key), [key])
-    return fact
+    sized = concurrently(flat.sparkSession, (partial(broadcast_if_small, table) for table in descriptions.values()))
+    for keys, description in zip(descriptions, sized):
+        wide = lookup(wide, description, keys)
+    return wide

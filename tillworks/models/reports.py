@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import money_sum, money_total
 from tillworks.functions.dates import year_and_month
-from tillworks.models.versions import LINE, current_checks, version_parts, with_totals
+from tillworks.models.versions import current_checks_with_totals
 
 TOP = 10
 
@@ -54,8 +54,7 @@ def regional_sales(flat: DataFrame, stores: DataFrame) -> DataFrame:
 
     The fact doesn't name the store, so this reads the base table. Checks of unknown stores share the null region.
     """
-    lines = version_parts(flat, LINE, "dsp_qty")
-    checks = with_totals(current_checks(flat, "loc_ref", "chk_ttl"), lines, items=money_sum("dsp_qty"))
+    checks = current_checks_with_totals(flat, ["loc_ref", "chk_ttl"], ["dsp_qty"], items=money_sum("dsp_qty"))
     per_store = checks.groupBy("loc_ref").agg(
         F.count("*").alias("checks"), money_sum("items").alias("items"), money_sum("chk_ttl").alias("revenue")
     )

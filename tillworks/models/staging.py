@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillworks.functions.dates import calendar_fields
+from tillworks.functions.names import text_literal
+from tillworks.models.summary import Summary
 
 # The tills send no names or places. These texts stand in for them, and dashboards filter on them.
 EMPLOYEE_PLACEHOLDERS = {"name": "Employee Name Placeholder", "position": "Position Placeholder"}
@@ -14,67 +16,52 @@ RESTAURANT_PLACEHOLDERS = {
 }
 
 
-def _subject(flat: DataFrame, placeholders: dict[str, str] | None = None, **sources: str) -> DataFrame:
+def _subject(placeholders: dict[str, str] | None = None, **sources: str) -> Summary:
     """The distinct tuples of the source columns, under their new names, whose first member isn't null."""
-    renamed = (f"{source} AS {name}" for name, source in sources.items())
-    tuples = flat.selectExpr(*renamed).where(f"{next(iter(sources))} IS NOT NULL").distinct()
-    return tuples.selectExpr("*", *(f"'{text}' AS {name}" for name, text in (placeholders or {}).items()))
+    constants = {name: text_literal(text) for name, text in (placeholders or {}).items()}
+    return Summary(sources, measures=constants, where=f"{next(iter(sources.values()))} IS NOT NULL")
 
 
 def opening_times(flat: DataFrame) -> DataFrame:
     """The times at which checks were opened, with their calendar fields."""
-    return _subject(flat, datetime_id="opn_utc").withColumns(calendar_fields("datetime_id"))
-
-
-def employees(flat: DataFrame) -> DataFrame:
-    """The pairs of a check's employee number and the record id on one of its lines."""
-    return _subject(flat, EMPLOYEE_PLACEHOLDERS, employee_id="emp_num", check_employee_id="chk_emp_id")
-
-
-def products(flat: DataFrame) -> DataFrame:
-    """Despite its name, `price_including_tax` is the tax that is included in the price."""
-    return _subject(
-        flat,
-        PRODUCT_PLACEHOLDERS,
-        product_id="mi_num",
-        price_including_tax="incl_tax",
-        price_level="prc_lvl",
-        active_taxes="active_taxes",
-        is_modified="mod_flag",
-    )
-
-
-def restaurants(flat: DataFrame) -> DataFrame:
-    """A restaurant is a revenue centre, and `region_id` the store that it was seen at."""
-    return _subject(flat, RESTAURANT_PLACEHOLDERS, region_id="loc_ref", restaurant_id="rvc_num")
-
-
-def dining_tables(flat: DataFrame) -> DataFrame:
-    """The tables at which each check was seated."""
-    return _subject(flat, table_number="tbl_num", table_name="tbl_name", guest_check_id="guest_check_id")
-
-
-def taxes(flat: DataFrame) -> DataFrame:
-    """The states of each check's taxes, no longer repeated for every line."""
-    return _subject(
-        flat,
-        tax_id="tax_num",
-        guest_check_id="guest_check_id",
-        taxable_sales_total="txbl_sls_ttl",
-        tax_collected="tax_coll_ttl",
-        tax_rate="tax_rate",
-        tax_type="tax_type",
-    )
-
-
-def detail_lines(flat: DataFrame) -> DataFrame:
-    """The states of each check's lines, no longer repeated for every tax."""
-    return _subject(
-        flat,
-        guest_check_id="guest_check_id",
-        guest_check_line_item_id="guest_check_line_item_id",
-        product_id="mi_num",
-        employee_id="emp_num",
-        quantity="dsp_qty",
-        sales="dsp_ttl",
-    )
+    return _subject(datetime_id="opn_utc")(flat).withColumns(calendar_fields("datetime_id"))
+
+
+# The pairs of a check's employee number and the record id on one of its lines.
+EMPLOYEES = _subject(EMPLOYEE_PLACEHOLDERS, employee_id="emp_num", check_employee_id="chk_emp_id")
+
+# Despite its name, `price_including_tax` is the tax that is included in the price.
+PRODUCTS = _subject(
+    PRODUCT_PLACEHOLDERS,
+    product_id="mi_num",
+    price_including_tax="incl_tax",
+    price_level="prc_lvl",
+    active_taxes="active_taxes",
+    is_modified="mod_flag",
+)
+
+# A restaurant is a revenue centre, and `region_id` the store that it was seen at.
+RESTAURANTS = _subject(RESTAURANT_PLACEHOLDERS, region_id="loc_ref", restaurant_id="rvc_num")
+
+# The tables at which each check was seated.
+DINING_TABLES = _subject(table_number="tbl_num", table_name="tbl_name", guest_check_id="guest_check_id")
+
+# The states of each check's taxes, no longer repeated for every line.
+TAXES = _subject(
+    tax_id="tax_num",
+    guest_check_id="guest_check_id",
+    taxable_sales_total="txbl_sls_ttl",
+    tax_collected="tax_coll_ttl",
+    tax_rate="tax_rate",
+    tax_type="tax_type",
+)
+
+# The states of each check's lines, no longer repeated for every tax.
+DETAIL_LINES = _subject(
+    guest_check_id="guest_check_id",
+    guest_check_line_item_id="guest_check_line_item_id",
+    product_id="mi_num",
+    employee_id="emp_num",
+    quantity="dsp_qty",
+    sales="dsp_ttl",
+)

@@ -7,11 +7,12 @@ Every step is an aggregation that combines rows before the shuffle, and lines an
 joined to each other. So amounts aren't multiplied, and a check with a third of all rows is no burden.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.deduplicate import deduplicate
 from tillworks.operators.joins import lookup
 
 CHECK = "guest_check_id"
@@ -30,26 +31,44 @@ def _latest(field: str) -> Column:
     return F.expr(f"max(struct({VERSION}, {field}))")
 
 
-def current_checks(flat: DataFrame, *fields: str) -> DataFrame:
-    """One row per check, with its latest `version` and these fields."""
-    latest = (_latest(field)[field].alias(field) for field in fields)
-    return flat.groupBy(CHECK).agg(F.expr(f"max({VERSION}) AS version"), *latest)
+def _greatest(fields: Iterable[str]) -> list[Column]:
+    return [F.max(field).alias(field) for field in fields]
 
 
-def version_parts(flat: DataFrame, part: str, *fields: str) -> DataFrame:
-    """One row per `version` of a check and its `part`, which is LINE or TAX, with these fields."""
-    rows = flat.where(f"{TAX} IS NOT NULL") if part == TAX else flat
-    greatest = (F.expr(f"max({field}) AS {field}") for field in fields)
-    return rows.groupBy(CHECK, F.expr(f"{VERSION} AS version"), part).agg(*greatest)
+def _latest_version(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate rows by check and `version`, and keep each check's latest."""
+    return deduplicate(rows.groupBy(CHECK, "version").agg(*aggregates), [CHECK], [F.desc("version")])
+
+
+def current_checks(flat: DataFrame, *fields: str) -> DataFrame:
+    """One row per check, with its latest `version` and these fields."""
+    if not fields:
+        return flat.groupBy(CHECK).agg(F.expr(f"max({VERSION}) AS version"))
+    return _latest_version(flat.withColumn("version", F.expr(VERSION)), *_greatest(fields))
 
 
-def with_totals(checks: DataFrame, parts: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over their `version_parts` to `current_checks`; null for a check without parts.
+def current_checks_with_totals(
+    flat: DataFrame, fields: Sequence[str], line_fields: Sequence[str], tax_fields: Sequence[str] = (), **totals: Column
+) -> DataFrame:
+    """`current_checks` with `totals`: aggregates that see each line's and each tax's fields, and TAX, exactly once.
 
-    A query that uses none of the totals doesn't pay for them: Spark drops the whole join.
+    The table is read once. If taxes are asked for, each row counts twice: for its line, and for its tax and its check.
     """
-    summed = parts.groupBy(CHECK, "version").agg(*(total.alias(name) for name, total in totals.items()))
-    return checks.join(summed, [CHECK, "version"], "left")
+    of_line = (f"if(is_line, {name}, NULL) AS {name}" for name in (LINE, *line_fields))
+    of_tax = (f"if(is_line OR {TAX} IS NULL, NULL, {name}) AS {name}" for name in (TAX, *tax_fields))
+    of_check = (f"if(is_line, NULL, {name}) AS {name}" for name in fields)
+    rows, part = flat.withColumn("version", F.expr(VERSION)), [LINE]
+    if tax_fields:
+        doubled = rows.selectExpr("*", "explode(array(true, false)) AS is_line")
+        rows, part = doubled.selectExpr(CHECK, "version", *of_line, *of_tax, *of_check), [LINE, TAX]
+    parts = rows.groupBy(CHECK, "version", *part).agg(*_greatest([*fields, *line_fields, *tax_fields]))
+    return _latest_version(parts, *_greatest(fields), *(total.alias(name) for name, total in totals.items()))
+
+
+def _version_parts(flat: DataFrame, part: str, *fields: str) -> DataFrame:
+    """One row per `version` of a check and its `part`, which is LINE or TAX, with these fields."""
+    rows = flat.where(f"{TAX} IS NOT NULL") if part == TAX else flat
+    return rows.groupBy(CHECK, F.expr(f"{VERSION} AS version"), part).agg(*_greatest(fields))
 
 
 def current_lines(flat: DataFrame, fields: Sequence[str], check_fields: Sequence[str] = ()) -> DataFrame:
@@ -63,10 +82,10 @@ def current_lines(flat: DataFrame, fields: Sequence[str], check_fields: Sequence
     salts = Window.partitionBy(CHECK)
     agreed = {field: F.max(field).over(salts)[field] for field in check_fields}
     checks = per_salt.withColumns({"version": F.max("version").over(salts), **agreed})
-    lines = version_parts(flat, LINE, *fields).withColumn("salt", F.expr(LINE_SALT))
+    lines = _version_parts(flat, LINE, *fields).withColumn("salt", F.expr(LINE_SALT))
     return lines.join(checks, [CHECK, "version", "salt"]).drop("salt")
 
 
 def current_taxes(flat: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per tax of each check's latest version, with these fields."""
-    return lookup(version_parts(flat, TAX, *fields), current_checks(flat), [CHECK, "version"], "inner")
+    return lookup(_version_parts(flat, TAX, *fields), current_checks(flat), [CHECK, "version"], "inner")

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.names import quoted
+from tillworks.session import checkpointed
 
 MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
@@ -20,6 +22,16 @@ def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> Dat
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table that is likely to be small, and mark it for broadcast only if it is, measured as JSON text.
+
+    A join on a key with few values then needs no shuffle, which would give each value to one task.
+    """
+    stored = checkpointed(table)
+    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size < MAX_BROADCAST_BYTES else stored
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with at most one row per key. A null key matches a null key.
 

@@ -29,6 +29,6 @@ def impute_guest_counts(spark: SparkSession, data_dir: str, end: date = date(202
     return estimated.select("guest_check_id", "gst_cnt", "predicted_guests")
 
 
-def flag_unusual_checks(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Each store's `top` most unusual checks for a manager to look at, with what makes them so."""
-    return unusual_checks(read_table(spark, data_dir, BASE_TABLE), per_store=top)
+def flag_unusual_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check that is unusual for its store, ranked for a manager to look at, with what makes it so."""
+    return unusual_checks(read_table(spark, data_dir, BASE_TABLE))

@@ -10,7 +10,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Lets the last of a JSON object's repeated keys win. By default Spark calls such a document malformed.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    REPEATED_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +35,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_for_json(spark: SparkSession) -> None:
+    """At the start of a job that reads JSON, give a session from elsewhere REPEATED_KEYS, unless it has chosen."""
+    if spark.conf.get(REPEATED_KEYS, None) is None:
+        spark.conf.set(REPEATED_KEYS, SETTINGS[REPEATED_KEYS])
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Inside the block, give a SQL setting this value unless the session has chosen its own."""
