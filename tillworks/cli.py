@@ -5,8 +5,9 @@ A job's options are the parameters of its function, so the two can't drift apart
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -57,6 +58,7 @@ OPTION_KINDS = {
     datetime: {"type": datetime.fromisoformat},
     Sequence[int] | None: {"type": int, "nargs": "+"},
     Sequence[date] | None: {"type": date.fromisoformat, "nargs": "+"},
+    Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
 
 # What the options mean that many jobs share. A job's description explains its others.

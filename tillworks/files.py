@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from typing import Any
 
@@ -41,7 +41,14 @@ def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
     return (f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+def matching(spark: SparkSession, parent: str, patterns: Iterable[str]) -> list[str]:
+    """Those glob patterns under `parent` that match anything, as whole paths. Nothing else is listed."""
+    system, _ = _locate(spark, parent)
+    as_location, paths = spark._jvm.org.apache.hadoop.fs.Path, (f"{parent}/{pattern}" for pattern in patterns)
+    return [path for path in paths if system.globStatus(as_location(path))]
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str, **options: str) -> DataFrame:
     """The rows in any number of folders of one file system, under a declared schema.
 
     A job to list subfolders pays where each listing is a network call. On a mounted file system it
@@ -49,7 +56,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
     """
     is_mounted = bool(paths) and _locate(spark, paths[0])[0].getUri().getScheme() == "file"
     with default_setting(spark, LISTING_THRESHOLD, 10_000) if is_mounted else nullcontext():
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

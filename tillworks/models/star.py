@@ -1,15 +1,18 @@
 """Which models make up the star schema, what each reads, and how they are stored."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillworks.models import dimensions, facts, mart, reports, staging
-from tillworks.session import concurrently
+from tillworks.models.summary import Summary
+from tillworks.models.versions import CHECK
+from tillworks.operators.joins import broadcast_if_few
+from tillworks.session import checkpointed, concurrently
 from tillworks.sinks.runs import RunLog
-from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.warehouse import TABLE, VIEW, Warehouse
 from tillworks.sources.tables import BASE_TABLE
 
 
@@ -23,19 +26,19 @@ class Model:
 
 STAGING = {
     "raw_datetime": Model(staging.opening_times),
-    "raw_employee": Model(staging.employees),
-    "raw_product": Model(staging.products),
-    "raw_restaurant": Model(staging.restaurants),
-    "raw_table": Model(staging.dining_tables),
-    "raw_taxes": Model(staging.taxes),
+    "raw_employee": Model(staging.EMPLOYEES),
+    "raw_product": Model(staging.PRODUCTS),
+    "raw_restaurant": Model(staging.RESTAURANTS),
+    "raw_table": Model(staging.DINING_TABLES),
+    "raw_taxes": Model(staging.TAXES),
 }
 DIMENSIONS = {
     "dim_datetime": Model(dimensions.opening_times, ("raw_datetime",)),
     "dim_employee": Model(dimensions.employees, ("raw_employee",)),
-    "dim_product": Model(dimensions.products, ("raw_product",)),
-    "dim_restaurant": Model(dimensions.restaurants, ("raw_restaurant",)),
-    "dim_table": Model(dimensions.dining_tables, ("raw_table",)),
-    "dim_tax": Model(dimensions.taxes, ("raw_taxes",)),
+    "dim_product": Model(dimensions.PRODUCTS, ("raw_product",)),
+    "dim_restaurant": Model(dimensions.RESTAURANTS, ("raw_restaurant",)),
+    "dim_table": Model(dimensions.DINING_TABLES, ("raw_table",)),
+    "dim_tax": Model(dimensions.TAXES, ("raw_taxes",)),
 }
 REPORTING = {
     "fct_guest_checks": Model(facts.checks, (BASE_TABLE, "dim_restaurant")),
@@ -45,16 +48,18 @@ REPORTING = {
     "report_year_guest_checks": Model(reports.monthly_revenue, ("fct_guest_checks",)),
 }
 ON_REQUEST = {
-    "raw_detail_lines": Model(staging.detail_lines),
+    "raw_detail_lines": Model(staging.DETAIL_LINES),
     "fct_guest_check_taxes": Model(facts.check_taxes),
     "mart_guest_checks": Model(
-        mart.described_checks,
-        ("fct_guest_checks", "dim_datetime", "dim_restaurant", "dim_employee", "dim_tax", "dim_table"),
+        mart.described_checks, (BASE_TABLE, "dim_restaurant", "dim_employee", "dim_tax", "dim_table")
     ),
 }
 MODELS = STAGING | DIMENSIONS | REPORTING | ON_REQUEST
 STAGES = {"transform": (*STAGING, *DIMENSIONS), "report": tuple(REPORTING)}
 
+# Besides TABLE and VIEW, a model can be part of its readers' queries, or a table that goes once they are built.
+INLINE, TEMPORARY = "inline", "temporary"
+
 
 def model_query(name: str, base: DataFrame, stored: Callable[[str], DataFrame | None] = lambda name: None) -> DataFrame:
     """The query of a model. What it reads is taken from `stored` if there, and else becomes part of the query."""
@@ -71,24 +76,60 @@ def _ancestors(name: str) -> set[str]:
     return reads.union(*map(_ancestors, reads))
 
 
+def _view_query(name: str, warehouse: Warehouse, lasting: set[str]) -> tuple[str, str]:
+    """The SQL of a model, and the stored table or view that it reads. Models in between become part of it."""
+    model = MODELS[name]
+    if not isinstance(model.build, Summary):
+        raise ValueError(f"{name} can't be stated in SQL, so it can be neither a view nor part of one")
+    [read] = model.reads
+    if read == BASE_TABLE or read in lasting:
+        return model.build.sql(warehouse.full_name(read)), read
+    inner, source = _view_query(read, warehouse, lasting)
+    return model.build.sql(f"({inner})"), source
+
+
 def store_models(
-    warehouse: Warehouse, base: DataFrame, names: Iterable[str], run: RunLog | None = None, reuse: Iterable[str] = ()
+    warehouse: Warehouse,
+    base: DataFrame,
+    names: Iterable[str],
+    run: RunLog | None = None,
+    reuse: Iterable[str] = (),
+    kept_as: Mapping[str, str] | None = None,
 ) -> None:
-    """Write the named models as tables, each after those it reads and otherwise side by side.
+    """Build the named models, each after those it reads and otherwise side by side.
 
+    Each is a TABLE unless `kept_as` declares it a VIEW of the warehouse's own base table, INLINE or TEMPORARY.
     Other models are read from the warehouse only if `reuse` names them, so no stale table slips in.
     With a `run`, models that it has already finished are skipped.
     """
-    waiting = set(names)
-    trusted = waiting | set(reuse)
+    kinds = {name: (kept_as or {}).get(name, TABLE) for name in names}
+    if unknown := set(kinds.values()) - {TABLE, VIEW, INLINE, TEMPORARY}:
+        raise ValueError(f"a model can't be kept as {', '.join(sorted(unknown))}")
+    waiting, trusted = set(kinds), {*kinds, *reuse}
+    lasting = {name for name, kind in kinds.items() if kind in (TABLE, VIEW)}
 
     def stored(name: str) -> DataFrame | None:
         return warehouse.table(name) if name in trusted else None
 
     def store(name: str) -> None:
-        warehouse.replace(name, model_query(name, base, stored))
+        if kinds[name] == INLINE:
+            warehouse.drop(name)
+        elif kinds[name] == VIEW:
+            query, source = _view_query(name, warehouse, lasting)
+            warehouse.view(name, query, [source])
+        else:
+            warehouse.replace(name, model_query(name, base, stored))
 
     while waiting:
         ready = {name: partial(store, name) for name in sorted(waiting) if not _ancestors(name) & waiting}
         concurrently(base.sparkSession, (partial(run.step, name, it) if run else it for name, it in ready.items()))
         waiting -= set(ready)
+    for name in (name for name, kind in kinds.items() if kind == TEMPORARY):
+        warehouse.drop(name)
+
+
+def refresh_fact(warehouse: Warehouse, name: str, changed: DataFrame) -> None:
+    """Build anew only the rows of a stored fact that belong to the `changed` checks."""
+    ids = broadcast_if_few(checkpointed(changed.select(CHECK).distinct()))
+    rebuilt = model_query(name, warehouse.table(BASE_TABLE).join(ids, CHECK, "semi"), warehouse.table)
+    warehouse.replace(name, warehouse.table(name).join(ids, CHECK, "anti").unionByName(rebuilt))

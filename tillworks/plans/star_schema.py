@@ -1,17 +1,29 @@
 """Building the star schema's tables, one by one or all together. A rerun replaces them."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import facts, reports
+from tillworks.models.history import check_versions
 from tillworks.models.identities import persons
-from tillworks.models.star import DIMENSIONS, STAGES, STAGING, model_query, store_models
+from tillworks.models.star import DIMENSIONS, INLINE, STAGES, STAGING, TEMPORARY, model_query, store_models
+from tillworks.operators.partitioning import spread
+from tillworks.operators.results import literal_table
 from tillworks.operators.union import union_all
+from tillworks.quality.checks import check_table
+from tillworks.session import concurrently
 from tillworks.sinks.runs import RunLog, fingerprint
-from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.warehouse import TABLE, VIEW, Warehouse
 from tillworks.sources.tables import BASE_TABLE, read_table, table_path
 
 COUNTED_MODELS = (*STAGING, *DIMENSIONS, "fct_guest_checks")
 
+# The models of `materialize_models`, and how those are kept that needn't be tables.
+DECLARED_MODELS = ("raw_taxes", "raw_product", "raw_table", "dim_tax", "dim_product", "dim_table")
+KEPT_AS = {"raw_taxes": VIEW, "raw_product": INLINE, "raw_table": TEMPORARY}
+
 
 def build_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: str | None = None
@@ -34,6 +46,28 @@ def build_star_schema(
     return union_all(counts)
 
 
+def materialize_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kept_as: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load the base table into dataset `models`, build three dimensions on it, and list what a reader then finds.
+
+    `kept_as` changes how models are kept, by name: as a 'table', 'view', 'inline' or 'temporary' table.
+    """
+    warehouse = Warehouse(spark, output_dir, "models")
+    kinds = dict.fromkeys(DECLARED_MODELS, TABLE) | KEPT_AS | dict(kept_as or {})
+    base = warehouse.replace(BASE_TABLE, spread(read_table(spark, data_dir, BASE_TABLE)))
+    store_models(warehouse, base, kinds, kept_as=kinds)
+    reader = Warehouse(spark, warehouse.folder, warehouse.dataset)
+
+    def found(name: str) -> tuple:
+        rows, declared = reader.table(name), TABLE if kinds[name] == TEMPORARY else kinds[name]
+        [existence] = check_table(name, rows, checks=[])
+        return name, declared, reader.kind(name), existence.outcome, None if rows is None else rows.count()
+
+    schema = "model string, materialized string, table_type string, table_exists string, row_count bigint"
+    return literal_table(spark, concurrently(spark, (partial(found, name) for name in kinds)), schema)
+
+
 def _built(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> DataFrame:
     """Store the named models and return the last."""
     warehouse = Warehouse(spark, output_dir)
@@ -140,7 +174,7 @@ def report_employee_guest_checks(spark: SparkSession, data_dir: str, output_dir:
 
 def report_year_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Checks and revenue per calendar month."""
-    report = reports.monthly_revenue(facts.check_totals(read_table(spark, data_dir, BASE_TABLE)))
+    report = reports.monthly_revenue(facts.check_revenue(read_table(spark, data_dir, BASE_TABLE)))
     return Warehouse(spark, output_dir).replace("report_year_guest_checks", report)
 
 
@@ -150,6 +184,12 @@ def report_region_guest_checks(spark: SparkSession, data_dir: str, output_dir: s
     return Warehouse(spark, output_dir).replace("report_region_guest_checks", report)
 
 
+def check_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The audit trail: each version of each check with the time it was valid, marking changes made after closing."""
+    history = check_versions(read_table(spark, data_dir, BASE_TABLE), read_table(spark, data_dir, "check_updates"))
+    return Warehouse(spark, output_dir).replace("check_history", history)
+
+
 def resolve_employee_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group employee numbers that share record ids into persons, which repairs the dimension's duplicate keys."""
     return persons(read_table(spark, data_dir, BASE_TABLE))

@@ -118,17 +118,18 @@ FROM checks JOIN line_totals USING (guest_check_id) LEFT JOIN tax_totals USING (
 DESCRIBED_CHECKS = f"""
 WITH employees AS (
     SELECT employee_id, min(check_employee_id) AS check_employee_id, position FROM ({EMPLOYEE_DIMENSION}) GROUP BY ALL
-), named_tables AS (
-    SELECT table_id, first(table_name ORDER BY latest_guest_check_id DESC, table_name DESC NULLS LAST) AS table_name
-    FROM ({TABLE_DIMENSION}) GROUP BY ALL
+), seats AS (
+    WITH {CURRENT_ROWS} SELECT guest_check_id, tbl_name FROM checks
 )
-SELECT fact.*, date, hour, is_weekend, name AS restaurant_name, check_employee_id, position, avg_tax_rate, table_name
+SELECT fact.*, date, hour, is_weekend, if(fact.table_id IS NULL, NULL, tbl_name) AS table_name,
+    name AS restaurant_name, check_employee_id, position, avg_tax_rate, latest_guest_check_id AS latest_check_at_table
 FROM ({CHECK_FACT}) fact
 LEFT JOIN ({TIME_DIMENSION}) USING (datetime_id)
 LEFT JOIN ({RESTAURANT_DIMENSION}) USING (restaurant_id)
 LEFT JOIN employees USING (employee_id)
 LEFT JOIN ({TAX_DIMENSION}) USING (tax_id)
-LEFT JOIN named_tables USING (table_id)
+JOIN seats USING (guest_check_id)
+LEFT JOIN ({TABLE_DIMENSION}) t ON t.table_id = fact.table_id AND t.table_name IS NOT DISTINCT FROM tbl_name
 """
 
 LINE_FACT = f"""
@@ -175,6 +176,31 @@ SELECT region, count(*) AS num_guest_checks, sum(quantity)::DECIMAL(28,6) AS tot
 FROM checks JOIN line_totals USING (guest_check_id) LEFT JOIN stores USING (loc_ref) GROUP BY ALL
 """
 
+CHECK_VERSIONS = """
+WITH loaded AS (
+    SELECT guest_check_id, last_updated_utc, 'warehouse' AS source, max(COLUMNS(['loc_ref', 'clsd_flag', 'chk_ttl']))
+    FROM raw_guest_checks GROUP BY 1, 2
+), fed AS (
+    SELECT guest_check_id, last_updated_utc, 'feed' AS source, loc_ref, clsd_flag, chk_ttl
+    FROM check_updates ANTI JOIN loaded USING (guest_check_id, last_updated_utc)
+    QUALIFY row_number() OVER (PARTITION BY guest_check_id, last_updated_utc ORDER BY update_id DESC) = 1
+)
+SELECT guest_check_id, last_updated_utc AS valid_from, lead(last_updated_utc) OVER in_time AS valid_to,
+    row_number() OVER in_time AS version_no, source, loc_ref, clsd_flag, chk_ttl,
+    chk_ttl::DECIMAL(27,6) - lag(chk_ttl) OVER in_time AS total_change,
+    coalesce(bool_or(clsd_flag) OVER (in_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS after_close
+FROM (FROM loaded UNION ALL BY NAME FROM fed) WINDOW in_time AS (PARTITION BY guest_check_id ORDER BY last_updated_utc)
+"""
+
+DECLARED_MODELS_FOUND = f"""
+SELECT model, declared AS "materialized", table_type, if(table_type IS NULL, 'fail', 'pass') AS table_exists,
+    if(table_type IS NULL, NULL, row_count) AS row_count
+FROM ({MODEL_ROW_COUNTS}) JOIN (
+    VALUES ('raw_taxes', 'view', 'view'), ('raw_product', 'inline', NULL), ('raw_table', 'table', NULL),
+        ('dim_tax', 'table', 'table'), ('dim_product', 'table', 'table'), ('dim_table', 'table', 'table')
+) AS kept(model, declared, table_type) USING (model)
+"""
+
 PERSONS = """
 WITH RECURSIVE links AS (
     SELECT DISTINCT chk_emp_num AS number, chk_emp_id AS id FROM raw_guest_checks WHERE chk_emp_num IS NOT NULL

@@ -1,6 +1,7 @@
-"""Parquet data sets in partition folders, and two ways to replace parts of them."""
+"""Parquet data sets in partition folders, and ways to add to them and to replace parts of them."""
 
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import files
-from tillworks.functions.names import text_literal
 from tillworks.operators.joins import lookup
 from tillworks.operators.partitioning import clustered
 from tillworks.operators.results import collect_at_most
@@ -18,6 +18,13 @@ from tillworks.session import cached
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 MAX_FOLDERS = 1_000_000
+# The characters that Spark writes as %XX in the name of a folder.
+ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def _folder_name(column: str, value: object) -> str:
+    escaped = ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", "" if value is None else str(value))
+    return f"{column}={escaped or NULL_FOLDER}"
 
 
 @dataclass(frozen=True)
@@ -34,15 +41,30 @@ class LakeTable:
         """All rows. The declared schema keeps folder names like '0013' from turning into numbers."""
         return self._read(self.path) if files.exists(self.spark, self.path) else self._read()
 
+    def is_new(self) -> bool:
+        return not any(files.subfolders(self.spark, self.path))
+
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the folders that `rows` belong in. No other folder's files are opened.
+        """The stored rows of the folders that `rows` belong in, by such partition columns as they have.
 
-        The folders' names are collected to prune the scan; a write of `rows` has to list them anyway.
+        The folders are opened by their paths, so no others are even listed.
         """
-        folder = f"to_json(struct({', '.join(name for name in self.partition_by if name in rows.columns)}))"
-        found = collect_at_most(rows.selectExpr(folder).distinct(), MAX_FOLDERS, "folders in one write")
-        names = [text_literal(name) for (name,) in found]
-        return self.read().where(f"{folder} IN ({', '.join(names)})" if names else "false")
+        named = [name for name in self.partition_by if name in rows.columns]
+        levels = self.partition_by[: self.partition_by.index(named[-1]) + 1]
+
+        def pattern(folder: Row) -> str:
+            names = (_folder_name(name, folder[name]) if name in named else f"{name}=*" for name in levels)
+            return "/".join(names).replace("}", r"\}")
+
+        folders = [] if self.is_new() else self._folders_of(rows, named)
+        paths = files.matching(self.spark, self.path, sorted(set(map(pattern, folders))))
+        return files.read_parquet(self.spark, self.schema, *paths, basePath=self.path) if paths else self._read()
+
+    def add_missing(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose `key` their folders don't hold yet. No stored file is rewritten."""
+        if not self.is_new():
+            rows = rows.join(self.read_folders_of(rows).select(key).distinct(), key, "left_anti")
+        self._write(rows, "append")
 
     def replace_folders(self, rows: DataFrame, periods: DataFrame) -> None:
         """Make `rows` the whole content of the listed periods' folders, and leave all others alone.
@@ -51,7 +73,7 @@ class LakeTable:
         dynamic overwrite only replaces folders that get rows, so a period that loses one of its
         subfolders is written by itself, and nothing stale survives in it.
         """
-        if self._is_new():
+        if self.is_new():
             self._write(rows, "append")
             return
         with cached(rows):
@@ -64,19 +86,21 @@ class LakeTable:
                 others = others.where(~inside)
             self._write(others)
 
-    def replace_groups(self, rows: DataFrame, group_by: Sequence[str]) -> None:
+    def replace_groups(self, rows: DataFrame, group_by: Sequence[str], groups: DataFrame | None = None) -> None:
         """Within each folder, replace the groups (such as days) that `rows` has, and keep the others.
 
-        Folders without new rows aren't touched. For the others, the new and the surviving rows are
-        staged first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
+        `groups` may list the replaced groups with their partition columns, and so also some that become empty.
+        Other folders aren't touched. In the touched ones, the new and the surviving rows are staged
+        first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
         """
-        if self._is_new():
+        if self.is_new():
             self._write(rows, "append")
             return
         self.recover()
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             rows.write.parquet(f"{staged}/new")
-            groups = self._read(f"{staged}/new").select(*self.partition_by, *group_by).distinct()
+            groups = self._read(f"{staged}/new") if groups is None else groups
+            groups = groups.select(*self.partition_by, *group_by).distinct()
             # Once stored, the groups have a known size. If they are few, the kept rows needn't be shuffled.
             groups.write.parquet(f"{staged}/groups")
             groups = files.read_parquet(self.spark, groups.schema, f"{staged}/groups")
@@ -91,11 +115,20 @@ class LakeTable:
                 self._swap_in(staged)
 
     def _swap_in(self, staged: str) -> None:
-        self._write(self._read(f"{staged}/new", f"{staged}/kept"))
+        rows, folders = self._read(f"{staged}/new", f"{staged}/kept"), list(self.partition_by)
+        self._write(rows)
+        emptied = self._read(f"{staged}/groups").select(folders).subtract(rows.select(folders).distinct())
+        for folder in self._folders_of(emptied, folders):
+            if files.exists(self.spark, self._period_path(folder)):
+                self._write_period(rows.limit(0), folder)
         files.write_note(self.spark, f"{staged}/state", {"pending": False})
 
-    def _is_new(self) -> bool:
-        return not any(files.subfolders(self.spark, self.path))
+    def _folders_of(self, rows: DataFrame, columns: Sequence[str]) -> list[Row]:
+        """The folders' values are collected; a write of these rows has to list them anyway."""
+        return collect_at_most(rows.select(*columns).distinct(), MAX_FOLDERS, "folders in one write")
+
+    def _period_path(self, period: Row) -> str:
+        return "/".join([self.path, *(_folder_name(name, value) for name, value in period.asDict().items())])
 
     def _read(self, *paths: str) -> DataFrame:
         return files.read_parquet(self.spark, self.schema, *paths)
@@ -111,7 +144,6 @@ class LakeTable:
 
     def _write_period(self, rows: DataFrame, period: Row) -> None:
         values = period.asDict()
-        names = (f"{name}={NULL_FOLDER if value is None else value}" for name, value in values.items())
         subfolders = list(self.partition_by[len(values) :])
         writer = self._arranged(rows.drop(*values), subfolders).write.option("partitionOverwriteMode", "static")
-        writer.parquet("/".join([self.path, *names]), "overwrite", subfolders)
+        writer.parquet(self._period_path(period), "overwrite", subfolders)

@@ -1,28 +1,35 @@
-"""A dataset of catalog tables that are never seen half written."""
+"""A dataset of catalog tables and views that are never seen half written."""
 
+import json
 import logging
 import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks import files
 from tillworks.functions.names import quoted, text_literal
+from tillworks.operators.partitioning import clustered
+from tillworks.sinks.lake import LakeTable
 
 log = logging.getLogger(__name__)
 
-SLOTS = ("even", "odd")
+TABLE, VIEW = "table", "view"
+OTHER_SLOT = {"odd": "even", "even": "odd"}
 
 # Warehouses in different folders may use the same names in the one catalog.
-_catalog_lock = threading.Lock()
+_catalog_lock = threading.RLock()
 
 
 class Warehouse:
-    """The tables of one dataset, stored as Parquet in `<folder>/warehouse/<dataset>`.
+    """The tables and views of one dataset, stored in `<folder>/warehouse/<dataset>`.
 
-    Each table has two folders and is written to them in turn. The catalog moves to the new one only
-    when it is complete, so a stop leaves the earlier content whole, and a table can be rebuilt from
-    itself. The folders alone tell which is current: a session with an empty catalog finds them again.
+    Each table has two Parquet folders and is written to them in turn. A note says what a name stands
+    for, and changes only when a write is complete. So a stop leaves the earlier content whole, a table
+    can be rebuilt from itself, and a session with an empty catalog finds everything again.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, dataset: str = "retail"):
@@ -33,47 +40,100 @@ class Warehouse:
         self._opened: dict[str, DataFrame] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(dataset)} LOCATION {text_literal(self._location)}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content and return the stored table."""
-        generation = self._generation(name) + 1
-        slot = self._slot(name, generation)
-        rows.write.parquet(slot, mode="overwrite")
-        files.write_note(self.spark, f"{slot}/_generation", {"generation": generation})
-        log.info("stored %s.%s at %s", self.dataset, name, slot)
-        return self._publish(name, slot, rows.schema)
+        slot = OTHER_SLOT[self._note(name).get("slot", "even")]
+        arranged = clustered(rows, partition_by) if partition_by else rows
+        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._path(name)}/{slot}", "overwrite", list(partition_by))
+        log.info("stored %s.%s", self.dataset, name)
+        return self._change(name, kind=TABLE, slot=slot, schema=rows.schema.json(), partition_by=list(partition_by))
+
+    @contextmanager
+    def amending(self, name: str) -> Iterator[LakeTable]:
+        """The folders of a partitioned table, to change some of them in place and leave the others untouched."""
+        note = self._note(name)
+        if note.get("kind") != TABLE or not note["partition_by"]:
+            raise ValueError(f"{name} is no partitioned table")
+        folders = LakeTable(self.spark, f"{self._path(name)}/{note['slot']}", _schema(note), note["partition_by"])
+        folders.recover()
+        yield folders
+        self._register(name, note)
+
+    def view(self, name: str, query: str, reads: Sequence[str] = ()) -> DataFrame:
+        """Make `name` stand for a SQL query over the tables `reads`, written as their `full_name`."""
+        return self._change(name, kind=VIEW, query=query, reads=list(reads))
 
-    def table(self, name: str) -> DataFrame | None:
-        """The stored table, or None if it was never written to the end."""
-        if name not in self._opened and (generation := self._generation(name)):
-            self._publish(name, self._slot(name, generation))
-        return self._opened.get(name)
+    def drop(self, name: str) -> None:
+        """Make a table or view absent for all later readers. Its folders are reused if it is ever written again."""
+        self._change(name, kind=None)
 
-    def view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give a query a name for this session without storing its rows."""
-        rows.createOrReplaceTempView(quoted(name))
-        self._opened[name] = rows
-        return rows
+    def kind(self, name: str) -> str | None:
+        """TABLE, VIEW, or None if `name` was dropped or never written to the end."""
+        return self._note(name).get("kind")
 
-    def drop(self, name: str) -> None:
-        """Take a table out of the catalog. Its files stay, and `table` brings it back."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(name)}")
-        self._opened.pop(name, None)
+    def table(self, name: str) -> DataFrame | None:
+        """The stored table or the view's present rows, or None if `name` is absent."""
+        if name in self._opened:
+            return self._opened[name]
+        note = self._note(name)
+        return self._register(name, note) if note.get("kind") else None
 
-    def _full_name(self, name: str) -> str:
+    def full_name(self, name: str) -> str:
         return f"{quoted(self.dataset)}.{quoted(name)}"
 
-    def _slot(self, name: str, generation: int) -> str:
+    def _path(self, name: str) -> str:
         if not (name.isascii() and name.replace("_", "").isalnum()):
             raise ValueError(f"a table's name may only hold letters, digits and underscores; got {name!r}")
-        return f"{self._location}/{name}/{SLOTS[generation % 2]}"
+        return f"{self._location}/{name}"
 
-    def _generation(self, name: str) -> int:
-        """How many writes of the table have finished."""
-        notes = (files.read_note(self.spark, f"{self._slot(name, slot)}/_generation") for slot in range(len(SLOTS)))
-        return max((note["generation"] for note in notes if note), default=0)
+    def _note(self, name: str) -> dict[str, Any]:
+        return files.latest_note(self.spark, f"{self._path(name)}/_current")
 
-    def _publish(self, name: str, slot: str, schema: StructType | None = None) -> DataFrame:
+    def _change(self, name: str, **changes: Any) -> DataFrame | None:
+        note = self._note(name) | changes
+        files.publish_note(self.spark, f"{self._path(name)}/_current", note)
+        self._opened.pop(name, None)
+        return self._register(name, note)
+
+    def _listed_as(self, name: str) -> str | None:
+        """What the catalog holds under `name`: VIEW, the layout that a table was registered with, or None."""
+        if not self.spark.catalog.tableExists(self.full_name(name)):
+            return None
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)} ('layout')").collect()[0].value
+
+    def _register(self, name: str, note: dict[str, Any]) -> DataFrame | None:
+        """Bring the catalog in line with a note. A plain table that keeps its columns is never absent meanwhile."""
+        full_name, kind = self.full_name(name), note["kind"]
+        location = text_literal(f"{self._path(name)}/{note.get('slot')}")
+        layout = _table_layout(note) if kind == TABLE else kind
         with _catalog_lock:
-            self.drop(name)
-            self._opened[name] = self.spark.catalog.createTable(self._full_name(name), slot, "parquet", schema)
-        return self._opened[name]
+            listed = self._listed_as(name)
+            if listed and (listed != layout or kind == TABLE and note["partition_by"]):
+                self.spark.sql(f"DROP {VIEW if listed == VIEW else TABLE} {full_name}")
+                listed = None
+            if kind is None:
+                return None
+            properties = f"TBLPROPERTIES (layout = {text_literal(layout)})"
+            if kind == VIEW:
+                for read in note["reads"]:
+                    self._register(read, {"kind": None} | self._note(read))
+                self.spark.sql(f"CREATE OR REPLACE VIEW {full_name} {properties} AS {note['query']}")
+                return self.spark.table(full_name)
+            if listed:
+                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {location}")
+            else:
+                self.spark.sql(f"CREATE TABLE {full_name} {layout} LOCATION {location} {properties}")
+            if note["partition_by"]:
+                self.spark.catalog.recoverPartitions(full_name)
+            self._opened[name] = self.spark.table(full_name)
+            return self._opened[name]
+
+
+def _schema(note: dict[str, Any]) -> StructType:
+    return StructType.fromJson(json.loads(note["schema"]))
+
+
+def _table_layout(note: dict[str, Any]) -> str:
+    folders = ", ".join(map(quoted, note["partition_by"]))
+    return f"({_schema(note).toNullable().toDDL()}) USING parquet" + (f" PARTITIONED BY ({folders})" if folders else "")

@@ -1,17 +1,22 @@
 """The lake's layout within an output folder.
 
-    lake/raw/guest_checks/store=/year=/month=        flat rows of the exports
-    lake/raw/responses/endpoint=/bus_dt=             records of the API, sorted by store
-    lake/gold/<table>/year=/month=/store=            typed tables for analysts
-    lake/quarantine/<source>                         input that was refused, untouched
+    lake/raw/guest_checks/store=/year=/month=          flat rows of the exports
+    lake/raw/guest_checks_stream/store=/year=/month=   the same, as the stream lands them
+    lake/raw/responses/<endpoint>/bus_dt=              records of the API, sorted by store
+    lake/raw/response_pages/month=                     the response that is held of each page
+    lake/raw/archive/api=/year=/month=/store=          every response, untouched
+    lake/raw/archive_manifest/year=/month=             size and digest of each archived body
+    lake/gold/<table>/year=/month=/store=              typed tables for analysts
+    lake/quarantine/<source>                           input that was refused, untouched
 """
 
-from urllib.parse import quote
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import year_and_month
+from tillworks.operators.results import literal_table
 from tillworks.sinks.lake import NULL_FOLDER, LakeTable
 from tillworks.sources.schemas import FLAT_SCHEMA
 
@@ -27,35 +32,53 @@ def lake_path(output_dir: str, zone: str, name: str) -> str:
     return f"{output_dir}/lake/{zone}/{name}"
 
 
-def endpoint_path(output_dir: str, endpoint: str) -> str:
-    """Where an endpoint's records land; `records.read_records` reads them. Any name gives one safe folder."""
-    return lake_path(output_dir, "raw", f"responses/endpoint={quote(endpoint, safe='')}")
-
-
-def store_folder(store_column: str) -> Column:
-    """The name of a store's folder: its own, or a hash if that can't name a folder.
+def folder_label(column: str) -> Column:
+    """The folder for a store or an endpoint: its own name, or a hash if that can't name a folder.
 
     The exact name stays a column in the files, since a folder can't even tell an empty name from none.
     """
-    is_usable = (F.length(store_column) <= MAX_FOLDER_NAME) & (F.col(store_column) != NULL_FOLDER)
-    return F.when(is_usable, F.col(store_column)).otherwise(F.md5(store_column))
+    is_usable = (F.length(column) <= MAX_FOLDER_NAME) & ~F.col(column).contains("\0") & (F.col(column) != NULL_FOLDER)
+    return F.when(is_usable, F.nullif(column, F.lit(""))).otherwise(F.md5(column))
+
+
+def read_store(table: LakeTable, name: str | None, store_column: str = "loc_ref") -> DataFrame:
+    """The rows of the store with exactly this name, from its folders alone, whatever these are called."""
+    store = literal_table(table.spark, [(name,)], "name string").select(folder_label("name").alias("store"))
+    return table.read_folders_of(store).where(F.col(store_column).eqNullSafe(name))
 
 
 def check_lake(spark: SparkSession, output_dir: str) -> LakeTable:
-    """The flat rows of all exports that have been landed."""
+    """The flat rows of all exports that the batch jobs have landed."""
     schema = f"{FLAT_SCHEMA}, export_id bigint, store string, year int, month int"
     return LakeTable(spark, lake_path(output_dir, "raw", "guest_checks"), schema, CHECK_FOLDERS)
 
 
+def streamed_check_lake(spark: SparkSession, output_dir: str) -> LakeTable:
+    """The flat rows of all exports that the stream has landed."""
+    return replace(check_lake(spark, output_dir), path=lake_path(output_dir, "raw", "guest_checks_stream"))
+
+
 def with_check_folders(flat: DataFrame) -> DataFrame:
     """Add the CHECK_FOLDERS, dated by the export. An empty store counts as an unknown one."""
     named = flat.withColumn("loc_ref", F.expr("nullif(loc_ref, '')"))
-    return named.withColumns({"store": store_folder("loc_ref"), **year_and_month("cur_utc")})
+    return named.withColumns({"store": folder_label("loc_ref"), **year_and_month("cur_utc")})
+
+
+def _placed_in_gold(rows: DataFrame, output_dir: str, name: str, store_column: str) -> tuple[DataFrame, LakeTable]:
+    placed = rows.withColumn("store", folder_label(store_column))
+    return placed, LakeTable(rows.sparkSession, lake_path(output_dir, "gold", name), placed.schema, GOLD_FOLDERS)
 
 
 def replace_gold_months(rows: DataFrame, output_dir: str, name: str, store_column: str) -> DataFrame:
     """Replace the whole months of a gold table that `rows` fall into, and return the table as stored."""
-    placed = rows.withColumn("store", store_folder(store_column))
-    table = LakeTable(rows.sparkSession, lake_path(output_dir, "gold", name), placed.schema, GOLD_FOLDERS)
+    placed, table = _placed_in_gold(rows, output_dir, name, store_column)
     table.replace_folders(placed, placed.select("year", "month"))
     return table.read().select(*rows.columns)
+
+
+def replace_gold_days(rows: DataFrame, output_dir: str, name: str, store_column: str) -> DataFrame:
+    """Replace the whole business days of a gold table that `rows` fall into, and return the table as stored."""
+    placed, table = _placed_in_gold(rows.withColumns(year_and_month("bus_dt")), output_dir, name, store_column)
+    outdated = table.read_folders_of(placed.select("year", "month")).join(placed.select("bus_dt"), "bus_dt", "semi")
+    table.replace_groups(placed, ["bus_dt"], groups=placed.unionByName(outdated))
+    return table.read().select(*rows.columns)
