@@ -51,14 +51,14 @@ def _descend(search: Column, level: Column) -> Column:
     return F.when(F.size(search["waiting"]) > 0, deeper).otherwise(search)
 
 
-def _open_all_levels(nodes: DataFrame, kept: list[str]) -> DataFrame:
-    """Like `_open_one_level`, repeated within each row until no object is left."""
-    itself = F.expr("CAST(array(struct(keys, leaf)) AS array<struct<keys: array<string>, leaf: variant>>)")
+def leaves_of(value: Column, keys: Column | None = None) -> Column:
+    """All leaves of a variant as one list, each with its `keys`, which start with the given ones, and the `leaf`."""
+    node = F.struct(F.array() if keys is None else keys, value)
+    itself = F.array(node).cast("array<struct<keys: array<string>, leaf: variant>>")
     start = F.struct(F.slice(itself, 1, 0).alias("found"), itself.alias("waiting"))
     # A value can't be nested deeper than it has opening braces.
-    levels = F.expr("sequence(0, regexp_count(to_json(leaf), '[{]'))")
-    leaves = F.when(_is_leaf(F.col("leaf")), itself).otherwise(F.aggregate(levels, start, _descend)["found"])
-    return nodes.select(*kept, F.inline(leaves))
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(value), F.lit("[{]")))
+    return F.when(_is_leaf(value), itself).otherwise(F.aggregate(levels, start, _descend)["found"])
 
 
 def explode_leaves(table: DataFrame, column: str, usual_depth: int = 3) -> DataFrame:
@@ -71,4 +71,4 @@ def explode_leaves(table: DataFrame, column: str, usual_depth: int = 3) -> DataF
     nodes = table.selectExpr(*kept, "CAST(array() AS array<string>) AS keys", f"{quoted(column)} AS leaf")
     for _ in range(usual_depth):
         nodes = _open_one_level(nodes, kept)
-    return _open_all_levels(nodes, kept)
+    return nodes.select(*kept, F.inline(leaves_of(F.col("leaf"), F.col("keys"))))

@@ -1,82 +1,88 @@
-"""Landing the API's responses in the lake, and finding what still has to be fetched."""
+"""Landing and archiving the API's responses, and finding what still has to be fetched."""
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.documents import as_type
+from tillworks.files import output_folder
+from tillworks.functions.arithmetic import MONEY_SUM, money_sum
+from tillworks.functions.documents import as_type, fitting
 from tillworks.functions.names import text_list
-from tillworks.operators.results import collect_at_most
 from tillworks.operators.series import with_calendar
+from tillworks.operators.union import union_all
 from tillworks.plans.period import END_DAY, FIRST_DAY
-from tillworks.session import cached, concurrently
-from tillworks.sinks.lake import LakeTable
-from tillworks.sinks.records import discover_fields, land_records
+from tillworks.session import cached, checkpointed
+from tillworks.sinks.archive import ResponseArchive
+from tillworks.sinks.responses import ResponseLake
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sinks.zones import endpoint_path, lake_path
-from tillworks.sources.exports import flat_rows, parse_exports
+from tillworks.sources.exports import flat_rows, parse_exports, refused_exports
 from tillworks.sources.responses import (
+    AMOUNT_PATHS,
     ENDPOINTS,
     GUEST_CHECKS,
-    HAS_GOOD_STATUS,
     PAGE,
     REQUEST,
     counted_pages,
     numbered_records,
+    of_days,
     read_responses,
     record_leaves,
     with_records,
-    without_superseded,
 )
 from tillworks.sources.tables import read_table
 
 LANDING_NAME = "concat(replace(trim(BOTH '/' FROM endpoint), '/', '_'), '_', store_id, '_', bus_dt, '.parquet')"
 LEAF_TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 
-# Each endpoint gets a data set of its own, so more than this many point to broken input.
-MAX_ENDPOINTS = 1_000
-
-
-def _set_aside(judged: DataFrame, days: DataFrame, output_dir: str) -> None:
-    """Make the responses that aren't good the quarantine's content for these business days."""
-    reason = F.expr(f"if({HAS_GOOD_STATUS}, 'bad_body', 'bad_status')")
-    rejected = judged.where("NOT is_good").drop("is_good", "records").withColumn("reason", reason)
-    path = lake_path(output_dir, "quarantine", "responses")
-    LakeTable(judged.sparkSession, path, rejected.schema, ["bus_dt"]).replace_folders(rejected, days)
-
 
 def land_api_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Land each page's latest good response in its endpoint's data set, replacing these business days (default: all).
+    """Land the responses of these business days (default: all) in their endpoints' data sets.
+
+    Each page's latest good response replaces what was landed of that page, unless that is later still. Pages
+    without one stay as they are, and responses that aren't good are set aside. Returns what landed per request.
+    """
+    lake = ResponseLake(spark, output_folder(spark, output_dir))
+    pages = lake.land(of_days(read_responses(spark, data_dir), days), again=True)
+    landed = pages.groupBy(*REQUEST).agg(F.expr("count(*) AS pages"), F.expr("sum(records) AS records"))
+    return landed.selectExpr(*REQUEST, f"{LANDING_NAME} AS landing_name", "pages", "records")
+
+
+def land_and_list_pages(lake: ResponseLake, delivery: DataFrame) -> DataFrame:
+    """Land a delivery, and list every page of the lake with its `amount` and whether it was kept, replaced or added."""
+    landed = lake.land(delivery).selectExpr(*PAGE, "if(was_held, 'replaced', 'added') AS action")
+    values = union_all(lake.records(endpoint).read_field(*path.split(".")) for endpoint, path in AMOUNT_PATHS.items())
+    amounts = values.groupBy(*PAGE).agg(money_sum(fitting("value", MONEY_SUM)).alias("amount"))
+    pages = lake.ledger.read().join(amounts, list(PAGE), "left").join(landed, list(PAGE), "left")
+    return pages.select(*PAGE, "response_id", "records", "amount", "action").fillna({"action": "kept"})
+
+
+def land_refetched_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    endpoint: str | None = None,
+    store: str | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """Land refetched pages in an existing lake, all or those of one endpoint, store or day, and list the lake's pages.
 
-    Responses that aren't good are set aside. Returns the pages and records landed per request.
+    A failed retry, an older response and one that has landed before all change nothing.
     """
-    warehouse = Warehouse(spark, output_dir)
-    responses = read_responses(spark, data_dir)
-    if days is not None:
-        responses = responses.where(F.col("bus_dt").isin(list(days)))
-    endpoints = collect_at_most(responses.select("endpoint").distinct(), MAX_ENDPOINTS, "endpoints")
-    judged = with_records(responses).withColumn("body", F.expr("if(is_good, NULL, body)"))
-
-    with cached(without_superseded(judged)) as remaining:
-        pages = remaining.where("is_good")
-        records = numbered_records(pages, *PAGE, "response_id")
-        fields = discover_fields(records, by="endpoint")
-
-        def land(endpoint: str) -> None:
-            its = F.col("endpoint") == endpoint
-            path = endpoint_path(warehouse.folder, endpoint)
-            land_records(records.where(its), fields.get(endpoint, {}), responses.where(its).select("bus_dt"), path)
-
-        set_aside = partial(_set_aside, remaining, responses.select("bus_dt"), warehouse.folder)
-        concurrently(spark, [set_aside, *(partial(land, row.endpoint) for row in endpoints)])
-        landed = pages.groupBy(*REQUEST).agg(F.expr("count(*) AS pages"), F.expr("sum(size(records)) AS records"))
-        summary = landed.selectExpr(*REQUEST, f"{LANDING_NAME} AS landing_name", "pages", "records")
-        return warehouse.replace("last_api_landing", summary)
+    delivery = read_responses(spark, data_dir)
+    for column, wanted in zip(REQUEST, (endpoint, store, day)):
+        delivery = delivery if wanted is None else delivery.where(F.col(column) == wanted)
+    return land_and_list_pages(ResponseLake(spark, output_folder(spark, output_dir)), delivery)
+
+
+def archive_raw_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add every response, failed ones too, untouched to the archive, and return the archive's whole manifest."""
+    archive = ResponseArchive(spark, output_folder(spark, output_dir))
+    archive.add(read_responses(spark, data_dir))
+    return archive.manifest()
 
 
 def normalize_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +96,20 @@ def normalize_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_leaves(records).select("response_id", "record_no", path, "kind", *values, "list_length")
 
 
-def flatten_api_guest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks that were fetched from the API as flat rows, to fill in for exports that never came.
+def flatten_api_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All checks that were fetched from the API, as flat rows like those of the exports.
 
-    Each page's latest good response is read like an export, and one that would be refused gives no rows.
+    Each record of a page's latest good response is read like an export. Those that would be refused are
+    kept with their reason in table `quarantined_api_checks`.
     """
     pages = counted_pages(with_records(read_responses(spark, data_dir, GUEST_CHECKS)))
-    flat = flat_rows(parse_exports(pages.selectExpr("response_id AS export_id", "body")))
-    return flat.withColumnRenamed("export_id", "response_id")
+    # Records are cut from the text, because the order of a check's keys decides which list holds its taxes.
+    texts = r"if(body RLIKE r'^\s*\[', from_json(body, 'array<string>'), array(body))"
+    documents = pages.selectExpr("response_id AS export_id", *PAGE, f"posexplode({texts}) AS (record_no, body)")
+    with cached(parse_exports(documents.withColumn("record_no", F.expr("record_no + 1")))) as parsed:
+        refused = refused_exports(parsed).withColumnRenamed("export_id", "response_id")
+        Warehouse(spark, output_dir).replace("quarantined_api_checks", refused)
+        return checkpointed(flat_rows(parsed).withColumnRenamed("export_id", "response_id"))
 
 
 def refetch_missing_responses(

@@ -46,3 +46,9 @@ SELECT endpoint, store_id, bus_dt, if(tries IS NULL, 'never_requested', 'failed_
     coalesce(failed, 0) AS failed_pages, coalesce(tries, 0) AS attempts
 FROM expected LEFT JOIN made USING (endpoint, store_id, bus_dt) WHERE tries IS NULL OR failed > 0
 """
+
+ARCHIVE_MANIFEST = """
+SELECT response_id, endpoint, year(bus_dt)::INT AS year, month(bus_dt)::INT AS month, store_id, bus_dt, page_token,
+    fetched_at, http_status, strlen(body) AS body_bytes, sha256(body) AS body_sha256
+FROM api_responses
+"""

@@ -1,8 +1,9 @@
 """The lake's gold zone: typed tables in folders by year, month and store.
 
-A job writes all months, or with `since` that day's month and the later ones. A rerun replaces the months it writes.
+A monthly job writes all months, or with `since` that day's month and the later ones. A rerun replaces what it writes.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from tillworks.files import output_folder
 from tillworks.functions.arithmetic import money_total
 from tillworks.functions.dates import year_and_month
+from tillworks.models.daily_close import daily_closes, with_figures
 from tillworks.models.versions import current_checks
-from tillworks.sinks.zones import replace_gold_months
-from tillworks.sources.responses import INVOICE_SCHEMA, INVOICES, read_responses, typed_records
+from tillworks.session import cached, checkpointed
+from tillworks.sinks.responses import ResponseLake
+from tillworks.sinks.zones import replace_gold_days, replace_gold_months
+from tillworks.sources.responses import ENDPOINTS, INVOICE_SCHEMA, INVOICES, of_days, read_responses, typed_records
 from tillworks.sources.tables import BASE_TABLE, read_table
 
 
@@ -46,3 +50,18 @@ def gold_store_revenue(
         money_total("pay_ttl").alias("paid"),
     )
     return replace_gold_months(rows, output_folder(spark, output_dir), "revenue", store_column="loc_ref")
+
+
+def responses_to_daily_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Each store's sales, invoices, payments, chargebacks and cash on these business days (default: all).
+
+    A figure is null if its endpoint gave no good page, and `is_complete` tells whether nothing is missing.
+    Responses that aren't good are set aside. Other days of the gold table stay.
+    """
+    folder = output_folder(spark, output_dir)
+    with cached(with_figures(of_days(read_responses(spark, data_dir, *ENDPOINTS), days))) as figured:
+        closes = checkpointed(daily_closes(figured))
+        ResponseLake(spark, folder).set_aside(figured.where("NOT is_good"))
+    return replace_gold_days(closes, folder, "daily_close", store_column="store_id")

@@ -1,6 +1,7 @@
 """What the jobs in `gold` return, in plain SQL."""
 
-from tillworks.plans.shared_sql import COUNTED_RECORDS, CURRENT_ROWS
+from tillworks.plans.shared_sql import COUNTED_RECORDS, CURRENT_ROWS, JSON_NUMBER
+from tillworks.sources.responses import CASH_MANAGEMENT, CHARGEBACKS, ENDPOINTS, GUEST_CHECKS, INVOICES, TRANSACTIONS
 
 FISCAL_INVOICES = f"""
 WITH {COUNTED_RECORDS}
@@ -20,3 +21,32 @@ SELECT loc_ref, year(opn_bus_dt)::INT AS year, month(opn_bus_dt)::INT AS month,
     coalesce(sum(dsc_ttl), 0)::DECIMAL(28,6) AS discounts, coalesce(sum(pay_ttl), 0)::DECIMAL(28,6) AS paid
 FROM checks GROUP BY ALL
 """
+
+
+def _daily_sum(endpoint: str, path: str, objects: str = "record", where: str = "true") -> str:
+    its_day = f"endpoint = '{endpoint}' AND store_id = days.store_id AND bus_dt = days.bus_dt"
+    items = f"SELECT {objects} AS item FROM records WHERE {its_day} AND {where}"
+    total = f"SELECT coalesce(sum({JSON_NUMBER.format('item', path)}), 0) FROM ({items})"
+    return f"if(list_contains(arrived, '{endpoint}'), ({total}), NULL)::DECIMAL(28,6)"
+
+
+DAILY_CLOSES = f"""
+WITH {COUNTED_RECORDS}, pages AS (
+    SELECT endpoint, store_id, bus_dt, page_token, count(elements) > 0 AS is_good
+    FROM responses WHERE endpoint IN {ENDPOINTS} GROUP BY ALL
+), days AS (
+    SELECT store_id, bus_dt, list(DISTINCT endpoint) FILTER (is_good) AS arrived,
+        count(*) FILTER (NOT is_good) AS failed
+    FROM pages GROUP BY ALL
+)
+SELECT store_id, bus_dt,
+    {_daily_sum(GUEST_CHECKS, "$.chkTtl", objects="unnest(record -> '$.guestChecks[*]')")} AS sales,
+    {_daily_sum(INVOICES, "$.totals.gross", where="(record ->> 'status') = 'issued'")} AS invoiced,
+    {_daily_sum(TRANSACTIONS, "$.payment.amount")} AS paid,
+    {_daily_sum(CHARGEBACKS, "$.amount")} AS charged_back,
+    {_daily_sum(CASH_MANAGEMENT, "$.drawer.counted.opening")} AS cash_opening,
+    {_daily_sum(CASH_MANAGEMENT, "$.drawer.counted.closing")} AS cash_closing,
+    {_daily_sum(CASH_MANAGEMENT, "$.amount", objects="unnest(record -> '$.movements[*]')")} AS cash_moved,
+    failed AS failed_pages, failed = 0 AND len(arrived) = 5 AS is_complete
+FROM days
+"""

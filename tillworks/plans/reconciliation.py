@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import MONEY_SUM, money_sum, money_total, safe_divide, safe_subtract
 from tillworks.functions.dates import year_and_month
-from tillworks.models.versions import CHECK, LINE, current_checks, version_parts, with_totals
+from tillworks.models.versions import CHECK, current_checks, current_checks_with_totals
+from tillworks.operators.joins import broadcast_if_small, lookup
+from tillworks.session import checkpointed
 from tillworks.sources.responses import (
     CHARGEBACK_SCHEMA,
     CHARGEBACKS,
@@ -14,6 +16,7 @@ from tillworks.sources.responses import (
     TRANSACTION_SCHEMA,
     TRANSACTIONS,
     read_responses,
+    typed_pages,
     typed_records,
 )
 from tillworks.sources.tables import BASE_TABLE, read_table
@@ -28,6 +31,7 @@ INVOICE_FINDING = """CASE
 END"""
 PAYMENT_FINDING = """CASE
     WHEN version IS NULL THEN 'no_check'
+    WHEN num_transactions IS NULL THEN if(is_fetched, 'no_transaction', 'not_fetched')
     WHEN transacted IS DISTINCT FROM pay_ttl THEN 'amount_differs'
     WHEN NOT all_settled THEN 'unsettled'
 END"""
@@ -36,8 +40,8 @@ END"""
 def reconcile_check_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose total is more than a cent away from their lines, or from what was paid and is due."""
     flat = read_table(spark, data_dir, BASE_TABLE)
-    checks = current_checks(flat, "loc_ref", "chk_ttl", "pay_ttl", "bal_due_ttl")
-    gaps = with_totals(checks, version_parts(flat, LINE, "dsp_ttl"), lines_total=money_total("dsp_ttl")).select(
+    fields = "loc_ref", "chk_ttl", "pay_ttl", "bal_due_ttl"
+    gaps = current_checks_with_totals(flat, fields, ["dsp_ttl"], lines_total=money_total("dsp_ttl")).select(
         CHECK,
         "loc_ref",
         "chk_ttl",
@@ -63,16 +67,23 @@ def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose transactions don't add up to what the till took or haven't settled, and those that no till knows.
 
-    A check without any transaction is no finding, as cash leaves none.
+    A closed and paid check without any transaction is 'no_transaction' if all requested pages of its store's
+    business day arrived. Otherwise it is 'not_fetched', and the extraction should be repeated first.
     """
-    transactions = typed_records(read_responses(spark, data_dir, TRANSACTIONS), TRANSACTION_SCHEMA).dropna(subset=CHECK)
+    pages = checkpointed(typed_pages(read_responses(spark, data_dir, TRANSACTIONS), TRANSACTION_SCHEMA))
+    transactions = pages.select(F.inline("typed")).dropna(subset=CHECK)
     payments = transactions.groupBy(CHECK).agg(
         F.count("*").alias("num_transactions"),
         money_sum("payment").alias("transacted"),
         F.expr("every(settled IS TRUE) AS all_settled"),
     )
-    matched = payments.join(current_checks(read_table(spark, data_dir, BASE_TABLE), "pay_ttl"), CHECK, "left")
-    judged = matched.selectExpr(CHECK, f"{PAYMENT_FINDING} AS finding", "num_transactions", "transacted", "pay_ttl")
+    store_day = ["loc_ref", "opn_bus_dt"]
+    fetched = pages.groupBy("store_id", "bus_dt").agg(F.every("is_good")).toDF(*store_day, "is_fetched")
+    checks = current_checks(read_table(spark, data_dir, BASE_TABLE), *store_day, "clsd_flag", "pay_ttl")
+    matched = payments.join(checks, CHECK, "full").where("num_transactions IS NOT NULL OR clsd_flag AND pay_ttl != 0")
+    judged = lookup(matched, broadcast_if_small(fetched), store_day).selectExpr(
+        CHECK, f"{PAYMENT_FINDING} AS finding", "nvl(num_transactions, 0) AS num_transactions", "transacted", "pay_ttl"
+    )
     return judged.where("finding IS NOT NULL")
 
 

@@ -29,12 +29,19 @@ WITH {COUNTED_RECORDS}, {CURRENT_ROWS}, payments AS (
         sum(try_cast(record ->> '$.payment.amount' AS DECIMAL(18,6)))::DECIMAL(28,6) AS transacted,
         bool_and((record ->> 'settled') IS NOT DISTINCT FROM 'true') AS all_settled
     FROM records WHERE endpoint = '/trans/getTransactions' AND guest_check_id IS NOT NULL GROUP BY 1
+), fetched AS (
+    SELECT store_id, bus_dt AS day, count(DISTINCT page_token) AS requested,
+        count(DISTINCT page_token) FILTER (elements IS NOT NULL) AS arrived
+    FROM responses WHERE endpoint = '/trans/getTransactions' GROUP BY ALL
 )
-SELECT p.guest_check_id, CASE
-        WHEN c.guest_check_id IS NULL THEN 'no_check' WHEN transacted IS DISTINCT FROM pay_ttl THEN 'amount_differs'
-        WHEN NOT all_settled THEN 'unsettled'
-    END AS finding, num_transactions, transacted, pay_ttl
-FROM payments p LEFT JOIN checks c ON c.guest_check_id = p.guest_check_id WHERE finding IS NOT NULL
+SELECT guest_check_id, CASE
+        WHEN last_updated_utc IS NULL THEN 'no_check'
+        WHEN payments.num_transactions IS NULL
+            THEN if(clsd_flag AND pay_ttl != 0, if(requested = arrived, 'no_transaction', 'not_fetched'), NULL)
+        WHEN transacted IS DISTINCT FROM pay_ttl THEN 'amount_differs' WHEN NOT all_settled THEN 'unsettled'
+    END AS finding, coalesce(payments.num_transactions, 0) AS num_transactions, transacted, pay_ttl
+FROM payments FULL JOIN checks USING (guest_check_id) LEFT JOIN fetched ON store_id = loc_ref AND day = opn_bus_dt
+WHERE finding IS NOT NULL
 """
 
 CHARGEBACK_RATES = f"""

@@ -42,7 +42,8 @@ bodies AS MATERIALIZED (
     FROM (SELECT export_id, coalesce(json_keys(object), []) AS present, unnest(mandatory) AS wanted FROM objects)
     WHERE NOT list_contains(present, wanted) GROUP BY 1
 ), judged AS MATERIALIZED (
-    SELECT export_id, received_at, missing_keys, nullif(doc ->> 'locRef', '') AS loc_ref,
+    SELECT export_id, received_at, missing_keys,
+        if(json_type(doc, '$.locRef') = 'VARCHAR', nullif(doc ->> 'locRef', ''), NULL) AS loc_ref,
         try_cast(regexp_extract(doc ->> 'curUTC', '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS cur_utc,
         CASE
             WHEN doc IS NULL THEN 'not_json_object'
@@ -95,3 +96,7 @@ winners AS (
     SELECT *, min(received_at) OVER (PARTITION BY guest_check_id) AS first_received_at FROM check_updates
     QUALIFY row_number() OVER (PARTITION BY guest_check_id ORDER BY last_updated_utc DESC, update_id DESC) = 1
 )"""
+
+# The number at a path of a JSON value, or null if something else is there.
+JSON_NUMBER = """CASE WHEN json_type({0}, '{1}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    THEN try_cast({0} ->> '{1}' AS DECIMAL(28,6)) END"""

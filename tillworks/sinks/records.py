@@ -1,10 +1,11 @@
 """Landing JSON records of unknown shape as a Parquet data set with dotted columns.
 
-The columns are found in the records themselves. A list becomes a list of texts, with objects in it
-as JSON. A column that the data set already has never changes its type, so days landed at different
-times can always be read together.
+The columns are found in the records themselves, and a list stays whole. Every value is stored as a
+variant, exactly as it was sent, so a field keeps its one column however its type drifts. Reading gives
+each column the narrowest type that holds all its values without loss.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -13,109 +14,126 @@ from pyspark.sql import functions as F
 
 from tillworks import files
 from tillworks.functions.documents import as_object, as_type, member
-from tillworks.functions.names import quoted
-from tillworks.operators.results import collect_at_most
+from tillworks.functions.names import quoted, text_literal
+from tillworks.operators.nested import leaves_of
 from tillworks.sinks.lake import LakeTable
 from tillworks.sources.responses import record_leaves
 
 # The columns that tell where a landed record came from.
 ORIGIN_TYPES = {
+    "endpoint": "string",
     "store_id": "string",
     "bus_dt": "date",
     "page_token": "string",
     "response_id": "bigint",
     "record_no": "int",
 }
-LEAF_TYPE = """CASE kind
-    WHEN 'number' THEN if(schema_of_variant(leaf) = 'BIGINT', 'bigint', 'double')
-    WHEN 'list' THEN 'array<string>'
-    WHEN 'null' THEN 'void'
-    ELSE kind
+# A data set gets this many columns of its own. Leaves beyond them, as of free-form objects, share one column.
+MAX_COLUMNS = 200
+OTHER_FIELDS, OTHER_FIELDS_TYPE = "other_fields", "array<struct<keys: array<string>, leaf: variant>>"
+
+FRACTION = "decimal(38,18)"
+_FITS_FRACTION = "int(regexp_extract(type, '([0-9]+),', 1)) - scale <= 20 AND scale <= 18"
+LEAF_TYPE = f"""CASE
+    WHEN kind = 'list' THEN 'array<variant>'
+    WHEN type LIKE 'DECIMAL%' THEN if({_FITS_FRACTION}, '{FRACTION}', 'variant')
+    ELSE lower(type)
 END"""
-MAX_FIELDS = 10_000
 
-FieldTypes = Mapping[tuple[str, ...], str]
+FieldTypes = Mapping[tuple[str, ...], Sequence[str]]
 
 
 class LandedColumn(NamedTuple):
-    """A column of the data set, and the `keys` that lead to its value in a record."""
+    """A column of the data set, the `keys` that lead to its value in a record, and all `types` seen there."""
 
     name: str
     keys: list[str]
-    type: str
+    types: list[str]
 
     def from_record(self) -> Column:
-        """The value in column `record`. Keys that a JSON path can't spell are looked up in a map."""
+        """The leaf in column `record`. Keys that a JSON path can't spell are looked up in a map."""
         if all(key.isascii() and key.isalnum() for key in self.keys):
-            return member("record", ".".join(self.keys), self.type).alias(self.name)
+            return member("record", ".".join(self.keys)).alias(self.name)
         value = F.col("record")
         for key in self.keys:
             value = as_object(value)[key]
-        return as_type(value, self.type).alias(self.name)
+        return value.alias(self.name)
 
+    def typed(self) -> Column:
+        """The stored values in a type that holds them all. Only a variant holds both numbers and text."""
+        types = set(self.types) - {"void"} - ({"bigint"} if FRACTION in self.types else set())
+        return as_type(quoted(self.name), types.pop() if len(types) == 1 else "variant").alias(self.name)
 
-def _common_type(one: str, other: str) -> str:
-    """The narrowest type that holds values of both types. Text holds anything."""
-    types = {one, other} - {"void"}
-    if len(types) > 1:
-        return "double" if types == {"bigint", "double"} else "string"
-    return types.pop() if types else "void"
 
-
-def discover_fields(records: DataFrame, by: str) -> dict[str, FieldTypes]:
-    """For each value of column `by`, the key paths of its records' leaves and a type that holds them.
+def discover_fields(records: DataFrame, by: str) -> DataFrame:
+    """For each value of column `by`, the `keys` of each leaf, its `types`, and how many `records` have it.
 
     Records come in few shapes, so only one record of each shape is taken apart.
     """
-    shapes = records.groupBy(by, F.schema_of_variant("record")).agg(F.any_value("record").alias("record"))
-    found = record_leaves(shapes.select(by, "record")).selectExpr(by, "keys", LEAF_TYPE).distinct()
-    fields: dict[str, dict] = {}
-    for group, keys, kind in sorted(collect_at_most(found, MAX_FIELDS, "fields; normalise the records into rows")):
-        types = fields.setdefault(group, {})
-        types[tuple(keys)] = _common_type(kind, types.get(tuple(keys), "void"))
-    return fields
-
-
-def _new_columns(known: Sequence[LandedColumn], fields: FieldTypes) -> list[LandedColumn]:
-    """A column for each field that no known column can hold. A name that is taken gets a number."""
-    taken = {name.lower() for name in (*ORIGIN_TYPES, *(column.name for column in known))}
-    added = []
-    for keys, kind in fields.items():
-        if any(column.keys == list(keys) and _common_type(kind, column.type) == column.type for column in known):
-            continue
+    shapes = records.groupBy(by, F.schema_of_variant("record")).agg(
+        F.any_value("record").alias("record"), F.count("*").alias("records")
+    )
+    leaves = record_leaves(shapes.select(by, "records", "record")).selectExpr("*", "schema_of_variant(leaf) AS type")
+    scaled = leaves.selectExpr("*", "try_cast(regexp_extract(type, ',([0-9]+)', 1) AS int) AS scale")
+    return scaled.groupBy(by, "keys").agg(F.expr(f"collect_set({LEAF_TYPE}) AS types"), F.expr("sum(records) records"))
+
+
+class RecordSet:
+    """The data set at `path`. Days are folders and stores are sorted within the files, so filters on both skip data."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        note = files.latest_note(spark, f"{path}/_columns")
+        self._columns = [LandedColumn(*column) for column in note.get("columns", [])]
+
+    def _table(self) -> LakeTable:
+        types = ORIGIN_TYPES | {column.name: "variant" for column in self._columns} | {OTHER_FIELDS: OTHER_FIELDS_TYPE}
+        schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
+        return LakeTable(self._spark, self._path, schema, partition_by=["bus_dt"], sort_by=["endpoint", "store_id"])
+
+    def _has_column(self, keys: Column) -> Column:
+        paths = (F.expr(f"array({', '.join(map(text_literal, column.keys))})") for column in self._columns)
+        return keys.isin(*paths) if self._columns else F.lit(False)
+
+    def _free_name(self, keys: list[str]) -> str:
+        """The dotted path, with a number if another column has that name in any case."""
+        taken = {name.lower() for name in ("", OTHER_FIELDS, *ORIGIN_TYPES, *(column.name for column in self._columns))}
         name, number = ".".join(keys), 1
-        while not name or name.lower() in taken:
+        while name.lower() in taken:
             number += 1
             name = f"{'.'.join(keys)}_{number}"
-        taken.add(name.lower())
-        added.append(LandedColumn(name, list(keys), "string" if kind == "void" else kind))
-    return added
-
-
-def _known_columns(spark: SparkSession, path: str) -> list[LandedColumn]:
-    return [LandedColumn(*column) for column in files.latest_note(spark, f"{path}/_columns").get("columns", [])]
-
-
-def _data_set(spark: SparkSession, path: str, columns: Sequence[LandedColumn]) -> LakeTable:
-    types = ORIGIN_TYPES | {column.name: column.type for column in columns}
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-    return LakeTable(spark, path, schema, partition_by=["bus_dt"], sort_by=["store_id"])
-
-
-def land_records(records: DataFrame, fields: FieldTypes, days: DataFrame, path: str) -> None:
-    """Make `records` the content of the given business days of the data set at `path`.
-
-    Days are folders, and stores are sorted within the files, so a filter on either skips the rest.
-    """
-    spark = records.sparkSession
-    columns = _known_columns(spark, path)
-    if added := _new_columns(columns, fields):
-        columns += added
-        files.publish_note(spark, f"{path}/_columns", {"columns": columns})
-    rows = records.select(*ORIGIN_TYPES, *(column.from_record() for column in columns))
-    _data_set(spark, path, columns).replace_folders(rows, days)
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """A landed data set with all its columns; those added later are null on earlier days."""
-    return _data_set(spark, path, _known_columns(spark, path)).read()
+        return name
+
+    def _take_in(self, fields: DataFrame) -> bool:
+        """Note the new types of known fields and give columns to the commonest new ones. Tells if any are left over."""
+        ranked = fields.orderBy(self._has_column(F.col("keys")).desc(), F.desc("records"), "keys")
+        found, before = ranked.select("keys", "types").take(MAX_COLUMNS + 1), json.dumps(self._columns)
+        known, has_surplus = {tuple(column.keys): column for column in self._columns}, False
+        for keys, types in found:
+            if column := known.get(tuple(keys)):
+                column.types.extend(sorted(set(types) - set(column.types)))
+            elif len(self._columns) < MAX_COLUMNS:
+                self._columns.append(LandedColumn(self._free_name(keys), keys, sorted(types)))
+            else:
+                has_surplus = True
+        if json.dumps(self._columns) != before:
+            files.publish_note(self._spark, f"{self._path}/_columns", {"columns": self._columns})
+        return has_surplus
+
+    def replace_pages(self, pages: DataFrame, records: DataFrame, fields: DataFrame) -> None:
+        """Make `records`, whose `discover_fields` are given, the content of these pages. All other pages stay."""
+        has_surplus = self._take_in(fields)
+        surplus = F.filter(leaves_of(F.col("record")), lambda leaf: ~self._has_column(leaf["keys"]))
+        others = (surplus if has_surplus else F.lit(None)).cast(OTHER_FIELDS_TYPE).alias(OTHER_FIELDS)
+        rows = records.select(*ORIGIN_TYPES, *(column.from_record() for column in self._columns), others)
+        self._table().replace_groups(rows, ["endpoint", "store_id", "page_token"], groups=pages)
+
+    def read(self) -> DataFrame:
+        """All records with typed columns. Columns that were added later are null on earlier days."""
+        return self._table().read().select(*ORIGIN_TYPES, *(column.typed() for column in self._columns), OTHER_FIELDS)
+
+    def read_field(self, *keys: str) -> DataFrame:
+        """Each record's origin with one field's `value` as a variant, whether or not it has a column."""
+        own = [F.col(quoted(column.name)) for column in self._columns if column.keys == list(keys)]
+        shared = F.get(F.filter(OTHER_FIELDS, lambda leaf: leaf["keys"] == F.lit(list(keys))), 0)["leaf"]
+        return self._table().read().select(*ORIGIN_TYPES, (own[0] if own else shared).alias("value"))

@@ -1,7 +1,7 @@
 """The stores' JSON exports: reading, validating and flattening them.
 
-Everything here works row by row without a shuffle, on batches and streams alike. An export is judged
-by its outline, which shows absent and unexpected keys; its values are read with the declared schema.
+Everything here works row by row without a shuffle, on batches and streams alike. A body is parsed
+once. It is judged by its outline, which shows absent and unexpected keys, and read in the declared schema.
 """
 
 from collections.abc import Iterable
@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks import files
 from tillworks.functions.documents import (
-    allow_repeated_keys,
     as_type,
-    calendar_value,
     content,
     fitting,
     outline,
@@ -22,6 +20,7 @@ from tillworks.functions.documents import (
 from tillworks.functions.names import quoted, text_list
 from tillworks.operators.columns import columns_except, with_computed
 from tillworks.operators.partitioning import spread
+from tillworks.session import prepare_for_json
 from tillworks.sources.schemas import (
     CHECK_FIELDS,
     DAY,
@@ -29,11 +28,9 @@ from tillworks.sources.schemas import (
     LINE_FIELDS,
     LINE_OBJECT_FIELDS,
     MENU_ITEM_FIELDS,
-    MONEY,
     NOT_PROVIDED,
     TAX_FIELDS,
     TEXT,
-    TIME,
     Field,
 )
 from tillworks.sources.tables import read_documents, read_table, table_path
@@ -48,21 +45,18 @@ MANDATORY_KEYS = {
 # The keys by which a list of taxes is recognised, whatever it is called.
 TAX_SIGNATURE = ["taxNum", "txblSlsTtl", "taxCollTtl"]
 
-# The JSON reader would take "2025" for a date and "12,50" for 1250. Values of these types are
-# read as another type, and converted when the rows are flattened.
-READ_AS = {DAY: TEXT, TIME: TEXT, MONEY: "variant"}
-CONVERSIONS = {DAY: calendar_value, TIME: calendar_value, MONEY: fitting}
 
+def _as_sent(*fields: Field) -> str:
+    """A schema that leaves the fields' values as they were sent, as a cast would take "12" or 3.7 for a number."""
+    return ", ".join(f"{field.key} variant" for field in fields)
 
-def _json_schema(*fields: Field) -> str:
-    return ", ".join(f"{field.key} {READ_AS.get(field.type, field.type)}" for field in fields)
 
-
-MENU_ITEM_SCHEMA = _json_schema(*MENU_ITEM_FIELDS, *LINE_OBJECT_FIELDS)
-LINE_SCHEMA = f"{_json_schema(*LINE_FIELDS, *LINE_OBJECT_FIELDS)}, menuItem struct<{MENU_ITEM_SCHEMA}>"
-CHECK_SCHEMA = f"{_json_schema(*CHECK_FIELDS)}, detailLines array<struct<{LINE_SCHEMA}>>"
-EXPORT_SCHEMA = f"locRef string, guestChecks array<struct<{CHECK_SCHEMA}>>"
-TAX_LIST_SCHEMA = f"array<struct<{', '.join(f'{field.key} variant' for field in TAX_FIELDS)}>>"
+OBJECTS_AS_TEXT = ", ".join(f"{field.key} string" for field in LINE_OBJECT_FIELDS)
+MENU_ITEM_SCHEMA = f"{_as_sent(*MENU_ITEM_FIELDS)}, {OBJECTS_AS_TEXT}"
+LINE_SCHEMA = f"{_as_sent(*LINE_FIELDS)}, {OBJECTS_AS_TEXT}, menuItem struct<{MENU_ITEM_SCHEMA}>"
+CHECK_SCHEMA = f"{_as_sent(*CHECK_FIELDS)}, detailLines array<struct<{LINE_SCHEMA}>>"
+EXPORT_SCHEMA = f"struct<locRef variant, guestChecks array<struct<{CHECK_SCHEMA}>>>"
+TAX_LIST_SCHEMA = f"array<struct<{_as_sent(*TAX_FIELDS)}>>"
 
 
 def exports_location(spark: SparkSession, data_dir: str) -> str:
@@ -73,6 +67,7 @@ def exports_location(spark: SparkSession, data_dir: str) -> str:
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports at `exports_location`. A table is spread over the cores, since parsing is the costly part."""
+    prepare_for_json(spark)
     location = exports_location(spark, data_dir)
     if location == table_path(data_dir, "check_exports"):
         return spread(read_table(spark, data_dir, "check_exports"))
@@ -82,7 +77,6 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_outlines(exports: DataFrame) -> DataFrame:
     """Add the parsed `document` and, as `root`, `check` and `line`, the outlines of the objects at each level."""
-    allow_repeated_keys(exports.sparkSession)
     parsed = with_computed(exports, document=parse_document("body"))
     outlined = with_computed(parsed, root=F.array(outline("document", depth=4)))
     checks = F.coalesce(F.col("root")[0]["guestChecks"], F.array())
@@ -173,7 +167,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         "reason",
         "missing_keys",
         "cur_utc",
-        F.from_json(F.expr("if(reason IS NULL, body, NULL)"), EXPORT_SCHEMA).alias("typed"),
+        content(F.expr("if(reason IS NULL, document, NULL)"), EXPORT_SCHEMA).alias("typed"),
         "taxes",
     )
 
@@ -184,10 +178,8 @@ def refused_exports(parsed: DataFrame) -> DataFrame:
 
 
 def _opened(rows: DataFrame, parent: str, fields: Iterable[Field]) -> DataFrame:
-    """Add the fields of the struct `parent` as flat columns."""
-    fields = list(fields)
-    renamed = rows.selectExpr("*", *(f"{parent}.{field.key} AS {field.column}" for field in fields))
-    return renamed.withColumns({name: CONVERSIONS[kind](name, kind) for _, name, kind in fields if kind in READ_AS})
+    """Add the fields of the struct `parent` as flat columns. A value that doesn't fit its type is null."""
+    return rows.withColumns({name: fitting(F.col(f"{parent}.{key}"), kind) for key, name, kind in fields})
 
 
 def flat_rows(parsed: DataFrame) -> DataFrame:
@@ -197,10 +189,10 @@ def flat_rows(parsed: DataFrame) -> DataFrame:
     service charge, payment or error is taken from the line, else from inside its menu item. Of the
     check's and the line's revenue centre, the line's is kept.
     """
-    # Otherwise Spark would parse the body once for the store and once more for the checks.
-    accepted = with_computed(parsed.where("reason IS NULL"), export=F.col("typed")).selectExpr(
-        "export_id", "cur_utc", "nullif(export.locRef, '') AS loc_ref", "export.guestChecks", "taxes"
-    )
+    # Otherwise Spark would cast the document once for the store and once more for the checks.
+    exports = with_computed(parsed.where("reason IS NULL"), export=F.col("typed"))
+    store = F.nullif(fitting("export.locRef", TEXT), F.lit("")).alias("loc_ref")
+    accepted = exports.select("export_id", "cur_utc", store, "export.guestChecks", "taxes")
     checks = accepted.selectExpr("*", "inline(arrays_zip(guestChecks, taxes)) AS (check, check_taxes)")
     headers = _opened(checks, "check", (field for field in CHECK_FIELDS if field not in LINE_FIELDS))
     lines = _opened(headers.selectExpr("*", "explode(check.detailLines) AS line"), "line", LINE_FIELDS)

@@ -1,6 +1,7 @@
 """Stored responses of the tills' API: which ones count, and the records that they hold."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from tillworks import files
 from tillworks.functions.documents import (
     ANY_OBJECT,
-    allow_repeated_keys,
     content,
     fitting,
     list_length,
@@ -20,6 +20,7 @@ from tillworks.operators.columns import with_computed
 from tillworks.operators.deduplicate import deduplicate
 from tillworks.operators.nested import explode_leaves
 from tillworks.operators.partitioning import spread
+from tillworks.session import prepare_for_json
 from tillworks.sources.schemas import FLAG, MONEY, TEXT, TIME, WHOLE
 from tillworks.sources.tables import read_documents, read_table, table_path
 
@@ -57,6 +58,9 @@ TRANSACTION_SCHEMA: RecordSchema = {
 }
 CHARGEBACK_SCHEMA: RecordSchema = {"chargeback": ("amount", MONEY)}
 
+# Where a record's amount of money is, for the endpoints whose records have one.
+AMOUNT_PATHS = {INVOICES: "totals.gross", TRANSACTIONS: "payment.amount", CHARGEBACKS: "amount"}
+
 
 def _saved_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Bodies saved as `endpoint=/store_id=/bus_dt=/<page>.json`, each taken for a successful response."""
@@ -72,6 +76,7 @@ def _saved_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     """The responses of these endpoints or of all: from their table if there is one, else from saved JSON files."""
+    prepare_for_json(spark)
     if files.exists(spark, table_path(data_dir, "api_responses")):
         responses = spread(read_table(spark, data_dir, "api_responses"))
     else:
@@ -79,6 +84,11 @@ def read_responses(spark: SparkSession, data_dir: str, *endpoints: str) -> DataF
     return responses.where(F.col("endpoint").isin(*endpoints)) if endpoints else responses
 
 
+def of_days(responses: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    """The responses for these business days, or all if `days` is None."""
+    return responses if days is None else responses.where(F.col("bus_dt").isin(list(days)))
+
+
 def with_records(responses: DataFrame) -> DataFrame:
     """Add `is_good`, and `records`, the list of a good response's JSON objects.
 
@@ -88,7 +98,6 @@ def with_records(responses: DataFrame) -> DataFrame:
     def elements(data_type: str) -> Column:
         return F.coalesce(content("document", f"array<{data_type}>"), F.array(content("document", data_type)))
 
-    allow_repeated_keys(responses.sparkSession)
     parsed = with_computed(responses, document=parse_document(F.expr(f"if({HAS_GOOD_STATUS}, body, NULL)")))
     judged = with_computed(parsed, is_good=F.forall(elements(ANY_OBJECT), F.isnotnull))
     return judged.withColumn("records", F.when(F.col("is_good"), elements("variant"))).drop("document")
@@ -105,18 +114,28 @@ def without_superseded(judged: DataFrame) -> DataFrame:
     return deduplicate(judged, [*PAGE, own_group_if_bad], [F.desc(column) for column in RESPONSE_ORDER])
 
 
-def typed_records(responses: DataFrame, schema: RecordSchema, *columns: str) -> DataFrame:
-    """The records of the counted pages with their request, in the schema's named columns or all of them.
+def _with_typed(responses: DataFrame, schema: RecordSchema, columns: Sequence[str]) -> DataFrame:
+    """Add `typed` to `with_records`: the records in the schema's named columns or all of them.
 
-    Values that are absent or don't fit are null. Pages are reduced to these columns before they are shuffled.
+    Values that are absent or don't fit are null.
     """
     chosen = {name: schema[name] for name in columns or schema}
 
     def typed(record: Column) -> Column:
         return F.struct(*(fitting(member(record, path), kind).alias(name) for name, (path, kind) in chosen.items()))
 
-    pages = with_computed(with_records(responses), typed=F.transform("records", typed))
-    return counted_pages(pages).select(*REQUEST, F.inline("typed"))
+    return with_computed(with_records(responses), typed=F.transform("records", typed))
+
+
+def typed_records(responses: DataFrame, schema: RecordSchema, *columns: str) -> DataFrame:
+    """The typed records of the counted pages with their request. Pages are reduced to them before the shuffle."""
+    return counted_pages(_with_typed(responses, schema, columns)).select(*REQUEST, F.inline("typed"))
+
+
+def typed_pages(responses: DataFrame, schema: RecordSchema) -> DataFrame:
+    """One row per page with its request, whether any response `is_good`, and the `typed` records that count."""
+    best_first = [F.desc(column) for column in ("is_good", *RESPONSE_ORDER)]
+    return deduplicate(_with_typed(responses, schema, ()), PAGE, best_first).select(*REQUEST, "is_good", "typed")
 
 
 def numbered_records(judged: DataFrame, *kept: str) -> DataFrame:
