@@ -4,20 +4,38 @@ from pyspark.sql import DataFrame
 
 from tillworks.models.versions import CHECK, current_checks
 from tillworks.operators.joins import broadcast_if_few
-from tillworks.operators.partitioning import spread
 from tillworks.session import checkpointed
+from tillworks.sinks.lake import LakeTable
 from tillworks.sources.feed import flatten_updates, winning_updates
 from tillworks.sources.schemas import FLAT_COLUMNS
 
+# The merged table's folders. Ids rise with time, so a day's updates fall into few of them.
+ID_BLOCK = "id_block"
+_BLOCK_OF_CHECK = f"int(pmod({CHECK} DIV {1 << 22}, 4096)) AS {ID_BLOCK}"
 
-def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """The target, with each check's rows replaced by its winning update if that is strictly newer than all of them.
 
-    A winner without lines deletes its check. `from_update` tells which rows came from the feed, in
-    this merge or an earlier one. Unless millions of checks change, the target's rows aren't shuffled.
-    """
+def _applicable(updates: DataFrame, target: DataFrame) -> DataFrame:
+    """Each check's winning update, if it is strictly newer than all the check's rows in the target."""
     compared = winning_updates(updates).join(current_checks(target), CHECK, "left")
-    applied = checkpointed(compared.where("version IS NULL OR last_updated_utc > version"))
-    origin = "from_update" if "from_update" in target.columns else "false AS from_update"
-    kept = spread(target).join(broadcast_if_few(applied.select(CHECK)), CHECK, "left_anti")
-    return kept.selectExpr(*FLAT_COLUMNS, origin).union(flatten_updates(applied).selectExpr("*", "true AS from_update"))
+    return checkpointed(compared.where("version IS NULL OR last_updated_utc > version"))
+
+
+def _merged_rows(flat: DataFrame, from_update: bool) -> DataFrame:
+    return flat.selectExpr(*FLAT_COLUMNS, f"{from_update} AS from_update", _BLOCK_OF_CHECK)
+
+
+def merged_with_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """The base table, with each check's rows replaced by its winning update if that is newer.
+
+    A winner without lines deletes its check. `from_update` tells which rows came from the feed.
+    """
+    applied = _applicable(updates, base)
+    kept = base.join(broadcast_if_few(applied.select(CHECK)), CHECK, "left_anti")
+    return _merged_rows(kept, False).union(_merged_rows(flatten_updates(applied), True))
+
+
+def merge_into(merged: LakeTable, updates: DataFrame) -> None:
+    """Do the same to a stored result of `merged_with_updates`. Only the folders of updated checks are read."""
+    applied = _applicable(updates, merged.read_folders_of(updates.selectExpr(_BLOCK_OF_CHECK)))
+    replaced = applied.selectExpr(CHECK, _BLOCK_OF_CHECK)
+    merged.replace_groups(_merged_rows(flatten_updates(applied), True), [CHECK], groups=replaced)

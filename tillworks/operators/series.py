@@ -45,15 +45,21 @@ def with_number_series(rows: DataFrame, upper_bound: int) -> DataFrame:
     return number_copies(rows, upper_bound, "generated_number")
 
 
-def with_calendar(rows: DataFrame, unit: str, start: date | datetime, end: date | datetime) -> DataFrame:
+def with_calendar(
+    rows: DataFrame, unit: str, start: date | datetime, end: date | datetime, partial_last: bool = False
+) -> DataFrame:
     """Each row once for every period from that of `start` up to, but not including, that of `end`.
 
+    With `partial_last`, for every period that starts before `end`, even if it reaches beyond.
     The new column `date_<unit>` is `start` plus a whole number of units, so a calendar that begins
     on the 31st returns to the 31st after a short month. It is a date if `start` is one and the
     unit is no shorter than a day. An empty calendar is an error.
     """
     first = wall_clock(start)
-    periods = rows.sparkSession.sql("VALUES 0").select(boundaries_between(unit, first, wall_clock(end))).first()[0]
+    count = boundaries_between(unit, first, wall_clock(end))
+    if partial_last:
+        count += (add_periods(unit, count, first) < wall_clock(end)).cast("int")
+    periods = rows.sparkSession.sql("VALUES 0").select(count).first()[0]
     if periods < 1:
         raise ValueError(f"there is no {unit} from {start} up to {end}")
     moment = add_periods(unit, F.expr("_period - 1"), first)

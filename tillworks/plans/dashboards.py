@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import bucket_number, money_sum, money_total, safe_divide
-from tillworks.functions.dates import calendar_period, is_weekend, year_and_month
+from tillworks.functions.dates import calendar_period, is_weekend, wall_clock, year_and_month
+from tillworks.models.baskets import product_pairs
 from tillworks.models.versions import CHECK, current_checks
 from tillworks.operators.pivot import count_by_value, pivot_columns, unpivot
 from tillworks.operators.series import with_calendar, with_number_series
@@ -73,16 +74,24 @@ def line_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of products that share a check: how often, and how many times more often than by chance."""
+    return product_pairs(read_table(spark, data_dir, BASE_TABLE))
+
+
 def date_spine_daily_sales(
     spark: SparkSession, data_dir: str, start: date = FIRST_DAY, end: date = END_DAY, unit: str = "day"
 ) -> DataFrame:
     """Sales of every listed store in every period from `start` up to `end`, with zeros where it sold nothing.
 
-    A check counts on its business day, or at its opening time if the unit is shorter than a day.
+    A check counts on its business day, or at its opening time if the unit is shorter than a day. The last
+    period ends at `end`, so the totals are the same for every unit of a day or more.
     """
     moment = "opn_utc" if unit in ("second", "minute", "hour") else "opn_bus_dt"
     checks = current_checks(read_table(spark, data_dir, BASE_TABLE), "loc_ref", moment, "chk_ttl")
-    periods = with_calendar(read_table(spark, data_dir, "stores").select("loc_ref"), unit, start, end)
+    checks = checks.where(F.col(moment) < wall_clock(end))
+    stores = read_table(spark, data_dir, "stores").select("loc_ref")
+    periods = with_calendar(stores, unit, start, end, partial_last=True)
     period = periods.schema[f"date_{unit}"]
     sales = checks.groupBy("loc_ref", calendar_period(unit, start, moment).cast(period.dataType).alias(period.name))
     totals = sales.agg(F.count("*").alias("num_guest_checks"), money_total("chk_ttl").alias("revenue"))

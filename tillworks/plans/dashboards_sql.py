@@ -84,3 +84,14 @@ SELECT loc_ref,
     count(DISTINCT guest_check_id) FILTER (chk_ttl >= 1000) AS from_1000
 FROM raw_guest_checks GROUP BY ALL
 """
+
+PRODUCT_PAIRS = f"""
+WITH {CURRENT_ROWS}, bought AS (
+    SELECT guest_check_id, mi_num, count(*) OVER (PARTITION BY mi_num) AS alone
+    FROM lines WHERE mi_num IS NOT NULL GROUP BY 1, 2 HAVING sum(dsp_qty) > 0
+), baskets AS (SELECT count(DISTINCT guest_check_id)::DOUBLE AS n FROM bought)
+SELECT a.mi_num AS product_a, b.mi_num AS product_b, count(*) AS num_checks, a.alone AS checks_a, b.alone AS checks_b,
+    count(*) / n AS support, count(*) * n / (a.alone * b.alone) AS lift
+FROM bought a JOIN bought b ON a.guest_check_id = b.guest_check_id AND a.mi_num < b.mi_num, baskets
+GROUP BY 1, 2, 4, 5, n
+"""

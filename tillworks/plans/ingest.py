@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import money_sum
-from tillworks.models.merge import merge_updates
+from tillworks.models.merge import ID_BLOCK, merge_into, merged_with_updates
+from tillworks.models.staff import directory
 from tillworks.operators.joins import lookup
 from tillworks.operators.partitioning import spread
 from tillworks.quality.checks import run_gate
 from tillworks.quality.gates import BASE_COLUMNS
 from tillworks.session import cached, checkpointed, concurrently
+from tillworks.sinks.checks import mark_changed_months
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sinks.zones import STORE_DAY, check_lake, with_check_folders
 from tillworks.sources.delimited import parse_lines, uploaded_lines
@@ -23,7 +25,7 @@ from tillworks.sources.tables import BASE_TABLE, read_table, table_as_delivered
 MERGED_TABLE = "merged_guest_checks"
 
 
-def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+def quarantine_refused(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """Store the refused exports. Those of other deliveries stay, and one that was repaired leaves."""
     refused, earlier = refused_exports(parsed), warehouse.table("quarantined_exports")
     if earlier is not None:
@@ -34,8 +36,9 @@ def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
 
 def _land_parsed(warehouse: Warehouse, parsed: DataFrame, flat: DataFrame) -> None:
     lake = check_lake(warehouse.spark, warehouse.folder)
+    mark_changed_months(lake, parsed.where("reason IS NULL"))
     replace_days = partial(lake.replace_groups, with_check_folders(flat), STORE_DAY)
-    concurrently(warehouse.spark, [replace_days, partial(_quarantine, warehouse, parsed)])
+    concurrently(warehouse.spark, [replace_days, partial(quarantine_refused, warehouse, parsed)])
 
 
 def land_exports(warehouse: Warehouse, exports: DataFrame) -> None:
@@ -51,7 +54,7 @@ def flatten_guest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside each broken export with its body and the reason, so that it can be fixed and sent again."""
-    stored = _quarantine(Warehouse(spark, output_dir), parse_exports(read_exports(spark, data_dir)))
+    stored = quarantine_refused(Warehouse(spark, output_dir), parse_exports(read_exports(spark, data_dir)))
     return stored.select("export_id", "received_at", "reason", "missing_keys")
 
 
@@ -107,13 +110,18 @@ def load_warehouse_table(
 
 
 def upsert_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into table `merged_guest_checks`, which starts as the base table."""
-    warehouse = Warehouse(spark, output_dir)
-    target = warehouse.table(MERGED_TABLE)
-    if target is None:
-        target = read_table(spark, data_dir, BASE_TABLE)
-    merged = warehouse.replace(MERGED_TABLE, merge_updates(target, read_table(spark, data_dir, "check_updates")))
-    return merged.select(
+    """Merge the change feed into table `merged_guest_checks`, which starts as the base table.
+
+    Later merges rewrite only the folders, by blocks of check ids, in which a check changes.
+    """
+    warehouse, updates = Warehouse(spark, output_dir), read_table(spark, data_dir, "check_updates")
+    if warehouse.kind(MERGED_TABLE) is None:
+        base = read_table(spark, data_dir, BASE_TABLE)
+        warehouse.replace(MERGED_TABLE, merged_with_updates(base, updates), partition_by=[ID_BLOCK])
+    else:
+        with warehouse.amending(MERGED_TABLE) as folders:
+            merge_into(folders, updates)
+    return warehouse.table(MERGED_TABLE).select(
         "guest_check_id",
         "last_updated_utc",
         "chk_ttl",
@@ -126,12 +134,22 @@ def upsert_guest_checks(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def _roster_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_lines(uploaded_lines(spread(read_table(spark, data_dir, "roster_files"))), ROSTER_SCHEMA)
+
+
+def staff_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Everyone on a roster or a check, each field from the latest staff list that fills it, else a placeholder."""
+    roster = _roster_records(spark, data_dir).where("problem IS NULL")
+    staff = directory(roster, read_table(spark, data_dir, BASE_TABLE))
+    return Warehouse(spark, output_dir).replace("staff_directory", staff)
+
+
 def load_roster_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stores' CSV staff lists as table `roster`, and their bad records as `quarantined_roster`."""
     warehouse = Warehouse(spark, output_dir)
     origin = "file_name", "line_no", "line", "problem"
-    lines = uploaded_lines(spread(read_table(spark, data_dir, "roster_files")))
-    with cached(parse_lines(lines, ROSTER_SCHEMA)) as records:
+    with cached(_roster_records(spark, data_dir)) as records:
         good, bad = records.where("problem IS NULL").drop(*origin), records.where("problem IS NOT NULL")
         roster, _ = concurrently(
             spark,

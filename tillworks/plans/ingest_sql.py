@@ -72,3 +72,16 @@ WHERE len(cell) = 6
     AND (cell[5] IS NULL OR hourly_rate IS NOT NULL AND regexp_full_match(cell[5], '[+-]?[0-9.]+'))
     AND (cell[6] IS NULL OR lower(cell[6]) IN ('true', 'false'))
 '''
+
+STAFF_DIRECTORY = f"""
+WITH listed AS (
+    SELECT emp_num, first(COLUMNS('full_name|position|hired_on|is_active') ORDER BY
+        COLUMNS('full_name|position|hired_on|is_active') IS NULL, file_id DESC,
+        COLUMNS('full_name|position|hired_on|is_active') DESC)
+    FROM ({ROSTER}) WHERE emp_num IS NOT NULL GROUP BY 1
+), serving AS (SELECT DISTINCT emp_num AS number FROM raw_guest_checks WHERE emp_num IS NOT NULL)
+SELECT coalesce(emp_num, number) AS employee_id, coalesce(full_name, 'Employee Name Placeholder') AS name,
+    coalesce(position, 'Position Placeholder') AS position, hired_on, is_active,
+    emp_num IS NOT NULL AS in_roster, number IS NOT NULL AS has_checks
+FROM listed FULL JOIN serving ON emp_num = number
+"""

@@ -1,21 +1,35 @@
-"""The whole batch run, from the stores' exports to the reports."""
+"""The batch runs from the stores' exports to the reports: through the lake, or straight into a loaded warehouse."""
 
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, store_models
-from tillworks.plans.ingest import land_exports
+from tillworks import files
+from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, refresh_fact, store_models
+from tillworks.models.versions import CHECK
+from tillworks.operators.joins import broadcast_if_small, lookup
+from tillworks.operators.results import literal_table
+from tillworks.operators.union import union_all
+from tillworks.plans.ingest import land_exports, quarantine_refused
 from tillworks.plans.period import EXPORTS_AS_OF
 from tillworks.quality.checks import GateFailure, run_gate
 from tillworks.quality.gates import LOAD_GATE, REPORT_GATE, TRANSFORM_GATE
+from tillworks.session import cached, checkpointed, concurrently
+from tillworks.sinks.checks import landed_checks, month_marks
 from tillworks.sinks.runs import RunLog, fingerprint
 from tillworks.sinks.warehouse import Warehouse
-from tillworks.sinks.zones import check_lake
-from tillworks.sources.exports import exports_location, read_exports
+from tillworks.sinks.zones import STORE_DAY
+from tillworks.sources.exports import exports_location, flat_rows, parse_exports, read_exports
 from tillworks.sources.schemas import FLAT_COLUMNS
-from tillworks.sources.tables import BASE_TABLE
+from tillworks.sources.tables import BASE_TABLE, read_table
+
+# The base table's folders.
+EXPORT_MONTH = "export_month"
+# The checks whose rows in the base table have changed since the facts were last brought up to date.
+STALE_CHECKS = "stale_checks"
+CHECK_FACT, LINE_FACT = "fct_guest_checks", "fct_guest_check_lines"
 
 GATED_STAGES = {
     "load": (STAGING, LOAD_GATE),
@@ -24,6 +38,28 @@ GATED_STAGES = {
 }
 
 
+def _base_rows(flat: DataFrame) -> DataFrame:
+    """The flat columns with their folder. An empty store counts as an unknown one."""
+    named = flat.withColumn("loc_ref", F.expr("nullif(loc_ref, '')"))
+    return named.selectExpr(*FLAT_COLUMNS, f"trunc(cur_utc, 'month') AS {EXPORT_MONTH}")
+
+
+def _load_changed_months(warehouse: Warehouse) -> None:
+    """Copy into the base table those months of the lake that have changed since the last load."""
+    spark, note = warehouse.spark, f"{warehouse.folder}/runs/loaded_months"
+    is_first = warehouse.kind(BASE_TABLE) is None
+    marks = month_marks(spark, warehouse.folder)
+    loaded = {} if is_first else files.latest_note(spark, note).get("marks", {})
+    months = [month for month, mark in marks.items() if loaded.get(month) != mark]
+    rows = _base_rows(landed_checks(spark, warehouse.folder, months).where(f"{CHECK} IS NOT NULL"))
+    if is_first:
+        warehouse.replace(BASE_TABLE, rows, partition_by=[EXPORT_MONTH])
+    else:
+        with warehouse.amending(BASE_TABLE) as folders:
+            folders.replace_folders(rows, literal_table(spark, [(month,) for month in months], f"{EXPORT_MONTH} date"))
+    files.publish_note(spark, note, {"marks": marks})
+
+
 def exports_to_reports(
     spark: SparkSession,
     data_dir: str,
@@ -33,7 +69,8 @@ def exports_to_reports(
 ) -> DataFrame:
     """Land the exports, load the base table, build the star schema, and return the monthly report.
 
-    `data_dir` holds the exports table, or the exports as JSON files. Each stage's gate is run and
+    `data_dir` holds the exports table, or the exports as JSON files. Exports that the stream has landed
+    in the same output count too, and only months that changed are loaded. Each stage's gate is run and
     stored before the next stage starts; with `enforce`, a warning or failure ends the run. After a
     stop of any other kind, the same call does only the steps that are left.
     """
@@ -41,12 +78,8 @@ def exports_to_reports(
     inputs = f"{as_of}, {enforce}, {fingerprint(spark, exports_location(spark, data_dir))}"
     run = RunLog(spark, f"{warehouse.folder}/runs/nightly", inputs)
 
-    def load_base_table() -> None:
-        identified = check_lake(spark, warehouse.folder).read().where("guest_check_id IS NOT NULL")
-        warehouse.replace(BASE_TABLE, identified.selectExpr(*FLAT_COLUMNS))
-
     run.step("lake", lambda: land_exports(warehouse, read_exports(spark, data_dir)))
-    run.step(BASE_TABLE, load_base_table)
+    run.step(BASE_TABLE, partial(_load_changed_months, warehouse))
     try:
         for stage, (models, gate) in GATED_STAGES.items():
             store_models(warehouse, warehouse.table(BASE_TABLE), models, run, reuse=STAGING | DIMENSIONS)
@@ -56,3 +89,52 @@ def exports_to_reports(
         raise
     run.finish()
     return warehouse.table("report_year_guest_checks")
+
+
+def _replace_store_days(warehouse: Warehouse, exports: DataFrame) -> None:
+    """Let the accepted exports replace their stores' days in the base table. The checks affected are noted first."""
+    with cached(parse_exports(exports)) as parsed:
+        delivered = checkpointed(_base_rows(flat_rows(parsed)))
+        quarantine_refused(warehouse, parsed)
+    days = broadcast_if_small(delivered.select(EXPORT_MONTH, *STORE_DAY).distinct())
+    with warehouse.amending(BASE_TABLE) as folders:
+        replaced = lookup(folders.read_folders_of(days), days, days.columns, "left_semi")
+        affected = (rows for rows in (delivered, replaced, warehouse.table(STALE_CHECKS)) if rows is not None)
+        warehouse.replace(STALE_CHECKS, union_all(rows.select(CHECK) for rows in affected).distinct())
+        folders.replace_groups(delivered, STORE_DAY, groups=days)
+
+
+def _refresh_facts(warehouse: Warehouse) -> None:
+    """Rebuild the facts of the stale checks, and of those whose restaurant may have entered or left its dimension."""
+    stale, known = warehouse.table(STALE_CHECKS), broadcast_if_small(warehouse.table("dim_restaurant"))
+    unplaced = warehouse.table(CHECK_FACT).join(known, "restaurant_id", "anti").select(CHECK)
+    changed = {CHECK_FACT: stale.union(unplaced), LINE_FACT: stale}
+    concurrently(warehouse.spark, (partial(refresh_fact, warehouse, *fact) for fact in changed.items()))
+
+
+def load_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a delivery of exports into the warehouse and bring the star up to date. Returns the checks of the fact.
+
+    An empty warehouse is first filled from the folder's `raw_guest_checks`; `is_new` marks the checks that this
+    table lacks. Each delivered day of a store replaces its stored rows. Other months aren't touched, and the facts
+    are rebuilt only for the checks affected. After a stop, the same call does only the steps that are left.
+    """
+    warehouse, history = Warehouse(spark, output_dir), read_table(spark, data_dir, BASE_TABLE)
+    star = STAGING | DIMENSIONS | REPORTING
+    if warehouse.kind(BASE_TABLE) is None:
+        warehouse.replace(BASE_TABLE, _base_rows(history), partition_by=[EXPORT_MONTH])
+    missing = [name for name in star if warehouse.kind(name) is None]
+    store_models(warehouse, warehouse.table(BASE_TABLE), missing, reuse=star)
+
+    run = RunLog(spark, f"{warehouse.folder}/runs/delivery", fingerprint(spark, exports_location(spark, data_dir)))
+    run.step(BASE_TABLE, lambda: _replace_store_days(warehouse, read_exports(spark, data_dir)))
+    base = warehouse.table(BASE_TABLE)
+    store_models(warehouse, base, STAGING | DIMENSIONS, run)
+    run.step("facts", partial(_refresh_facts, warehouse))
+    store_models(warehouse, base, REPORTING.keys() - {CHECK_FACT, LINE_FACT}, run, reuse=star)
+    run.finish()
+    warehouse.drop(STALE_CHECKS)
+
+    known = history.select(CHECK).distinct().withColumn("is_new", F.lit(False))
+    checks = warehouse.table(CHECK_FACT).join(known, CHECK, "left").fillna({"is_new": True})
+    return checks.select(CHECK, "datetime_id", "check_total", "total_sales", "is_new")
