@@ -4,14 +4,19 @@ By default a job works off the files that have arrived, then returns its table.
 as '5 minutes', it keeps running, and `table.read_live_table` reads its tables under `<output_dir>/live`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.files import output_folder
+from tillworks import files
 from tillworks.functions.arithmetic import MONEY_SUM
 from tillworks.functions.dates import period_start
-from tillworks.operators.partitioning import clustered
-from tillworks.sinks.zones import CHECK_FOLDERS, lake_path, with_check_folders
+from tillworks.operators.partitioning import spread
+from tillworks.session import cached, prepare_for_json
+from tillworks.sinks.checks import mark_changed_months
+from tillworks.sinks.lake import LakeTable
+from tillworks.sinks.zones import lake_path, streamed_check_lake, with_check_folders
 from tillworks.sources.exports import flat_rows, parse_exports, refused_exports
 from tillworks.sources.feed import UPDATE_ORDER
 from tillworks.sources.tables import stream_table
@@ -35,25 +40,35 @@ FEED_OUTCOME = """CASE
 END"""
 
 
+def _land_batch(folder: str, exports: DataFrame, batch_id: int) -> None:
+    """Parse a batch once and append its rows. If it was begun before, its exports replace whatever got through."""
+    spark = exports.sparkSession
+    lake = streamed_check_lake(spark, folder)
+    was_begun = files.latest_note(spark, f"{lake.path}/_begun").get("batch") == batch_id
+    files.publish_note(spark, f"{lake.path}/_begun", {"batch": batch_id})
+    with cached(parse_exports(spread(exports))) as parsed:
+        rows = with_check_folders(flat_rows(parsed))
+        if was_begun:
+            lake.replace_groups(rows, ["export_id"])
+        else:
+            lake.add_missing(rows, "export_id")
+        refused = refused_exports(parsed).withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
+        quarantine = LakeTable(spark, lake_path(folder, "quarantine", "exports_stream"), refused.schema, ["month"])
+        quarantine.add_missing(refused, "export_id")
+        mark_changed_months(lake, parsed.where("reason IS NULL"))
+
+
 def stream_flatten_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Flatten exports as they arrive, append them to the lake, and quarantine the refused ones.
 
-    Spark's file sink logs the files of each finished batch, so readers never see a row twice.
+    The next `exports_to_reports` on the same output loads them into the warehouse.
     """
-    folder = output_folder(spark, output_dir)
-    lake = lake_path(folder, "raw", "guest_checks_stream")
-    quarantine = lake_path(folder, "quarantine", "exports_stream")
-    parsed = parse_exports(stream_table(spark, data_dir, "check_exports"))
-    rows = clustered(with_check_folders(flat_rows(parsed)), CHECK_FOLDERS)
-    run_streams(
-        folder,
-        every,
-        flat_exports=rows.writeStream.partitionBy(*CHECK_FOLDERS).format("parquet").option("path", lake),
-        refused_exports=refused_exports(parsed).writeStream.format("parquet").option("path", quarantine),
-    )
-    landed = spark.read.schema(rows.schema).parquet(lake)
+    prepare_for_json(spark)
+    folder, exports = files.output_folder(spark, output_dir), stream_table(spark, data_dir, "check_exports")
+    run_streams(folder, every, flat_exports=exports.writeStream.foreachBatch(partial(_land_batch, folder)))
+    landed = streamed_check_lake(spark, folder).read()
     return landed.select(
         "export_id",
         "cur_utc",
@@ -83,16 +98,19 @@ def _check_versions(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return updates.selectExpr(*shared, *columns, "received_at AS first_received_at")
 
 
+def _table_by_id(rows: DataFrame, path: str, key: str) -> LiveTable:
+    return LiveTable(rows.sparkSession, path, rows.schema, [key], f"{key} div {IDS_PER_BLOCK}")
+
+
 def _check_state(versions: DataFrame, path: str) -> KeyedState:
-    table = LiveTable(versions.sparkSession, path, versions.schema, f"guest_check_id div {IDS_PER_BLOCK}")
-    return KeyedState(table, "guest_check_id", _latest_per_check)
+    return KeyedState(_table_by_id(versions, path, "guest_check_id"), _latest_per_check)
 
 
 def stream_current_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of each check's current state. An older update never overwrites a newer one."""
-    folder = output_folder(spark, output_dir)
+    folder = files.output_folder(spark, output_dir)
     add_line = f"(total, amount) -> CAST(total + coalesce(amount, 0) AS {MONEY_SUM})"
     sales = f"coalesce(aggregate(detail_lines.dsp_ttl, CAST(0 AS {MONEY_SUM}), {add_line}), 0) AS total_sales"
     versions = _check_versions(spark, data_dir, sales)
@@ -110,12 +128,13 @@ def stream_hourly_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep closed checks and revenue per store and hour, moving a check whenever a newer version says so."""
-    folder = output_folder(spark, output_dir)
+    folder = files.output_folder(spark, output_dir)
     versions = _check_versions(spark, data_dir, "opn_utc")
     schema = f"loc_ref string, hour_start timestamp_ntz, num_guest_checks bigint, revenue {MONEY_SUM}"
-    hours = LiveTable(spark, f"{folder}/live/hourly_revenue", schema, "12 * year(hour_start) + month(hour_start)")
+    month = "12 * year(hour_start) + month(hour_start)"
+    hours = LiveTable(spark, f"{folder}/live/hourly_revenue", schema, ["loc_ref", "hour_start"], month)
     state = _check_state(versions, f"{folder}/live/hourly_revenue_checks")
-    totals = RunningTotals(hours, ["loc_ref", "hour_start"], _hourly_contributions)
+    totals = RunningTotals(hours, _hourly_contributions)
     run_streams(folder, every, hourly_revenue=upsert_writer(versions, state, totals))
     return hours.read()
 
@@ -129,14 +148,14 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily counts of missing, invalid and late values in the feed. Each update counts once."""
-    folder = output_folder(spark, output_dir)
+    folder = files.output_folder(spark, output_dir)
     findings = stream_table(spark, data_dir, "check_updates").selectExpr(
         "update_id", "date(received_at) AS received_date", *(f"{rule} AS {it}" for it, rule in FEED_FINDINGS.items())
     )
-    seen = LiveTable(spark, f"{folder}/live/feed_quality_updates", findings.schema, f"update_id div {IDS_PER_BLOCK}")
+    seen = _table_by_id(findings, f"{folder}/live/feed_quality_updates", "update_id")
     schema = f"{_daily_contributions(findings).schema.toDDL()}, outcome string"
-    days = LiveTable(spark, f"{folder}/live/feed_quality", schema)
-    state = KeyedState(seen, "update_id", lambda rows: rows.dropDuplicates(["update_id"]))
-    totals = RunningTotals(days, ["received_date"], _daily_contributions, derived={"outcome": FEED_OUTCOME})
+    days = LiveTable(spark, f"{folder}/live/feed_quality", schema, ["received_date"])
+    state = KeyedState(seen, lambda rows: rows.dropDuplicates(["update_id"]))
+    totals = RunningTotals(days, _daily_contributions, derived={"outcome": FEED_OUTCOME})
     run_streams(folder, every, feed_quality=upsert_writer(findings, state, totals))
     return days.read()

@@ -1,73 +1,110 @@
-"""A Parquet table that a stream updates a few buckets at a time, one whole batch at once."""
+"""A keyed Parquet table that a stream updates one whole batch at a time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import files
+from tillworks.operators.deduplicate import deduplicate
+from tillworks.operators.joins import lookup
 from tillworks.session import cached
 
 MAX_BUCKETS = 4096
+MAX_DELTAS = 32
 
 
 class LiveTable:
-    """Rows at `path`, in buckets by the whole-number SQL expression `locality`.
+    """One row per value of `keys` at `path`, in buckets by `locality`, a whole-number SQL expression of the keys.
 
-    Choose it so that rows which change together are close, such as a block of ids or a month: a
-    batch rewrites only the buckets that it touches. Each bucket has two folders, slot 0 and slot 1,
-    which are written in turn, and a note names the current ones. Publishing it is the one step that
-    makes a batch visible, so a stop leaves the table as it was, and a repeated batch is recognised.
+    A batch writes only the rows that it changes, as a delta that readers lay over the buckets. After
+    MAX_DELTAS of them, the next batch folds them all into the buckets that they touch, so choose
+    `locality` such that rows which change together are close. Each bucket has two folders that are written
+    in turn, and a note names the current folders and deltas. Publishing it is the one step that makes a
+    batch visible, so a stop leaves the table as it was, and a repeated batch is recognised.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, locality: str = "0"):
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], locality: str = "0"
+    ):
+        self.spark, self.path, self.keys = spark, path, list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._bucket = F.expr(f"pmod(coalesce({locality}, 0), {MAX_BUCKETS})")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._read(self._current_slots())
+        note = self._note()
+        return self._read(dict(note["slots"]), note["deltas"])
 
-    def rows_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that `rows` fall into."""
-        return self._read(self._slots_touched_by(rows))
+    def rows_like(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of `rows`. Only their buckets are read."""
+        note = self._note()
+        nearby = self._read(self._slots_touched_by(rows, note), note["deltas"])
+        return lookup(nearby, rows.select(self.keys), self.keys, "left_semi")
 
     def merge(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that `changes` touch by `combine` of their rows and the changes, stacked."""
-        if batch_id <= self._note().get("batch", -1):
+        """Replace the rows with the keys of `changes` by `combine` of them and the changes, stacked.
+
+        `combine` works key by key, may drop a key, and must leave a stored row as it is if nothing joins it.
+        """
+        note = self._note()
+        if batch_id <= note["batch"]:
             return
-        touched = self._slots_touched_by(changes)
-        with cached(combine(changes.unionByName(self._read(touched), allowMissingColumns=True))) as merged:
-            written = {bucket: 1 - touched.get(bucket, 1) for bucket in self._buckets(merged)}
-            self._write(merged, written)
-        untouched = {bucket: slot for bucket, slot in self._current_slots().items() if bucket not in touched}
-        note = {"batch": batch_id, "schema": self.schema.toDDL(), "slots": list((untouched | written).items())}
-        files.publish_note(self.spark, f"{self.path}/_current", note)
+        if note["slots"] and len(note["deltas"]) < MAX_DELTAS:
+            self._write_delta(batch_id, changes, combine)
+            state = {"slots": note["slots"], "deltas": [*note["deltas"], batch_id]}
+        else:
+            state = {"slots": list(self._compact(note, changes, combine).items()), "deltas": []}
+        layout = {"schema": self.schema.toDDL(), "keys": self.keys}
+        files.publish_note(self.spark, f"{self.path}/_current", {"batch": batch_id, **layout, **state})
 
     def _note(self) -> dict:
-        return files.latest_note(self.spark, f"{self.path}/_current")
+        return {"batch": -1, "slots": [], "deltas": []} | files.latest_note(self.spark, f"{self.path}/_current")
+
+    def _delta_folder(self, batch_id: int) -> str:
+        """Folders are reused long after the compaction that ended their last use."""
+        return f"{self.path}/_deltas/{batch_id % (2 * MAX_DELTAS + 2)}"
+
+    def _read_deltas(self, batch_ids: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema.toDDL()}, _batch bigint, _is_present boolean"
+        return files.read_parquet(self.spark, schema, *map(self._delta_folder, batch_ids))
 
-    def _current_slots(self) -> dict[int, int]:
-        return dict(self._note().get("slots", []))
+    def _read(self, slots: Mapping[int, int], deltas: Sequence[int]) -> DataFrame:
+        folders = [f"{self.path}/bucket={bucket}/slot={slot}" for bucket, slot in slots.items()]
+        compacted = files.read_parquet(self.spark, self.schema, *folders)
+        if not deltas:
+            return compacted
+        changed = deduplicate(self._read_deltas(deltas), self.keys, [F.desc("_batch")])
+        unchanged = lookup(compacted, changed.select(self.keys), self.keys, "left_anti")
+        return unchanged.union(changed.where("_is_present").select(self.schema.names))
+
+    def _write_delta(self, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        after = combine(changes.unionByName(self.rows_like(changes), allowMissingColumns=True))
+        present = after.select(*self.schema.names, F.lit(True).alias("_is_present"))
+        absent = changes.select(*self.keys, F.lit(False).alias("_is_present"))
+        delta = deduplicate(present.unionByName(absent, allowMissingColumns=True), self.keys, [F.desc("_is_present")])
+        delta.selectExpr("*", f"{batch_id}L AS _batch").write.parquet(self._delta_folder(batch_id), "overwrite")
 
     def _buckets(self, rows: DataFrame) -> list[int]:
         return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
 
-    def _slots_touched_by(self, rows: DataFrame) -> dict[int, int]:
-        slots = self._current_slots()
+    def _slots_touched_by(self, rows: DataFrame, note: dict) -> dict[int, int]:
+        slots = dict(note["slots"])
         return {bucket: slots[bucket] for bucket in self._buckets(rows) if bucket in slots} if slots else {}
 
-    def _read(self, slots: Mapping[int, int]) -> DataFrame:
-        folders = [f"{self.path}/bucket={bucket}/slot={slot}" for bucket, slot in slots.items()]
-        return files.read_parquet(self.spark, self.schema, *folders)
-
-    def _write(self, rows: DataFrame, slots: Mapping[int, int]) -> None:
-        slot = F.col("bucket").isin([bucket for bucket in slots if slots[bucket] == 1]).cast("int")
-        placed = rows.withColumn("bucket", self._bucket).withColumn("slot", slot).hint("rebalance", "bucket")
-        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["bucket", "slot"])
+    def _compact(self, note: dict, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> dict[int, int]:
+        """Rewrite the buckets that the deltas and the changes touch, and return the slot of every bucket."""
+        keys = changes.select(self.keys).union(self._read_deltas(note["deltas"]).select(self.keys))
+        touched = self._slots_touched_by(keys, note)
+        stacked = changes.unionByName(self._read(touched, note["deltas"]), allowMissingColumns=True)
+        with cached(combine(stacked)) as merged:
+            written = {bucket: 1 - touched.get(bucket, 1) for bucket in self._buckets(merged)}
+            slot = F.col("bucket").isin([bucket for bucket in written if written[bucket] == 1]).cast("int")
+            placed = merged.withColumn("bucket", self._bucket).withColumn("slot", slot).hint("rebalance", "bucket")
+            writer = placed.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite", ["bucket", "slot"])
+        return {bucket: slot for bucket, slot in note["slots"] if bucket not in touched} | written
 
 
 def read_live_table(spark: SparkSession, path: str) -> DataFrame:
@@ -75,4 +112,4 @@ def read_live_table(spark: SparkSession, path: str) -> DataFrame:
     note = files.latest_note(spark, f"{path}/_current")
     if not note:
         raise FileNotFoundError(f"no stream has finished a batch at {path}")
-    return LiveTable(spark, path, note["schema"]).read()
+    return LiveTable(spark, path, note["schema"], note["keys"]).read()

@@ -4,7 +4,7 @@ Updates may arrive any number of days late and must still count, so no watermark
 Spark's state store forget a key. The state lives in a `LiveTable` instead, where it can grow freely.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -17,23 +17,21 @@ from tillworks.streaming.table import LiveTable
 
 @dataclass(frozen=True)
 class KeyedState:
-    """One row per `key`. `reduce` folds any rows to that, whatever their order and repeats."""
+    """One row per key of the table. `reduce` folds any rows to that, whatever their order and repeats."""
 
     table: LiveTable
-    key: str
     reduce: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Sums over the state by `group_by`.
+    """Sums over the state by the keys of `table`.
 
     `contributions` maps state rows to the groups and their measures. The first measure counts the
     rows, and a group goes once it has none left. `derived` columns are SQL expressions over the sums.
     """
 
     table: LiveTable
-    group_by: Sequence[str]
     contributions: Callable[[DataFrame], DataFrame]
     derived: Mapping[str, str] = field(default_factory=dict)
 
@@ -44,11 +42,11 @@ class RunningTotals:
 
     @property
     def _measures(self) -> list[str]:
-        return [name for name in self.table.schema.names if name not in (*self.group_by, *self.derived)]
+        return [name for name in self.table.schema.names if name not in (*self.table.keys, *self.derived)]
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).cast(self.table.schema[name].dataType).alias(name) for name in self._measures)
-        groups = rows.groupBy(*self.group_by).agg(*sums).where(F.col(self._measures[0]) > 0)
+        groups = rows.groupBy(*self.table.keys).agg(*sums).where(F.col(self._measures[0]) > 0)
         return groups.withColumns({name: F.expr(rule) for name, rule in self.derived.items()})
 
 
@@ -59,7 +57,7 @@ def upsert_writer(stream: DataFrame, state: KeyedState, totals: RunningTotals |
         with cached(state.reduce(batch)) as incoming:
             # Totals go first: if the batch is delivered again, the state must still be the one before it.
             if totals:
-                with cached(state.table.rows_near(incoming).join(incoming, state.key, "left_semi")) as before:
+                with cached(state.table.rows_like(incoming)) as before:
                     totals.correct(batch_id, before, state.reduce(incoming.unionByName(before)))
             state.table.merge(batch_id, incoming, state.reduce)
 
