@@ -24,6 +24,8 @@ class Stop(Exception):
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -84,10 +86,9 @@ def assert_distributed(result: DataFrame) -> None:
 def run_sql(statement: str, folder: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        if path.stem in statement:
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.execute(statement)
 
 

@@ -9,13 +9,15 @@ import pytest
 from tests.samples import at, check, export, export_rows, flat_row, line, tax, update, without
 from tests.support import Stop, bag, data_files, deliver, stop_at, values
 from tillworks.cli import all_jobs, build_parser, main
-from tillworks.models.star import DIMENSIONS, REPORTING, STAGING
+from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, model_query
 from tillworks.plans import gold, ingest, nightly, star_schema
 from tillworks.quality.checks import GateFailure
-from tillworks.sinks.lake import NULL_FOLDER
+from tillworks.sinks.lake import NULL_FOLDER, LakeTable
 from tillworks.sinks.warehouse import Warehouse
+from tillworks.sinks.zones import check_lake, read_store
 from tillworks.sources.schemas import FLAT_COLUMNS, NOT_PROVIDED
 from tillworks.sources.tables import BASE_TABLE
+from tillworks.streaming.jobs import stream_flatten_exports
 
 
 @pytest.fixture
@@ -23,8 +25,8 @@ def written(monkeypatch):
     """The names of the tables that are written from now on."""
     names, replace = [], Warehouse.replace
 
-    def recording(warehouse, name, rows):
-        stored = replace(warehouse, name, rows)
+    def recording(warehouse, name, rows, **options):
+        stored = replace(warehouse, name, rows, **options)
         names.append(name)
         return stored
 
@@ -113,7 +115,78 @@ def test_only_strictly_newer_updates_replace_a_check_however_often_they_are_merg
         merged = ingest.upsert_guest_checks(*arguments)
         found = merged.select("guest_check_id", "guest_check_line_item_id", "tax_num", "from_update")
         assert bag(found) == bag([*kept, (2, 1, "1", True), (2, 1, None, True), (4, 1, NOT_PROVIDED, True)])
-    assert spark.table("retail.merged_guest_checks").columns == [*FLAT_COLUMNS, "from_update"]
+    assert spark.table("retail.merged_guest_checks").columns == [*FLAT_COLUMNS, "from_update", "id_block"]
+
+
+def test_a_later_merge_touches_only_the_blocks_of_its_checks(spark, tmp_path):
+    far, output = 10**8, tmp_path / "output"
+    deliver(tmp_path, BASE_TABLE, [flat_row(number) for number in (1, far, far + 1, 2 * far)])
+    ingest.upsert_guest_checks(spark, deliver(tmp_path, "check_updates", []), str(output))
+    untouched = {path for path in data_files(output) if "id_block=0" in path.parts}
+    feed = [update(1, far, last_updated_utc=at(13)), update(2, 2 * far, last_updated_utc=at(13), detail_lines=[])]
+    merged = ingest.upsert_guest_checks(spark, deliver(tmp_path, "check_updates", feed), str(output))
+    assert bag(merged.select("guest_check_id", "from_update")) == bag([(1, False), (far, True), (far + 1, False)])
+    assert untouched and untouched < data_files(output)
+
+
+def test_streamed_exports_reach_the_report_once_and_unchanged_months_are_not_loaded_again(spark, tmp_path):
+    january, output = {"curUTC": "2025-01-09"}, tmp_path / "output"
+    rows = export_rows([export(check(1), **january), export(check(2)), export(check(3), locRef="south")])
+    stream_flatten_exports(spark, deliver(tmp_path / "streamed", "check_exports", rows[:2]), str(output))
+    report = nightly.exports_to_reports(spark, deliver(tmp_path / "first", "check_exports", rows[1:2]), str(output))
+    assert bag(report) == bag([(2025, 2, 2, 25)])
+    untouched = {path for path in data_files(output) if "export_month=2025-01-01" in path.parts}
+
+    nightly.exports_to_reports(spark, deliver(tmp_path / "second", "check_exports", rows[2:]), str(output))
+    assert sorted(values(spark.table(f"retail.{BASE_TABLE}"), "guest_check_id")) == [1, 2, 3]
+    assert untouched and untouched < data_files(output)
+
+
+def test_a_delivery_that_is_stopped_and_repeated_equals_a_full_rebuild(spark, tmp_path):
+    day, output = {"cur_utc": date(2025, 2, 28)}, tmp_path / "output"
+    history = [
+        flat_row(1, cur_utc=date(2025, 1, 5), loc_ref=None, rvc_num=2),
+        flat_row(2, loc_ref="", **day),
+        flat_row(3, **day),
+        flat_row(3, chk_ttl=Decimal(7), last_updated_utc=at(11)),
+        flat_row(4, loc_ref="south", **day),
+    ]
+    deliver(tmp_path, BASE_TABLE, history)
+    documents = [export(check(5)), export(check(6), locRef=None), export(check(detailLines=[]), locRef="south"), {}]
+    arguments = spark, deliver(tmp_path, "check_exports", export_rows(documents)), str(output)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, LakeTable, "_swap_in")
+        nightly.load_new_delivery(*arguments)
+    january = {path for path in data_files(output) if "export_month=2025-01-01" in path.parts}
+
+    for _ in range(2):
+        found = nightly.load_new_delivery(*arguments).select("guest_check_id", "check_total", "is_new")
+        assert bag(found) == bag([(1, 10, False), (3, 7, False), (4, 10, False), (5, 12.5, True), (6, 12.5, True)])
+    warehouse = Warehouse(spark, str(output))
+    for name in REPORTING:
+        assert bag(warehouse.table(name)) == bag(model_query(name, warehouse.table(BASE_TABLE))), name
+    assert values(warehouse.table("quarantined_exports"), "export_id") == [4]
+    assert january and january < data_files(output)
+
+
+def test_a_rerun_with_other_declarations_turns_tables_into_views_and_back(spark, tmp_path):
+    rows = [flat_row(number, mi_num=7, tbl_num=number, tax_num="1", tax_rate=Decimal(number)) for number in (1, 2)]
+    arguments = spark, deliver(tmp_path, BASE_TABLE, rows), str(tmp_path / "output")
+
+    def kinds_and_dimensions(**kept_as):
+        found = star_schema.materialize_models(*arguments, kept_as).where("table_exists = 'pass'").collect()
+        in_catalog = [table for table in spark.catalog.listTables("models") if not table.isTemporary]
+        listed = {table.name: table.tableType == "VIEW" for table in in_catalog}
+        assert listed == {row.model: row.table_type == "view" for row in found} | {BASE_TABLE: False}
+        dimensions = [bag(spark.table(f"models.dim_{name}")) for name in ("tax", "product", "table")]
+        return {row.model for row in found if row.table_type == "view"}, dimensions
+
+    views, dimensions = kinds_and_dimensions()
+    assert (views, dimensions[0]) == ({"raw_taxes"}, bag([("1", 1.5, None, None, None)]))
+    changed = kinds_and_dimensions(raw_taxes="table", dim_product="view", dim_table="view")
+    assert changed == ({"dim_product", "dim_table"}, dimensions)
+    with pytest.raises(ValueError, match="kept as"):
+        kinds_and_dimensions(dim_tax="cloud")
 
 
 def test_a_delivery_tells_which_days_it_kept_replaced_and_added(spark, tmp_path):
@@ -134,6 +207,8 @@ def test_any_store_name_comes_back_from_the_lake_as_it_was_sent(spark, tmp_path)
     for _ in range(2):
         landed = ingest.land_guest_checks_lake(spark, data, str(tmp_path / "the output"))
         assert bag(landed.select("loc_ref", "flat_rows")) == bag((store, 1) for store in stores)
+    lake = check_lake(spark, str(tmp_path / "the output"))
+    assert [values(read_store(lake, store), "loc_ref") for store in stores] == [[store] for store in stores]
 
 
 def test_revenue_can_be_refreshed_for_recent_months_alone(spark, tmp_path):

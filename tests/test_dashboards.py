@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.samples import at, flat_row
-from tests.support import bag, data_folder, deliver
+from tests.support import bag, data_folder, deliver, values
 from tillworks.models.star import model_query
 from tillworks.plans import dashboards, star_schema, table_tools
 from tillworks.quality.comparisons import relationships
@@ -32,6 +32,15 @@ def test_a_period_holds_the_checks_from_its_own_start_on(spark, tmp_path, unit,
     assert bag(found) == bag(("north", period, checks, 10 * checks) for period, checks in expected.items())
 
 
+@pytest.mark.parametrize("unit", ["day", "week", "month", "year"])
+def test_sales_add_up_alike_in_every_unit(spark, tmp_path, unit):
+    start, end = date(2024, 1, 1), date(2025, 2, 14)
+    days = [date(2023, 12, 31), start, date(2025, 2, 13), end]
+    deliver(tmp_path, BASE_TABLE, [flat_row(number, opn_bus_dt=day) for number, day in enumerate(days)])
+    data = deliver(tmp_path, "stores", [{"loc_ref": "north"}])
+    assert sum(values(dashboards.date_spine_daily_sales(spark, data, start, end, unit), "num_guest_checks")) == 2
+
+
 def test_lines_with_distant_ids_share_the_fields_and_the_version_of_their_check(spark, tmp_path):
     rows = [
         flat_row(1, 1, emp_num=5, opn_utc=None, dsp_qty=Decimal(1)),
@@ -42,15 +51,17 @@ def test_lines_with_distant_ids_share_the_fields_and_the_version_of_their_check(
     assert bag(found) == bag([(1, 1, at(9), 5, None, 1, None), (1, 10**6, at(9), 5, None, None, None)])
 
 
-def test_the_mart_keeps_each_check_once_though_its_dimensions_repeat_keys(spark, tmp_path):
+def test_the_mart_keeps_each_check_once_and_at_its_own_table(spark, tmp_path):
     rows = [
         flat_row(1, emp_num=5, chk_emp_id=51, tbl_num=2, tbl_name="Window"),
-        flat_row(2, emp_num=5, chk_emp_id=50, tbl_num=2, tbl_name="Terrace"),
-        flat_row(3),
+        flat_row(2, loc_ref="south", emp_num=5, chk_emp_id=50, tbl_num=2, tbl_name="Terrace"),
+        flat_row(3, tbl_name="Nowhere"),
+        flat_row(4, tbl_num=2, tbl_name="Window"),
     ]
     mart = star_schema.mart_guest_checks(spark, deliver(tmp_path, BASE_TABLE, rows))
-    found = mart.select("guest_check_id", "check_employee_id", "table_name", "restaurant_name")
-    assert bag(found) == bag([(1, 50, "Terrace", None), (2, 50, "Terrace", None), (3, None, None, None)])
+    found = mart.select("guest_check_id", "check_employee_id", "table_name", "latest_check_at_table")
+    expected = [(1, 50, "Window", 4), (2, 50, "Terrace", 2), (3, None, None, None), (4, None, "Window", 4)]
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("subject", ["datetime", "restaurant", "employee", "tax", "table"])

@@ -57,6 +57,16 @@ def test_the_forecast_learns_weekends_growth_and_closures(spark, tmp_path):
     assert error < 0.3 and 0.9 < total < 1.1
 
 
+def test_the_forecast_beats_the_mean_on_a_long_and_noisy_history(spark, tmp_path):
+    chance, days = random.Random(11), range(TRAINING_DAYS + 28)
+    trade = [(1.4 if day % 7 >= 4 else 1) * (1 + day / 2000) for day in days]
+    stores = chance.choices(range(60), [1 / (rank + 5) for rank in range(60)], k=100_000)
+    amounts = (Decimal(round(chance.lognormvariate(4, 0.7))) for _ in stores)
+    rows = map(booked, map(str, stores), chance.choices(days, trade, k=len(stores)), amounts)
+    error, total = forecast_against_store_means(spark, deliver(tmp_path, "backoffice_checks", rows))
+    assert error <= 0.97 and 0.9 < total < 1.1
+
+
 def test_the_forecast_survives_odd_stores_and_ignores_rows_outside_its_history(spark, tmp_path):
     rows = [booked("refunds", 9, Decimal(-5)), booked("blank", 9, None), booked("new", 368, Decimal(5))]
     data = deliver(tmp_path, "backoffice_checks", rows)
@@ -96,15 +106,15 @@ def test_what_is_unusual_depends_on_the_store(spark, tmp_path):
         flat_row(3, loc_ref=None, opn_lcl=at(2), dsc_ttl=Decimal(-90)),
     ]
     found = predictions.flag_unusual_checks(spark, deliver(tmp_path, BASE_TABLE, lunches + nights + planted)).collect()
-    ranking = {row.guest_check_id: (row.store_rank, set(row.reasons.split(","))) for row in found}
-    assert ranking == {2: (1, {"reprints", "voids"}), 1: (2, {"hour"}), 3: (1, {"discount"})}
+    ranking = [(row.guest_check_id, set(row.reasons.split(","))) for row in found]
+    assert ranking == [(3, {"discount"}), (2, {"reprints", "voids"}), (1, {"hour"})]
 
 
 def test_unusual_checks_rank_as_by_counting_in_python(spark, tmp_path):
     chance = random.Random(10)
     checks = [
         (number, chance.choice(["hot", "hot", "small", None]), min(int(chance.expovariate(0.4)), 23), prints)
-        for number, prints in enumerate(chance.choices([1, 2, 5, None], [90, 8, 1, 1], k=600))
+        for number, prints in enumerate(chance.choices([1, 2, 5, None], [90, 8, 1, 1], k=1_500))
     ]
 
     def share(check, trait):
@@ -114,11 +124,11 @@ def test_unusual_checks_rank_as_by_counting_in_python(spark, tmp_path):
 
     shares = {check: (share(check, 2), share(check, 3)) for check in checks}
     rare = sorted((math.log2(math.prod(its)), check[:2]) for check, its in shares.items() if min(its) < RARE_SHARE)
-    leaders = [[entry for entry in rare if entry[1][1] == store][:5] for store in ("hot", "small", None)]
-    expected = {key: -bits for ranking in leaders for bits, key in ranking}
+    expected = {key: -bits for bits, key in rare}
+    assert sum(store == "hot" for _, store in expected) > 30
 
     rows = [flat_row(n, loc_ref=store, opn_lcl=at(hour), num_chk_prntd=prints) for n, store, hour, prints in checks]
-    found = predictions.flag_unusual_checks(spark, deliver(tmp_path, BASE_TABLE, rows * 2), top=5).collect()
+    found = predictions.flag_unusual_checks(spark, deliver(tmp_path, BASE_TABLE, rows * 2)).collect()
     assert {(row.guest_check_id, row.loc_ref): row.surprise for row in found} == pytest.approx(expected)
 
 

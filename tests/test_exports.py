@@ -71,7 +71,7 @@ def in_type(value, kind):
             return None
         return moment.date() if kind == schemas.DAY else moment
     if kind == schemas.TEXT:
-        return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+        return value if isinstance(value, str) else None
     if kind == schemas.MONEY:
         return round(Decimal(str(value)), 6) if type(value) in (int, float) and abs(value) < 1e12 else None
     return value if type(value) is (bool if kind == schemas.FLAG else int) and abs(value) < 2**63 else None
@@ -92,7 +92,8 @@ def taxes_of(sent_check):
 
 def flattened_in_python(export_id, document):
     """The flat rows of an accepted export, without the four columns of JSON text."""
-    root = {"cur_utc": date.fromisoformat(document["curUTC"][:10]), "loc_ref": document["locRef"] or None}
+    store = in_type(document["locRef"], schemas.TEXT) or None
+    root = {"cur_utc": date.fromisoformat(document["curUTC"][:10]), "loc_ref": store}
     for sent_check in document["guestChecks"]:
         for sent_line in sent_check["detailLines"]:
             row = root | columns_of(sent_check, schemas.CHECK_FIELDS) | columns_of(sent_line, schemas.LINE_FIELDS)
@@ -131,6 +132,12 @@ def test_a_value_of_the_wrong_type_is_null_and_harms_no_other(spark, tmp_path):
     assert bag(found) == bag(row for sent in enumerate(documents, 1) for row in flattened_in_python(*sent))
 
 
+def test_only_text_names_a_store(spark, tmp_path):
+    documents = [export(check(), locRef=store) for store in ({"a": 1}, True, [], 13, "13")]
+    found = ingest.flatten_guest_checks(spark, deliver(tmp_path, "check_exports", export_rows(documents)))
+    assert values(found.orderBy("export_id"), "loc_ref") == [None, None, None, None, "13"]
+
+
 def test_taxes_are_the_first_list_of_their_shape_whatever_its_name(spark, tmp_path):
     untaxed = without(check(), "taxes")
     checks = [
@@ -178,6 +185,15 @@ def test_fetched_checks_are_flattened_from_the_latest_good_response(spark, tmp_p
     assert bag(found.drop(*schemas.FLAT_COLUMNS[-4:])) == bag(flattened_in_python(1, documents[1]))
 
 
+def test_a_fetched_list_is_flattened_record_by_record_and_refusals_are_kept(spark, tmp_path):
+    sound = [export(check(1)), export(without(check(2), "taxes") | {"z": [tax(6)], "a": [tax(7)]})]
+    rows = [response(1, f"\n {json.dumps([sound[0], {'curUTC': 5}, sound[1]])}", endpoint="/res/getGuestChecks")]
+    found = extraction.flatten_api_guest_checks(spark, deliver(tmp_path, "api_responses", rows))
+    assert bag(found.drop(*schemas.FLAT_COLUMNS[-4:])) == bag(row for it in sound for row in flattened_in_python(1, it))
+    [refused] = spark.table("retail.quarantined_api_checks").collect()
+    assert (refused.record_no, refused.reason, json.loads(refused.body)) == (2, "missing_key", {"curUTC": 5})
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_drift_counts_keys_per_object_and_per_export(spark, tmp_path, copies):
     checks = [{"levies": [tax()], "detailLines": [{"a": None, "A": [tax()]}, {"a": 1}, 5]}, {"levies": []}, None]

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import values
+from tests.support import bag, physical_plan, values
+from tillworks.models.facts import check_totals
 from tillworks.models.versions import current_lines
 from tillworks.operators import partitioning
 from tillworks.operators.neighbours import distinct_with_neighbour
@@ -36,6 +37,16 @@ def test_the_lines_of_a_huge_check_are_joined_in_many_tasks(skewed):
     assert largest_share(current_lines(flat.withColumn("amount", F.lit(1)), ["amount"]), ROWS) < 0.1
 
 
+def test_a_huge_check_is_summed_before_it_meets_in_one_task(skewed):
+    amounts = (f"1 AS {name}" for name in "opn_utc rvc_num emp_num tbl_num gst_cnt chk_ttl dsc_ttl dsp_qty".split())
+    keys = "key AS guest_check_id", "id AS guest_check_line_item_id", "TIMESTAMP_NTZ '2025' AS last_updated_utc"
+    fact = check_totals(skewed.selectExpr(*keys, *amounts, "2 AS dsp_ttl", "'9' AS tax_num", "3 AS tax_coll_ttl"))
+    steps = physical_plan(fact).splitlines()
+    before_shuffles = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
+    assert len(before_shuffles) == 3 and all("partial" in step.lower() for step in before_shuffles)
+    assert bag(fact.where("guest_check_id = 0").select("total_sales", "total_taxes")) == bag([(2 * (ROWS // 3 + 6), 3)])
+
+
 @pytest.mark.parametrize("group_by", [["key"], []], ids=["huge group", "whole table"])
 def test_one_ordering_is_shared_among_tasks(skewed, group_by):
     ordered = distinct_with_neighbour(skewed, ["id"], group_by).where("neighbour IS NULL OR neighbour.id < id")

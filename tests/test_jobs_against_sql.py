@@ -127,6 +127,13 @@ STATEMENTS = {
     web_shop.url_parts: web_shop_sql.URL_PARTS,
     web_shop.clean_web_orders: web_shop_sql.CLEAN_ORDERS,
     web_shop.slugify_labels: web_shop_sql.PROMOTION_SLUGS,
+    nightly.load_new_delivery: nightly_sql.CHECKS_AFTER_DELIVERY,
+    gold.responses_to_daily_close: gold_sql.DAILY_CLOSES,
+    extraction.archive_raw_responses: extraction_sql.ARCHIVE_MANIFEST,
+    star_schema.materialize_models: star_schema_sql.DECLARED_MODELS_FOUND,
+    ingest.staff_directory: ingest_sql.STAFF_DIRECTORY,
+    star_schema.check_history: star_schema_sql.CHECK_VERSIONS,
+    dashboards.products_bought_together: dashboards_sql.PRODUCT_PAIRS,
 }
 
 

@@ -7,7 +7,9 @@ import pytest
 from tests.support import assert_distributed, data_folder, physical_plan
 from tillworks.models import facts, reports
 from tillworks.models.star import MODELS, model_query
+from tillworks.operators import joins
 from tillworks.plans import audits, extraction, ingest, predictions, reconciliation, table_tools
+from tillworks.session import REPEATED_KEYS
 from tillworks.sources.tables import BASE_TABLE, read_table
 
 
@@ -25,7 +27,8 @@ def verbose(spark):
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_models_are_distributed_and_force_no_broadcast(spark, data, model):
+def test_models_are_distributed_and_broadcast_nothing_large(spark, data, model, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     query = model_query(model, read_table(spark, data, BASE_TABLE))
     assert_distributed(query)
     assert "broadcast" not in query._jdf.queryExecution().analyzed().toString()
@@ -36,8 +39,16 @@ def test_the_check_of_plans_notices_a_window_over_a_whole_table(spark):
         assert_distributed(spark.range(9).selectExpr("lag(id) OVER (ORDER BY id)"))
 
 
+@pytest.mark.parametrize("model", ["fct_guest_checks", "mart_guest_checks"])
+def test_the_fact_and_the_mart_scan_once_and_shuffle_only_to_aggregate(spark, data, model):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(model_query(model, read_table(session, data, BASE_TABLE)))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("SortMergeJoin")) == (1, 3, 0)
+
+
 def test_the_monthly_report_reads_four_columns_once(verbose, data):
-    plan = physical_plan(reports.monthly_revenue(facts.check_totals(read_table(verbose, data, BASE_TABLE))))
+    plan = physical_plan(reports.monthly_revenue(facts.check_revenue(read_table(verbose, data, BASE_TABLE))))
     [schema] = re.findall("ReadSchema: (.*)", plan)
     assert re.findall(r"(\w+):", schema) == ["guest_check_id", "opn_utc", "last_updated_utc", "chk_ttl"]
 
@@ -60,7 +71,18 @@ def test_filters_reach_the_scan(verbose, data, job, pushed):
     "job", [ingest.flatten_guest_checks, ingest.detect_schema_drift, extraction.normalize_api_responses]
 )
 def test_the_optimizer_does_not_repeat_the_parsing_of_a_body(spark, data, job):
-    assert physical_plan(job(spark, data)).count("parseJson") == 1
+    plan = physical_plan(job(spark, data))
+    # The one other parser is behind a condition: only a check with two lists of taxes is read again, for their order.
+    read_again = len(re.findall(r"CASE WHEN exists\(lists.*? THEN transform\(from_json", plan))
+    assert (plan.count("parseJson"), plan.count("from_json") - read_again) == (1, 0)
+
+
+def test_building_a_plan_changes_no_setting(spark, data):
+    session = spark.newSession()
+    session.conf.set(REPEATED_KEYS, "false")
+    before = session.conf.getAll
+    ingest.flatten_guest_checks(session, data)
+    assert session.conf.getAll == before
 
 
 def test_flattening_needs_no_shuffle(spark, data):

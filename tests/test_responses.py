@@ -1,16 +1,21 @@
 """Choosing, normalising and landing API responses. The broken responses here are made up for the test."""
 
+import hashlib
 import json
 from datetime import date, datetime
 from decimal import Decimal
 from urllib.parse import quote
 
+import pytest
+
 from tests.samples import at, flat_row, response
-from tests.support import bag, data_files, deliver, values
+from tests.support import Stop, bag, data_files, deliver, stop_at, values
 from tillworks.plans import extraction, gold, reconciliation
-from tillworks.sinks.records import read_records
-from tillworks.sinks.zones import endpoint_path, lake_path
-from tillworks.sources.responses import CHARGEBACKS, ENDPOINTS, INVOICES, TRANSACTIONS
+from tillworks.sinks.archive import ResponseArchive
+from tillworks.sinks.lake import LakeTable
+from tillworks.sinks.responses import ResponseLake
+from tillworks.sinks.zones import lake_path
+from tillworks.sources.responses import CASH_MANAGEMENT, CHARGEBACKS, ENDPOINTS, GUEST_CHECKS, INVOICES, TRANSACTIONS
 
 FIFTH, SIXTH = date(2025, 1, 5), date(2025, 1, 6)
 
@@ -55,9 +60,9 @@ def test_a_page_lands_from_its_latest_good_response_in_dotted_columns(spark, tmp
     output = str(tmp_path / "output")
     summary = extraction.land_api_responses(spark, deliver(tmp_path, "api_responses", rows), output)
     assert bag(summary) == bag([(INVOICES, "north", FIFTH, "bi_getFiscalInvoice_north_2025-01-05.parquet", 2, 1)])
-    [landed] = read_records(spark, endpoint_path(output, INVOICES)).collect()
+    [landed] = ResponseLake(spark, output).records(INVOICES).read().collect()
     assert (landed.id, landed["buyer.address.city"], landed["buyer.it's"]) == (2, "Lund", True)
-    assert list(map(json.loads, landed["items"])) == record["items"]
+    assert [item.toPython() for item in landed["items"]] == record["items"]
     rejected = spark.read.parquet(lake_path(output, "quarantine", "responses")).select("reason", "body")
     assert bag(rejected) == bag([("bad_status", rows[2]["body"]), ("bad_body", rows[3]["body"])])
 
@@ -68,15 +73,114 @@ def test_landing_replaces_only_its_days_even_if_the_shape_changes(spark, tmp_pat
     def land(name, fifth, sixth, days):
         data = deliver(tmp_path / name, "api_responses", [response(1, fifth), response(2, sixth, bus_dt=SIXTH)])
         extraction.land_api_responses(spark, data, output, days)
-        return read_records(spark, endpoint_path(output, INVOICES))
+        return ResponseLake(spark, output).records(INVOICES).read()
 
     land("first", {"id": 1}, {"id": 2}, None)
     changed = land("second", {"id": 9}, {"id": "B-2", "Store_ID": 4}, [SIXTH])
-    expected = [(FIFTH, 1, None, None), (SIXTH, None, "B-2", 4)]
-    assert bag(changed.select("bus_dt", "id", "id_2", "Store_ID_2")) == bag(expected)
+    expected = [(FIFTH, "1", None), (SIXTH, '"B-2"', 4)]
+    assert bag(changed.selectExpr("bus_dt", "to_json(id)", "Store_ID_2")) == bag(expected)
     assert values(land("third", [], [], [SIXTH]), "bus_dt") == [FIFTH]
 
 
+@pytest.fixture
+def land(spark, tmp_path, tmp_path_factory):
+    """Runs a job on a delivery of its own, always into the same output."""
+
+    def run(job, *rows, **options):
+        data = deliver(tmp_path_factory.mktemp("delivery"), "api_responses", rows)
+        return job(spark, data, str(tmp_path), **options)
+
+    return run
+
+
+def test_a_failed_retry_and_another_store_change_no_landed_record(spark, tmp_path, land):
+    land(extraction.land_api_responses, response(1, {"id": 1}), response(2, {"id": 2}, store_id="south"))
+    assert land(extraction.land_api_responses, response(3, None, page_token="page 1", http_status=503)).isEmpty()
+    land(extraction.land_api_responses, response(4, {"id": 4}, store_id="east"))
+    assert sorted(values(ResponseLake(spark, str(tmp_path)).records(INVOICES).read(), "id")) == [1, 2, 4]
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["whole number first", "fraction first"])
+def test_a_field_keeps_one_exact_column_when_its_type_drifts(spark, tmp_path, land, order):
+    days = response(1, {"amount": 10, "tags": None}), response(2, {"amount": 12.1, "tags": [1, "2"]}, bus_dt=SIXTH)
+    for day in days[::order]:
+        land(extraction.land_api_responses, day)
+    landed = ResponseLake(spark, str(tmp_path)).records(INVOICES).read()
+    assert landed.columns[-3:] == ["amount", "tags", "other_fields"]
+    assert bag(landed.selectExpr("amount", "to_json(tags)")) == bag([(10, None), (Decimal("12.1"), '[1,"2"]')])
+
+
+def test_free_form_keys_and_unknown_endpoints_land_without_loss(spark, tmp_path, land):
+    extra = {f"k{number}": number for number in range(10_001)}
+    strangers = [response(number, {"n": number}, endpoint=f"/new/{number}") for number in range(2, 1_100)]
+    wide = response(1, {"extra": extra, "totals": {"gross": 2.5}})
+    assert values(land(extraction.land_refetched_pages, wide, *strangers).dropna(), "amount") == [2.5]
+    lake = ResponseLake(spark, str(tmp_path))
+    [row] = lake.records(INVOICES).read().collect()
+    in_columns = {name: value for name, value in row.asDict().items() if name.startswith("extra.")}
+    shared = {".".join(field["keys"]): field.leaf.toPython() for field in row.other_fields}
+    assert in_columns | shared == {f"extra.{key}": value for key, value in extra.items()} | {"totals.gross": 2.5}
+    assert in_columns and not in_columns.keys() & shared.keys()
+    assert lake.records("/new/2").read().where("endpoint = concat('/new/', n)").count() == len(strangers)
+
+
+def test_refetched_pages_replace_only_themselves_though_the_landing_is_stopped(land, tmp_path, monkeypatch):
+    def page(number, token, gross, **changes):
+        return response(number, [{"totals": {"gross": amount}} for amount in gross], page_token=token, **changes)
+
+    land(extraction.land_api_responses, page(1, "a", [1]), page(2, "b", [2]), page(3, "c", [3]), page(4, "d", [4]))
+    delivery = [
+        page(5, "a", [0.25, 0.25, "9"]),
+        page(6, "b", []),
+        page(7, "c", [7], fetched_at=at(1)),
+        page(8, "e", [8]),
+        page(9, "d", [9], store_id="not asked for"),
+    ]
+    stop_at(monkeypatch, LakeTable, "_swap_in")
+    with pytest.raises(Stop):
+        land(extraction.land_refetched_pages, *delivery, store="north")
+    monkeypatch.undo()
+    held = [("a", 5, 3, 0.5), ("b", 6, 0, None), ("c", 3, 1, 3), ("d", 4, 1, 4), ("e", 8, 1, 8)]
+    pages = land(extraction.land_refetched_pages, *delivery, store="north").drop("endpoint", "store_id", "bus_dt")
+    assert bag(pages) == bag((*row, action) for row, action in zip(held, "replaced replaced kept kept added".split()))
+
+    stored = data_files(tmp_path)
+    assert set(values(land(extraction.land_refetched_pages, *delivery, store="north"), "action")) == {"kept"}
+    assert data_files(tmp_path) == stored
+
+
+def test_the_archive_adds_each_response_once_and_replays_it_byte_for_byte(spark, tmp_path, land):
+    store, bodies = "0013/é" * 20, [None, "", " {cut\r\n", "🍕"]
+    rows = [response(number, body, store_id=store, http_status=None) for number, body in enumerate(bodies)]
+    land(extraction.archive_raw_responses, *rows[:3], response(9, "", store_id=""))
+    manifest = land(extraction.archive_raw_responses, *rows[1:], response(9, "", store_id=""))
+    measures = [(len(body.encode()), hashlib.sha256(body.encode()).hexdigest()) for body in bodies[1:]]
+    expected = [(store, None, None), *((store, *measure) for measure in measures), ("", *measures[0])]
+    assert bag(manifest.select("store_id", "body_bytes", "body_sha256")) == bag(expected)
+    replayed = ResponseArchive(spark, str(tmp_path)).replay(INVOICES, store, FIFTH)
+    assert bag(replayed) == bag(row.values() for row in rows)
+
+
+def test_a_daily_close_tells_missing_from_zero_and_a_rerun_keeps_other_days(spark, tmp_path, land):
+    invoices = [{"status": status, "totals": {"gross": 4}} for status in ("issued", "issued", "cancelled")]
+    cash = {"drawer": {"counted": {"opening": 50, "closing": "lost"}}, "movements": [{"amount": -3}, 7, {"amount": 1}]}
+    bodies = {
+        GUEST_CHECKS: {"guestChecks": [{"chkTtl": 1.5}, {"chkTtl": True}]},
+        INVOICES: invoices,
+        TRANSACTIONS: [{"payment": {"amount": 9}}],
+        CHARGEBACKS: [],
+        CASH_MANAGEMENT: cash,
+    }
+    fifth = [response(number, body, endpoint=endpoint) for number, (endpoint, body) in enumerate(bodies.items())]
+    land(gold.responses_to_daily_close, *fifth, response(7, invoices, bus_dt=SIXTH, store_id="gone"))
+    sixth = response(8, [], bus_dt=SIXTH), response(9, "{", bus_dt=SIXTH, endpoint=TRANSACTIONS)
+    closes = land(gold.responses_to_daily_close, *sixth, response(10, []), days=[SIXTH])
+    assert bag(closes) == bag(
+        [("north", FIFTH, 1.5, 8, 9, 0, 50, 0, -2, 0, True), ("north", SIXTH, None, 0, *[None] * 5, 1, False)]
+    )
+    assert values(ResponseLake(spark, str(tmp_path)).quarantine.read(), "body") == ["{"]
+
+
 def test_responses_can_be_a_folder_of_saved_bodies(spark, tmp_path):
     request = tmp_path / "api_responses" / f"endpoint={quote(INVOICES, safe='')}" / "store_id=0013" / f"bus_dt={FIFTH}"
     request.mkdir(parents=True)
@@ -130,9 +234,20 @@ def test_invoice_findings(spark, tmp_path):
 
 
 def test_payment_findings(spark, tmp_path):
-    deliver(tmp_path, "raw_guest_checks", [flat_row(number, pay_ttl=Decimal(10)) for number in range(2, 6)])
+    paid = {"pay_ttl": Decimal(10), "clsd_flag": True}
+    checks = [flat_row(number, opn_bus_dt=FIFTH, **paid) for number in range(2, 6)]
+    unfetched = [flat_row(6, opn_bus_dt=SIXTH, **paid), flat_row(7, opn_bus_dt=FIFTH, loc_ref=None, **paid)]
+    deliver(tmp_path, "raw_guest_checks", [*checks, *unfetched, flat_row(8, pay_ttl=Decimal(0), clsd_flag=True)])
     sent = [(1, 10, True), (2, 9, True), (3, 10, None), (4, 6, True), (4, 4, True), (None, 1, True)]
     payments = [{"guestCheckId": number, "payment": {"amount": paid}, "settled": done} for number, paid, done in sent]
-    data = deliver(tmp_path, "api_responses", [response(1, payments, endpoint=TRANSACTIONS)])
-    found = reconciliation.reconcile_payments(spark, data).select("guest_check_id", "finding")
-    assert bag(found) == bag([(1, "no_check"), (2, "amount_differs"), (3, "unsettled")])
+    pages = [(payments, FIFTH), ([], SIXTH), (None, SIXTH)]
+    rows = [response(number, body, endpoint=TRANSACTIONS, bus_dt=day) for number, (body, day) in enumerate(pages)]
+    found = reconciliation.reconcile_payments(spark, deliver(tmp_path, "api_responses", rows))
+    assert dict(found.select("guest_check_id", "finding").collect()) == {
+        1: "no_check",
+        2: "amount_differs",
+        3: "unsettled",
+        5: "no_transaction",
+        6: "not_fetched",
+        7: "not_fetched",
+    }

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import Stop, bag, data_files, stop_at, table, values
 from tillworks import files
+from tillworks.quality.checks import run_gate
 from tillworks.session import cached, checkpointed, shared_folder
 from tillworks.sinks.lake import LakeTable
 from tillworks.sinks.runs import RunLog
@@ -72,6 +73,19 @@ def test_reading_some_folders_opens_no_others(spark, lake, tmp_path):
     assert sorted(values(lake.read_folders_of(table(spark, "store string", [None])), "amount")) == [30, 35]
 
 
+def test_reading_some_folders_lists_no_others(spark, lake, tmp_path):
+    # A folder at the wrong depth, made up for the test, would fail any listing of the whole lake.
+    table(spark, "day int", [1]).write.parquet(str(tmp_path / "lake" / "store=other" / "stray=1"))
+    lake.replace_groups(table(spark, SCHEMA, DELIVERED), ["day"])
+    assert bag(lake.read_folders_of(table(spark, SCHEMA, STORED + DELIVERED))) == bag(AFTERWARDS)
+
+
+def test_listed_groups_without_rows_are_emptied_even_if_their_folder_is(spark, lake):
+    emptied = table(spark, SCHEMA, [STORED[0], STORED[-1], (1, 0, "never seen")])
+    lake.replace_groups(table(spark, SCHEMA, []), ["day"], groups=emptied)
+    assert bag(lake.read()) == bag(STORED[1:-1])
+
+
 def test_a_period_without_a_number_can_lose_a_subfolder(spark, tmp_path):
     schema = "amount int, month int, store string"
     lake = LakeTable(spark, str(tmp_path), schema, ["month", "store"])
@@ -87,10 +101,16 @@ class TestWarehouse:
         for _ in range(3):
             warehouse.replace("counter", warehouse.table("counter").selectExpr("id + 1 AS id"))
         assert values(spark.table("retail.counter")) == [3]
-        warehouse.drop("counter")
-        assert not spark.catalog.tableExists("retail.counter")
         assert values(Warehouse(spark, str(tmp_path)).table("counter")) == [3]
 
+    def test_a_dropped_table_stays_absent_until_it_is_written_again(self, spark, tmp_path):
+        Warehouse(spark, str(tmp_path)).replace("counter", spark.range(3))
+        Warehouse(spark, str(tmp_path)).drop("counter")
+        reader = Warehouse(spark, str(tmp_path))
+        assert values(run_gate(reader, "any", {"counter": []}), "outcome") == ["fail"]
+        assert reader.table("counter") is None and not spark.catalog.tableExists("retail.counter")
+        assert values(reader.replace("counter", spark.range(1))) == [0]
+
     def test_a_failed_write_leaves_the_earlier_content(self, spark, tmp_path):
         Warehouse(spark, str(tmp_path)).replace("numbers", spark.range(2))
         with pytest.raises(PySparkException):
@@ -101,9 +121,14 @@ class TestWarehouse:
         assert values(Warehouse(spark, os.path.relpath(tmp_path)).replace("numbers", spark.range(1))) == [0]
         assert values(Warehouse(spark, str(tmp_path)).table("numbers")) == [0]
 
-    def test_a_view_stores_nothing(self, spark, tmp_path):
-        Warehouse(spark, str(tmp_path)).view("three_numbers", spark.range(3))
-        assert spark.table("three_numbers").count() == 3 and not data_files(tmp_path)
+    def test_a_view_stores_nothing_and_follows_its_table_in_any_session(self, spark, tmp_path):
+        warehouse = Warehouse(spark, str(tmp_path))
+        warehouse.replace("numbers", spark.range(3))
+        stored = data_files(tmp_path)
+        warehouse.view("total", f"SELECT sum(id) AS total FROM {warehouse.full_name('numbers')}", ["numbers"])
+        assert data_files(tmp_path) == stored
+        warehouse.replace("numbers", spark.range(5))
+        assert values(spark.newSession().table("retail.total")) == values(warehouse.table("total")) == [10]
 
     def test_a_name_cannot_point_outside_the_warehouse(self, spark, tmp_path):
         with pytest.raises(ValueError, match="name"):

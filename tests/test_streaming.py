@@ -6,9 +6,10 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.samples import at, update
-from tests.support import assert_matches_sql, bag, data_files, data_folder, deliver, stop_at
+from tests.samples import at, check, export, export_rows, update
+from tests.support import assert_matches_sql, bag, data_files, data_folder, deliver, stop_at, table
 from tillworks import files
 from tillworks.plans.ingest_sql import REFUSED_EXPORTS
 from tillworks.sinks.zones import lake_path
@@ -45,7 +46,7 @@ def test_exports_are_appended_and_quarantined_once_over_several_runs(spark, tmp_
         result = jobs.stream_flatten_exports(spark, data, output)
     assert_matches_sql(result, jobs_sql.FLAT_EXPORT_ROWS, data)
     quarantined = spark.read.parquet(lake_path(output, "quarantine", "exports_stream"))
-    assert_matches_sql(quarantined.drop("body"), REFUSED_EXPORTS, data)
+    assert_matches_sql(quarantined.drop("body", "month"), REFUSED_EXPORTS, data)
 
 
 @pytest.mark.parametrize("unfinished", ["hourly_revenue", "hourly_revenue_checks"])
@@ -66,11 +67,33 @@ def test_a_moved_check_leaves_no_trace_though_the_batch_is_stopped_halfway(spark
     assert bag(read_live_table(spark, f"{output}/live/hourly_revenue")) == expected
 
 
-def test_a_batch_rewrites_only_its_buckets_and_is_applied_once(spark, tmp_path):
-    live = LiveTable(spark, str(tmp_path), "id bigint", locality="id div 10")
-    live.merge(0, spark.range(5, 15), lambda rows: rows)
-    before = data_files(tmp_path)
-    for _ in range(2):
-        live.merge(1, spark.range(15, 17), lambda rows: rows)
-    assert bag(live.read()) == bag(spark.range(5, 17))
-    assert all("bucket=1" in path.parts for path in data_files(tmp_path) ^ before)
+def test_a_batch_writes_only_its_own_rows_until_the_touched_buckets_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworks.streaming.table.MAX_DELTAS", 2)
+    live = LiveTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], locality="id div 1000")
+
+    def add(batch_id, changes):
+        before = data_files(tmp_path)
+        live.merge(batch_id, changes, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")).where("n != 0"))
+        return sum(pq.read_metadata(path).num_rows for path in data_files(tmp_path) - before)
+
+    assert add(0, spark.range(5_000).selectExpr("id", "1L AS n")) == 5_000
+    batches = [(1, [(7, 1), (1_007, -1)]), (1, [(7, 1), (1_007, -1)]), (2, [(7, 1), (9_000, 5)])]
+    assert [add(batch_id, table(spark, "id bigint, n bigint", rows)) for batch_id, rows in batches] == [2, 0, 2]
+    expected = {number: 1 for number in range(5_000) if number != 1_007} | {7: 3, 9_000: 5}
+    assert bag(read_live_table(spark, str(tmp_path))) == bag(expected.items())
+    assert add(3, table(spark, "id bigint, n bigint", [(8, 1)])) == 2_000
+    assert bag(live.read()) == bag((expected | {8: 2}).items())
+
+
+@pytest.mark.parametrize("lost_files", [0, 1])
+def test_a_batch_of_exports_that_was_partly_written_is_completed_once(spark, tmp_path, monkeypatch, lost_files):
+    documents = [export(check(1)), export(check(2), locRef="south"), {}]
+    data, output = deliver(tmp_path, "check_exports", export_rows(documents)), tmp_path / "output"
+    stop_at(monkeypatch, jobs, "mark_changed_months")
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_flatten_exports(spark, data, str(output))
+    monkeypatch.undo()
+    for path in sorted(data_files(output / "lake" / "raw"))[:lost_files]:
+        path.unlink()
+    assert bag(jobs.stream_flatten_exports(spark, data, str(output)).select("guest_check_id")) == bag([(1,), (2,)])
+    assert spark.read.parquet(lake_path(str(output), "quarantine", "exports_stream")).count() == 1
