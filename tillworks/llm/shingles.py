@@ -1,10 +1,10 @@
 """Sets of word shingles, and in how many documents each shingle occurs.
 
 A shingle is represented by a 64-bit hash. There are about as many of them as words in the corpus, so they cross
-the shuffle in packed arrays rather than as a row each, which would take several times the bytes.
+the shuffle in packed arrays: first by shingle to be counted, then those that repeat back to their documents.
 """
 
-import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches
 from tillworks.llm.hashing import GOLDEN, Lists, hash_lists, hash_words, mix, offsets_of, places_within
+from tillworks.llm.packed_shuffle import Owned, PackedValues, run_starts
 
 IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -22,7 +23,7 @@ HOT_IN_CHUNK = 4
 # So many of the most reported ones are broadcast. All others are counted by the task that their hash picks.
 MAX_HOT_SHINGLES = 1 << 19
 # What one task counts at a time.
-SHINGLES_PER_RANGE = 1 << 20
+SHINGLES_PER_TASK = 1 << 20
 PACKET_TEXT_BYTES = 8 * CHUNK_BYTES
 
 SHARED = np.dtype([("shingle", "<u8"), ("frequency", "<u4")])
@@ -45,11 +46,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
     return Lists(mix(runs[np.repeat(firsts, counts) + places_within(counts)]), offsets_of(counts)).distinct()
 
 
-def _sets_of_chunk(chunk: pa.RecordBatch, width: int) -> Lists:
-    parts = [shingle_sets(part["text"], width) for part in chunks([chunk], "text")]
-    return Lists(np.concatenate([p.values for p in parts]), offsets_of(np.concatenate([p.lengths for p in parts])))
-
-
 def summarize_sets(docs: DataFrame, width: int) -> DataFrame:
     """Each document's `n_shingles` and a 128-bit `digest` of its set.
 
@@ -87,54 +83,38 @@ def _frequencies(shingles: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.append(known["frequency"], np.uint32(0)).take(places)
 
 
-def _run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Where any of the columns changes, with the start and the end."""
-    changes = np.ones(len(columns[0]) + 1, bool)
-    changes[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(changes)
-
-
-def _packets(doc_ids: np.ndarray, sets: Lists, hot: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per range of hashes, with its shingles and their documents. Hot shingles are spread by document."""
-    owners = np.repeat(doc_ids, sets.lengths)
-    spread = np.where(_frequencies(sets.values, hot) > 0, owners.view(np.uint64) * GOLDEN, sets.values)
-    targets = ((spread >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
-    order = np.argsort(targets, kind="stable")
-    targets, owners = targets[order], owners[order]
-    packets, runs = _run_starts(targets), _run_starts(targets, owners)
-    first_runs = np.searchsorted(runs, packets)
-    return pa.record_batch(
-        {
-            "range": targets[packets[:-1]].astype(np.int32),
-            "shingles": Lists(sets.values[order], packets).to_binary(),
-            "doc_ids": _packed_steps(Lists(owners[runs[:-1]], first_runs)),
-            "counts": _packed_steps(Lists(np.diff(runs), first_runs)),
-        }
-    )
+def _owned_shingles(chunk: pa.RecordBatch, width: int) -> Owned:
+    parts = [shingle_sets(part["text"], width) for part in chunks([chunk], "text")]
+    doc_ids = np.repeat(chunk["doc_id"].to_numpy(), np.concatenate([part.lengths for part in parts]))
+    return Owned(doc_ids, np.concatenate([part.values for part in parts]))
 
 
-def _packed_steps(numbers: Lists) -> pa.Array:
-    """Each list as its compressed differences, which are mostly tiny."""
-    parts = np.split(numbers.values, numbers.offsets[1:-1])
-    return pa.array([zlib.compress(np.diff(part, prepend=0), 1) for part in parts], pa.binary())
+def _by_document(owned: Owned) -> np.ndarray:
+    return mix(owned.doc_ids.view(np.uint64))
 
 
-def _unpacked_steps(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.frombuffer(zlib.decompress(part), np.int64).cumsum() for part in packed.to_pylist()])
+def _by_shingle(owned: Owned, hot: np.ndarray) -> np.ndarray:
+    """Hot shingles needn't meet to be counted, so they are spread by document."""
+    hashes, is_hot = owned.values.copy(), _frequencies(owned.values, hot) > 0
+    hashes[is_hot] = mix(hashes[is_hot] + owned.doc_ids[is_hot].view(np.uint64))
+    return hashes
 
 
-def _count_range(packets: pa.Table, hot: np.ndarray) -> pa.RecordBatch:
-    """Per document, its shingles in this range that others have too, with their frequencies."""
-    shingles = Lists.from_binary(packets["shingles"].combine_chunks(), np.uint64).values
-    ordered = np.sort(shingles)
+def _repeated(owned: Owned, hot: np.ndarray) -> Owned:
+    """Of all occurrences of some shingles, those of shingles that occur again, with their frequencies."""
+    ordered = np.sort(owned.values)
     repeated, extra = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
     counted = np.rec.fromarrays([repeated, extra + 1], dtype=SHARED)
-    frequencies = _frequencies(shingles, np.concatenate([hot, counted]))
-    is_shared = frequencies > 0
-    owners = np.repeat(_unpacked_steps(packets["doc_ids"]), _unpacked_steps(packets["counts"]))[is_shared]
-    shared = np.rec.fromarrays([shingles[is_shared], frequencies[is_shared]], dtype=SHARED)
-    runs = _run_starts(owners)
-    return pa.record_batch({"doc_id": owners[runs[:-1]], "shared": Lists(shared, runs).to_binary()})
+    frequencies = _frequencies(owned.values, np.concatenate([hot, counted]))
+    kept = np.flatnonzero(frequencies)
+    return Owned(owned.doc_ids[kept], np.rec.fromarrays([owned.values[kept], frequencies[kept]], dtype=SHARED))
+
+
+def _one_row_per_document(owned: Owned) -> pa.RecordBatch:
+    order = np.argsort(owned.doc_ids)
+    doc_ids = owned.doc_ids[order]
+    runs = run_starts(doc_ids)
+    return pa.record_batch({"doc_id": doc_ids[runs[:-1]], "shared": Lists(owned.values[order], runs).to_binary()})
 
 
 def shared_shingles(docs: DataFrame, width: int, total: int, hot: np.ndarray) -> DataFrame:
@@ -142,19 +122,16 @@ def shared_shingles(docs: DataFrame, width: int, total: int, hot: np.ndarray) ->
 
     `total` is the number of shingles in all documents. Every document is told the same frequency of a shingle.
     """
-    ranges = total // SHINGLES_PER_RANGE + docs.sparkSession.sparkContext.defaultParallelism
-    shared_hot = docs.sparkSession.sparkContext.broadcast(hot)
-
-    def deal(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "text", PACKET_TEXT_BYTES):
-            sets = _sets_of_chunk(chunk, width)
-            if len(sets.values):
-                yield _packets(chunk["doc_id"].to_numpy(), sets, shared_hot.value, ranges)
-
-    def count(batches: Batches) -> Batches:
-        if packets := list(batches):
-            yield _count_range(pa.Table.from_batches(packets), shared_hot.value)
-
-    packets = map_batches(docs, deal, "range int, shingles binary, doc_ids binary, counts binary")
-    parts = map_batches(packets.repartitionById(ranges, "range"), count, "doc_id bigint, shared binary")
-    return parts.repartition("doc_id").groupBy("doc_id").agg(F.listagg("shared").alias("shared"))
+    context = docs.sparkSession.sparkContext
+    tasks, known = total // SHINGLES_PER_TASK + context.defaultParallelism, context.broadcast(hot)
+
+    def shingle(batches: Batches) -> Iterator[Owned]:
+        return (_owned_shingles(chunk, width) for chunk in chunks(batches, "text", PACKET_TEXT_BYTES))
+
+    return (
+        PackedValues(docs, shingle, np.dtype(np.uint64))
+        .shuffled(lambda owned: _by_shingle(owned, known.value), tasks)
+        .map(lambda owned: _repeated(owned, known.value), SHARED)
+        .shuffled(_by_document, tasks)
+        .to_rows(_one_row_per_document, "doc_id bigint, shared binary")
+    )
