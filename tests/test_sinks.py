@@ -45,6 +45,13 @@ def test_a_first_load_that_was_stopped_halfway_can_be_repeated(spark, tmp_path):
     assert bag(lake.read()) == bag(STORED)
 
 
+def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, lake, tmp_path):
+    left_behind = tmp_path / "lake" / "_temporary" / "0" / "task_1_0001_m_000000"
+    table(spark, SCHEMA, DELIVERED).write.parquet(str(left_behind), partitionBy="store")
+    lake.add_missing(table(spark, SCHEMA, [*DELIVERED, STORED[0]]), "amount")
+    assert bag(lake.read()) == bag(STORED + DELIVERED)
+
+
 def test_a_stop_while_staging_changes_nothing(spark, lake, monkeypatch):
     stop_at(monkeypatch, files, "write_note")
     with pytest.raises(Stop):

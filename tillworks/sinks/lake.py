@@ -2,6 +2,7 @@
 
 import operator
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -60,11 +61,14 @@ class LakeTable:
         paths = files.matching(self.spark, self.path, sorted(set(map(pattern, folders))))
         return files.read_parquet(self.spark, self.schema, *paths, basePath=self.path) if paths else self._read()
 
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
     def add_missing(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose `key` their folders don't hold yet. No stored file is rewritten."""
         if not self.is_new():
             rows = rows.join(self.read_folders_of(rows).select(key).distinct(), key, "left_anti")
-        self._write(rows, "append")
+        self.append(rows)
 
     def replace_folders(self, rows: DataFrame, periods: DataFrame) -> None:
         """Make `rows` the whole content of the listed periods' folders, and leave all others alone.
@@ -74,7 +78,7 @@ class LakeTable:
         subfolders is written by itself, and nothing stale survives in it.
         """
         if self.is_new():
-            self._write(rows, "append")
+            self.append(rows)
             return
         with cached(rows):
             stored = self.read_folders_of(periods).select(*self.partition_by).distinct()
@@ -94,7 +98,7 @@ class LakeTable:
         first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
         """
         if self.is_new():
-            self._write(rows, "append")
+            self.append(rows)
             return
         self.recover()
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
@@ -140,6 +144,8 @@ class LakeTable:
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Overwriting moves every folder once more than appending does, so a first load appends."""
         writer = self._arranged(rows, self.partition_by).write.option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt number, the commit would also publish the files that a killed write left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, mode, list(self.partition_by))
 
     def _write_period(self, rows: DataFrame, period: Row) -> None:

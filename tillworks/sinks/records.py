@@ -6,7 +6,6 @@ each column the narrowest type that holds all its values without loss.
 """
 
 import json
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,8 +39,6 @@ LEAF_TYPE = f"""CASE
     ELSE lower(type)
 END"""
 
-FieldTypes = Mapping[tuple[str, ...], Sequence[str]]
-
 
 class LandedColumn(NamedTuple):
     """A column of the data set, the `keys` that lead to its value in a record, and all `types` seen there."""

@@ -78,6 +78,7 @@ class ResponseLake:
         The ledger is written last: after a stop, the same call lands whatever it doesn't list yet.
         """
         spark = self._spark
+        self.ledger.recover()
         judged = with_records(responses).withColumn("body", F.expr("if(is_good, NULL, body)"))
         sorted_out = without_superseded(judged).withColumn("destination", _destination())
         with files.staging_folder(spark, shared_folder(spark)) as folder:

@@ -79,6 +79,7 @@ def replace_gold_months(rows: DataFrame, output_dir: str, name: str, store_colum
 def replace_gold_days(rows: DataFrame, output_dir: str, name: str, store_column: str) -> DataFrame:
     """Replace the whole business days of a gold table that `rows` fall into, and return the table as stored."""
     placed, table = _placed_in_gold(rows.withColumns(year_and_month("bus_dt")), output_dir, name, store_column)
+    table.recover()
     outdated = table.read_folders_of(placed.select("year", "month")).join(placed.select("bus_dt"), "bus_dt", "semi")
     table.replace_groups(placed, ["bus_dt"], groups=placed.unionByName(outdated))
     return table.read().select(*rows.columns)

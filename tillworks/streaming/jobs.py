@@ -51,7 +51,7 @@ def _land_batch(folder: str, exports: DataFrame, batch_id: int) -> None:
         if was_begun:
             lake.replace_groups(rows, ["export_id"])
         else:
-            lake.add_missing(rows, "export_id")
+            lake.append(rows)
         refused = refused_exports(parsed).withColumn("month", F.trunc(F.col("received_at").cast("date"), "month"))
         quarantine = LakeTable(spark, lake_path(folder, "quarantine", "exports_stream"), refused.schema, ["month"])
         quarantine.add_missing(refused, "export_id")
