@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -63,7 +64,7 @@ OPTION_KINDS = {
 
 # What the options mean that many jobs share. A job's description explains its others.
 OPTION_HELP = {
-    "output_dir": "where the lake and the warehouse lie; default: a new folder under spark.checkpoint.dir",
+    "output_dir": "where the job stores its output; default: a new folder under spark.checkpoint.dir",
     "enforce": "stop with exit status 1 if the quality isn't as demanded",
     "as_of": "the time in UTC at which freshness is judged; default: %(default)s",
     "since": "write only this day's month and later ones",
@@ -71,11 +72,11 @@ OPTION_HELP = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -84,10 +85,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Run a job and show the start of its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -100,10 +101,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job. The exit status is 1 if an enforced gate stopped it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = all_jobs()[options.pop("job")], options.pop("save")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, save = all_jobs(modules)[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
