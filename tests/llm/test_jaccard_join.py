@@ -86,6 +86,16 @@ def test_drifting_copies_group_as_by_all_pairs(spark, monkeypatch, percent, widt
     assert bag(found) == by_all_pairs(texts, percent, width)
 
 
+def test_pairs_and_membership_hold_every_link(spark):
+    texts = drifting_copies(9, 200)
+    sets = {doc_id: frozenset(plain_shingles(text)) for doc_id, text in texts.items()}
+    firsts = {shingles: doc_id for doc_id, shingles in sorted(sets.items(), reverse=True) if shingles}
+    members, pairs = jaccard_join.similar_pairs(corpus(spark, texts.items()))
+    assert bag(members) == bag((doc_id, len(own), firsts.get(own, doc_id)) for doc_id, own in sets.items())
+    every_pair = ((*sorted((firsts[a], firsts[b])), len(a & b) / len(a | b)) for a, b in combinations(firsts, 2))
+    assert bag(pairs) == bag(pair for pair in every_pair if pair[2] >= 0.75)
+
+
 def test_delivered_documents_match_the_sql(spark):
     result = jobs.near_copies(spark, data_folder("sf0.01"))
     columns, rows = answer_of(jobs_sql.NEAR_COPY_GROUPS, "sf0.01")

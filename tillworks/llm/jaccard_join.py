@@ -24,6 +24,7 @@ from tillworks.llm.hashing import offsets_of
 from tillworks.llm.scratch import Store, stored, temporary_tables
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import broadcast_if_few, lookup
+from tillworks.operators.results import literal_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -72,12 +73,13 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
-    """The pairs that really link. Shingles of one document alone count in its size but can't be in common."""
+    """The pairs that really link, with their `jaccard` similarity. Shingles of one document alone aren't needed."""
     sets = indexed.select("doc_id", "size", "tokens")
     one_side = lookup(pairs, sets, ["doc_id"], "inner")
     both = lookup(one_side, sets.toDF("other", "other_size", "other_tokens"), ["other"], "inner")
-    linked = both.where(_overlap_suffices("size(array_intersect(tokens, other_tokens))", percent))
-    return linked.select("doc_id", "other")
+    overlap = "size(array_intersect(tokens, other_tokens))"
+    linked = both.where(_overlap_suffices(overlap, percent))
+    return linked.selectExpr("doc_id", "other", f"{overlap} / (size + other_size - {overlap}) AS jaccard")
 
 
 def _meetings_with_pivots(postings: DataFrame) -> DataFrame:
@@ -115,12 +117,30 @@ def _roots(indexed: DataFrame, percent: int, store: Store) -> DataFrame:
     """Each linked `doc_id` with the least one of its group as `root`, but for that one itself."""
     postings = _postings(indexed)
     tried = store(_candidates(_meetings_with_pivots(postings), percent))
-    roots = connected_components(_verified(tried, indexed, percent)).toDF("doc_id", "root")
+    roots = connected_components(_verified(tried, indexed, percent).drop("jaccard")).toDF("doc_id", "root")
     untried = _candidates(_meetings_across_groups(postings, roots, store), percent).join(tried, tried.columns, "anti")
-    bridges = store(_verified(store(untried), indexed, percent))
+    bridges = store(_verified(store(untried), indexed, percent).drop("jaccard"))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges)).toDF("doc_id", "root")
 
 
+def _members_and_index(
+    docs: DataFrame, percent: int, width: int, class_frequencies: Sequence[int], store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each document with its `n_shingles` and the `first` one that has the same set; and those first ones indexed."""
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must be from 1 to 100, and a shingle needs a word")
+    texts = one_text_per_id(docs)
+    summary = store(shingles.summarize_sets(texts, width))
+    sets = summary.where("doc_id IS NOT NULL")
+    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    members = stored(lookup(sets, firsts, ["digest"]).selectExpr("doc_id", "n_shingles", "nvl(first, doc_id) AS first"))
+    originals, copies = members.where("doc_id = first"), members.where("doc_id != first").select("doc_id")
+    total = originals.agg(F.sum("n_shingles")).first()[0] or 0
+    distinct_texts = texts.join(broadcast_if_few(copies), "doc_id", "anti")
+    shared = shingles.shared_shingles(distinct_texts, width, total, shingles.hot_shingles(summary))
+    return members, store(_indexed(shared.join(originals, "doc_id"), percent, class_frequencies))
+
+
 def similar_groups(
     docs: DataFrame,
     percent: int = MIN_PERCENT,
@@ -133,24 +153,26 @@ def similar_groups(
     text has an empty set and links with nothing. Ids are settled by `corpus.one_text_per_id`. Other columns are
     ignored, and an empty table gives an empty result. `class_frequencies` only affect the speed.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must be from 1 to 100, and a shingle needs a word")
-    texts = one_text_per_id(docs)
     with temporary_tables(docs.sparkSession) as store:
-        summary = store(shingles.summarize_sets(texts, width))
-        sets = summary.where("doc_id IS NOT NULL")
-        firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-        represented = lookup(sets, firsts, ["digest"])
-        members = stored(represented.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS first"))
-        originals, copies = members.where("doc_id = first"), members.where("doc_id != first").select("doc_id")
-        total = originals.agg(F.sum("n_shingles")).first()[0] or 0
-        distinct_texts = texts.join(broadcast_if_few(copies), "doc_id", "anti")
-        shared = shingles.shared_shingles(distinct_texts, width, total, shingles.hot_shingles(summary))
-        indexed = store(_indexed(shared.join(originals, "doc_id"), percent, class_frequencies))
+        members, indexed = _members_and_index(docs, percent, width, class_frequencies, store)
         roots = stored(_roots(indexed, percent, store).toDF("first", "root"))
     return lookup(members, roots, ["first"]).selectExpr("doc_id", "n_shingles", "coalesce(root, first) AS component_id")
 
 
+def similar_pairs(docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS) -> tuple[DataFrame, ...]:
+    """The links of `similar_groups` themselves, under the same rules, as two tables.
+
+    The first gives each `doc_id` the `first` document with the same set. The second has every link between two
+    such first documents: `doc_id`, the greater `other`, and their `jaccard` similarity. It grows with the square
+    of a group of near copies, so use `similar_groups` if the groups are all you need.
+    """
+    with temporary_tables(docs.sparkSession) as store:
+        members, indexed = _members_and_index(docs, percent, width, prefixes.CLASS_FREQUENCIES, store)
+        no_groups = literal_table(docs.sparkSession, [], "doc_id bigint, root bigint")
+        candidates = store(_candidates(_meetings_across_groups(_postings(indexed), no_groups, store), percent))
+        return members, stored(_verified(candidates, indexed, percent))
+
+
 def drop_near_copies(docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """All rows but those of documents that `similar_groups` connects to a lesser id. Columns are unchanged.
 

@@ -89,11 +89,10 @@ class PackedValues(NamedTuple):
         read, dtype = self.read, self.dtype
 
         def send(batches: Batches) -> Batches:
-            partition = TaskContext.get().partitionId()
-            for piece, owned in enumerate(filter(lambda owned: len(owned.values), read(batches))):
-                sender = partition if place > 1 else zlib.crc32(b"%d %d" % (partition, piece)) % tasks
+            sender = TaskContext.get().partitionId() * (base if place == 1 else 1) % tasks
+            receivers = sender + place * (np.arange(base) - sender // place % base)
+            for owned in filter(lambda owned: len(owned.values), read(batches)):
                 digits = ((hash_of(owned) >> 32) * tasks >> 32) // place % base
-                receivers = sender + place * (np.arange(base) - sender // place % base)
                 yield _pack(owned, digits.astype(np.uint16), receivers)
 
         def receive(batches: Batches) -> Iterable[Owned]:

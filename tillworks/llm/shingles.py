@@ -20,7 +20,7 @@ IS_WORD_BYTE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 # A shingle that this many documents of one chunk share is reported as a possible hot spot.
 HOT_IN_CHUNK = 4
-# So many of the most reported ones are broadcast. All others are counted by the task that their hash picks.
+# Up to so many of the most reported ones are broadcast. All others are counted by the task that their hash picks.
 MAX_HOT_SHINGLES = 1 << 19
 # What one task counts at a time.
 SHINGLES_PER_TASK = 1 << 20
@@ -70,7 +70,11 @@ def summarize_sets(docs: DataFrame, width: int) -> DataFrame:
 def hot_shingles(summary: DataFrame) -> np.ndarray:
     """The most reported shingles of `summarize_sets`, each with a lower bound of its frequency."""
     totals = summary.where("doc_id IS NULL").groupBy("shingle").agg(F.sum("count").alias("count"))
-    found = totals.orderBy(F.desc("count"), "shingle").limit(MAX_HOT_SHINGLES).toArrow()
+    # Taking whole powers of two of the count, from the highest down, needs no sort.
+    level = F.length(F.bin("count"))
+    sizes = dict(totals.groupBy(level).count().collect())
+    fitting = [least for least in sizes if sum(n for its, n in sizes.items() if its >= least) <= MAX_HOT_SHINGLES]
+    found = totals.where(level.isin(fitting)).toArrow()
     hot = np.empty(len(found), SHARED)
     hot["shingle"] = found["shingle"].to_numpy().view(np.uint64)
     hot["frequency"] = np.minimum(found["count"].to_numpy(), np.iinfo(np.uint32).max)
