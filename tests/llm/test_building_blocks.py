@@ -3,7 +3,6 @@
 import random
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st

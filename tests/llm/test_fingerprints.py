@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, corpus, delivered, odd_corpus
+from tests.llm.support import ODD_ROWS, corpus, delivered, made_up_text, odd_corpus
 from tests.support import bag, data_folder, table, values
 from tillworks.llm import fingerprints, jobs
 from tillworks.llm.corpus import read_corpus
@@ -31,7 +31,7 @@ def band():
 
 @pytest.fixture(scope="module")
 def lexicon(spark):
-    return fingerprints.build_lexicon(read_corpus(spark, data_folder("sf0.01")))
+    return fingerprints.sorted_terms(fingerprints.build_lexicon(read_corpus(spark, data_folder("sf0.01"))))
 
 
 def signed(texts, lexicon):
@@ -49,7 +49,7 @@ def test_the_lexicon_is_the_band_as_counted_in_python(band, lexicon):
 
 def test_both_ends_of_the_band_belong_to_it(spark):
     docs = corpus(spark, [" ".join(f"t{count}" for count in range(1, 13) if number < count) for number in range(12)])
-    lexicon = fingerprints.build_lexicon(docs, (math.log(2), math.log(4)))
+    lexicon = fingerprints.sorted_terms(fingerprints.build_lexicon(docs, (math.log(2), math.log(4))))
     assert lexicon.tolist() == sorted(hash_terms(pa.array(["t3 t4 t5 t6"])).values.tolist())
 
 
@@ -83,8 +83,12 @@ def test_texts_without_telling_terms_are_alike_only_if_their_terms_are(spark, le
     assert likenesses(spark, pairs, lexicon) == [1, 0, 1, 0]
 
 
-def test_odd_rows_and_an_empty_table(spark):
-    lexicon = fingerprints.build_lexicon(odd_corpus(spark))
-    expected = [(doc_id, *signed([text or ""], lexicon)) for doc_id, text in ODD_ROWS]
-    assert bag(fingerprints.with_fingerprints(odd_corpus(spark), lexicon)) == bag(expected)
+@pytest.mark.parametrize("limit", [fingerprints.MAX_BROADCAST_TERMS, -1], ids=["broadcast", "joined"])
+def test_odd_rows_and_an_empty_table(spark, monkeypatch, limit):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", limit)
+    rows = [*ODD_ROWS, *((number, made_up_text(number)) for number in range(100, 160))]
+    lexicon = fingerprints.build_lexicon(odd_corpus(spark, rows))
+    expected = signed([text or "" for _, text in rows], fingerprints.sorted_terms(lexicon))
+    found = fingerprints.with_fingerprints(odd_corpus(spark, rows), lexicon, keep=["doc_id", "fingerprint", "digest"])
+    assert bag(found) == bag((doc_id, "digest", fingerprint) for (doc_id, _), fingerprint in zip(rows, expected))
     assert fingerprints.with_fingerprints(corpus(spark, []), fingerprints.build_lexicon(corpus(spark, []))).isEmpty()

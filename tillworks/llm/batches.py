@@ -1,6 +1,7 @@
 """Running vectorised Python over a table, in chunks of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
@@ -41,7 +42,7 @@ def supply_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("tillworks"), "tillworks"):
             archive.writestr(name, source)
-    path = f"{files.output_folder(spark)}/tillworks-sources.zip"
+    path = f"{files.output_folder(spark)}/tillworks-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)

@@ -11,17 +11,21 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.names import quoted
 from tillworks.llm.batches import Batches, chunks, map_batches, text_or_empty, with_computed
-from tillworks.llm.hashing import GOLDEN, Lists, hash_terms, mix, places_within
-from tillworks.llm.scratch import temporary_tables
+from tillworks.llm.corpus import unused_name
+from tillworks.llm.hashing import GOLDEN, Lists, hash_terms, mix, offsets_of, places_within
+from tillworks.llm.scratch import stored
+from tillworks.operators.columns import columns_except
+from tillworks.operators.joins import lookup
 
 # Terms in at most a tenth and at least a ten-thousandth of all documents.
 IDF_BAND = math.log(10), math.log(10_000)
-MAX_LEXICON_TERMS = 20_000_000
+# A larger lexicon is joined instead of broadcast.
+MAX_BROADCAST_TERMS = 10_000_000
 # A text with fewer lexicon terms is signed by all its terms, or unrelated short texts would be equal.
 MIN_TERMS = 5
 TERMS_PER_FLUSH = 1 << 22
@@ -52,26 +56,15 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> np.ndarray:
-    """The sorted hashes of the terms that occur in two or more rows and whose ln(rows / frequency) is in the band.
+def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
+    """The hash of each `term` that occurs in two or more rows and whose ln(rows / frequency) is in the band.
 
     All rows count, repeated ones too; null text is empty. The lexicon doesn't grow with the corpus: it has at most
-    exp(upper bound) times the mean number of distinct terms in a document. Its size is still checked.
+    exp(upper bound) times the mean number of distinct terms in a document. Keep it to sign later documents alike.
     """
     total = docs.count()
     most, fewest = (round(total / math.exp(bound), 6) for bound in idf_band)
-    with temporary_tables(docs.sparkSession) as store:
-        terms = store(_document_frequencies(docs).where(F.col("n").between(max(2, fewest), most)).select("term"))
-        if terms.count() > MAX_LEXICON_TERMS:
-            raise ValueError(f"the band holds over {MAX_LEXICON_TERMS} terms; lower its upper bound")
-        return np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))
-
-
-def _telling_terms(texts: pa.Array, lexicon: np.ndarray) -> Lists:
-    terms = hash_terms(texts).distinct()
-    is_listed = pc.is_in(terms.values, pa.array(lexicon)).to_numpy(zero_copy_only=False)
-    has_few = terms.where(is_listed).lengths < MIN_TERMS
-    return terms.where(is_listed | np.repeat(has_few, terms.lengths))
+    return stored(_document_frequencies(docs).where(F.col("n").between(max(2, fewest), most)).select("term"))
 
 
 def _hash_in_order(terms: Lists) -> np.ndarray:
@@ -80,23 +73,65 @@ def _hash_in_order(terms: Lists) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])[terms.offsets])
 
 
-def fingerprint_texts(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
+def _signed(terms: Lists, is_listed: np.ndarray) -> pa.Array:
     """Each text's signatures in hexadecimal, joined by dashes, from the whole lexicon's to the thinnest subset's.
 
     The first has 64 bits and can serve as a key. The others have 32. One is blank if its subset has no term.
     """
-    terms = _telling_terms(texts, lexicon)
+    has_few = terms.where(is_listed).lengths < MIN_TERMS
+    terms = terms.where(is_listed | np.repeat(has_few, terms.lengths))
     subsets = (terms.where(terms.values * seed <= limit) for seed, limit in zip(SUBSET_SEEDS, SUBSET_LIMITS))
     signatures = np.column_stack(list(map(_hash_in_order, subsets)))
     signatures[:, 1:] >>= 32
     return pa.array(["-".join([f"{part:x}" if part else "" for part in row]) for row in signatures.tolist()])
 
 
+def sorted_terms(lexicon: DataFrame) -> np.ndarray:
+    """A lexicon of checked size as one array."""
+    return np.sort(lexicon.toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def fingerprint_texts(texts: pa.Array, listed: np.ndarray) -> pa.Array:
+    """The fingerprint of each text, given the `sorted_terms` of the lexicon."""
+    terms = hash_terms(texts).distinct()
+    nearest = listed.take(np.searchsorted(listed, terms.values), mode="clip") if len(listed) else ~terms.values
+    return _signed(terms, nearest == terms.values)
+
+
+def _fingerprints_by_join(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The `fingerprint` of each distinct text that has terms, by its `digest`."""
+
+    def list_terms(texts: pa.Array) -> list[pa.Array]:
+        terms, offsets = hash_terms(texts).distinct()
+        return [pa.ListArray.from_arrays(offsets.astype(np.int32), terms.view(np.int64))]
+
+    def sign(_: pa.Array, terms: pa.Array, flags: pa.Array) -> list[pa.Array]:
+        found = Lists(terms.flatten().to_numpy().view(np.uint64), offsets_of(terms.value_lengths()))
+        order = np.lexsort((found.values, found.owners))
+        is_listed = flags.flatten().to_numpy(zero_copy_only=False)
+        return [_signed(found._replace(values=found.values[order]), is_listed[order])]
+
+    distinct = texts.distinct().withColumn("digest", F.sha2("text", 256))
+    terms = with_computed(distinct, ["digest"], [F.col("text")], list_terms, "terms array<bigint>")
+    hits = lexicon.selectExpr("term", "true AS hit")
+    marked = lookup(terms.selectExpr("digest", "explode(terms) AS term"), hits, ["term"])
+    gathered = marked.groupBy("digest").agg(F.expr("collect_list(struct(term, hit IS NOT NULL AS is_listed)) AS its"))
+    inputs = [F.col(name) for name in ("digest", "its.term", "its.is_listed")]
+    return with_computed(gathered, ["digest"], inputs, sign, "fingerprint string")
+
+
+def _with_joined(docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    texts = docs.select(F.explode(F.array(*map(text_or_empty, columns.values()))).alias("text"))
+    by_digest, digest = stored(_fingerprints_by_join(texts, lexicon)), unused_name(docs, "digest")
+    kept = map(quoted, columns_except(docs.select(*map(quoted, keep)), columns))
+    rows = docs.select(*kept, *(F.sha2(text_or_empty(source), 256).alias(name) for name, source in columns.items()))
+    for name in columns:
+        rows = lookup(rows.withColumnRenamed(name, digest), by_digest.toDF(digest, name), [digest]).drop(digest)
+    return rows.withColumns({name: F.coalesce(name, F.lit("-" * (SUBSETS - 1))) for name in columns})
+
+
 def with_fingerprints(
-    docs: DataFrame,
-    lexicon: np.ndarray,
-    columns: Mapping[str, str] | None = None,
-    keep: Sequence[str] = ("doc_id",),
+    docs: DataFrame, lexicon: DataFrame, columns: Mapping[str, str] | None = None, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The columns `keep` of every row with the `fingerprint` of its whole `text`.
 
@@ -105,7 +140,9 @@ def with_fingerprints(
     blank one. Null and repeated ids pass through, and an empty table gives an empty result.
     """
     columns = columns or {"fingerprint": "text"}
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    if lexicon.count() > MAX_BROADCAST_TERMS:
+        return _with_joined(docs, lexicon, columns, keep)
+    shared = docs.sparkSession.sparkContext.broadcast(sorted_terms(lexicon))
 
     def fingerprint(*texts: pa.Array) -> list[pa.Array]:
         distinct, rows = pa.concat_arrays(texts).dictionary_encode(), len(texts[0])
