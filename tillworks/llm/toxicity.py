@@ -19,15 +19,18 @@ from tillworks import files
 from tillworks.llm.batches import Batches, map_batches, text_or_empty, with_computed
 from tillworks.llm.corpus import one_text_per_id, unused_name
 from tillworks.llm.hashing import GOLDEN, hash_terms, mix
-from tillworks.llm.scratch import releasing_shuffles, temporary_tables
+from tillworks.llm.scratch import Store, temporary_tables
 from tillworks.operators.joins import broadcast_if_few
+from tillworks.operators.results import literal_table
 
 THRESHOLD = 0.3
 # Pairs of words this far apart are features: neighbours, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
 # Most pairs occur in one text only. Counting them less than words keeps the model from memorising texts.
 PAIR_WEIGHT = 0.5
-STATE_BLOCKS = 1024
+
+# Between passes, the learners' state is a table of this many blocks of slots.
+STATE_BLOCKS, STATE = 256, "block bigint, state binary"
 
 
 @dataclass(frozen=True)
@@ -103,24 +106,23 @@ def _average_block(states: pa.Table) -> pa.Table:
     return pa.table({"block": states["block"][:1], "state": [mean.tobytes()]})
 
 
-def _one_pass(shares: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
-    """Let each partition learn from its examples, starting from `state`, and average the outcomes."""
-    start = shares.sparkSession.sparkContext.broadcast(state)
+def _one_pass(examples: DataFrame, state: DataFrame, learners: int, training: Training) -> DataFrame:
+    """Give each learner the blocks of `state` and then its share of the examples, and average their outcomes."""
 
     def learn_share(batches: Batches) -> Batches:
-        own = start.value.copy()
+        own = np.zeros((1 << training.slot_bits, 2), np.float32)
+        blocks = np.array_split(own.ravel(), STATE_BLOCKS)
         for batch in batches:
-            for first in range(0, len(batch), training.examples_per_step):
+            for row in batch.select(["block", "state"]).drop_null().to_pylist():
+                blocks[row["block"]][:] = np.frombuffer(row["state"], np.float32)
+            for first in range(batch["toxic"].null_count, len(batch), training.examples_per_step):
                 _learn(own, batch.slice(first, training.examples_per_step), training)
-        blocks = [block.tobytes() for block in np.array_split(own, STATE_BLOCKS)]
-        yield pa.record_batch({"block": range(STATE_BLOCKS), "state": blocks})
+        yield pa.record_batch({"block": range(STATE_BLOCKS), "state": [block.tobytes() for block in blocks]})
 
-    schema = "block bigint, state binary"
-    averaged = map_batches(shares, learn_share, schema).groupBy("block").applyInArrow(_average_block, schema)
-    with releasing_shuffles(shares.sparkSession):
-        blocks = sorted(averaged.collect())
-    start.destroy()
-    return np.frombuffer(b"".join(block.state for block in blocks), np.float32).reshape(-1, 2)
+    copies = state.withColumn("learner", F.explode(F.lit(list(range(learners)))))
+    dealt = examples.withColumn("learner", F.hash("doc_id")).unionByName(copies, allowMissingColumns=True)
+    shares = dealt.repartitionById(learners, "learner").sortWithinPartitions(F.isnull("block"), F.xxhash64("doc_id"))
+    return map_batches(shares, learn_share, STATE).groupBy("block").applyInArrow(_average_block, STATE)
 
 
 class ToxicityModel(NamedTuple):
@@ -148,9 +150,14 @@ class ToxicityModel(NamedTuple):
         return cls(note["slot_bits"], np.array(note["slots"], np.int64), np.array(note["weights"], np.float32))
 
 
-def _chosen_labels(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _chosen_labels(docs: DataFrame, labels: DataFrame, limit: int, store: Store) -> DataFrame:
+    """The labels of the `limit` documents of least hash. A filter first leaves only about twice as many to sort."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
-    return known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(limit)
+    usable = store(known.join(docs.select("doc_id"), "doc_id", "semi"))
+    if (total := usable.count()) <= limit:
+        return usable
+    hopeful = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= (2 * limit + 100) / total)
+    return store(hopeful.orderBy(F.xxhash64("doc_id")).limit(limit))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -160,17 +167,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     several texts counts with the greatest. Without a toxic example the model calls nothing toxic.
     """
     with temporary_tables(docs.sparkSession) as store:
-        chosen = store(_chosen_labels(docs, labels, training.max_examples))
+        chosen = _chosen_labels(docs, labels, training.max_examples, store)
         count, toxic = chosen.agg(F.count("*"), F.sum("toxic")).first()
         if not toxic:
             return ToxicityModel(training.slot_bits, np.array([0]), np.array([-np.inf], np.float32))
-        examples = one_text_per_id(docs).join(broadcast_if_few(chosen), "doc_id")
-        learners = -(-count // training.examples_per_learner)
-        shares = store(examples).repartitionById(learners, F.hash("doc_id")).sortWithinPartitions(F.xxhash64("doc_id"))
-        state = np.zeros((1 << training.slot_bits, 2), np.float32)
+        examples = store(one_text_per_id(docs).join(broadcast_if_few(chosen), "doc_id"))
+        state = literal_table(docs.sparkSession, [], STATE)
         for _ in range(training.passes):
-            state = _one_pass(shares, state, training)
-    weights = _weights(state, training)
+            state = store(_one_pass(examples, state, -(-count // training.examples_per_learner), training))
+        blocks = b"".join(row.state for row in sorted(state.collect()))
+    weights = _weights(np.frombuffer(blocks, np.float32).reshape(-1, 2), training)
     return ToxicityModel(training.slot_bits, np.flatnonzero(weights), weights[weights != 0])
 
 
