@@ -54,7 +54,7 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_the_plain_ones(texts, width
     assert [len(hashed[0] & other) for other in hashed] == [len(plain[0] & other) for other in plain]
 
 
-@pytest.mark.parametrize("percent", [30, 75, 100])
+@pytest.mark.parametrize("percent", [30, 60, 75, 100])
 def test_sets_at_the_threshold_share_a_signature_of_enough_reach(percent):
     chance = np.random.default_rng(percent)
     for _ in range(500):

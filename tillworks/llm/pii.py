@@ -235,4 +235,5 @@ def redact_pii(
         masked = [text and mask(text, scan(text, recognizers, min_score)) for text in texts.to_pylist()]
         return [pa.array(masked, pa.string())]
 
-    return with_computed(docs, docs.columns, [F.col("text")], redact, "text string").select(*map(quoted, docs.columns))
+    redacted = with_computed(docs, docs.columns, [F.col("text").cast("string")], redact, "text string")
+    return redacted.select(*map(quoted, docs.columns))

@@ -19,6 +19,8 @@ from tillworks.llm.hashing import GOLDEN, mix, places_within
 
 # The frequencies from which a token only counts in pairs, and only in triples.
 CLASS_FREQUENCIES = (64, 4096)
+# Below this similarity a prefix is most of its set, and its combinations would cost more than they save.
+MIN_PERCENT_TO_COMBINE = 60
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -69,6 +71,8 @@ def sign(
     waste = 2 * max(1, sum(range(len(class_frequencies) + 1)))
     levels = range(least_overlap(size, percent).bit_length() - 1, size.bit_length())
     group_counts = {least_overlap(1 << level, percent) // waste for level in levels}
+    if percent < MIN_PERCENT_TO_COMBINE:
+        group_counts = {0}
     signed = (_sign_at_level(tokens, classes, needed, groups) for groups in group_counts)
     signatures, misses = map(np.concatenate, zip(*signed))
     by_misses = np.argsort(misses, kind="stable")
