@@ -68,13 +68,14 @@ def test_filters_reach_the_scan(verbose, data, job, pushed):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.flatten_guest_checks, ingest.detect_schema_drift, extraction.normalize_api_responses]
+    ("job", "typed_reads"),
+    [(ingest.flatten_guest_checks, 1), (ingest.detect_schema_drift, 0), (extraction.normalize_api_responses, 0)],
 )
-def test_the_optimizer_does_not_repeat_the_parsing_of_a_body(spark, data, job):
+def test_the_optimizer_does_not_repeat_the_parsing_of_a_body(spark, data, job, typed_reads):
     plan = physical_plan(job(spark, data))
-    # The one other parser is behind a condition: only a check with two lists of taxes is read again, for their order.
-    read_again = len(re.findall(r"CASE WHEN exists\(lists.*? THEN transform\(from_json", plan))
-    assert (plan.count("parseJson"), plan.count("from_json") - read_again) == (1, 0)
+    # Only a check with two lists of taxes is read once more, for their order.
+    rare_reads = len(re.findall(r"CASE WHEN exists\(lists.*? THEN transform\(from_json", plan))
+    assert (plan.count("parseJson"), plan.count("from_json") - rare_reads) == (1, typed_reads)
 
 
 def test_building_a_plan_changes_no_setting(spark, data):

@@ -1,7 +1,8 @@
 """The stores' JSON exports: reading, validating and flattening them.
 
-Everything here works row by row without a shuffle, on batches and streams alike. A body is parsed
-once. It is judged by its outline, which shows absent and unexpected keys, and read in the declared schema.
+Everything here works row by row without a shuffle, on batches and streams alike. An export is judged
+by its outline, which shows absent and unexpected keys. Its values are then read from the text with the declared
+schema: that second pass takes less time than casting each value out of the variant that the outline came from.
 """
 
 from collections.abc import Iterable
@@ -10,13 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import files
-from tillworks.functions.documents import (
-    as_type,
-    content,
-    fitting,
-    outline,
-    parse_document,
-)
+from tillworks.functions.documents import as_type, calendar_value, content, fitting, outline, parse_document
 from tillworks.functions.names import quoted, text_list
 from tillworks.operators.columns import columns_except, with_computed
 from tillworks.operators.partitioning import spread
@@ -28,9 +23,11 @@ from tillworks.sources.schemas import (
     LINE_FIELDS,
     LINE_OBJECT_FIELDS,
     MENU_ITEM_FIELDS,
+    MONEY,
     NOT_PROVIDED,
     TAX_FIELDS,
     TEXT,
+    TIME,
     Field,
 )
 from tillworks.sources.tables import read_documents, read_table, table_path
@@ -45,18 +42,22 @@ MANDATORY_KEYS = {
 # The keys by which a list of taxes is recognised, whatever it is called.
 TAX_SIGNATURE = ["taxNum", "txblSlsTtl", "taxCollTtl"]
 
+# The JSON reader would take "2025" for a date, "12,50" for 1250 and anything at all for text. Values of
+# these types are read as another type, and converted when the rows are flattened.
+READ_AS = {DAY: TEXT, TIME: TEXT, MONEY: "variant", TEXT: "variant"}
+CONVERSIONS = {DAY: calendar_value, TIME: calendar_value, MONEY: fitting, TEXT: fitting}
+
 
-def _as_sent(*fields: Field) -> str:
-    """A schema that leaves the fields' values as they were sent, as a cast would take "12" or 3.7 for a number."""
-    return ", ".join(f"{field.key} variant" for field in fields)
+def _json_schema(fields: Iterable[Field]) -> str:
+    return ", ".join(f"{field.key} {READ_AS.get(field.type, field.type)}" for field in fields)
 
 
 OBJECTS_AS_TEXT = ", ".join(f"{field.key} string" for field in LINE_OBJECT_FIELDS)
-MENU_ITEM_SCHEMA = f"{_as_sent(*MENU_ITEM_FIELDS)}, {OBJECTS_AS_TEXT}"
-LINE_SCHEMA = f"{_as_sent(*LINE_FIELDS)}, {OBJECTS_AS_TEXT}, menuItem struct<{MENU_ITEM_SCHEMA}>"
-CHECK_SCHEMA = f"{_as_sent(*CHECK_FIELDS)}, detailLines array<struct<{LINE_SCHEMA}>>"
-EXPORT_SCHEMA = f"struct<locRef variant, guestChecks array<struct<{CHECK_SCHEMA}>>>"
-TAX_LIST_SCHEMA = f"array<struct<{_as_sent(*TAX_FIELDS)}>>"
+MENU_ITEM_SCHEMA = f"{_json_schema(MENU_ITEM_FIELDS)}, {OBJECTS_AS_TEXT}"
+LINE_SCHEMA = f"{_json_schema(LINE_FIELDS)}, {OBJECTS_AS_TEXT}, menuItem struct<{MENU_ITEM_SCHEMA}>"
+CHECK_SCHEMA = f"{_json_schema(CHECK_FIELDS)}, detailLines array<struct<{LINE_SCHEMA}>>"
+EXPORT_SCHEMA = f"locRef variant, guestChecks array<struct<{CHECK_SCHEMA}>>"
+TAX_LIST_SCHEMA = f"array<struct<{', '.join(f'{field.key} variant' for field in TAX_FIELDS)}>>"
 
 
 def exports_location(spark: SparkSession, data_dir: str) -> str:
@@ -167,7 +168,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         "reason",
         "missing_keys",
         "cur_utc",
-        content(F.expr("if(reason IS NULL, document, NULL)"), EXPORT_SCHEMA).alias("typed"),
+        F.from_json(F.expr("if(reason IS NULL, body, NULL)"), EXPORT_SCHEMA).alias("typed"),
         "taxes",
     )
 
@@ -179,7 +180,9 @@ def refused_exports(parsed: DataFrame) -> DataFrame:
 
 def _opened(rows: DataFrame, parent: str, fields: Iterable[Field]) -> DataFrame:
     """Add the fields of the struct `parent` as flat columns. A value that doesn't fit its type is null."""
-    return rows.withColumns({name: fitting(F.col(f"{parent}.{key}"), kind) for key, name, kind in fields})
+    fields = list(fields)
+    renamed = rows.selectExpr("*", *(f"{parent}.{field.key} AS {field.column}" for field in fields))
+    return renamed.withColumns({name: CONVERSIONS[kind](name, kind) for _, name, kind in fields if kind in READ_AS})
 
 
 def flat_rows(parsed: DataFrame) -> DataFrame:
@@ -189,7 +192,7 @@ def flat_rows(parsed: DataFrame) -> DataFrame:
     service charge, payment or error is taken from the line, else from inside its menu item. Of the
     check's and the line's revenue centre, the line's is kept.
     """
-    # Otherwise Spark would cast the document once for the store and once more for the checks.
+    # Otherwise Spark would parse the body once for the store and once more for the checks.
     exports = with_computed(parsed.where("reason IS NULL"), export=F.col("typed"))
     store = F.nullif(fitting("export.locRef", TEXT), F.lit("")).alias("loc_ref")
     accepted = exports.select("export_id", "cur_utc", store, "export.guestChecks", "taxes")
