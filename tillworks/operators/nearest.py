@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.geo import great_circle_distance, is_valid_point
 from tillworks.operators.columns import with_computed
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import broadcast_if_small, lookup
 from tillworks.operators.union import union_all
 from tillworks.session import checkpointed
 
@@ -78,9 +78,9 @@ def _search_grids(points: DataFrame, sites: DataFrame) -> DataFrame:
     waiting, settled = points.select(*place).distinct(), []
     for edge in CUBE_EDGES:
         around = ", ".join(_cube(edge, shift) for shift in product((-1, 0, 1), repeat=len(AXES)))
-        nearby = waiting.withColumn("cube", F.expr(_cube(edge))).join(
-            sites.selectExpr("site", f"explode(array({around})) AS cube"), "cube", "left"
-        )
+        # A coarse grid has few cubes, so a shuffle by cube would leave all places to a few tasks.
+        reachable = broadcast_if_small(sites.selectExpr("site", f"explode(array({around})) AS cube"))
+        nearby = waiting.withColumn("cube", F.expr(_cube(edge))).join(reachable, "cube", "left")
         best = checkpointed(nearby.groupBy(*place).agg(F.min(_candidate(F.col("site"))).alias("best")))
         is_settled = F.expr(f"(best.gap < {edge * edge}) IS TRUE")
         settled.append(best.where(is_settled).select(*place, "best.site"))
