@@ -49,8 +49,8 @@ def _load_changed_months(warehouse: Warehouse) -> None:
     spark, note = warehouse.spark, f"{warehouse.folder}/runs/loaded_months"
     is_first = warehouse.kind(BASE_TABLE) is None
     marks = month_marks(spark, warehouse.folder)
-    loaded = {} if is_first else files.latest_note(spark, note).get("marks", {})
-    months = [month for month, mark in marks.items() if loaded.get(month) != mark]
+    loaded = files.latest_note(spark, note).get("marks", {})
+    months = None if is_first else [month for month, mark in marks.items() if loaded.get(month) != mark]
     rows = _base_rows(landed_checks(spark, warehouse.folder, months).where(f"{CHECK} IS NOT NULL"))
     if is_first:
         warehouse.replace(BASE_TABLE, rows, partition_by=[EXPORT_MONTH])

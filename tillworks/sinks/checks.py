@@ -5,7 +5,7 @@ months that it changes, which lets the warehouse load only those.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +33,16 @@ def month_marks(spark: SparkSession, output_dir: str) -> dict[str, list[str | No
     return {month: [batch.get(month), stream.get(month)] for month in batch | stream}
 
 
-def landed_checks(spark: SparkSession, output_dir: str, months: Iterable[date | str]) -> DataFrame:
-    """The flat rows of these months from both data sets. An export that is in both counts once."""
-    periods = literal_table(spark, [(month,) for month in months], "day date").withColumns(year_and_month("day"))
-    batch = check_lake(spark, output_dir).read_folders_of(periods)
-    stream = streamed_check_lake(spark, output_dir).read_folders_of(periods)
-    return batch.unionByName(stream.join(batch.select("export_id").distinct(), "export_id", "anti"))
+def landed_checks(spark: SparkSession, output_dir: str, months: Sequence[date | str] | None = None) -> DataFrame:
+    """The flat rows of these months, by default all, from both data sets. An export that is in both counts once."""
+
+    def read(lake: LakeTable) -> DataFrame:
+        if months is None:
+            return lake.read()
+        days = literal_table(spark, [(month,) for month in months], "day date")
+        return lake.read_folders_of(days.withColumns(year_and_month("day")))
+
+    batch, stream = read(check_lake(spark, output_dir)), streamed_check_lake(spark, output_dir)
+    if stream.is_new():
+        return batch
+    return batch.unionByName(read(stream).join(batch.select("export_id").distinct(), "export_id", "anti"))

@@ -15,7 +15,6 @@ from tillworks import files
 from tillworks.operators.joins import lookup
 from tillworks.operators.partitioning import clustered
 from tillworks.operators.results import collect_at_most
-from tillworks.session import cached
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 MAX_FOLDERS = 1_000_000
@@ -75,20 +74,19 @@ class LakeTable:
 
         The columns of `periods` are leading partition columns that hold numbers or dates. Spark's
         dynamic overwrite only replaces folders that get rows, so a period that loses one of its
-        subfolders is written by itself, and nothing stale survives in it.
+        subfolders is written by itself, and nothing stale survives in it. `rows` are read more than once.
         """
         if self.is_new():
             self.append(rows)
             return
-        with cached(rows):
-            stored = self.read_folders_of(periods).select(*self.partition_by).distinct()
-            stale = stored.subtract(rows.select(*self.partition_by).distinct())
-            others = rows
-            for period in stale.select(*periods.columns).distinct().collect():
-                inside = reduce(operator.and_, (F.col(name).eqNullSafe(period[name]) for name in periods.columns))
-                self._write_period(rows.where(inside), period)
-                others = others.where(~inside)
-            self._write(others)
+        stored = self.read_folders_of(periods).select(*self.partition_by).distinct()
+        stale = stored.subtract(rows.select(*self.partition_by).distinct())
+        others = rows
+        for period in self._folders_of(stale, periods.columns):
+            inside = reduce(operator.and_, (F.col(name).eqNullSafe(period[name]) for name in periods.columns))
+            self._write_period(rows.where(inside), period)
+            others = others.where(~inside)
+        self._write(others)
 
     def replace_groups(self, rows: DataFrame, group_by: Sequence[str], groups: DataFrame | None = None) -> None:
         """Within each folder, replace the groups (such as days) that `rows` has, and keep the others.

@@ -10,6 +10,7 @@
     lake/quarantine/<source>                           input that was refused, untouched
 """
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import year_and_month
 from tillworks.operators.results import literal_table
+from tillworks.session import cached
 from tillworks.sinks.lake import NULL_FOLDER, LakeTable
 from tillworks.sources.schemas import FLAT_SCHEMA
 
@@ -72,7 +74,8 @@ def _placed_in_gold(rows: DataFrame, output_dir: str, name: str, store_column: s
 def replace_gold_months(rows: DataFrame, output_dir: str, name: str, store_column: str) -> DataFrame:
     """Replace the whole months of a gold table that `rows` fall into, and return the table as stored."""
     placed, table = _placed_in_gold(rows, output_dir, name, store_column)
-    table.replace_folders(placed, placed.select("year", "month"))
+    with nullcontext() if table.is_new() else cached(placed):
+        table.replace_folders(placed, placed.select("year", "month"))
     return table.read().select(*rows.columns)
 
 
