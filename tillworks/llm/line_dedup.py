@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import with_computed
 from tillworks.llm.corpus import one_text_per_id
-from tillworks.llm.scratch import stored, temporary_tables
+from tillworks.llm.scratch import temporary_tables
 from tillworks.llm.suffix_array import BLOCK_RANKS, longest_earlier_matches
+from tillworks.operators.joins import broadcast_if_small
 
 MIN_CHARS = 50
 MIN_LINES = 1
@@ -64,7 +65,8 @@ def remove_repeated_lines(
     """
     texts = one_text_per_id(docs)
     with temporary_tables(docs.sparkSession) as store:
-        runs = stored(_maximal_runs(longest_earlier_matches(store(_line_ids(texts)), store, block_ranks)))
+        matches = longest_earlier_matches(store(_line_ids(texts)), store, block_ranks)
+        runs = broadcast_if_small(_maximal_runs(matches))
 
     def clean(texts: pa.Array, runs: pa.Array) -> list[pa.Array]:
         rows = (_clean(text, own or [], min_chars, min_lines) for text, own in zip(texts.to_pylist(), runs.to_pylist()))

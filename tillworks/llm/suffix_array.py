@@ -25,12 +25,10 @@ BLOCK_RANKS = 1 << 10
 BLOCK_GROWTH = 1 << 7
 
 
-def _refined(rows: DataFrame, key: str, slice_of: Column, least_count: int = 1) -> DataFrame:
-    """Split each `rank` by `key`: add the number of its rows with a lesser key. Only distinct pairs are sorted."""
-    pairs = rows.groupBy("rank", key).count().where(F.col("count") >= least_count)
-    ranked = with_total_before(pairs, "lesser", F.col("count"), ["rank"], slice_of, [key]).drop("count")
-    found = lookup(rows, ranked, ["rank", key], "inner")
-    return found.withColumn("rank", F.col("rank") + F.col("lesser")).drop(key, "lesser")
+def _lesser_counts(rows: DataFrame, groups: list[str], key: str, slice_of: Column, least_count: int = 1) -> DataFrame:
+    """Each distinct `key` of a group with the number of the group's rows that have a `lesser` one."""
+    counts = rows.groupBy(*groups, key).count().where(F.col("count") >= least_count)
+    return with_total_before(counts, "lesser", F.col("count"), groups, slice_of, [key]).drop("count")
 
 
 def _first_ranks(symbols: DataFrame) -> DataFrame:
@@ -38,7 +36,8 @@ def _first_ranks(symbols: DataFrame) -> DataFrame:
 
     A symbol that occurs once is in no repeat. It ends the suffixes before it, like the end of a sequence.
     """
-    ranked = _refined(symbols.withColumn("rank", F.lit(0)), "symbol", random_slice("symbol"), least_count=2)
+    repeated = _lesser_counts(symbols, [], "symbol", random_slice("symbol"), least_count=2)
+    ranked = lookup(symbols, repeated.withColumnRenamed("lesser", "rank"), ["symbol"], "inner")
     gaps = F.col("position") - F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
     stretch = Window.partitionBy("doc_id", "gaps")
     return ranked.withColumn("gaps", gaps).select(
@@ -64,8 +63,11 @@ def sort_suffixes(symbols: DataFrame, store: Store) -> tuple[DataFrame, int]:
         ahead = F.lead("rank", span).over(Window.partitionBy("doc_id").orderBy("position"))
         unsettled = active.where(F.col("stretch") >= span)
         paired = unsettled.withColumn("next", F.when(F.col("length") > span, ahead).otherwise(-1))
-        doubled = _refined(paired, "next", F.expr(f"(next + 1) * {SLICES} DIV {total + 1}"))
-        active, span = store(doubled.withColumn("ranks", F.array_append("ranks", F.col("rank")))), 2 * span
+        rises = _lesser_counts(paired, ["rank"], "next", F.expr(f"(next + 1) * {SLICES} DIV {total + 1}"))
+        doubled = lookup(paired, rises.where("lesser > 0"), ["rank", "next"]).withColumns(
+            {"rank": F.expr("rank + nvl(lesser, 0)"), "ranks": F.expr("array_append(ranks, rank + nvl(lesser, 0))")}
+        )
+        active, span = store(doubled.select(active.columns)), 2 * span
     return reduce(DataFrame.unionByName, finished, active).drop("stretch"), total
 
 
