@@ -1,9 +1,12 @@
 """Running vectorised Python over a table, in chunks of bounded size."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from importlib import resources
 from itertools import pairwise
 from weakref import WeakSet
@@ -48,10 +51,22 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    """Spark reuses its Python processes, whose allocators would each keep the most that any task ever took."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for functions that call this library."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_free_memory()
+
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(wraps(function)(run_task), schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str | int, size: int = CHUNK_BYTES) -> Batches:

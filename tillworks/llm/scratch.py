@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks import files
 from tillworks.session import default_setting, shared_folder
 
+# Batches on their way to Python lie outside the executor's heap, once on either side.
+ARROW_BATCH_BYTES = 16 << 20
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -22,7 +25,8 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write `rows` to a new folder, by default in the shared one, and read them from there."""
     spark = rows.sparkSession
     path = f"{parent}/{uuid.uuid4().hex}" if parent else files.output_folder(spark)
-    with releasing_shuffles(spark):
+    batch_limit = default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    with releasing_shuffles(spark), batch_limit:
         rows.write.parquet(path, compression="zstd")
     return files.read_parquet(spark, rows.schema, path)
 

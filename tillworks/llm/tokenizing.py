@@ -6,7 +6,8 @@ Spark moves that as one piece of memory, where it would copy an array element by
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tillworks.llm.batches import text_or_empty, with_computed
 from tillworks.llm.hashing import Lists, offsets_of
-from tillworks.llm.word_memo import WordMemo
+from tillworks.llm.word_memo import SLOT_BITS, WordMemo
 
 ID_TYPE = np.dtype("<u4")
 
@@ -49,7 +50,7 @@ class TextEncoder:
     of each occurrence. The ids are the same at a fraction of the time. Other tokenizers get the texts themselves.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bits: int = SLOT_BITS):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -57,7 +58,7 @@ class TextEncoder:
         vocabulary, splitter = tokenizer.get_vocab(), tokenizer.pre_tokenizer
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo = WordMemo()
+        self._memo = WordMemo(cache_bits)
         self._keeps_words_apart = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
@@ -87,23 +88,31 @@ class TextEncoder:
         return Lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> TextEncoder:
-    # Spark gives a task one core, so the library must not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(definition)
+@dataclass
+class _EncoderOnDemand:
+    """Builds the encoder where it is first used. As part of a broadcast, it is freed when the process moves on."""
 
+    definition: str
+    cache_bits: int
 
-def shared_encoder(docs: DataFrame, tokenizer_file: str) -> Callable[[], TextEncoder]:
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        # Spark gives a task one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return TextEncoder(self.definition, self.cache_bits)
+
+
+def shared_encoder(docs: DataFrame, tokenizer_file: str, cache_bits: int = SLOT_BITS) -> Callable[[], TextEncoder]:
     """Broadcast a tokenizer's file. On an executor, the result gives that process's encoder."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    return lambda: _worker_encoder(definition.value)
+        shared = docs.sparkSession.sparkContext.broadcast(_EncoderOnDemand(file.read(), cache_bits))
+    return lambda: shared.value.encoder
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Each row's `doc_id` with the `ids` of its whole text and `end_id`. Null text is empty."""
-    encoder = shared_encoder(docs, tokenizer_file)
+    # The cache outlives this step, so it gets half its usual size and leaves room for whatever moves the ids next.
+    encoder = shared_encoder(docs, tokenizer_file, SLOT_BITS - 1)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [encoder().encode(texts, end_id).to_binary()]

@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from tillworks.llm.hashing import GOLDEN, LOW_BYTES, MIXERS, Lists, eight_byte_view, offsets_of
 
+SLOT_BITS = 21
 LONGEST_WORD = 23
 COUNT_BITS = 32
 # For each 8-byte part of a key and each length of a word, the bytes that belong to the word.
@@ -28,7 +29,7 @@ class WordMemo:
     With the default sizes it never takes more than 100 MB. When the room for ids is used up, it starts afresh.
     """
 
-    def __init__(self, slot_bits: int = 21, room: int = 1 << 23):
+    def __init__(self, slot_bits: int = SLOT_BITS, room: int = 1 << 23):
         self._slot_bits, self._room = slot_bits, room
         self._slots = np.zeros((1 << slot_bits, 4), np.uint64)
         self._ids, self._used = np.zeros(room, "<u4"), 0
