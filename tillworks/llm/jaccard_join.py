@@ -138,7 +138,8 @@ def _members_and_index(
     total = originals.agg(F.sum("n_shingles")).first()[0] or 0
     distinct_texts = texts.join(broadcast_if_few(copies), "doc_id", "anti")
     shared = shingles.shared_shingles(distinct_texts, width, total, shingles.hot_shingles(summary))
-    return members, store(_indexed(shared.join(originals, "doc_id"), percent, class_frequencies))
+    sized = shared.join(broadcast_if_few(originals.select("doc_id", "n_shingles")), "doc_id")
+    return members, store(_indexed(sized, percent, class_frequencies))
 
 
 def similar_groups(
