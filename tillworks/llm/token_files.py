@@ -35,7 +35,7 @@ MAGIC = b"TWB1"
 HEADER, TRAILER = struct.Struct("<4sIIII"), struct.Struct("<I")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 BLOCKS = "part int, first_id bigint, n_ids bigint, block binary"
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 22
 MANIFEST = "_manifest.json"
 
 

@@ -32,12 +32,17 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _classified(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """`table[data]`, without first widening every byte to an index."""
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def _sure_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokenizer always splits, and where a cut changes none of its other splits."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_offsets] = True
-    is_letter = IS_ASCII_LETTER.take(data)
-    is_last_space = IS_ASCII_SPACE.take(data[:-1]) & STARTS_VISIBLE.take(data[1:]) & ~is_cut[1:-1]
+    is_letter = _classified(data, IS_ASCII_LETTER)
+    is_last_space = _classified(data[:-1], IS_ASCII_SPACE) & _classified(data[1:], STARTS_VISIBLE) & ~is_cut[1:-1]
     is_cut[1:-1] |= (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)) | (is_last_space & (data[:-1] != ord(" ")))
     is_cut[:-2] |= is_last_space
     return np.flatnonzero(is_cut)
@@ -69,10 +74,15 @@ class TextEncoder:
         )
 
     def _encode_words(self, words: pa.Array) -> Lists:
-        sequence = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        """Words that start with a space and a visible character split off from anything, so they go in one string."""
+        packed = Lists.from_binary(words)
+        starts = packed.offsets[1:-1]
+        is_visible = STARTS_VISIBLE[packed.values.take(starts + 1, mode="clip")] & (packed.lengths[1:] > 1)
+        firsts = np.flatnonzero(np.r_[True, ~(is_visible & (packed.values[starts] == ord(" "))), True])
+        sequence = packed.joined(firsts).to_binary().cast(pa.string()).to_pylist()
         (encoded,) = self._tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, ID_TYPE)
-        return Lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), Lists.from_binary(words).offsets))
+        return Lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), packed.offsets))
 
     def _encode_texts(self, texts: pa.Array) -> Lists:
         if not self._keeps_words_apart:
