@@ -49,7 +49,8 @@ def links_within_groups(records: DataFrame, group: str) -> DataFrame:
 def _neighbours(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Both directions of each link between known documents, and whether it leads to the better linked end."""
     pairs = links.toDF("a", "b").where("a != b").selectExpr("stack(2, a, b, b, a) AS (doc_id, other)").distinct()
-    degrees = pairs.groupBy("doc_id").agg(F.count("*").alias("degree")).join(nodes, "doc_id", "semi")
+    # Spark would move a semi join below the aggregation, which brings all links of a hub to one task.
+    degrees = pairs.groupBy("doc_id").agg(F.count("*").alias("degree")).join(nodes.select("doc_id"), "doc_id")
     ends = lookup(lookup(pairs, degrees, ["doc_id"], "inner"), degrees.toDF("other", "theirs"), ["other"], "inner")
     return ends.selectExpr("doc_id", "other", "theirs > degree OR theirs = degree AND other < doc_id AS leads")
 
