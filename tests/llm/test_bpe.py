@@ -1,10 +1,13 @@
 """Byte-pair encoding gives the ids of the tiktoken library, and decoding gives the bytes back."""
 
 import hashlib
+import sys
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,13 +63,18 @@ def test_a_whole_token_is_found_even_if_no_merges_lead_to_it():
 
 
 @settings(max_examples=500, deadline=None)
-@given(
-    st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.text(st.characters(codec="utf-8", exclude_categories=["Cn"]))
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.text(st.characters(codec="utf-8")))
 def test_any_text_is_encoded_as_by_the_library(encoder, ids_of, one, other):
     assert encoder.encode(pa.array([one, other])).to_pylist() == [ids_of(one), ids_of(other)]
 
 
+def test_letters_and_digits_of_every_unicode_version_split_as_in_the_library(encoder, ids_of):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # An apostrophe starts a contraction after a letter or digit, but joins any other sign before it.
+    texts = ["'s ".join(some) + "'s" for some in batched(known, 500)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
 def test_delivered_documents(spark, ids_of):
     def digests(text):
         ids = ids_of(text)

@@ -10,8 +10,9 @@ pass through; an empty table gives an empty result; only the columns named in `k
 
 import base64
 import heapq
+import sys
 from collections.abc import Mapping, Sequence
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,38 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+class PreTokenizer:
+    """Splits texts by a pattern, with the letters and digits that the common tokenizer libraries know.
+
+    The `regex` module follows a newer Unicode version than they do. Arrow's tables agree with theirs, so a letter or
+    digit that Arrow doesn't know is matched as a mere sign.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+        too_new = "".join(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+        self._as_signs = dict.fromkeys(map(ord, too_new), "\N{REPLACEMENT CHARACTER}")
+        self._any_too_new = f"[{too_new}]"
+
+    def _split_with_signs(self, text: str) -> list[str]:
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(text.translate(self._as_signs))]
+
+    def split(self, texts: pa.Array) -> list[list[str]]:
+        flags = pc.match_substring_regex(texts, self._any_too_new).to_pylist() if self._as_signs else repeat(False)
+        return [
+            self._split_with_signs(text) if has_too_new else self._pattern.findall(text, concurrent=False)
+            for text, has_too_new in zip(texts.to_pylist(), flags)
+        ]
+
+
 class BytePairEncoder:
     """Encodes a chunk of texts, resolving each of its distinct pre-tokens once."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks, self._pre_tokenizer = dict(ranks), PreTokenizer(pattern)
         self._whole_tokens = PerfectHash(pa.array(list(ranks), pa.binary()))
         self._whole_ids = Lists(np.array(list(ranks.values()), ID_TYPE), np.arange(len(ranks) + 1)).to_binary()
         self._memo = WordMemo()
@@ -71,7 +97,7 @@ class BytePairEncoder:
         return Lists(np.fromiter(chain.from_iterable(merged), ID_TYPE), offsets_of(list(map(len, merged))))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        split = self._pre_tokenizer.split(texts)
         words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         places = self._whole_tokens.find(words.dictionary)
         is_miss = pa.array(places < 0)
