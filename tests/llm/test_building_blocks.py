@@ -12,7 +12,7 @@ from tests.llm.support import ODD_ROWS, odd_corpus, texts_by_id
 from tests.support import bag, table
 from tillworks.llm.batches import chunks
 from tillworks.llm.corpus import one_text_per_id
-from tillworks.llm.hashing import Lists, hash_lists, hash_terms
+from tillworks.llm.hashing import Lists, hash_lists, hash_terms, hash_terms_and_stems
 from tillworks.llm.ordering import with_total_before
 from tillworks.llm.word_memo import WordMemo
 
@@ -57,3 +57,11 @@ def test_running_totals_continue_from_slice_to_slice(spark):
 
 def test_each_id_counts_once_with_its_greatest_text(spark):
     assert bag(one_text_per_id(odd_corpus(spark))) == bag(texts_by_id(ODD_ROWS).items())
+
+
+def test_stems_are_cut_by_characters_and_only_from_longer_terms():
+    texts = pa.array(["Étés ab abc", "", "東京です 𝐚𝐛𝐜𝐝", "x"])
+    terms, stems = hash_terms_and_stems(texts, 3)
+    assert terms.to_binary() == hash_terms(texts).to_binary()
+    assert stems.to_binary() == hash_terms(pa.array(["été", "", "東京で 𝐚𝐛𝐜", ""])).to_binary()
+    assert [part.lengths.tolist() for part in hash_terms_and_stems(pa.array([""]), 3)] == [[0], [0]]

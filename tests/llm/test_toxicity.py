@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import ODD_ROWS, corpus, delivered, made_up_words, odd_corpus
+from tests.llm.support import ODD_ROWS, corpus, delivered, made_up_text, made_up_words, odd_corpus
 from tests.support import bag, data_folder, table, values
 from tillworks.llm import jobs, toxicity
 from tillworks.llm.toxicity import ToxicityModel, Training
@@ -39,6 +39,17 @@ def test_averaged_learners_find_a_skip_gram_and_keep_few_weights(model):
     assert len(model.slots) < len(set(seen)) / 20
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    def text(seed, is_toxic):
+        return f"{made_up_text(seed, 12)} {'zörbl' if is_toxic else 'zörbi'}{seed}"
+
+    labels = [(number, int(number % 4 == 0)) for number in range(400)]
+    docs = corpus(spark, [text(*label) for label in labels])
+    learned = toxicity.fit_toxicity(docs, table(spark, LABELS, labels), Training(slot_bits=18, passes=2))
+    scores = learned.score(pa.array([text(seed, seed % 2) for seed in range(1000, 1100)]))
+    assert (scores[1::2] > 0.5).all() and (scores[::2] < toxicity.THRESHOLD).all()
+
+
 def test_steps_follow_the_published_update():
     training = Training(slot_bits=6, alpha=0.5, beta=1.0, l1=0.05, l1_growth=0.0, l2=0.1)
     state, z, n = np.zeros((64, 2)), [0.0] * 64, [0.0] * 64
@@ -62,7 +73,7 @@ def test_held_out_accuracy(spark):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     outcomes = bag((labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels)
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.9
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.8
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.88
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):

@@ -13,6 +13,8 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 IS_TERM_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+# The length of a UTF-8 character, by its first byte.
+CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -104,18 +106,41 @@ def hash_lists(lists: Lists) -> np.ndarray:
     return hash_spans(lists.values.view(np.uint8), offsets[:-1], offsets[1:])
 
 
+def _word_spans(texts: Lists, is_word_byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the longest runs of word bytes start and end. None runs on into the next text."""
+    inside = is_word_byte.take(texts.values)
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[texts.offsets] = False
+    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+
+
+def _hashed(texts: Lists, starts: np.ndarray, ends: np.ndarray) -> Lists:
+    return Lists(hash_spans(texts.values, starts, ends), np.searchsorted(starts, texts.offsets))
+
+
 def hash_words(texts: pa.Array, is_word_byte: np.ndarray) -> Lists:
     """Per text, the hashes of its longest runs of word bytes, in order."""
-    data, offsets = Lists.from_binary(texts)
-    inside = is_word_byte.take(data)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[offsets] = False
-    starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
-    return Lists(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    content = Lists.from_binary(texts)
+    return _hashed(content, *_word_spans(content, is_word_byte))
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    """Lower case, with a space for each character beyond ASCII that can't be part of a term."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
 
 
 def hash_terms(texts: pa.Array) -> Lists:
     """Per text, the hashes of its lower-cased runs of letters and digits of any script, in order."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
-    return hash_words(plain, IS_TERM_BYTE)
+    return hash_words(_folded(texts), IS_TERM_BYTE)
+
+
+def hash_terms_and_stems(texts: pa.Array, stem_chars: int) -> tuple[Lists, Lists]:
+    """`hash_terms`, and the hashes that the longer terms would have if they ended after `stem_chars` characters."""
+    content = Lists.from_binary(_folded(texts))
+    starts, ends = _word_spans(content, IS_TERM_BYTE)
+    cuts = starts.copy()
+    for _ in range(stem_chars):
+        cuts += CHARACTER_BYTES.take(content.values.take(cuts, mode="clip"))
+    is_longer = cuts < ends
+    return _hashed(content, starts, ends), _hashed(content, starts[is_longer], cuts[is_longer])

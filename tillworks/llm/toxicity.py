@@ -1,4 +1,4 @@
-"""A toxicity classifier: logistic regression over hashed words, word pairs and skip-grams.
+"""A toxicity classifier: logistic regression over hashed words, their stems, word pairs and skip-grams.
 
 It is trained with FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). Every
 weight has its own learning rate, and an L1 penalty keeps all but the telling ones at exactly zero, so the model
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from tillworks import files
 from tillworks.llm.batches import Batches, map_batches, text_or_empty, with_computed
 from tillworks.llm.corpus import one_text_per_id, unused_name
-from tillworks.llm.hashing import GOLDEN, hash_terms, mix
+from tillworks.llm.hashing import GOLDEN, hash_terms_and_stems, mix
 from tillworks.llm.scratch import Store, temporary_tables
 from tillworks.operators.joins import broadcast_if_few
 from tillworks.operators.results import literal_table
 
 THRESHOLD = 0.3
+# A longer word also counts as its first characters, so that its forms share a weight. Five suit most alphabetic
+# languages (McNamee et al., "Addressing Morphological Variation in Alphabetic Languages", 2009).
+STEM_CHARS = 5
 # Pairs of words this far apart are features: neighbours, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
 # Most pairs occur in one text only. Counting them less than words keeps the model from memorising texts.
@@ -60,13 +63,15 @@ class Features(NamedTuple):
 
 
 def featurize(texts: pa.Array, slot_bits: int) -> Features:
-    """Slot 0 is the bias. Words hash into the rest of the lower half, so the many pairs can't be mistaken for them.
+    """Slot 0 is the bias. Words and stems hash into the rest of the lower half, apart from the many pairs.
 
     A feature's value is the root of its share of the text's words, which gives long and short texts one scale.
     """
-    words = hash_terms(texts)
+    words, stems = hash_terms_and_stems(texts, STEM_CHARS)
     owners, half = words.owners, 1 << (slot_bits - 1)
-    cells = [np.arange(len(texts)) << slot_bits, (owners << slot_bits) + 1 + (words.values % (half - 1)).view(np.int64)]
+    cells = [np.arange(len(texts)) << slot_bits]
+    for terms in (words, stems):
+        cells.append((terms.owners << slot_bits) + 1 + (terms.values % (half - 1)).view(np.int64))
     for distance in PAIR_DISTANCES:
         pairs = mix(words.values[:-distance] * GOLDEN + words.values[distance:] + np.uint64(distance > 1))
         slots = half + (pairs & (half - 1)).view(np.int64)
