@@ -13,7 +13,8 @@ from tests.support import bag, table
 from tillworks.llm.batches import chunks
 from tillworks.llm.corpus import one_text_per_id
 from tillworks.llm.hashing import Lists, hash_lists, hash_terms, hash_terms_and_stems
-from tillworks.llm.ordering import with_total_before
+from tillworks.llm.ordering import numbered_in_order, with_total_before
+from tillworks.llm.scratch import stored
 from tillworks.llm.word_memo import WordMemo
 
 
@@ -55,6 +56,14 @@ def test_running_totals_continue_from_slice_to_slice(spark):
     assert bag(found) == bag(pair for group in groups for pair in zip(group, accumulate(group, initial=0)))
 
 
+def test_row_numbers_continue_from_range_to_range(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbers = random.Random(3).sample(range(1_000), 200)
+    found, total = numbered_in_order(table(session, "_range int", numbers), "place", ["_range"], stored)
+    assert (bag(found), total) == (bag(zip(sorted(numbers), range(200))), 200)
+
+
 def test_each_id_counts_once_with_its_greatest_text(spark):
     assert bag(one_text_per_id(odd_corpus(spark))) == bag(texts_by_id(ODD_ROWS).items())
 

@@ -51,6 +51,26 @@ def test_matches_over_a_tiny_alphabet_are_found_across_many_blocks(spark):
     assert bag(found) == bag((*place, length) for place, length in matches_by_comparing(sequences).items())
 
 
+def test_long_repeats_are_measured_exactly_in_few_passes(spark):
+    passage = random.Random(7).choices("abc", k=700)
+    cuts = 1, 15, 16, 17, 32, 255, 256, 257, 273, 511, 512, 699
+    variants = (passage[:cut] + ending for cut in cuts for ending in ([], ["d"], passage[cut + 1 : cut + 40]))
+    sequences = dict(enumerate([*variants, passage, passage, list("e" * 300)]))
+    rows = [(doc_id, *entry) for doc_id, sequence in sequences.items() for entry in enumerate(sequence)]
+    tables = []
+
+    def store(rows):
+        tables.append(stored(rows))
+        return tables[-1]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    symbols = table(session, "doc_id bigint, position int, symbol string", rows)
+    found = suffix_array.longest_earlier_matches(symbols, store)
+    assert bag(found) == bag((*place, length) for place, length in matches_by_comparing(sequences).items())
+    assert len(tables) <= 11
+
+
 def test_a_block_inside_a_huge_interval_passes_on_almost_nothing():
     entries = [Entry(rank, doc_id=rank, position=0, lcp=1 + rank % 3) for rank in range(5_000)]
     assert sum(not entry.is_copy for entry in suffix_array.close_intervals(entries, is_whole_array=False)) <= 6

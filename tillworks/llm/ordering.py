@@ -1,4 +1,4 @@
-"""Running totals over groups of any size."""
+"""Running totals and row numbers over groups of any size."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import unused_name
+from tillworks.llm.scratch import Store
 
 # A group is cut into this many slices. It is fixed so that results don't depend on the cluster.
 SLICES = 1 << 14
@@ -34,3 +35,19 @@ def with_total_before(
     shifts = totals.select(*keys, before(Window.partitionBy(*groups).orderBy(part)).alias(shift))
     within = sliced.withColumn(name, before(Window.partitionBy(keys).orderBy(*order)))
     return within.join(shifts, keys).withColumn(name, F.col(name) + F.col(shift)).drop(part, own, shift)
+
+
+def numbered_in_order(rows: DataFrame, name: str, order: Sequence[str], store: Store) -> tuple[DataFrame, int]:
+    """The rows with their place in `order`, gapless from 0; and their number.
+
+    Each range of a distributed sort is numbered by itself and shifted by the ranges before it, of which only the
+    sizes are collected. The rows are stored first, since another run of the sort may cut other ranges.
+    """
+    part = unused_name(rows, "_range")
+    marks = {part: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    marked = store(rows.orderBy(*order).withColumns(marks))
+    shifts, total = {}, 0
+    for number, first, size in sorted(marked.groupBy(part).agg(F.min(name), F.count("*")).collect()):
+        shifts[number], total = total - first, total + size
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return marked.withColumn(name, F.col(name) + F.get(F.expr(f"array({listed})"), part)).drop(part), total

@@ -1,119 +1,99 @@
 """A distributed suffix array over many sequences of symbols, and the repeats that it reveals.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993). A suffix's rank is the number of suffixes that
-sort before it by their first 2 ** k symbols; the pair of its own rank and the rank 2 ** k places on gives the
-next. Equal suffixes share a rank and enter the array once, so a sequence with a million copies costs no more
-there than one with two.
+Suffixes are sorted by prefix doubling (Manber and Myers, 1993), several doublings at a time. Given the ranks of
+all prefixes of `span` symbols, a suffix's key lists the ranks at its start and every `span` places on. Sorting
+the keys ranks prefixes that are KEY_RANKS times as long. Equal suffixes share a key and enter the array once, so
+a sequence with a million copies costs no more there than one with two.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Batches, map_batches
-from tillworks.llm.ordering import SLICES, random_slice, with_total_before
+from tillworks.llm.ordering import numbered_in_order
 from tillworks.llm.scratch import Store
 from tillworks.operators.joins import lookup
 
+# Longer keys make wider rows but fewer passes, each of which has several shuffles for Spark to plan and track.
+KEY_RANKS = 1 << 4
 # The array is first scanned in blocks of this many ranks, and then in blocks this many times as wide.
 BLOCK_RANKS = 1 << 10
 BLOCK_GROWTH = 1 << 7
 
 
-def _lesser_counts(rows: DataFrame, groups: list[str], key: str, slice_of: Column, least_count: int = 1) -> DataFrame:
-    """Each distinct `key` of a group with the number of the group's rows that have a `lesser` one."""
-    counts = rows.groupBy(*groups, key).count().where(F.col("count") >= least_count)
-    return with_total_before(counts, "lesser", F.col("count"), groups, slice_of, [key]).drop("count")
-
-
-def _first_ranks(symbols: DataFrame) -> DataFrame:
-    """The suffixes that start with a repeated symbol, each with its `length` and that of its `stretch`.
+def _first_ranks(symbols: DataFrame, store: Store) -> DataFrame:
+    """The suffixes that start with a repeated symbol, each with its `length` and the `rank` of that symbol.
 
     A symbol that occurs once is in no repeat. It ends the suffixes before it, like the end of a sequence.
+    Any order of the symbols brings the same repeats together, so they are numbered as they come.
     """
-    repeated = _lesser_counts(symbols, [], "symbol", random_slice("symbol"), least_count=2)
-    ranked = lookup(symbols, repeated.withColumnRenamed("lesser", "rank"), ["symbol"], "inner")
+    repeated = symbols.groupBy("symbol").count().where("count > 1")
+    alphabet = store(repeated.select("symbol", F.monotonically_increasing_id().alias("rank")))
     gaps = F.col("position") - F.row_number().over(Window.partitionBy("doc_id").orderBy("position"))
-    stretch = Window.partitionBy("doc_id", "gaps")
-    return ranked.withColumn("gaps", gaps).select(
-        "doc_id",
-        "position",
-        (F.max("position").over(stretch) - F.col("position") + 1).alias("length"),
-        F.count("*").over(stretch).alias("stretch"),
-        "rank",
-        F.array("rank").alias("ranks"),
-    )
+    length = F.max("position").over(Window.partitionBy("doc_id", "gaps")) - F.col("position") + 1
+    ranked = lookup(symbols, alphabet, ["symbol"], "inner").withColumn("gaps", gaps)
+    return ranked.select("doc_id", "position", length.alias("length"), "rank")
 
 
-def sort_suffixes(symbols: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """Each suffix with its final `rank` and its `ranks` by 1, 2, 4, ... symbols; and their number.
+def _with_keys(ranked: DataFrame, span: int) -> DataFrame:
+    """In place of its `rank` by `span` symbols, give each suffix its `key`, which ends where the suffix does."""
+    in_step = Window.partitionBy("doc_id", F.expr("position + length"), F.pmod("position", F.lit(span)))
+    key = F.collect_list("rank").over(in_step.orderBy("position").rowsBetween(Window.currentRow, KEY_RANKS - 1))
+    return ranked.select("doc_id", "position", "length", key.alias("key"))
 
-    A stretch leaves the loop once the compared prefixes are longer than it, as its ranks can't change any more.
+
+def key_suffixes(symbols: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
+    """Each suffix with a `key` that stands for all of it; and the tables of prefixes, from the shortest on.
+
+    Such a table has the `rank` and `key` of each distinct prefix. Its keys list ranks of the table before it.
     """
-    active = store(_first_ranks(symbols))
-    total, longest = active.agg(F.count("*"), F.max("stretch")).first()
-    finished, span = [], 1
-    while span < (longest or 0):
-        finished.append(active.where(F.col("stretch") < span))
-        ahead = F.lead("rank", span).over(Window.partitionBy("doc_id").orderBy("position"))
-        unsettled = active.where(F.col("stretch") >= span)
-        paired = unsettled.withColumn("next", F.when(F.col("length") > span, ahead).otherwise(-1))
-        rises = _lesser_counts(paired, ["rank"], "next", F.expr(f"(next + 1) * {SLICES} DIV {total + 1}"))
-        doubled = lookup(paired, rises.where("lesser > 0"), ["rank", "next"]).withColumns(
-            {"rank": F.expr("rank + nvl(lesser, 0)"), "ranks": F.expr("array_append(ranks, rank + nvl(lesser, 0))")}
-        )
-        active, span = store(doubled.select(active.columns)), 2 * span
-    return reduce(DataFrame.unionByName, finished, active).drop("stretch"), total
-
-
-def _advanced(pairs: DataFrame) -> DataFrame:
-    """Add to `lcp` the longest power of two over which two suffixes agree, and tell whether more may follow."""
-    agreeing = "size(filter(zip_with(here.ranks, there.ranks, (a, b) -> a = b), same -> same))"
-    left = "least(here.length, there.length)"
-    measured = pairs.selectExpr("*", f"least(shiftleft(1L, {agreeing}) DIV 2, {left}) AS step", f"{left} AS remaining")
-    return measured.selectExpr(
+    suffixes, prefixes, span = store(_with_keys(_first_ranks(symbols, store), 1)), [], KEY_RANKS
+    longest = suffixes.agg(F.max("length")).first()[0] or 0
+    while span < longest:
+        ordered = suffixes.select("key").distinct().orderBy("key")
+        prefixes.append(store(ordered.withColumn("rank", F.monotonically_increasing_id())))
+        suffixes = store(_with_keys(lookup(suffixes, prefixes[-1], ["key"], "inner"), span))
+        span *= KEY_RANKS
+    return suffixes, prefixes
+
+
+def _advanced(pairs: DataFrame, span: int) -> DataFrame:
+    """Add to `lcp` what the keys `here` and `there` start with alike, and keep of each the first rank that differs."""
+    agreeing = "int(array_position(zip_with(here, there, (a, b) -> a <=> b), false)) - 1 AS agreeing"
+    return pairs.selectExpr("*", agreeing).selectExpr(
         "rank",
         "doc_id",
         "position",
-        "other_doc_id",
-        "other_position",
-        "lcp + step AS lcp",
-        "step > 1 AND step < remaining AS is_open",
-    )
-
-
-def _with_suffixes_at_lcp(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Fetch, as `here` and `there`, what follows the prefix that each pair is known to share."""
-    ends = "stack(2, true, doc_id, position + lcp, false, other_doc_id, other_position + lcp) AS (is_own, doc, place)"
-    found = suffixes.selectExpr("doc_id AS doc", "bigint(position) AS place", "struct(ranks, length) AS rest")
-    fetched = pairs.selectExpr("*", ends).join(found, ["doc", "place"])
-    return fetched.groupBy(pairs.columns).agg(
-        F.expr("any_value(rest) FILTER (WHERE is_own) AS here"),
-        F.expr("any_value(rest) FILTER (WHERE NOT is_own) AS there"),
+        f"lcp + agreeing * {span}L AS lcp",
+        "get(here, agreeing) AS rank_here",
+        "get(there, agreeing) AS rank_there",
+        "agreeing < least(size(here), size(there)) AS is_open",
     )
 
 
-def with_common_prefixes(distinct: DataFrame, suffixes: DataFrame, store: Store) -> DataFrame:
+def with_common_prefixes(distinct: DataFrame, prefixes: Sequence[DataFrame], store: Store) -> DataFrame:
     """The array: each distinct suffix's `rank`, `doc_id`, `position` and `lcp` with the suffix before it.
 
-    The ranks of two suffixes give the highest bit of their common length. The suffixes that far on give the
-    next bit, so a pair takes part in as many passes as that length has bits set.
+    The keys of two suffixes give the highest digit of their common length, in base KEY_RANKS. Unless one of them
+    ends there, the keys of the two prefixes in which they differ give the next digit.
     """
-    own = distinct.selectExpr("rank", "doc_id", "position", "struct(ranks, length) AS here", "0L AS lcp")
-    before = distinct.selectExpr("rank + copies", "doc_id", "position", "struct(ranks, length)")
-    pairs = own.join(before.toDF("rank", "other_doc_id", "other_position", "there"), "rank")
-    parts = [own.where("rank = 0")]
-    while True:
-        advanced = store(_advanced(pairs))
+    own = distinct.selectExpr("rank", "doc_id", "position", "key AS here", "0L AS lcp")
+    pairs = own.join(distinct.selectExpr("rank + 1 AS rank", "key AS there"), "rank")
+    parts, span = [own.where("rank = 0")], KEY_RANKS ** len(prefixes)
+    for table in reversed(prefixes):
+        advanced = store(_advanced(pairs, span))
         parts.append(advanced.where("NOT is_open"))
-        if advanced.where("is_open").isEmpty():
-            return reduce(DataFrame.union, (part.select("rank", "doc_id", "position", "lcp") for part in parts))
-        pairs = _with_suffixes_at_lcp(advanced.where("is_open").drop("is_open"), suffixes)
+        pairs, span = advanced.where("is_open"), span // KEY_RANKS
+        for side in ("here", "there"):
+            pairs = lookup(pairs, table.selectExpr(f"rank AS rank_{side}", f"key AS {side}"), [f"rank_{side}"], "inner")
+    parts.append(_advanced(pairs, span))
+    return reduce(DataFrame.union, (part.select("rank", "doc_id", "position", "lcp") for part in parts))
 
 
 class Entry(NamedTuple):
@@ -166,12 +146,11 @@ def longest_earlier_matches(symbols: DataFrame, store: Store, block_ranks: int =
     Returns its `doc_id`, `position` and the `length` of the longest such match. Places are ordered by document,
     then position. Positions must be consecutive within a document, and no match runs on into the next one.
     """
-    suffixes, total = sort_suffixes(symbols, store)
-    first = F.expr("min(struct(doc_id, position, length, ranks)) AS first")
-    by_rank = suffixes.groupBy("rank").agg(first, F.count("*").alias("copies"))
-    distinct = store(by_rank.select("rank", "first.*", "copies"))
+    suffixes, prefixes = key_suffixes(symbols, store)
+    firsts = suffixes.groupBy("key").agg(F.expr("min(struct(doc_id, position)) AS first"))
+    distinct, total = numbered_in_order(firsts.select("key", "first.*"), "rank", ["key"], store)
     matches = [suffixes.join(distinct, ["doc_id", "position"], "anti").select("doc_id", "position", "length")]
-    entries = with_common_prefixes(distinct, suffixes, store)
+    entries = with_common_prefixes(distinct, prefixes, store)
     for level in count():
         width = block_ranks * BLOCK_GROWTH**level
         scanned = store(_scan_blocks(entries, width, is_whole_array=width >= total))
