@@ -10,6 +10,7 @@ from tests.samples import at, check, export, export_rows, flat_row, line, tax, u
 from tests.support import Stop, bag, data_files, deliver, stop_at, values
 from tillworks.cli import all_jobs, build_parser, main
 from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, model_query
+from tillworks.operators import partitioning
 from tillworks.plans import gold, ingest, nightly, star_schema
 from tillworks.quality.checks import GateFailure
 from tillworks.sinks.lake import NULL_FOLDER, LakeTable
@@ -169,6 +170,24 @@ def test_a_delivery_that_is_stopped_and_repeated_equals_a_full_rebuild(spark, tm
     assert january and january < data_files(output)
 
 
+def test_delivered_rows_are_written_once_and_no_base_row_is_shuffled_by_month(spark, tmp_path, monkeypatch):
+    output = tmp_path / "output"
+    deliver(tmp_path, BASE_TABLE, [flat_row(1, cur_utc=date(2025, 1, 5)), flat_row(2, cur_utc=date(2025, 2, 28))])
+    documents = [export(check(3)), export(check(4), curUTC="2025-03-01")]
+    arguments = spark, deliver(tmp_path, "check_exports", export_rows(documents)), str(output)
+    staged_names, swap_in = set(), LakeTable._swap_in
+
+    def recording(folders, staged):
+        staged_names.update(path.name for path in data_files(output) if "_staging" in path.parts)
+        swap_in(folders, staged)
+
+    monkeypatch.setattr(LakeTable, "_swap_in", recording)
+    stop_at(monkeypatch, partitioning, "clustered")
+    assert sorted(values(nightly.load_new_delivery(*arguments))) == [1, 3, 4]
+    march = {path.name for path in data_files(output) if "export_month=2025-03-01" in path.parts}
+    assert march and march < staged_names
+
+
 def test_a_rerun_with_other_declarations_turns_tables_into_views_and_back(spark, tmp_path):
     rows = [flat_row(number, mi_num=7, tbl_num=number, tax_num="1", tax_rate=Decimal(number)) for number in (1, 2)]
     arguments = spark, deliver(tmp_path, BASE_TABLE, rows), str(tmp_path / "output")

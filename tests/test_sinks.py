@@ -1,6 +1,7 @@
 """Writes to the lake and the warehouse can be repeated, and a stop at any point loses nothing."""
 
 import os
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import Stop, bag, data_files, stop_at, table, values
 from tillworks import files
+from tillworks.operators.partitioning import MAX_OPEN_FILES
 from tillworks.quality.checks import run_gate
 from tillworks.session import cached, checkpointed, shared_folder
 from tillworks.sinks.lake import LakeTable
@@ -74,6 +76,31 @@ def test_a_stop_while_folders_are_swapped_is_made_good_once(spark, lake, tmp_pat
     assert bag(lake.read()) == bag(AFTERWARDS + later)
 
 
+def test_a_stop_while_ready_files_move_in_loses_and_doubles_nothing(spark, lake, monkeypatch):
+    stops = iter([False, False, True])
+    stop_at(monkeypatch, files, "add_parquet_files", lambda *arguments: next(stops))
+    with pytest.raises(Stop):
+        replace(lake, few_folders=True).replace_groups(table(spark, SCHEMA, DELIVERED), ["day"])
+    monkeypatch.undo()
+    assert 0 < (bag(lake.read()) & bag(DELIVERED)).total() < len(DELIVERED)
+    for _ in range(2):
+        lake.recover()
+        assert bag(lake.read()) == bag(AFTERWARDS)
+
+
+def test_more_folders_than_expected_are_all_written_and_changes_are_told_first(spark, lake):
+    delivered = [(1, 41, STORED[-1][2]), *((1, number, f"s{number}") for number in range(2 * MAX_OPEN_FILES))] * 2
+    told = []
+
+    def tell(changed):
+        told.append((bag(changed), bag(lake.read())))
+
+    rows = table(spark, SCHEMA, delivered).coalesce(1)
+    replace(lake, few_folders=True).replace_groups(rows, ["day"], before_change=tell)
+    assert told == [(bag([*delivered, STORED[-1]]), bag(STORED))]
+    assert bag(lake.read()) == bag(STORED[:-1] + delivered)
+
+
 def test_reading_some_folders_opens_no_others(spark, lake, tmp_path):
     # A deliberately corrupted file, made up for the test, would fail any scan that opens it.
     (tmp_path / "lake" / "store=0013" / "corrupt.parquet").write_text("no parquet")

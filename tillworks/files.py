@@ -59,6 +59,22 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str, **o
         return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
+def add_parquet_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a finished write into the same partition folders of `target`, beside those that are there.
+
+    Spark gives the files of each write names of their own. After a stop, another call moves the rest.
+    """
+    system, location = _locate(spark, source)
+    as_location = spark._jvm.org.apache.hadoop.fs.Path
+    system.mkdirs(as_location(target))
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if "=" in name:
+            add_parquet_files(spark, f"{source}/{name}", f"{target}/{name}")
+        elif name.endswith(".parquet") and not system.rename(entry.getPath(), as_location(f"{target}/{name}")):
+            raise OSError(f"can't move {source}/{name} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file."""
     system, location = _locate(spark, path)

@@ -4,16 +4,21 @@ Spark sizes tasks by bytes. That gives a small table a single task, even if each
 long to parse or opens a file of its own. Large tables are left to Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillworks.session import default_setting
+
 # Spark splits no file into pieces below this size.
 SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed input from which one more task pays for its start.
 BYTES_WORTH_A_TASK = 128 << 10
 # What one task can write without becoming a straggler, even if all rows share a folder.
 ONE_TASK_BYTES = 64 << 20
+# Each open file has buffers of its own. A task that reaches this many sorts the rest of its rows by folder.
+MAX_OPEN_FILES = 25
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,3 +47,16 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not rows.isStreaming and estimated_bytes(rows) <= ONE_TASK_BYTES:
         return rows.repartition(core_count(rows) if columns else 1, *columns)
     return rows.hint("rebalance", *columns)
+
+
+@contextmanager
+def writing_by(rows: DataFrame, columns: Sequence[str], few_folders: bool = False) -> Iterator[DataFrame]:
+    """The rows to write by these columns inside the block: `clustered`, unless they go to `few_folders`.
+
+    Each task then keeps a file open in each folder, so that no row is shuffled or sorted.
+    """
+    if few_folders:
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+            yield rows
+    else:
+        yield clustered(rows, columns)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from tillworks import files
 from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, refresh_fact, store_models
 from tillworks.models.versions import CHECK
-from tillworks.operators.joins import broadcast_if_small, lookup
+from tillworks.operators.joins import broadcast_if_small
+from tillworks.operators.partitioning import MAX_OPEN_FILES
 from tillworks.operators.results import literal_table
 from tillworks.operators.union import union_all
 from tillworks.plans.ingest import land_exports, quarantine_refused
 from tillworks.plans.period import EXPORTS_AS_OF
 from tillworks.quality.checks import GateFailure, run_gate
 from tillworks.quality.gates import LOAD_GATE, REPORT_GATE, TRANSFORM_GATE
-from tillworks.session import cached, checkpointed, concurrently
+from tillworks.session import cached, concurrently
 from tillworks.sinks.checks import landed_checks, month_marks
 from tillworks.sinks.runs import RunLog, fingerprint
 from tillworks.sinks.warehouse import Warehouse
@@ -44,6 +45,11 @@ def _base_rows(flat: DataFrame) -> DataFrame:
     return named.selectExpr(*FLAT_COLUMNS, f"trunc(cur_utc, 'month') AS {EXPORT_MONTH}")
 
 
+def _fill_base_table(warehouse: Warehouse, rows: DataFrame, month_count: int) -> None:
+    """Its rows are wide, so they are shuffled by month only where there would otherwise be too many small files."""
+    warehouse.replace(BASE_TABLE, rows, partition_by=[EXPORT_MONTH], few_folders=month_count < MAX_OPEN_FILES)
+
+
 def _load_changed_months(warehouse: Warehouse) -> None:
     """Copy into the base table those months of the lake that have changed since the last load."""
     spark, note = warehouse.spark, f"{warehouse.folder}/runs/loaded_months"
@@ -53,9 +59,9 @@ def _load_changed_months(warehouse: Warehouse) -> None:
     months = None if is_first else [month for month, mark in marks.items() if loaded.get(month) != mark]
     rows = _base_rows(landed_checks(spark, warehouse.folder, months).where(f"{CHECK} IS NOT NULL"))
     if is_first:
-        warehouse.replace(BASE_TABLE, rows, partition_by=[EXPORT_MONTH])
+        _fill_base_table(warehouse, rows, len(marks))
     else:
-        with warehouse.amending(BASE_TABLE) as folders:
+        with warehouse.amending(BASE_TABLE, few_folders=len(months) < MAX_OPEN_FILES) as folders:
             folders.replace_folders(rows, literal_table(spark, [(month,) for month in months], f"{EXPORT_MONTH} date"))
     files.publish_note(spark, note, {"marks": marks})
 
@@ -91,17 +97,17 @@ def exports_to_reports(
     return warehouse.table("report_year_guest_checks")
 
 
+def _note_stale_checks(warehouse: Warehouse, changed: DataFrame) -> None:
+    affected = (rows for rows in (changed, warehouse.table(STALE_CHECKS)) if rows is not None)
+    warehouse.replace(STALE_CHECKS, union_all(rows.select(CHECK) for rows in affected).distinct())
+
+
 def _replace_store_days(warehouse: Warehouse, exports: DataFrame) -> None:
     """Let the accepted exports replace their stores' days in the base table. The checks affected are noted first."""
-    with cached(parse_exports(exports)) as parsed:
-        delivered = checkpointed(_base_rows(flat_rows(parsed)))
+    with cached(parse_exports(exports)) as parsed, warehouse.amending(BASE_TABLE, few_folders=True) as folders:
         quarantine_refused(warehouse, parsed)
-    days = broadcast_if_small(delivered.select(EXPORT_MONTH, *STORE_DAY).distinct())
-    with warehouse.amending(BASE_TABLE) as folders:
-        replaced = lookup(folders.read_folders_of(days), days, days.columns, "left_semi")
-        affected = (rows for rows in (delivered, replaced, warehouse.table(STALE_CHECKS)) if rows is not None)
-        warehouse.replace(STALE_CHECKS, union_all(rows.select(CHECK) for rows in affected).distinct())
-        folders.replace_groups(delivered, STORE_DAY, groups=days)
+        delivered = _base_rows(flat_rows(parsed))
+        folders.replace_groups(delivered, STORE_DAY, before_change=partial(_note_stale_checks, warehouse))
 
 
 def _refresh_facts(warehouse: Warehouse) -> None:
@@ -122,7 +128,8 @@ def load_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse, history = Warehouse(spark, output_dir), read_table(spark, data_dir, BASE_TABLE)
     star = STAGING | DIMENSIONS | REPORTING
     if warehouse.kind(BASE_TABLE) is None:
-        warehouse.replace(BASE_TABLE, _base_rows(history), partition_by=[EXPORT_MONTH])
+        rows = _base_rows(history)
+        _fill_base_table(warehouse, rows, rows.select(EXPORT_MONTH).distinct().count())
     missing = [name for name in star if warehouse.kind(name) is None]
     store_models(warehouse, warehouse.table(BASE_TABLE), missing, reuse=star)
 

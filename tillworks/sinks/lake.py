@@ -3,8 +3,9 @@
 import operator
 import re
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillworks import files
 from tillworks.operators.joins import lookup
-from tillworks.operators.partitioning import clustered
+from tillworks.operators.partitioning import writing_by
 from tillworks.operators.results import collect_at_most
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -29,13 +30,17 @@ def _folder_name(column: str, value: object) -> str:
 
 @dataclass(frozen=True)
 class LakeTable:
-    """A data set at `path`, in folders by `partition_by` and sorted by `sort_by` within its files."""
+    """A data set at `path`, in folders by `partition_by` and sorted by `sort_by` within its files.
+
+    `few_folders` says that a write reaches so few of them that each task may have a file in each, without a shuffle.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
+    few_folders: bool = False
 
     def read(self) -> DataFrame:
         """All rows. The declared schema keeps folder names like '0013' from turning into numbers."""
@@ -88,25 +93,37 @@ class LakeTable:
             others = others.where(~inside)
         self._write(others)
 
-    def replace_groups(self, rows: DataFrame, group_by: Sequence[str], groups: DataFrame | None = None) -> None:
+    def replace_groups(
+        self,
+        rows: DataFrame,
+        group_by: Sequence[str],
+        groups: DataFrame | None = None,
+        before_change: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Within each folder, replace the groups (such as days) that `rows` has, and keep the others.
 
         `groups` may list the replaced groups with their partition columns, and so also some that become empty.
         Other folders aren't touched. In the touched ones, the new and the surviving rows are staged
         first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
+        `before_change` gets all rows that are about to enter or leave the table.
         """
         if self.is_new():
+            if before_change:
+                before_change(rows)
             self.append(rows)
             return
         self.recover()
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
-            rows.write.parquet(f"{staged}/new")
-            groups = self._read(f"{staged}/new") if groups is None else groups
+            new = self._stage(rows, staged)
+            groups = new if groups is None else groups
             groups = groups.select(*self.partition_by, *group_by).distinct()
             # Once stored, the groups have a known size. If they are few, the kept rows needn't be shuffled.
             groups.write.parquet(f"{staged}/groups")
             groups = files.read_parquet(self.spark, groups.schema, f"{staged}/groups")
-            lookup(self.read_folders_of(groups), groups, groups.columns, "left_anti").write.parquet(f"{staged}/kept")
+            stored = self.read_folders_of(groups)
+            lookup(stored, groups, groups.columns, "left_anti").write.parquet(f"{staged}/kept")
+            if before_change:
+                before_change(new.unionByName(lookup(stored, groups, groups.columns, "left_semi")))
             files.write_note(self.spark, f"{staged}/state", {"pending": True})
             self._swap_in(staged)
 
@@ -116,14 +133,32 @@ class LakeTable:
             if files.read_note(self.spark, f"{staged}/state") == {"pending": True}:
                 self._swap_in(staged)
 
+    def _stage(self, rows: DataFrame, staged: str) -> DataFrame:
+        """Store the new rows. For few folders they are written only this once, as files that are ready to move in."""
+        if self.few_folders:
+            ready = replace(self, path=f"{staged}/ready")
+            ready.append(rows)
+            return ready.read()
+        rows.write.parquet(f"{staged}/new")
+        return self._read(f"{staged}/new")
+
     def _swap_in(self, staged: str) -> None:
-        rows, folders = self._read(f"{staged}/new", f"{staged}/kept"), list(self.partition_by)
+        # Once ready files may have moved in, rewriting their folders again would lose them.
+        if not files.exists(self.spark, f"{staged}/rewritten"):
+            self._rewrite_folders(staged)
+            files.write_bytes(self.spark, f"{staged}/rewritten", b"")
+        if files.exists(self.spark, f"{staged}/ready"):
+            files.add_parquet_files(self.spark, f"{staged}/ready", self.path)
+        files.write_note(self.spark, f"{staged}/state", {"pending": False})
+
+    def _rewrite_folders(self, staged: str) -> None:
+        rows, folders = self._read(*files.matching(self.spark, staged, ["new", "kept"])), list(self.partition_by)
+        unfilled = self._read(f"{staged}/groups").select(folders).subtract(rows.select(folders).distinct())
+        emptied = self._folders_of(unfilled, folders)
         self._write(rows)
-        emptied = self._read(f"{staged}/groups").select(folders).subtract(rows.select(folders).distinct())
-        for folder in self._folders_of(emptied, folders):
+        for folder in emptied:
             if files.exists(self.spark, self._period_path(folder)):
                 self._write_period(rows.limit(0), folder)
-        files.write_note(self.spark, f"{staged}/state", {"pending": False})
 
     def _folders_of(self, rows: DataFrame, columns: Sequence[str]) -> list[Row]:
         """The folders' values are collected; a write of these rows has to list them anyway."""
@@ -135,19 +170,22 @@ class LakeTable:
     def _read(self, *paths: str) -> DataFrame:
         return files.read_parquet(self.spark, self.schema, *paths)
 
-    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        arranged = clustered(rows, folders)
-        return arranged.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else arranged
+    @contextmanager
+    def _arranged(self, rows: DataFrame, folders: Sequence[str]) -> Iterator[DataFrame]:
+        with writing_by(rows, folders, self.few_folders) as arranged:
+            yield arranged.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else arranged
 
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Overwriting moves every folder once more than appending does, so a first load appends."""
-        writer = self._arranged(rows, self.partition_by).write.option("partitionOverwriteMode", "dynamic")
-        # Under the usual attempt number, the commit would also publish the files that a killed write left behind.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode, list(self.partition_by))
+        with self._arranged(rows, self.partition_by) as arranged:
+            writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+            # Under the usual attempt number, the commit would also publish the files that a killed write left behind.
+            writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            writer.parquet(self.path, mode, list(self.partition_by))
 
     def _write_period(self, rows: DataFrame, period: Row) -> None:
         values = period.asDict()
         subfolders = list(self.partition_by[len(values) :])
-        writer = self._arranged(rows.drop(*values), subfolders).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._period_path(period), "overwrite", subfolders)
+        with self._arranged(rows.drop(*values), subfolders) as arranged:
+            writer = arranged.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self._period_path(period), "overwrite", subfolders)

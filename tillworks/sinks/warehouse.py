@@ -4,7 +4,7 @@ import json
 import logging
 import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillworks import files
 from tillworks.functions.names import quoted, text_literal
-from tillworks.operators.partitioning import clustered
+from tillworks.operators.partitioning import writing_by
 from tillworks.sinks.lake import LakeTable
 
 log = logging.getLogger(__name__)
@@ -40,22 +40,25 @@ class Warehouse:
         self._opened: dict[str, DataFrame] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(dataset)} LOCATION {text_literal(self._location)}")
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's whole content and return the stored table."""
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), few_folders: bool = False
+    ) -> DataFrame:
+        """Make `rows` the table's whole content and return the stored table. `few_folders` need no shuffle."""
         slot = OTHER_SLOT[self._note(name).get("slot", "even")]
-        arranged = clustered(rows, partition_by) if partition_by else rows
-        writer = arranged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self._path(name)}/{slot}", "overwrite", list(partition_by))
+        with writing_by(rows, partition_by, few_folders) if partition_by else nullcontext(rows) as arranged:
+            writer = arranged.write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self._path(name)}/{slot}", "overwrite", list(partition_by))
         log.info("stored %s.%s", self.dataset, name)
         return self._change(name, kind=TABLE, slot=slot, schema=rows.schema.json(), partition_by=list(partition_by))
 
     @contextmanager
-    def amending(self, name: str) -> Iterator[LakeTable]:
+    def amending(self, name: str, few_folders: bool = False) -> Iterator[LakeTable]:
         """The folders of a partitioned table, to change some of them in place and leave the others untouched."""
         note = self._note(name)
         if note.get("kind") != TABLE or not note["partition_by"]:
             raise ValueError(f"{name} is no partitioned table")
-        folders = LakeTable(self.spark, f"{self._path(name)}/{note['slot']}", _schema(note), note["partition_by"])
+        path = f"{self._path(name)}/{note['slot']}"
+        folders = LakeTable(self.spark, path, _schema(note), note["partition_by"], few_folders=few_folders)
         folders.recover()
         yield folders
         self._register(name, note)
