@@ -62,9 +62,10 @@ def checks(flat: DataFrame, dim_restaurant: DataFrame, *more_fields: str) -> Dat
     return looked_up.withColumn("restaurant_id", F.col("known_id")).drop("known_id")
 
 
-def check_lines(flat: DataFrame) -> DataFrame:
-    """One row per check and line, menu item or not."""
-    return current_lines(flat, ["mi_num", "dsp_qty", "dsp_ttl"], check_fields=["opn_utc", "emp_num"]).selectExpr(
+def check_lines(flat: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """One row per check and line, menu item or not. The check's own fields come from `headers` if given."""
+    lines = current_lines(flat, ["mi_num", "dsp_qty", "dsp_ttl"], check_fields=["opn_utc", "emp_num"], headers=headers)
+    return lines.selectExpr(
         CHECK,
         LINE,
         "opn_utc AS datetime_id",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillworks.functions.dates import calendar_fields
 from tillworks.functions.names import text_literal
 from tillworks.models.summary import Summary
+from tillworks.models.versions import header_rows
 
 # The tills send no names or places. These texts stand in for them, and dashboards filter on them.
 EMPLOYEE_PLACEHOLDERS = {"name": "Employee Name Placeholder", "position": "Position Placeholder"}
@@ -22,6 +23,11 @@ def _subject(placeholders: dict[str, str] | None = None, **sources: str) -> Summ
     return Summary(sources, measures=constants, where=f"{next(iter(sources.values()))} IS NOT NULL")
 
 
+def check_headers(flat: DataFrame) -> DataFrame:
+    """When, where and by whom each check was rung up, no longer repeated for every line and tax."""
+    return header_rows(flat, ["opn_utc", "loc_ref", "rvc_num", "tbl_num", "tbl_name", "emp_num", "chk_emp_id"])
+
+
 def opening_times(flat: DataFrame) -> DataFrame:
     """The times at which checks were opened, with their calendar fields."""
     return _subject(datetime_id="opn_utc")(flat).withColumns(calendar_fields("datetime_id"))

@@ -24,12 +24,15 @@ class Model:
     reads: tuple[str, ...] = (BASE_TABLE,)
 
 
+# A run that stores this model lets its readers share one scan of the base table. Otherwise each reads that itself.
+HEADERS = "check_headers"
+
 STAGING = {
-    "raw_datetime": Model(staging.opening_times),
-    "raw_employee": Model(staging.EMPLOYEES),
+    "raw_datetime": Model(staging.opening_times, (HEADERS,)),
+    "raw_employee": Model(staging.EMPLOYEES, (HEADERS,)),
     "raw_product": Model(staging.PRODUCTS),
-    "raw_restaurant": Model(staging.RESTAURANTS),
-    "raw_table": Model(staging.DINING_TABLES),
+    "raw_restaurant": Model(staging.RESTAURANTS, (HEADERS,)),
+    "raw_table": Model(staging.DINING_TABLES, (HEADERS,)),
     "raw_taxes": Model(staging.TAXES),
 }
 DIMENSIONS = {
@@ -42,7 +45,7 @@ DIMENSIONS = {
 }
 REPORTING = {
     "fct_guest_checks": Model(facts.checks, (BASE_TABLE, "dim_restaurant")),
-    "fct_guest_check_lines": Model(facts.check_lines),
+    "fct_guest_check_lines": Model(facts.check_lines, (BASE_TABLE, HEADERS)),
     "report_product_guest_checks": Model(reports.top_products, ("fct_guest_check_lines", "dim_product")),
     "report_employee_guest_checks": Model(reports.top_employees, ("fct_guest_checks", "dim_employee")),
     "report_year_guest_checks": Model(reports.monthly_revenue, ("fct_guest_checks",)),
@@ -54,7 +57,7 @@ ON_REQUEST = {
         mart.described_checks, (BASE_TABLE, "dim_restaurant", "dim_employee", "dim_tax", "dim_table")
     ),
 }
-MODELS = STAGING | DIMENSIONS | REPORTING | ON_REQUEST
+MODELS = {HEADERS: Model(staging.check_headers)} | STAGING | DIMENSIONS | REPORTING | ON_REQUEST
 STAGES = {"transform": (*STAGING, *DIMENSIONS), "report": tuple(REPORTING)}
 
 # Besides TABLE and VIEW, a model can be part of its readers' queries, or a table that goes once they are built.
@@ -66,7 +69,9 @@ def model_query(name: str, base: DataFrame, stored: Callable[[str], DataFrame |
 
     def source(read: str) -> DataFrame:
         table = base if read == BASE_TABLE else stored(read)
-        return model_query(read, base, stored) if table is None else table
+        if table is not None:
+            return table
+        return base if read == HEADERS else model_query(read, base, stored)
 
     return MODELS[name].build(*map(source, MODELS[name].reads))
 
@@ -82,6 +87,8 @@ def _view_query(name: str, warehouse: Warehouse, lasting: set[str]) -> tuple[str
     if not isinstance(model.build, Summary):
         raise ValueError(f"{name} can't be stated in SQL, so it can be neither a view nor part of one")
     [read] = model.reads
+    if read == HEADERS:
+        read = BASE_TABLE
     if read == BASE_TABLE or read in lasting:
         return model.build.sql(warehouse.full_name(read)), read
     inner, source = _view_query(read, warehouse, lasting)
@@ -131,5 +138,10 @@ def store_models(
 def refresh_fact(warehouse: Warehouse, name: str, changed: DataFrame) -> None:
     """Build anew only the rows of a stored fact that belong to the `changed` checks."""
     ids = broadcast_if_few(checkpointed(changed.select(CHECK).distinct()))
-    rebuilt = model_query(name, warehouse.table(BASE_TABLE).join(ids, CHECK, "semi"), warehouse.table)
+
+    def of_changed(read: str) -> DataFrame | None:
+        table = warehouse.table(read)
+        return table.join(ids, CHECK, "semi") if table is not None and read in (BASE_TABLE, HEADERS) else table
+
+    rebuilt = model_query(name, of_changed(BASE_TABLE), of_changed)
     warehouse.replace(name, warehouse.table(name).join(ids, CHECK, "anti").unionByName(rebuilt))

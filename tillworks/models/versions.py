@@ -71,12 +71,22 @@ def _version_parts(flat: DataFrame, part: str, *fields: str) -> DataFrame:
     return rows.groupBy(CHECK, F.expr(f"{VERSION} AS version"), part).agg(*_greatest(fields))
 
 
-def current_lines(flat: DataFrame, fields: Sequence[str], check_fields: Sequence[str] = ()) -> DataFrame:
+def header_rows(flat: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The distinct values of these fields in each version of a check. One line stands for all others of its salt."""
+    states = flat.groupBy(CHECK, "last_updated_utc", F.expr(f"{LINE_SALT} AS salt"), *fields)
+    return states.agg(F.min(LINE).alias(LINE)).drop("salt")
+
+
+def current_lines(
+    flat: DataFrame, fields: Sequence[str], check_fields: Sequence[str] = (), headers: DataFrame | None = None
+) -> DataFrame:
     """One row per line of each check's latest version, with these fields of its own and of its check.
 
     The join is salted. A check is copied only to the salts that its own lines have.
+    `headers`, the stored `header_rows` of `flat` with at least the `check_fields`, spare it a second scan.
     """
-    per_salt = flat.groupBy(CHECK, F.expr(f"{LINE_SALT} AS salt")).agg(
+    headers = flat if headers is None else headers
+    per_salt = headers.groupBy(CHECK, F.expr(f"{LINE_SALT} AS salt")).agg(
         F.expr(f"max({VERSION}) AS version"), *(_latest(field).alias(field) for field in check_fields)
     )
     salts = Window.partitionBy(CHECK)

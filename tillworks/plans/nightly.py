@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import files
-from tillworks.models.star import DIMENSIONS, REPORTING, STAGING, refresh_fact, store_models
+from tillworks.models.star import DIMENSIONS, HEADERS, REPORTING, STAGING, refresh_fact, store_models
 from tillworks.models.versions import CHECK
 from tillworks.operators.joins import broadcast_if_small
 from tillworks.operators.partitioning import MAX_OPEN_FILES
@@ -130,17 +130,18 @@ def load_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None
     if warehouse.kind(BASE_TABLE) is None:
         rows = _base_rows(history)
         _fill_base_table(warehouse, rows, rows.select(EXPORT_MONTH).distinct().count())
-    missing = [name for name in star if warehouse.kind(name) is None]
-    store_models(warehouse, warehouse.table(BASE_TABLE), missing, reuse=star)
+    if missing := [name for name in star if warehouse.kind(name) is None]:
+        store_models(warehouse, warehouse.table(BASE_TABLE), [HEADERS, *missing], reuse=star)
 
     run = RunLog(spark, f"{warehouse.folder}/runs/delivery", fingerprint(spark, exports_location(spark, data_dir)))
     run.step(BASE_TABLE, lambda: _replace_store_days(warehouse, read_exports(spark, data_dir)))
     base = warehouse.table(BASE_TABLE)
-    store_models(warehouse, base, STAGING | DIMENSIONS, run)
+    store_models(warehouse, base, [HEADERS, *STAGING, *DIMENSIONS], run)
     run.step("facts", partial(_refresh_facts, warehouse))
     store_models(warehouse, base, REPORTING.keys() - {CHECK_FACT, LINE_FACT}, run, reuse=star)
     run.finish()
     warehouse.drop(STALE_CHECKS)
+    warehouse.drop(HEADERS)
 
     known = history.select(CHECK).distinct().withColumn("is_new", F.lit(False))
     checks = warehouse.table(CHECK_FACT).join(known, CHECK, "left").fillna({"is_new": True})
