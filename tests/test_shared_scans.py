@@ -1,14 +1,17 @@
 """The batch jobs read their large tables as seldom as they can, and sharing a scan changes no table."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.samples import at, check, export, export_rows, flat_row
 from tests.support import Stop, bag, deliver, physical_plan, stop_at, values
 from tillworks.models.star import DIMENSIONS, HEADERS, REPORTING, STAGING, model_query, store_models
-from tillworks.plans import nightly
+from tillworks.plans import ingest, nightly
+from tillworks.sinks.lake import LakeTable
 from tillworks.sinks.warehouse import Warehouse
 from tillworks.sources.tables import BASE_TABLE, read_table
 
@@ -37,6 +40,28 @@ def base_scans(monkeypatch):
     return names
 
 
+@pytest.fixture
+def folder_reads(spark, monkeypatch):
+    """From now on, how many writes and collected queries read the files of a folder, by its name."""
+    counts, frame = Counter(), type(spark.range(0))
+
+    def recording(action, rows_of):
+        def recorded(owner, *arguments, **options):
+            counts.update({path.split("/")[-2] for path in rows_of(owner).inputFiles()})
+            return action(owner, *arguments, **options)
+
+        return recorded
+
+    monkeypatch.setattr(frame, "collect", recording(frame.collect, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return counts
+
+
+def land(spark, folder, name, documents):
+    data = deliver(folder / name, "check_exports", export_rows(documents))
+    return bag(ingest.land_delivery(spark, data, str(folder / "output")))
+
+
 def assert_equal_to_a_rebuild(warehouse, base, names):
     for name in names:
         stored, rebuilt = warehouse.table(name), model_query(name, base)
@@ -73,3 +98,21 @@ def test_headers_left_by_a_stopped_run_do_not_reach_the_next_delivery(spark, tmp
     warehouse = Warehouse(spark, output)
     assert warehouse.table(HEADERS) is None
     assert_equal_to_a_rebuild(warehouse, warehouse.table(BASE_TABLE), STAGING | DIMENSIONS | REPORTING)
+
+
+def test_a_landing_reads_its_staged_rows_once(spark, tmp_path, folder_reads):
+    land(spark, tmp_path, "first", [export(check()), export(check(), curUTC="2025-02-27")])
+    land(spark, tmp_path, "second", [export(check())])
+    assert (folder_reads["new"], folder_reads["kept"]) == (1, 1)
+
+
+def test_only_days_with_rows_are_replaced_even_if_the_landing_is_stopped(spark, tmp_path):
+    stored = [export(check(), check(), check(), locRef=store) for store in ("north", "south", None)]
+    land(spark, tmp_path, "first", [*stored, export(check(), curUTC="2025-02-27")])
+    odd = [export(check(None)), export(check(detailLines=[]), locRef="south"), *[export(check(), locRef="")] * 2, None]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, LakeTable, "_swap_in")
+        land(spark, tmp_path, "odd", odd)
+    days = [("north", 27, 1), ("north", 28, 1), ("south", 28, 3), (None, 28, 2)]
+    expected = bag((store, date(2025, 2, day), count, "kept") for store, day, count in days)
+    assert land(spark, tmp_path, "empty", []) == expected

replace_lake_days: don't rescan staged rows for days already listed

Symptom: Landing a delivery in an existing lake read its staged rows three times.
Evidence: Besides the write, the 623,809 staged rows were scanned to list their store days, which the job had just listed, and again, with the kept rows, to find emptied folders, of which a landing has none.
Fix: Hand the listed days to replace_groups, and skip the search for emptied folders when every group has rows. This is noted beside the staged rows, so that a restart does the same.
Effect: at 1 GB of input CPU 1427 -> 1241 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 9.30 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5160 -> 3717 s, shuffle 8.21 -> 8.20 GB, spill 1.68 -> 1.73 GB, read 40.76 -> 45.34 GB, longest task 59 -> 49 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1583 -> 1206 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 9.30 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -34,10 +34,11 @@ def quarantine_refused(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     return warehouse.replace("quarantined_exports", refused)
 
 
-def _land_parsed(warehouse: Warehouse, parsed: DataFrame, flat: DataFrame) -> None:
+def _land_parsed(warehouse: Warehouse, parsed: DataFrame, flat: DataFrame, days: DataFrame | None = None) -> None:
+    """`days` are the store days of `flat` with their folders, if the caller has listed them already."""
     lake = check_lake(warehouse.spark, warehouse.folder)
     mark_changed_months(lake, parsed.where("reason IS NULL"))
-    replace_days = partial(lake.replace_groups, with_check_folders(flat), STORE_DAY)
+    replace_days = partial(lake.replace_groups, with_check_folders(flat), STORE_DAY, days, all_have_rows=True)
     concurrently(warehouse.spark, [replace_days, partial(quarantine_refused, warehouse, parsed)])
 
 
@@ -81,7 +82,7 @@ def land_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = N
         delivered = checkpointed(with_check_folders(flat.select(*STORE_DAY).distinct()))
         stored = lake.read_folders_of(delivered).selectExpr(*STORE_DAY, "'replaced' AS action").distinct()
         actions = checkpointed(lookup(delivered.select(*STORE_DAY), stored, STORE_DAY).fillna({"action": "added"}))
-        _land_parsed(warehouse, parsed, flat)
+        _land_parsed(warehouse, parsed, flat, delivered)
     days = lake.read().groupBy(*STORE_DAY).agg(F.count("*").alias("flat_rows"))
     return lookup(days, actions, STORE_DAY).fillna({"action": "kept"})
 

@@ -99,10 +99,12 @@ class LakeTable:
         group_by: Sequence[str],
         groups: DataFrame | None = None,
         before_change: Callable[[DataFrame], None] | None = None,
+        all_have_rows: bool = False,
     ) -> None:
         """Within each folder, replace the groups (such as days) that `rows` has, and keep the others.
 
         `groups` may list the replaced groups with their partition columns, and so also some that become empty.
+        `all_have_rows` says that none of them does, which spares the search for emptied folders.
         Other folders aren't touched. In the touched ones, the new and the surviving rows are staged
         first, so a stop while folders are swapped loses nothing: `recover` finishes the job.
         `before_change` gets all rows that are about to enter or leave the table.
@@ -115,6 +117,9 @@ class LakeTable:
         self.recover()
         with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
             new = self._stage(rows, staged)
+            # Ready files move in after the rewrite, which therefore has to empty their folders if nothing is kept.
+            if (groups is None or all_have_rows) and not self.few_folders:
+                files.write_bytes(self.spark, f"{staged}/all_filled", b"")
             groups = new if groups is None else groups
             groups = groups.select(*self.partition_by, *group_by).distinct()
             # Once stored, the groups have a known size. If they are few, the kept rows needn't be shuffled.
@@ -153,8 +158,10 @@ class LakeTable:
 
     def _rewrite_folders(self, staged: str) -> None:
         rows, folders = self._read(*files.matching(self.spark, staged, ["new", "kept"])), list(self.partition_by)
-        unfilled = self._read(f"{staged}/groups").select(folders).subtract(rows.select(folders).distinct())
-        emptied = self._folders_of(unfilled, folders)
+        emptied = []
+        if not files.exists(self.spark, f"{staged}/all_filled"):
+            unfilled = self._read(f"{staged}/groups").select(folders).subtract(rows.select(folders).distinct())
+            emptied = self._folders_of(unfilled, folders)
         self._write(rows)
         for folder in emptied:
             if files.exists(self.spark, self._period_path(folder)):
