@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.samples import at, check, export, export_rows, flat_row
+from tests.samples import at, check, export, export_rows, flat_row, line
 from tests.support import Stop, bag, deliver, physical_plan, stop_at, values
 from tillworks.models.star import DIMENSIONS, HEADERS, REPORTING, STAGING, model_query, store_models
 from tillworks.plans import ingest, nightly
@@ -75,6 +75,18 @@ def test_a_delivery_scans_the_base_table_five_times_for_each_build_of_the_star(s
     assert len(base_scans) == 2 * 5
 
 
+def test_the_batch_run_scans_the_base_table_five_times_and_equals_a_rebuild(spark, tmp_path, base_scans):
+    lines = [line(1), line(1), line(10**6, rvcNum=9, chkEmpId=None), line(None)]
+    odd = export(check(1, detailLines=lines), check(1, lastUpdatedUTC=None, empNum=9), check(2, opnUTC=None))
+    data = deliver(tmp_path, "check_exports", export_rows([odd, odd, export(check(None), check(3), locRef=""), None]))
+    output = str(tmp_path / "output")
+    assert bag(nightly.exports_to_reports(spark, data, output)) == bag([(2025, 2, 2, 25)])
+    assert len(base_scans) == 5
+    warehouse = Warehouse(spark, output)
+    assert warehouse.table(HEADERS) is None
+    assert_equal_to_a_rebuild(warehouse, warehouse.table(BASE_TABLE), STAGING | REPORTING)
+
+
 @pytest.mark.parametrize(("rows", "header_count"), [(ODD_ROWS, 8), ([], 0)], ids=["odd", "empty"])
 def test_models_of_the_headers_equal_those_of_the_base_table(spark, tmp_path, rows, header_count):
     base = read_table(spark, deliver(tmp_path, BASE_TABLE, rows), BASE_TABLE)

@@ -33,7 +33,7 @@ STALE_CHECKS = "stale_checks"
 CHECK_FACT, LINE_FACT = "fct_guest_checks", "fct_guest_check_lines"
 
 GATED_STAGES = {
-    "load": (STAGING, LOAD_GATE),
+    "load": ([HEADERS, *STAGING], LOAD_GATE),
     "transform": (DIMENSIONS, TRANSFORM_GATE),
     "report": (REPORTING, REPORT_GATE),
 }
@@ -88,12 +88,14 @@ def exports_to_reports(
     run.step(BASE_TABLE, partial(_load_changed_months, warehouse))
     try:
         for stage, (models, gate) in GATED_STAGES.items():
-            store_models(warehouse, warehouse.table(BASE_TABLE), models, run, reuse=STAGING | DIMENSIONS)
+            store_models(warehouse, warehouse.table(BASE_TABLE), models, run, reuse=[HEADERS, *STAGING, *DIMENSIONS])
             run.step(f"gate_{stage}", partial(run_gate, warehouse, stage, gate, as_of, enforce))
     except GateFailure:
         run.finish()
+        warehouse.drop(HEADERS)
         raise
     run.finish()
+    warehouse.drop(HEADERS)
     return warehouse.table("report_year_guest_checks")
 
 
